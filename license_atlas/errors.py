@@ -1,13 +1,17 @@
 """Errors that stop a job before it replaces anything."""
 
 
-class ConfigurationError(RuntimeError):
+class JobError(RuntimeError):
+    """A problem with a job's settings or inputs that a person has to put right."""
+
+
+class ConfigurationError(JobError):
     """A setting that the job needs is missing."""
 
 
-class NoInputError(RuntimeError):
+class NoInputError(JobError):
     """Nothing was loaded, so going on would replace good tables with empty ones."""
 
 
-class NotATableError(RuntimeError):
+class NotATableError(JobError):
     """A path holds something other than the table that was expected there."""

@@ -13,7 +13,7 @@ from license_atlas.geocoding.cache import lowest_points, not_in
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.requests import mappable
 from license_atlas.operators.groups import aggregate, sums
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup, lookup_all
 from license_atlas.operators.locations import repair_keys
 from license_atlas.operators.ordering import exact_medians
 from license_atlas.profiles import STATES
@@ -67,7 +67,7 @@ def _points_and_centers(cached: DataFrame, min_keys: int) -> tuple[DataFrame, Da
     """Each key's point, and the median point of each five-digit ZIP that has enough keys."""
     points = stage(lowest_points(cached).withColumn("zip5", zip5("zip_clean")))
     medians = exact_medians(points, _AREA, POINT).where(F.col("group_size") >= min_keys)
-    return points, medians.selectExpr(*_AREA, "lat AS center_lat", "lon AS center_lon")
+    return points, stage(medians.selectExpr(*_AREA, "lat AS center_lat", "lon AS center_lon"))
 
 
 def outliers(cached: DataFrame, min_distance_m: float = 25_000, min_keys: int = 5) -> DataFrame:
@@ -85,8 +85,8 @@ def with_zip_fallback(locations: DataFrame, cached: DataFrame, min_keys: int = 3
     """Place each location at its cached point, else at its ZIP's center, and tell the `accuracy`."""
     points, centers = _points_and_centers(cached, min_keys)
     wanted = mappable(locations).withColumn("zip5", zip5("zip_clean"))
-    located = lookup(wanted, points.drop("zip5"), KEY, spread_by="location_id")
-    return lookup(located, centers, _AREA, spread_by="location_id", keys_from=wanted).selectExpr(
+    sources = [(points.drop("zip5"), KEY), (centers, _AREA)]
+    return lookup_all(wanted, sources, spread_by="location_id").selectExpr(
         "location_id",
         """CASE WHEN lat IS NOT NULL THEN 'address'
                 WHEN center_lat IS NOT NULL THEN 'zip'

@@ -33,8 +33,7 @@ class GeoCache:
 
     def seed(self, rows: DataFrame) -> "GeoCache":
         """Import the rows of an existing cache, unless this one has been started already."""
-        if not self.table.exists():
-            self.table.replace(rows)
+        self.table.start(rows)
         return self
 
     def rows(self, state: str | None = None) -> DataFrame:

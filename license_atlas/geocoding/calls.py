@@ -53,7 +53,7 @@ class GeocodeRun:
 
     def start(self, planned: DataFrame) -> DataFrame:
         """Store the planned requests and return them. A restarted run keeps its first plan."""
-        return self.requests.replace(planned, tag="plan")
+        return self.requests.start(planned)
 
     def send(self, provider: Provider, client: Client) -> Iterator[DataFrame]:
         """Send the provider's calls that have no answer yet, once each; yield each wave's replies."""

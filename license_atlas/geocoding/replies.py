@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from license_atlas.functions.csv_text import FIELD
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.operators.groups import aggregate
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup_all
 
 _NUMBER = r"[+-]?+\d++(?:\.\d++)?+"
 
@@ -81,9 +81,8 @@ def request_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
     item = ["call_id", "item_no"]
     items = aggregate(batch_hits(replies), item, "min(struct(lat, lon)) AS item_point")
-    with_call = lookup(requests, calls, ["call_id"], spread_by="request_id")
     return (
-        lookup(with_call, items, item, spread_by="request_id", keys_from=requests)
+        lookup_all(requests, [(calls, ["call_id"]), (items, item)], spread_by="request_id")
         .withColumn("point", F.least("call_point", "item_point"))
         .selectExpr(
             *requests.columns,

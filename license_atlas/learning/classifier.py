@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import CountVectorizer, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from license_atlas.errors import NoInputError
 from license_atlas.operators.groups import aggregate
 from license_atlas.sources.commits import Output
 
-# The model keeps a weight for this many of the most frequent features, whatever the data's size.
+# Only features that are common enough get a weight, so a model stays small however large the data.
 MAX_FEATURES = 2**16
 MIN_FEATURE_USES = 3
+MIN_FEATURE_SHARE = 0.0002
 
 YES_OR_NO = ["false", "true"]
 
@@ -38,22 +39,28 @@ class Classifier:
     ) -> "Classifier":
         """Fit to `tokens` and `label`. `penalty` weighs the L2 norm against the summed log loss."""
         classes = labels if len(labels) > 1 else labels * 2
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            _vocabulary(examples), "tokens", "features", binary=True
-        )
         class_no = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
-        # One featureless example of each class keeps the fit defined for few or no examples.
-        prior = examples.sparkSession.range(len(classes), numPartitions=1).selectExpr(
-            "array('') AS tokens", "id AS class_no"
+        # A few blank examples of each class keep the fit defined for few or no real ones.
+        blanks = examples.sparkSession.range(MIN_FEATURE_USES * len(classes), numPartitions=1)
+        padded = examples.select("tokens", class_no.alias("class_no")).union(
+            blanks.selectExpr("array('')", f"id % {len(classes)}")
         )
-        smoothed = examples.select("tokens", class_no.alias("class_no")).union(prior)
+        size = padded.count()
+        vectorizer = CountVectorizer(
+            inputCol="tokens",
+            outputCol="features",
+            binary=True,
+            minDF=max(MIN_FEATURE_USES, size * MIN_FEATURE_SHARE),
+            vocabSize=MAX_FEATURES,
+        ).fit(padded)
+        # Many examples are alike once rare features are gone, and every step passes over them all.
         distinct = aggregate(
-            vectorizer.transform(smoothed), ["features", "class_no"], "double(count(*)) AS weight"
+            vectorizer.transform(padded), ["features", "class_no"], "double(count(*)) AS weight"
         )
         regression = LogisticRegression(
             labelCol="class_no",
             weightCol="weight",
-            regParam=penalty / (examples.count() + len(classes)),
+            regParam=penalty / size,
             standardization=False,
             maxIter=steps,
         )
@@ -100,9 +107,3 @@ def yes_or_no_quality(scored: DataFrame, score: str) -> dict[str, float | None]:
         .first()
         .asDict()
     )
-
-
-def _vocabulary(examples: DataFrame) -> list[str]:
-    uses = aggregate(examples.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS uses")
-    common = uses.where(F.col("uses") >= MIN_FEATURE_USES).orderBy(F.desc("uses"), "token")
-    return [row.token for row in common.limit(MAX_FEATURES).collect()] or ["unused"]

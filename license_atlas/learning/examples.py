@@ -17,7 +17,7 @@ from license_atlas.functions.text import fold, unless_empty, words_of
 from license_atlas.learning.classifier import features
 from license_atlas.operators import texas
 from license_atlas.operators.groups import aggregate
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup_all
 from license_atlas.operators.records import clear_markers, with_address
 from license_atlas.schemas import KEY
 
@@ -111,8 +111,8 @@ def registry_pair_tokens(pairs: DataFrame, licenses: DataFrame, outlets: DataFra
     taxpayers = with_address(clear_markers(outlets), "outlet_address", F.lit(None)).select(
         F.col("row_ord").alias("outlet_ord"), taxpayer.alias("b")
     )
-    with_licensee = lookup(pairs, licensees, ["license_ord"], spread_by="pair_id")
-    both = lookup(with_licensee, taxpayers, ["outlet_ord"], spread_by="pair_id", keys_from=pairs)
+    records = [(licensees, ["license_ord"]), (taxpayers, ["outlet_ord"])]
+    both = lookup_all(pairs, records, spread_by="pair_id")
 
     differences = both.selectExpr(
         "*",

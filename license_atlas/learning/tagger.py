@@ -30,7 +30,7 @@ _WORD_FEATURES = {
     **{f"word{offset:+}": _near("words", offset) for offset in range(-2, 3)},
     **{f"shape{offset:+}": _near("shapes", offset) for offset in range(-2, 3)},
     "shapes": _together(*[_near("shapes", offset) for offset in (-1, 0, 1)]),
-    "word_between": _together(_near("shapes", -1), "word", _near("shapes", 1)),
+    "word_between": _together(_near("shapes", -1), _near("words", 0), _near("shapes", 1)),
     "shape_after": _together(_near("words", -1), _near("shapes", 0)),
     "shape_before": _together(_near("shapes", 0), _near("words", 1)),
     "from_start": _together(_near("shapes", 0), "least(place, 4)"),
@@ -40,13 +40,14 @@ _WORD_FEATURES = {
 
 def _word_rows(addresses: DataFrame) -> DataFrame:
     """Turn each row's `address` into one row per `word`, with its `word_no` and `tokens`."""
+    blurred = F.regexp_replace("address", r"\d", "9")
     # A shape tells digits from letters, and one- and two-letter runs from longer ones.
     shapes = F.regexp_replace("address", r"\d+", "9")
     for letters, shape in ((r"[A-Z]{3,}", "w"), (r"[A-Z]", "a")):
         shapes = F.regexp_replace(shapes, letters, shape)
     return (
-        addresses.withColumns({"words": words_of("address"), "shapes": words_of(shapes)})
-        .selectExpr("*", "posexplode(words) AS (place, word)")
+        addresses.withColumns({"words": words_of(blurred), "shapes": words_of(shapes)})
+        .select("*", F.posexplode(words_of("address")).alias("place", "word"))
         .withColumns({"word_no": F.col("place") + 1, "tokens": features(_WORD_FEATURES)})
         .drop("address", "words", "shapes", "place")
     )

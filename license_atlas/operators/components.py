@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from license_atlas.operators.groups import aggregate
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup, lookup_all
 from license_atlas.sources.scratch import stage
 
 # Once the contracted graph is counted at no more links than this (4 MB), one task labels the rest.
@@ -27,14 +27,14 @@ def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINK
     merges = []
     while links.count() > finishing_links:
         merged = stage(_merge_into_neighbors(links, seed=len(merges)))
-        named = links.selectExpr("a", "b", "xxhash64(a, b) AS link")
-        half_merged = _relabel(named, "a", merged, "link")
-        links = _stage_distinct(_relabel(half_merged, "b", merged, "link", keys_from=links))
+        ends = [(merged.selectExpr(f"node AS {n}", f"component AS new_{n}"), [n]) for n in "ab"]
+        moved = lookup_all(links, ends, spread_by="a, b")
+        links = _stage_distinct(moved.selectExpr("new_a AS a", "new_b AS b"))
         merges.append(merged)
 
     labels = stage(links.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
     for merged in reversed(merges):
-        labels = stage(_relabel(merged, "component", labels, "node"))
+        labels = stage(_relabel(merged, "node", labels))
     return labels
 
 
@@ -43,7 +43,7 @@ def with_component_totals(
 ) -> DataFrame:
     """Add each row's `component` and aggregates over it. A row without links stands alone."""
     alone = rows.withColumn("component", F.col(id_column))
-    labeled = stage(_relabel(alone, "component", connected_components(links), id_column))
+    labeled = stage(_relabel(alone, id_column, connected_components(links)))
     totals = aggregate(labeled, ["component"], *aggregates)
     return lookup(labeled, totals, ["component"], spread_by=id_column)
 
@@ -68,17 +68,11 @@ def _merge_into_neighbors(links: DataFrame, seed: int) -> DataFrame:
     return aggregate(choices, ["node"], f"min_by(choice, xxhash64({seed}, choice)) AS component")
 
 
-def _relabel(
-    rows: DataFrame,
-    column: str,
-    labels: DataFrame,
-    spread_by: str,
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
-    """Replace the nodes in `column` by their components, where `labels` has them."""
-    table = labels.selectExpr(f"node AS {column}", "component AS _label")
-    found = lookup(rows, table, [column], spread_by, keys_from=keys_from)
-    return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, id_column: str, labels: DataFrame) -> DataFrame:
+    """Replace each row's `component` by the one that `labels` puts it in, if any."""
+    wider = labels.selectExpr("node AS component", "component AS wider")
+    found = lookup(rows, wider, ["component"], spread_by=id_column)
+    return found.withColumn("component", F.coalesce("wider", "component")).select(*rows.columns)
 
 
 def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

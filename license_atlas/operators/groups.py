@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TOP_SALTS = 256
+_HEATS = 256
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -51,17 +51,17 @@ def _one_per_key(
 
 
 def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, spread_by: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int
 ) -> DataFrame:
     """The first `size` rows of each key, with their `rank` from 1.
 
-    Each key's rows are first ranked in salted parts, so the last step sees a bounded number of
-    rows per key however many there were.
+    The best rows of each task meet in a fixed number of heats first, so the final ranking sees a
+    bounded number of rows per key however many tasks there were.
     """
 
-    def keep_best(frame: DataFrame, *partition: Column | str) -> DataFrame:
+    def keep_best(frame: DataFrame, partition: Sequence[str]) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return frame.withColumn("rank", rank).where(F.col("rank") <= size)
 
-    salt = F.pmod(F.hash(spread_by), F.lit(_TOP_SALTS))
-    return keep_best(keep_best(rows, *keys, salt), *keys)
+    in_heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
+    return keep_best(keep_best(in_heats, [*keys, "_heat"]), keys).drop("_heat")

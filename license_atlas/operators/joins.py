@@ -1,4 +1,10 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+One pass over the key columns finds the hot keys, null among them. Their rows are salted over all
+shuffle partitions by an id column, `spread_by`, and only their rows on the other side are copied
+to match. Key columns must have the same types on both sides. `how` is any join that is decided per
+left row: inner, left, left_semi or left_anti.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +16,10 @@ from pyspark.sql import functions as F
 _MIN_HOT_SHARE = 0.001
 _MAX_HOT_SHARE = 0.02
 
+# Salts are hashed to partitions, so it takes several for each partition to fill them evenly.
+_SALTS_PER_PARTITION = 16
+_MAX_SALTS = 8192
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -18,50 +28,67 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    spread_by: str,
-    how: str = "left",
-    keys_from: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with one row per key.
 
-    A table that is small enough is left for Spark to broadcast; any other takes `salted_join`.
+    A table that is small enough is left for Spark to broadcast; any other is joined with salt.
     """
-    if fits_broadcast(table):
-        return rows.join(table, list(on), how)
-    return salted_join(rows, table, on, spread_by, how, keys_from)
+    return lookup_all(rows, [(table, on)], spread_by, how)
 
 
-def salted_join(
+def lookup_all(
     rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
+    tables: Sequence[tuple[DataFrame, Sequence[str]]],
     spread_by: str,
-    how: str = "inner",
-    keys_from: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Join by shuffling, with the hot keys of `rows` spread over all partitions.
+    """Several lookups, each a table with its key columns, that share one pass for hot keys."""
+    large = [number for number, (table, _) in enumerate(tables) if not fits_broadcast(table)]
+    hot = dict(zip(large, _hot_keys(rows, [tables[number][1] for number in large]), strict=True))
+    for number, (table, on) in enumerate(tables):
+        if number in hot:
+            rows = _join_with_salt(rows, table, on, hot[number], spread_by, how)
+        else:
+            rows = rows.join(table, list(on), how)
+    return rows
 
-    One pass over the key columns finds the hot keys, null among them. Their rows are salted by the
-    id column `spread_by`, and only their `table` rows are copied to match. Where `rows` is costly
-    to compute, `keys_from` names a cheaper frame with much the same keys for that pass.
 
-    The key columns must have the same types on both sides. `how` is any join that is decided per
-    left row: inner, left, left_semi or left_anti.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = f"xxhash64({', '.join(on)})"
-    hot = _frequent_values(rows if keys_from is None else keys_from, key_hash, 0.5 / partitions)
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join with salt and never by broadcast, for sides whose size the planner cannot estimate."""
+    (hot,) = _hot_keys(rows, [on])
+    return _join_with_salt(rows, other.hint("merge"), on, hot, spread_by, how)
+
+
+def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
+    """One row that lists, for each column, at most `1 / min_share` values: all that frequent."""
+    # The partitions' sketches are merged in one task, so their number is bounded first.
+    return rows.coalesce(_shuffle_partitions(rows)).freqItems(rows.columns, min_share)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    salt = F.expr(f"if({is_hot}, pmod(hash({spread_by}), {partitions}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, if({is_hot}, {partitions - 1}, 0)))")
-    copies = table.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
 
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
 
-def _frequent_values(rows: DataFrame, expression: str, share: float) -> list[int]:
-    support = min(max(share, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
-    return rows.selectExpr(f"{expression} AS value").freqItems(["value"], support).first()[0]
+
+def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[list[int]]:
+    if not keys:
+        return []
+    share = min(max(0.5 / _shuffle_partitions(rows), _MIN_HOT_SHARE), _MAX_HOT_SHARE)
+    hashes = rows.selectExpr(*[f"{_key_hash(on)} AS key{n}" for n, on in enumerate(keys)])
+    return list(frequent_items(hashes, share).first())
+
+
+def _join_with_salt(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int], spread_by: str, how: str
+) -> DataFrame:
+    salts = min(_SALTS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SALTS)
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

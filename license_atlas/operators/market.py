@@ -10,6 +10,7 @@ from license_atlas.functions.names import licensee_key
 from license_atlas.functions.text import fold, unless_empty, unless_marker
 from license_atlas.operators import florida, texas
 from license_atlas.operators.groups import aggregate, first_per_key, stack, sums, top_per_key
+from license_atlas.operators.joins import frequent_items
 from license_atlas.operators.locations import MEASURES, stack_states
 from license_atlas.profiles import FLORIDA, MAPPED_REGION
 from license_atlas.schemas import KEY
@@ -35,13 +36,12 @@ def area_rollup(points: DataFrame) -> DataFrame:
     )
     levels = ["state", "city", "zip5"]
     totals = [*_LOCATION_COUNTS, *MEASURES]
-    # A rollup copies its input once per level, so it runs on the ZIP totals, not on the points.
+    # Grouping sets copy their input once per level, so they run on ZIP totals, not on the points.
     by_zip = aggregate(areas, levels, *_COUNT_LOCATIONS, *sums(MEASURES))
-    level = """CASE WHEN grouping(state) = 1 THEN 'nation'
-                    WHEN grouping(city) = 1 THEN 'state'
-                    WHEN grouping(zip5) = 1 THEN 'city'
-                    ELSE 'zip' END AS area_level"""
-    rolled = by_zip.rollup(*levels).agg(*map(F.expr, [level, *sums(totals)]))
+    level = "element_at(array('zip', 'city', 'state'), bit_count(grouping_id()) + 1) AS area_level"
+    by_area = by_zip.groupingSets([levels, levels[:2], levels[:1]], *levels)
+    nation = aggregate(by_zip, [], "'nation' AS area_level", *sums(totals))
+    rolled = stack([by_area.agg(*map(F.expr, [level, *sums(totals)])), nation])
     return rolled.selectExpr("area_level", *levels, *totals)
 
 
@@ -54,7 +54,7 @@ def top_locations_per_city(points: DataFrame, size: int = 10) -> DataFrame:
         commercial.select(*KEY, "point_id", "total_licenses"), KEY, ["point_id"]
     ).withColumn("city", fold("city_clean"))
     city = ["state", "city"]
-    best = top_per_key(distinct, city, [F.desc("total_licenses"), "point_id"], size, "point_id")
+    best = top_per_key(distinct, city, [F.desc("total_licenses"), "point_id"], size)
     totals = aggregate(distinct, city, "sum(total_licenses) AS city_licenses")
     return best.join(totals, city).selectExpr(
         *city, "rank AS city_rank", "point_id", "address_clean", "total_licenses", "city_licenses"
@@ -113,7 +113,7 @@ def frequent_business_names(licenses: DataFrame, min_share: float = 0.002) -> Da
     the long tail of names is never shuffled.
     """
     names = licenses.select(unless_marker("business_name").alias("business_name")).dropna()
-    sketch = names.freqItems(["business_name"], min_share / 2).toDF("proposed")
+    sketch = frequent_items(names, min_share / 2).toDF("proposed")
     proposed = F.broadcast(sketch.selectExpr("explode(proposed) AS business_name"))
     counted = aggregate(
         names.join(proposed, "business_name"), ["business_name"], "count(*) AS records"

@@ -9,7 +9,7 @@ from license_atlas.functions.text import fold, unless_empty
 from license_atlas.operators import texas
 from license_atlas.operators.components import links_by_shared_key, with_component_totals
 from license_atlas.operators.groups import aggregate, first_per_key
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup, lookup_all
 from license_atlas.operators.locations import stack_states
 from license_atlas.operators.records import clear_markers, with_address
 from license_atlas.operators.similarity import PATTERN, slip_patterns
@@ -27,12 +27,12 @@ def nearest_branches(licenses: DataFrame) -> DataFrame:
     seekers = texas.lacking_address(own).selectExpr(
         "row_ord", "business_name", "own_zip AS zip", "upper(own_city) AS city"
     )
-    matched = seekers
-    for level, area in {"name": [], "city": ["city"], "zip": ["zip"]}.items():
+    directories = []
+    for level, area in {"zip": ["zip"], "city": ["city"], "name": []}.items():
         keys = ["business_name", *area]
         donor = f"min(struct(donor_ord, address_clean, '{level}' AS level)) AS by_{level}"
-        how = "left" if area else "inner"
-        matched = lookup(matched, aggregate(branches, keys, donor), keys, "row_ord", how, seekers)
+        directories.append((aggregate(branches, keys, donor), keys))
+    matched = lookup_all(seekers, directories, spread_by="row_ord").where("by_name IS NOT NULL")
     return matched.withColumn("best", F.coalesce("by_zip", "by_city", "by_name")).selectExpr(
         "row_ord",
         "best.level AS match_level",

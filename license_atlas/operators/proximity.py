@@ -6,9 +6,13 @@ larger one, and so on (Kamel and Faloutsos, "On packing R-trees", 1993). A searc
 per level. It drops a box that is out of reach, takes the totals of a box that is wholly within
 reach, and opens only the boxes on the rim.
 
+Probes come from `distinct_spots`, and the spots that they search have passed `along_curve` as well.
+A probe finds only spots with its own values in the `by` columns.
+
 Distances are chords between unit vectors, which order points just as great circles do.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +23,6 @@ from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import fits_broadcast, lookup
 from license_atlas.operators.ordering import in_order
 from license_atlas.schemas import POINT
-from license_atlas.sources.files import Folder
 from license_atlas.sources.scratch import new_folder, stage
 
 _AXES = ["x", "y", "z"]
@@ -33,9 +36,11 @@ def _length(steps: list[str]) -> str:
     return f"sqrt({' + '.join(f'{step} * {step}' for step in steps)})"
 
 
-# From a spot to the nearest and the farthest corner of a box. For a single point they are equal.
+# From a probe to the nearest and the farthest place in a box, and to one real spot in it. For a
+# box of a single spot all three are equal.
 _NEAR = _length([f"greatest(box.{a}_min - {a}, {a} - box.{a}_max, 0D)" for a in _AXES])
 _FAR = _length([f"greatest({a} - box.{a}_min, box.{a}_max - {a})" for a in _AXES])
+_SAMPLE = _length([f"({a} - box.{a}_sample)" for a in _AXES])
 
 
 def distinct_spots(points: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
@@ -46,7 +51,8 @@ def distinct_spots(points: DataFrame, by: Sequence[str], *aggregates: str) -> Da
 
 def along_curve(spots: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number the spots of each group so that near ones mostly have near `position`s."""
-    return in_order(spots.withColumn("curve", z_order()), by, ["curve", "spot_id"]).drop("curve")
+    ordered = in_order(spots.withColumn("curve", z_order()), by, ["curve", "spot_id"])
+    return ordered.drop("curve", "group_size")
 
 
 def with_cells(
@@ -63,83 +69,60 @@ def with_cells(
     return lookup(cubed, cells, keys, spread_by="spot_id").drop("cube")
 
 
-class BoxedSpots:
-    """Spots from `along_curve`, packed in nested boxes and stored one table per level.
+def within_radius(
+    probes: DataFrame,
+    spots: DataFrame,
+    by: Sequence[str],
+    radius_m: float,
+    totals: Sequence[str],
+    wanted: str = "true",
+    whole: str = "true",
+) -> DataFrame:
+    """Cover the spots within the radius of each probe with boxes, each spot exactly once.
 
-    Spots find only spots with the same values in the `by` columns. Each box carries `totals`, SQL
-    aggregates over its spots.
+    Returns the probe's columns and a `box` struct with `totals`, SQL aggregates over its spots. Two
+    SQL conditions on probe and box narrow the search: boxes that are not `wanted` are skipped, and
+    a box is opened unless it may be taken `whole`, as a single spot always must be.
     """
-
-    def __init__(self, spots: DataFrame, by: Sequence[str], *totals: str):
-        self.by = list(by)
-        spark = spots.sparkSession
-        last_position = spots.agg(F.max("position")).first()[0] or 0
-        depth = max(1, -(-last_position.bit_length() // _FANOUT_BITS))
-
-        on_levels = spots.selectExpr("*", f"explode(sequence(0, {depth - 1})) AS level").withColumn(
-            "node", F.expr(f"shiftright(position, level * {_FANOUT_BITS})")
-        )
-        bounds = [f"{end}({a}) AS {a}_{end}" for a in _AXES for end in ("min", "max")]
-        boxes = aggregate(on_levels, ["level", *by, "node"], *bounds, *totals)
-        fields = ", ".join(name for name in boxes.columns if name not in ("level", *by))
-        packed = aggregate(
-            boxes.withColumn("parent", F.shiftright("node", _FANOUT_BITS)),
-            ["level", *by, "parent"],
-            f"collect_list(struct({fields})) AS boxes",
+    reach = f"{chord_of(radius_m)!r}D"
+    # Probes in crowded places cost the most, so they are dealt out evenly.
+    probes = probes.drop("position").repartition("spot_id")
+    found = probes.selectExpr("*", "0L AS parent")
+    for level in _box_levels(spots, by, totals):
+        # A box that was taken whole has no parent to look up, and is carried along.
+        inner = "coalesce(boxes, array(box))" if "box" in found.columns else "boxes"
+        found = (
+            _open_boxes(found, level, by)
+            .selectExpr(*probes.columns, f"explode({inner}) AS box")
+            .where(f"({wanted}) AND {_NEAR} <= {reach}")
+            .selectExpr("*", f"if(({whole}) AND {_FAR} <= {reach}, NULL, box.node) AS parent")
         )
-
-        folder = new_folder(spark, "boxes")
-        packed.write.mode("append").partitionBy("level").parquet(folder)
-        reader = spark.read.schema(packed.drop("level").schema)
-        written = Folder(spark, folder).names()
-        self.levels = [
-            reader.load([f"{folder}/{name}" for name in written if name == f"level={level}"], "parquet")
-            for level in reversed(range(depth))
-        ]
-
-    def within(
-        self, probes: DataFrame, radius_m: float, wanted: str = "true", whole: str = "true"
-    ) -> DataFrame:
-        """Cover the spots within the radius of each probe with boxes, each spot exactly once.
-
-        Returns the probe's columns and a `box` struct with the totals. Two SQL conditions on probe
-        and box narrow the search: boxes that are not `wanted` are skipped, and a box is opened
-        unless it may be taken `whole`, as a single spot always may.
-        """
-        reach = f"{chord_of(radius_m)!r}D"
-        found = probes.withColumn("parent", F.lit(0).cast("long"))
-        inner = "boxes"
-        for level in self.levels:
-            found = (
-                self._open(found, level)
-                .selectExpr(*probes.columns, f"explode({inner}) AS box")
-                .where(f"({wanted}) AND {_NEAR} <= {reach}")
-                .withColumn("parent", F.expr(f"if(({whole}) AND {_FAR} <= {reach}, NULL, box.node)"))
+    return found.drop("parent")
+
+
+def nearest_spots(probes: DataFrame, spots: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per probe, the `nearest_id` among the spots and the `distance_m`. The lowest id wins ties."""
+    probe = [*by, *POINT]
+    samples = [f"min_by({a}, position) AS {a}_sample" for a in _AXES]
+    found = probes.selectExpr("*", "0L AS parent", "2D AS reach")
+    for level in _box_levels(spots, by, [*samples, "min(spot_id) AS nearest_id"]):
+        # The nearest spot is no farther than the nearest sample, so boxes beyond that are dropped.
+        found = (
+            _open_boxes(found, level, by)
+            .selectExpr(*probes.columns, "reach", "explode(boxes) AS box")
+            .selectExpr(
+                "* EXCEPT (box)",
+                f"{_NEAR} - {_TIE} AS near",
+                f"{_SAMPLE} AS sample",
+                "box.node AS parent",
+                "box.nearest_id",
             )
-            # A box that was taken whole joins nothing from here on, and is carried along.
-            inner = "coalesce(boxes, array(box))"
-        return found.drop("parent")
-
-    def nearest(self, probes: DataFrame) -> DataFrame:
-        """Each probe with the `box` of its nearest spot and `distance_m`; ties give several rows."""
-        probe = Window.partitionBy(*self.by, *POINT)
-        found = probes.selectExpr("*", "0L AS parent", "2D AS reach")
-        for level in self.levels:
-            # Every box holds a spot, so the nearest is no farther than any box's far corner.
-            found = (
-                self._open(found, level)
-                .selectExpr(*probes.columns, "reach", "explode(boxes) AS box")
-                .selectExpr("*", f"{_NEAR} - {_TIE} AS near", "box.node AS parent")
-                .where("near <= reach")
-                .withColumn("reach", F.min(F.expr(_FAR)).over(probe))
-                .where("near <= reach")
-            )
-        return found.select(*probes.columns, "box", arc_m("reach").alias("distance_m"))
-
-    def _open(self, found: DataFrame, level: DataFrame) -> DataFrame:
-        # A salted join reads its rows twice, so the search up to here is stored first.
-        rows = found if fits_broadcast(level) else stage(found)
-        return lookup(rows, level, [*self.by, "parent"], spread_by="spot_id")
+            .where("near <= reach")
+            .withColumn("reach", F.min("sample").over(Window.partitionBy(*probe)))
+            .where("near <= reach")
+        )
+    nearest = aggregate(found, probe, "min(nearest_id) AS nearest_id", "min(reach) AS reach")
+    return nearest.withColumn("distance_m", arc_m("reach")).drop("reach")
 
 
 def cells_within(
@@ -150,6 +133,38 @@ def cells_within(
     `spots` come from `with_cells` and `along_curve`. `wanted` may use `box.first_cell`, the lowest
     cell id in a box.
     """
-    boxed = BoxedSpots(spots, by, "min(cell_id) AS first_cell", "max(cell_id) AS last_cell")
-    found = boxed.within(probes, radius_m, wanted, whole="box.first_cell = box.last_cell")
+    totals = ["min(cell_id) AS first_cell", "max(cell_id) AS last_cell"]
+    one_cell = "box.first_cell = box.last_cell"
+    found = within_radius(probes, spots, by, radius_m, totals, wanted, whole=one_cell)
     return found.withColumn("other_cell", F.col("box.first_cell")).drop("box")
+
+
+def _box_levels(spots: DataFrame, by: Sequence[str], totals: Sequence[str]) -> list[DataFrame]:
+    """Store the nested boxes. Each level, from the top, has the `boxes` in each `parent`."""
+    spark = spots.sparkSession
+    # Positions may have gaps where spots were filtered out, so the depth follows the highest one.
+    slots = spots.agg(F.max("position") + 1).first()[0]
+    depth = math.ceil((slots or 1).bit_length() / _FANOUT_BITS)
+
+    on_levels = spots.selectExpr("*", f"explode(sequence(0, {depth - 1})) AS level")
+    nodes = on_levels.selectExpr("*", f"shiftright(position, level * {_FANOUT_BITS}) AS node")
+    bounds = [f"{end}({a}) AS {a}_{end}" for a in _AXES for end in ("min", "max")]
+    boxes = aggregate(nodes, ["level", *by, "node"], *bounds, *totals)
+    packed = aggregate(
+        boxes.withColumn("parent", F.shiftright("node", _FANOUT_BITS)),
+        ["level", *by, "parent"],
+        f"collect_list(struct({', '.join(boxes.drop('level', *by).columns)})) AS boxes",
+    )
+
+    # Each level is read from its own folder, so that the planner sees how small the top ones are.
+    folder = new_folder(spark, "boxes")
+    packed.write.mode("append").partitionBy("level").parquet(folder)
+    reader = spark.read.schema(packed.drop("level").schema)
+    paths = [f"{folder}/level={level}" for level in reversed(range(depth))] if slots else [folder]
+    return [reader.parquet(path) for path in paths]
+
+
+def _open_boxes(found: DataFrame, level: DataFrame, by: Sequence[str]) -> DataFrame:
+    # A salted join reads its rows twice, so the search up to here is stored first.
+    rows = found if fits_broadcast(level) else stage(found)
+    return lookup(rows, level, [*by, "parent"], spread_by="spot_id")

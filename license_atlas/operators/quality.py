@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from license_atlas.functions.addresses import address_type, dropped_direction, zip5
 from license_atlas.functions.geometry import in_box_of
 from license_atlas.functions.licenses import first_category, total_licenses
+from license_atlas.functions.names import licensee_key
 from license_atlas.functions.text import fold, strip, unless_marker
-from license_atlas.operators import florida
+from license_atlas.operators import florida, texas
 from license_atlas.operators.groups import aggregate, last_per_key, top_per_key
-from license_atlas.operators.joins import lookup
-from license_atlas.operators.records import clear_markers
+from license_atlas.operators.joins import lookup, lookup_all
+from license_atlas.operators.records import clear_markers, with_address
 from license_atlas.profiles import STATES, StateProfile
 from license_atlas.schemas import KEY
 
@@ -80,6 +81,60 @@ def direction_collisions(licenses: DataFrame) -> DataFrame:
     ).where("contains(directions, ',')")
 
 
+def backfill_accuracy(licenses: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Test both Texas backfills on the records that do have an address of their own.
+
+    One row per `address_source` and feed: how many such records the source knows, and how often it
+    gives their own street and ZIP. A shop is not tested against itself.
+    """
+    own = texas.own_addresses(licenses)
+    known = own.where("reject_reason IS NULL").select(
+        "row_ord",
+        "source_file",
+        "business_name",
+        licensee_key("licensee_name").alias("match_key"),
+        F.col("address_clean").alias("own_address"),
+        "own_zip",
+    )
+    shops = texas.shop_directory(own)
+    taxpayers = with_address(texas.outlet_directory(outlets), "outlet_address", F.lit(None)).select(
+        "match_key", F.col("address_clean").alias("outlet_address"), "outlet_ord", "outlet_zip"
+    )
+    lent = lookup_all(known, [(shops, ["business_name"]), (taxpayers, ["match_key"])], "row_ord")
+    guesses = lent.selectExpr(
+        "source_file",
+        """stack(2,
+               'shop', donor_ord != row_ord, address_clean = own_address, shop_zip = own_zip,
+               'registry', outlet_ord IS NOT NULL, outlet_address = own_address,
+                   left(outlet_zip, 5) = own_zip
+           ) AS (address_source, tested, same_street, same_zip)""",
+    )
+    return aggregate(
+        guesses.where("tested"),
+        ["address_source", "source_file"],
+        "count(*) AS tested_rows",
+        "count_if(same_street) AS same_street",
+        "count_if(same_zip) AS same_zip",
+    )
+
+
+def misplaced_backfills(licenses: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Texas locations made of a borrowed street and the borrower's own, different ZIP.
+
+    Such a street seldom exists in that ZIP, so the location fails to geocode day after day.
+    """
+    own = texas.own_addresses(licenses)
+    lent = texas.with_lenders(own, texas.shop_directory(own), texas.outlet_directory(outlets))
+    borrowed = lent.selectExpr(
+        "coalesce(address_clean, outlet_address) AS address_clean",
+        "own_city AS city_clean",
+        "own_zip AS zip_clean",
+        "left(if(donor_ord IS NULL, outlet_zip, shop_zip), 5) AS street_zip",
+    )
+    misplaced = borrowed.where("zip_clean != street_zip")
+    return aggregate(misplaced, borrowed.columns, "count(*) AS records")
+
+
 def city_repairs(licenses: DataFrame, state: str, min_votes: int = 3) -> DataFrame:
     """The records whose city is not the one that most records of their ZIP agree on."""
     voters = (
@@ -127,6 +182,6 @@ def stratified_sample(locations: DataFrame, size: int = 200, seed: int = 0) -> D
     """
     stratum = ["source_state", "address_type"]
     lottery = [F.xxhash64(F.lit(seed), "location_id"), F.col("location_id")]
-    drawn = top_per_key(locations, stratum, lottery, size, spread_by="location_id")
+    drawn = top_per_key(locations, stratum, lottery, size)
     weights = aggregate(locations, stratum, f"count(*) / least(count(*), {size}) AS weight")
     return drawn.join(weights, stratum).select("location_id", *stratum, "address_clean", "weight")

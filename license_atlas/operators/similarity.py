@@ -2,12 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from license_atlas.functions.text import trigrams
-from license_atlas.operators.groups import aggregate
-from license_atlas.operators.joins import lookup, salted_join
+from license_atlas.operators.joins import salted_join
 from license_atlas.sources.scratch import stage
 
 PATTERN = ["pattern_high", "pattern_low"]
@@ -16,6 +15,8 @@ PATTERN = ["pattern_high", "pattern_low"]
 # would otherwise have too many signatures.
 _SIGNATURE_LENGTHS = {48: 3, 160: 2}
 
+_FREQUENCY_BUCKETS = 2**14
+
 
 def slip_patterns(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text column by one row for each way to put a wildcard in it, or over a character.
@@ -58,36 +59,54 @@ def similar_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     lengths = f"array_distinct(transform(sequence(size - {slack}, size), n -> {length_for('n')}))"
     longer = _signatures(sets, lengths, slack)
 
-    # Size estimates do not see the explosion into signatures, so a broadcast is ruled out.
     others = shorter.selectExpr("signature", "struct(name, size, bits, skipped) AS other")
     allowed = share_of("size + other.size", unshared)
     most_shared = "least(size - skipped, other.size - other.skipped)"
     candidates = (
-        salted_join(longer, others.hint("merge"), ["signature"], spread_by="name")
+        salted_join(longer, others, ["signature"], spread_by="name")
         .where("other.size < size OR (other.size = size AND other.name < name)")
         .where(f"size + other.size - 2 * {most_shared} <= {allowed}")
         .where(f"bit_count(bits ^ other.bits) <= {allowed}")
         .selectExpr("least(name, other.name) AS name_a", "greatest(name, other.name) AS name_b")
         .distinct()
     )
-    first, second = trigrams("name_a"), trigrams("name_b")
-    jaccard = F.size(F.array_intersect(first, second)) / F.size(F.array_union(first, second))
-    # As a generated column the score is computed once per pair, not pushed down into the join.
-    scored = candidates.withColumn("similarity", F.explode(F.array(jaccard)))
+    both = candidates.withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
+    # As a generated column the overlap is computed once per pair, not pushed down into the join.
+    scored = both.selectExpr("*", "explode(array(size(array_intersect(a, b)))) AS shared").selectExpr(
+        "name_a", "name_b", "shared / (size(a) + size(b) - shared) AS similarity"
+    )
     return scored.where(F.col("similarity") >= threshold)
 
 
 def _trigrams_by_rarity(names: DataFrame) -> DataFrame:
-    """Each distinct name with its `grams`, rarest first, their number and a 64-bit summary."""
-    grams = stage(names.distinct()).select("name", F.explode(trigrams("name")).alias("gram"))
-    frequencies = stage(aggregate(grams, ["gram"], "count(*) AS uses"))
-    return aggregate(
-        lookup(grams, frequencies, ["gram"], spread_by="name"),
-        ["name"],
-        "sort_array(collect_list(struct(uses, gram))).gram AS grams",
-        "int(count(*)) AS size",
-        "bit_or(shiftleft(1L, pmod(hash(gram), 64))) AS bits",
-    )
+    """Each distinct name with its hashed `grams`, rarest first, their number and a bit summary.
+
+    Any fixed order gives the same pairs, and a better one only gives them sooner. So trigrams are
+    counted in a fixed number of hash buckets, and those counts go into the plan as a constant.
+    """
+    hashed = stage(names.distinct().withColumn("grams", F.transform(trigrams("name"), _hash_gram)))
+    buckets = hashed.select(F.explode("grams").alias("gram")).groupBy(_bucket(F.col("gram")))
+    counted = dict(buckets.count().collect())
+    counts = ",".join(str(counted.get(bucket, 0)) for bucket in range(_FREQUENCY_BUCKETS))
+    uses = F.split(F.lit(counts), ",").cast("array<long>")
+
+    def with_uses(gram: Column) -> Column:
+        return F.struct(F.get(uses, _bucket(gram)).alias("uses"), gram.alias("gram"))
+
+    return hashed.select(
+        "name",
+        F.sort_array(F.transform("grams", with_uses))["gram"].alias("grams"),
+        F.size("grams").alias("size"),
+        F.expr("aggregate(grams, 0L, (bits, gram) -> bits | shiftleft(1L, gram & 63)) AS bits"),
+    ).where("size > 0")
+
+
+def _hash_gram(gram: Column) -> Column:
+    return F.xxhash64(gram)
+
+
+def _bucket(gram: Column) -> Column:
+    return F.pmod(gram, F.lit(_FREQUENCY_BUCKETS)).cast("int")
 
 
 def _signatures(sets: DataFrame, lengths: str, may_skip: str) -> DataFrame:

@@ -13,11 +13,12 @@ from license_atlas.operators.components import links_by_shared_key, with_compone
 from license_atlas.operators.groups import aggregate, stack
 from license_atlas.operators.joins import lookup
 from license_atlas.operators.proximity import (
-    BoxedSpots,
     along_curve,
     cells_within,
     distinct_spots,
+    nearest_spots,
     with_cells,
+    within_radius,
 )
 from license_atlas.operators.similarity import PATTERN, slip_patterns
 from license_atlas.profiles import MAPPED_REGION
@@ -42,8 +43,8 @@ def competitors(points: DataFrame, radius_m: float = 1000) -> DataFrame:
     spots = distinct_spots(shops, [], "count(*) AS shops", "sum(total_licenses) AS licenses")
     totals = ["sum(shops) AS shops", "sum(licenses) AS licenses"]
     ordered = along_curve(spots, [])
-    found = BoxedSpots(ordered, [], *totals).within(ordered, radius_m)
-    nearby = aggregate(found.select(*POINT, "box.shops", "box.licenses"), POINT, *totals)
+    found = within_radius(ordered, ordered, [], radius_m, totals)
+    nearby = aggregate(found.select("spot_id", *POINT, "box.*"), ["spot_id", *POINT], *totals)
     return lookup(shops, nearby, POINT, spread_by="point_id").selectExpr(
         "point_id", "shops - 1 AS competitors", "licenses - total_licenses AS competitor_licenses"
     )
@@ -54,15 +55,9 @@ def nearest_shops(points: DataFrame) -> DataFrame:
     by = ["state"]
     homes = mapped(points).where("address_type = 'Residential'").select("point_id", *by, *POINT)
     shops = distinct_spots(mapped_shops(points).where("address_type != 'Residential'"), by)
-    boxed = BoxedSpots(along_curve(shops, by), by, "min(spot_id) AS shop_id")
-    nearest = aggregate(
-        boxed.nearest(distinct_spots(homes, by)),
-        [*by, *POINT],
-        "min(box.shop_id) AS shop_id",
-        "min(distance_m) AS distance_m",
-    )
+    nearest = nearest_spots(distinct_spots(homes, by), along_curve(shops, by), by)
     answered = lookup(homes, nearest, [*by, *POINT], spread_by="point_id")
-    return answered.select("point_id", "shop_id", "distance_m")
+    return answered.selectExpr("point_id", "nearest_id AS shop_id", "distance_m")
 
 
 def districts(points: DataFrame, radius_m: float = 250, min_neighbors: int = 4) -> DataFrame:
@@ -101,7 +96,7 @@ def _with_core_flag(shops: DataFrame, radius_m: float, min_neighbors: int) -> Da
     spots = along_curve(with_cells(counted, [], radius_m, "sum(shops) AS in_cell"), [])
     # A full cell makes all its spots core, so only the spots of sparse cells need a search.
     unsure = spots.where(F.col("in_cell") <= min_neighbors)
-    found = BoxedSpots(spots, [], "sum(shops) AS shops").within(unsure, radius_m)
+    found = within_radius(unsure, spots, [], radius_m, ["sum(shops) AS shops"])
     in_reach = aggregate(found, ["spot_id"], "sum(box.shops) AS in_reach")
     is_core = F.coalesce("in_reach", "in_cell") > min_neighbors
     return spots.join(in_reach, "spot_id", "left").withColumn("is_core", is_core)
@@ -154,7 +149,7 @@ def _links_by_distance(points: DataFrame, by: list[str], radius_m: float) -> Dat
 def _links_by_spelling(points: DataFrame, by: list[str]) -> DataFrame:
     spellings = aggregate(points, [*by, "address"], "min(point_id) AS a")
     contested = aggregate(spellings, by, "count(*) AS spellings").where("spellings > 1")
-    rivals = lookup(spellings, contested, by, spread_by="a", how="left_semi", keys_from=points)
+    rivals = lookup(spellings, contested, by, spread_by="a", how="left_semi")
     # The distinct texts of one pattern differ in one character, so the alphabet bounds the window.
     first_alike = F.min("a").over(Window.partitionBy(*by, *PATTERN))
     slips = slip_patterns(rivals, "address").select("a", first_alike.alias("b"))

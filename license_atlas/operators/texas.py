@@ -14,7 +14,7 @@ from license_atlas.functions.names import licensee_key
 from license_atlas.functions.text import fold
 from license_atlas.operators import locations
 from license_atlas.operators.groups import aggregate, first_per_key, stack, sums
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup_all
 from license_atlas.operators.records import Standardizer, by_grammar, clear_markers, with_address
 from license_atlas.profiles import TEXAS
 
@@ -92,18 +92,18 @@ def outlet_directory(outlets: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return first.where(~mentions_po_box("outlet_address"))
 
 
-def fill_from_shops(lacking: DataFrame, shops: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of the shop with the record's business name, null where there is none."""
-    return lookup(lacking, shops.drop("donors"), [*per, "business_name"], spread_by="row_ord")
-
-
-def fill_from_shops_and_outlets(
-    lacking: DataFrame, shops: DataFrame, outlets: DataFrame, per: Sequence[str] = ()
+def with_lenders(
+    own: DataFrame, shops: DataFrame, outlets: DataFrame | None = None, per: Sequence[str] = ()
 ) -> DataFrame:
-    """Like `fill_from_shops`, and add the columns of the outlet with the licensee's name too."""
-    keyed = lacking.withColumn("match_key", licensee_key("licensee_name"))
-    with_shop = fill_from_shops(keyed, shops, per)
-    return lookup(with_shop, outlets, [*per, "match_key"], spread_by="row_ord", keys_from=keyed)
+    """The records without an address, each with the columns of its entries in the directories.
+
+    Its shop is the one with its business name and its outlet the one with its licensee's name.
+    """
+    lacking = lacking_address(own).withColumn("match_key", licensee_key("licensee_name"))
+    directories = [(shops.drop("donors"), [*per, "business_name"])]
+    if outlets is not None:
+        directories.append((outlets, [*per, "match_key"]))
+    return lookup_all(lacking, directories, spread_by="row_ord")
 
 
 def resolve(
@@ -122,7 +122,7 @@ def resolve(
         "own_city AS city_clean",
         "own_zip AS zip_clean",
     )
-    borrowed = fill_from_shops_and_outlets(lacking_address(own), shops, outlets, per).selectExpr(
+    borrowed = with_lenders(own, shops, outlets, per).selectExpr(
         *kept,
         """CASE WHEN donor_ord IS NOT NULL THEN 'shop'
                 WHEN outlet_ord IS NOT NULL THEN 'registry'

@@ -62,7 +62,7 @@ def merge_locations(today: DataFrame, first_content: DataFrame, warehouse: Wareh
     that finds an unapplied list finishes that work first, so no change goes unreported.
     """
     table = location_table(warehouse)
-    table.replace(locations.sum_by_repaired_key(first_content), tag="start")
+    table.start(locations.sum_by_repaired_key(first_content))
     wanted = locations.sum_by_repaired_key(today)
     schema = locations.location_changes(table.read(), wanted).schema
     change_lists = Table(warehouse.spark, f"{warehouse.root}/location_changes", schema)

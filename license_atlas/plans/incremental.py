@@ -36,7 +36,7 @@ class LicenseStore:
     def start(self, licenses: DataFrame) -> DataFrame:
         """Store the extract that the updates apply to, unless there is one, and return it."""
         fields = licenses.selectExpr(*self.extract.schema.names)
-        return self.extract.replace(clear_markers(fields), tag="start")
+        return self.extract.start(clear_markers(fields))
 
     def merge(self, delivery: DataFrame, tag: str | None = None) -> None:
         """Take in a delivery of updates. Those that are known or outdated change nothing."""
@@ -98,8 +98,7 @@ class IncrementalGold:
 
     def start(self, licenses: DataFrame) -> None:
         """Store the extract and its locations, unless that is done."""
-        extract = self.licenses.start(licenses)
-        self.counts.replace(self._count(extract), tag="start")
+        self.counts.start(self._count(self.licenses.start(licenses)))
 
     def catch_up(self, log: DataFrame, max_deliveries: int) -> list[Delivery]:
         """Take in the part of the update log that is not done, in order of arrival."""

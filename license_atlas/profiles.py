@@ -16,6 +16,7 @@ class FeedLayout:
     columns: tuple[str, ...]
     header_names: tuple[str, ...] = ()
     needs_every_column: bool = False
+    is_optional: bool = False
 
 
 @dataclass(frozen=True)
@@ -151,6 +152,7 @@ REGISTRY = FeedLayout(
     columns=("taxpayer_name", "outlet_address", "outlet_city", "outlet_zip"),
     header_names=("Taxpayer Name", "Outlet Address", "Outlet City", "Outlet Zip Code"),
     needs_every_column=True,
+    is_optional=True,
 )
 
 STATES = {profile.code: profile for profile in (FLORIDA, TEXAS)}

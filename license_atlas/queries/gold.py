@@ -64,7 +64,7 @@ def shop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_from_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give address-less Texas licenses the address of the first shop with their business name."""
     own = texas.own_addresses(Inputs(spark, data_dir)["tx_licenses"])
-    filled = texas.fill_from_shops(texas.lacking_address(own), texas.shop_directory(own))
+    filled = texas.with_lenders(own, texas.shop_directory(own))
     return filled.select("row_ord", "donor_ord", "address_clean", "shop_city", "shop_zip")
 
 
@@ -72,11 +72,8 @@ def backfill_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give Texas licenses that found no shop the address of the licensee's first tax outlet."""
     inputs = Inputs(spark, data_dir)
     own = texas.own_addresses(inputs["tx_licenses"])
-    filled = texas.fill_from_shops_and_outlets(
-        texas.lacking_address(own),
-        texas.shop_directory(own),
-        texas.outlet_directory(inputs.optional("tax_outlets")),
-    )
+    outlets = texas.outlet_directory(inputs.optional("tax_outlets"))
+    filled = texas.with_lenders(own, texas.shop_directory(own), outlets)
     return filled.where("donor_ord IS NULL").selectExpr(
         "row_ord",
         "match_key",

@@ -39,6 +39,18 @@ def direction_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.direction_collisions(Inputs(spark, data_dir)["fl_licenses"])
 
 
+def backfill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often each Texas backfill is right, on licenses whose address is known."""
+    inputs = Inputs(spark, data_dir)
+    return quality.backfill_accuracy(inputs["tx_licenses"], inputs.optional("tax_outlets"))
+
+
+def misplaced_backfills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find Texas locations that pair a borrowed street with a ZIP in which it does not lie."""
+    inputs = Inputs(spark, data_dir)
+    return quality.misplaced_backfills(inputs["tx_licenses"], inputs.optional("tax_outlets"))
+
+
 def repair_city_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose the usual city of its ZIP for each Florida license whose city is missing or odd."""
     return quality.city_repairs(Inputs(spark, data_dir)["fl_licenses"], FLORIDA.code)

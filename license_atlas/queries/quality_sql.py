@@ -10,10 +10,17 @@ from license_atlas.queries.common_sql import (
     feed,
     fold,
     in_state_box,
+    standardized,
     strip,
     unless_marker,
 )
-from license_atlas.queries.gold_sql import JUDGED_FLORIDA, OWN_TEXAS, TX_CATEGORIES
+from license_atlas.queries.gold_sql import (
+    FILLED_TEXAS,
+    JUDGED_FLORIDA,
+    OWN_TEXAS,
+    RESOLVED_TEXAS,
+    TX_CATEGORIES,
+)
 
 
 def _both_states(select: Callable[[str, str], str]) -> str:
@@ -62,6 +69,25 @@ DIRECTION_COLLISIONS = f"""
         FROM {JUDGED_FLORIDA} WHERE outcome = 'Kept')
     GROUP BY ALL HAVING count(DISTINCT direction) > 1"""
 
+_OUTLET_STREETS = standardized(feed("tax_outlets"), "outlet_address", "NULL")
+
+BACKFILL_ACCURACY = f"""
+    WITH known AS (FROM {FILLED_TEXAS} WHERE address_source = 'own')
+    SELECT 'shop' AS address_source, source_file, count(*) AS tested_rows,
+        count(*) FILTER (shop_address = own_address) AS same_street,
+        count(*) FILTER (shop_zip = own_zip) AS same_zip
+    FROM known WHERE donor_ord != row_ord GROUP BY source_file
+    UNION ALL
+    SELECT 'registry', source_file, count(*), count(*) FILTER (o.address_clean = own_address),
+        count(*) FILTER (o.outlet_zip[1:5] = own_zip)
+    FROM known JOIN {_OUTLET_STREETS} o ON o.row_ord = outlet_ord GROUP BY source_file"""
+
+MISPLACED_BACKFILLS = f"""
+    SELECT address_clean, city_clean, zip_clean,
+        if(address_source = 'shop', shop_zip, outlet_zip)[1:5] AS street_zip, count(*) AS records
+    FROM {RESOLVED_TEXAS} WHERE address_source IN ('shop', 'registry') AND own_zip != street_zip
+    GROUP BY ALL"""
+
 REPAIR_CITY_FROM_ZIP = f"""
     WITH taken AS (
         SELECT row_ord, zip[1:5] AS zip5, city AS old_city FROM {feed("fl_licenses")}

@@ -86,15 +86,13 @@ INPUT_TABLES = {
     "tax_outlets": schema_of("row_ord", "taxpayer_number", *REGISTRY.columns, "industry_code"),
     "feed_lines": schema_of("line_id", "file_id", "feed", "fetched_at", "line_no", "line_bytes"),
     "fl_updates": schema_of(
-        "update_id",
-        "updates", "extracted_at", "received_at", "change_kind", *UPDATE_FIELDS
+        "update_id", "extracted_at", "received_at", "change_kind", *UPDATE_FIELDS
     ),
     "stored_locations": schema_of("location_id", "source_state", *_LOCATION),
     "state_exports": schema_of("point_id", *_LOCATION, *POINT),
     "geo_cache": schema_of(*KEY, *POINT),
     "geocode_requests": schema_of("request_id", "call_id", "provider", "item_no", "sent_at", *KEY),
     "geocode_replies": schema_of(
-        "records",
         "reply_id", "call_id", "provider", "received_at", "http_status", "body"
     ),
     "address_labels": schema_of(

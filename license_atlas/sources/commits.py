@@ -58,20 +58,16 @@ class Output:
 
     def commits(self) -> list[Commit]:
         """The writes that make up the output now: the last full one and all after it."""
-        current = []
-        for commit in filter(self._is_finished, reversed(self._attempts())):
-            current.append(commit)
-            if commit.is_full:
-                break
-        return current[::-1]
+        finished = self._finished()
+        start = max((index for index, commit in enumerate(finished) if commit.is_full), default=0)
+        return finished[start:]
 
     def exists(self) -> bool:
-        return any(map(self._is_finished, self._attempts()))
+        return bool(self._finished())
 
     def tagged(self, tag: str) -> Commit | None:
         """The finished write with this tag, even if it has been replaced since."""
-        matches = (c for c in self._attempts() if c.tag == tag and self._is_finished(c))
-        return next(matches, None)
+        return next((commit for commit in self._finished() if commit.tag == tag), None)
 
     def next_number(self) -> int:
         return max((commit.number for commit in self._attempts()), default=0) + 1
@@ -90,11 +86,12 @@ class Output:
     def _attempts(self) -> list[Commit]:
         return sorted(map(self._parse, self._folder.names()), key=lambda commit: commit.number)
 
+    def _finished(self) -> list[Commit]:
+        marked = set(map(self._parse, self._folder.subfolders_holding(_MARKER)))
+        return [commit for commit in self._attempts() if commit in marked]
+
     def _parse(self, name: str) -> Commit:
         match = _FOLDER_NAME.fullmatch(name)
         if not match:
             raise NotATableError(f"{self.path} holds {name!r}, which these jobs did not write")
         return Commit(int(match[1]), match[2] == "full", match[3], f"{self.path}/{name}")
-
-    def _is_finished(self, commit: Commit) -> bool:
-        return self._folder.holds(f"{commit.path.rpartition('/')[2]}/{_MARKER}")

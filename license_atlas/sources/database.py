@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from license_atlas.errors import ConfigurationError
-from license_atlas.sources.scratch import runs_on_one_machine
+from license_atlas.profiles import MAPPED_REGION
+from license_atlas.schemas import INPUT_TABLES
+from license_atlas.sources.scratch import runs_on_one_machine, stage
 
 SETTINGS_PREFIX = "spark.license_atlas.jdbc."
 
@@ -55,23 +57,32 @@ class Database:
         """
         shard = F.pmod(F.hash(*schema.names), F.lit(_SHARDS))
         rows = locations.select(*schema.names).to(schema).withColumn("shard", shard)
-        writer = rows.repartition(self.connections).write.format("jdbc").options(**self.options)
-        writer.save(mode="overwrite", dbtable=_gold_table(state))
+        writer = rows.write.format("jdbc").options(**self.options)
+        writer.save(mode="overwrite", dbtable=_gold_table(state), numPartitions=self.connections)
 
     def read_gold(self, state: str) -> DataFrame:
-        """The rows of a state's table that have an address and lie in that state."""
-        reader = self.spark.read.format("jdbc").options(**self.options)
-        rows = reader.load(
-            dbtable=_gold_table(state),
-            partitionColumn="shard",
-            lowerBound=0,
-            upperBound=_SHARDS,
-            numPartitions=self.connections,
-        )
+        """The rows of a state's table that have an address in that state, fetched once."""
+        rows = self._read(_gold_table(state), "shard", 0, _SHARDS)
         # The database gets a LIKE and Spark makes it exact: some databases cannot compare long
         # text with `=`, and others ignore case or trailing spaces when they do.
         near = F.col("state").startswith(state) & F.col("address_clean").isNotNull()
-        return rows.where(near).where(F.col("state").rlike(rf"\A{state}\z")).drop("shard")
+        return stage(rows.where(near).drop("shard")).where(F.col("state") == state)
+
+    def read_cache(self, table: str) -> DataFrame:
+        """A geocode cache that is kept in the database, to import it."""
+        rows = self._read(table, "lat", int(MAPPED_REGION.lat_min), int(MAPPED_REGION.lat_max))
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in INPUT_TABLES["geo_cache"]]
+        return rows.select(*typed).dropna()
+
+    def _read(self, table: str, split_by: str, lowest: int, highest: int) -> DataFrame:
+        reader = self.spark.read.format("jdbc").options(**self.options)
+        return reader.load(
+            dbtable=table,
+            partitionColumn=split_by,
+            lowerBound=lowest,
+            upperBound=highest,
+            numPartitions=self.connections,
+        )
 
 
 def _gold_table(state: str) -> str:

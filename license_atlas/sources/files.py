@@ -13,19 +13,19 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def holds(self, name: str) -> bool:
-        return self._system.exists(self._path.suffix(f"/{name}"))
-
     def holds_match(self, glob: str) -> bool:
         return bool(self._system.globStatus(self._path.suffix(f"/{glob}")))
 
     def names(self) -> list[str]:
         """The visible entries, sorted. An absent folder has none; other errors are raised."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def subfolders_holding(self, name: str) -> list[str]:
+        matches = self._system.globStatus(self._path.suffix(f"/*/{name}"))
+        return [match.getPath().getParent().getName() for match in matches or []]
+
     def create(self) -> None:
         self._system.mkdirs(self._path)
 

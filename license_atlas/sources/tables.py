@@ -32,7 +32,8 @@ class Table(Output):
 
     def read_paths(self, paths: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).options(**self.options)
-        return reader.schema(self.schema).load(paths).selectExpr(*self.schema.names)
+        rows = reader.schema(self.schema).load(paths)
+        return rows.to(self.schema) if self.partition_by else rows
 
     def read_input(self) -> DataFrame:
         """Read a table that must exist, and that may also be plain files."""
@@ -41,9 +42,13 @@ class Table(Output):
             raise NoInputError(f"there is no table at {self.path}")
         return self.read_paths(paths)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def start(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the first content of a table that does not exist yet; return the table."""
+        return self.read() if self.exists() else self.replace(rows)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        return self.read([self.commit(lambda path: self._save(rows, path), full=True, tag=tag)])
+        return self.read([self.commit(lambda path: self._save(rows, path), full=True)])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
@@ -123,15 +128,16 @@ class KeyedTable:
             rows = newest.select(*self.keys, "newest.*")
         return rows.where("NOT _deleted").selectExpr(*self.columns)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> None:
-        self.log.replace(self._versioned(rows, F.lit(False)), tag)
+    def start(self, rows: DataFrame) -> None:
+        """Make `rows` the first content of a table that does not exist yet."""
+        self.log.start(self._versioned(rows))
 
     def upsert(self, rows: DataFrame, tag: str, delete_where: Column | None = None) -> None:
         """Insert or update `rows`, but delete those of them that meet `delete_where`."""
-        deleted = F.lit(False) if delete_where is None else delete_where
-        if len(self.log.commits()) > self.compact_after:
-            self.replace(self.read())
-        self.log.append(self._versioned(rows, deleted), tag)
+        if len(self.log.commits()) > self.compact_after and not self.log.tagged(tag):
+            self.log.replace(self._versioned(self.read()))
+        self.log.append(self._versioned(rows, delete_where), tag)
 
-    def _versioned(self, rows: DataFrame, deleted: Column) -> DataFrame:
+    def _versioned(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
+        deleted = F.lit(False) if delete_where is None else delete_where
         return rows.withColumns({"_version": F.lit(self.log.next_number()), "_deleted": deleted})
