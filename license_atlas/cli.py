@@ -1,10 +1,10 @@
 """The command line. Each command is one job that a scheduler can submit."""
 
-import argparse
 import datetime
 import inspect
 import logging
 import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,7 @@ _LAYOUTS = {"fl_licenses": FLORIDA.layout, "tx_licenses": TEXAS.layout, "tax_out
 log = logging.getLogger("license_atlas")
 
 
-def _extracts(spark: SparkSession, args: argparse.Namespace, *names: str) -> list[DataFrame]:
+def _extracts(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
     """The named extracts, from the input tables or from one day's downloads."""
     if args.data:
         inputs = Inputs(spark, args.data)
@@ -56,7 +56,7 @@ def _extracts(spark: SparkSession, args: argparse.Namespace, *names: str) -> lis
     ]
 
 
-def _standardizer(spark: SparkSession, args: argparse.Namespace) -> Standardizer:
+def _standardizer(spark: SparkSession, args: Namespace) -> Standardizer:
     if args.tagger:
         return AddressTagger(Classifier.load(spark, args.tagger)).standardize
     if not args.usaddress:
@@ -66,19 +66,19 @@ def _standardizer(spark: SparkSession, args: argparse.Namespace) -> Standardizer
     raise ConfigurationError("--usaddress needs the usaddress package")
 
 
-def _geocoder(args: argparse.Namespace) -> LiveGeocoder:
+def _geocoder(args: Namespace) -> LiveGeocoder:
     token = os.environ.get(TOKEN_VARIABLE)
     search = AddressSearchClient(args.search_url, token) if args.search_url and token else None
     return LiveGeocoder(BatchUploadClient(args.batch_url), search)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run everything from the extracts to the national export."""
     standardize, warehouse = _standardizer(spark, args), Warehouse(spark, args.out)
     refresh(*_extracts(spark, args, *_LAYOUTS), _geocoder(args), warehouse, standardize)
 
 
-def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
+def _gold(spark: SparkSession, args: Namespace) -> None:
     """Replace one state's raw snapshot and gold table."""
     standardize, warehouse = _standardizer(spark, args), Warehouse(spark, args.out)
     database = Database.from_settings(spark) if args.to_database else None
@@ -91,12 +91,15 @@ def _gold(spark: SparkSession, args: argparse.Namespace) -> None:
         database.replace_gold(args.state, built.rows, GOLD[args.state])
 
 
-def _map(spark: SparkSession, args: argparse.Namespace) -> None:
+def _map(spark: SparkSession, args: Namespace) -> None:
     """Geocode one state's new locations and replace its export."""
     state, warehouse = args.state, Warehouse(spark, args.out)
-    table = Table(spark, args.gold, GOLD[state]) if args.gold else warehouse.gold(state)
+    if args.from_database:
+        gold = Database.from_settings(spark).read_gold(state)
+    else:
+        gold = Table(spark, args.gold or warehouse.gold(state).path, GOLD[state]).read_input()
     export_state(
-        Database.from_settings(spark).read_gold(state) if args.from_database else table.read_input(),
+        gold,
         STATES[state],
         _geocoder(args),
         GeoCache(spark, args.cache) if args.cache else warehouse.cache(),
@@ -105,36 +108,37 @@ def _map(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> None:
     """Stack state exports into the national one."""
     exports = {state: CsvExport(spark, path, STATE_EXPORT[state]) for state, path in args.exports}
     merge_exports(exports, CsvExport(spark, args.national, NATIONAL_EXPORT))
 
 
-def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+def _land(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of all downloaded files as the input table `feed_lines`."""
     publish(read_landed_lines(spark, args.landed), f"{args.data}/feed_lines.parquet")
 
 
-def _rebuild_days(spark: SparkSession, args: argparse.Namespace) -> None:
+def _rebuild_days(spark: SparkSession, args: Namespace) -> None:
     """Build the gold tables of past days: the given ones, or all that are missing."""
     rebuild_days(Inputs(spark, args.data)["feed_lines"], f"{args.out}/gold_by_day", args.day)
 
 
-def _import_cache(spark: SparkSession, args: argparse.Namespace) -> None:
+def _import_cache(spark: SparkSession, args: Namespace) -> None:
     """Add the keys of a geocode cache in the SQL database to the stored cache."""
     rows = Database.from_settings(spark).read_cache(args.table)
-    log.info("imported %d keys", Warehouse(spark, args.out).cache().extend(repair_keys(rows)).count())
+    added = Warehouse(spark, args.out).cache().extend(repair_keys(rows))
+    log.info("imported %d keys", added.count())
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a job or report by name, and store its result under results/."""
     query = QUERIES[args.name]
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(query).parameters else {}
     publish(query(spark, args.data, **options), f"{args.out}/results/{args.name}").show(args.show)
 
 
-def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
+def _folders(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that hold an output now, or those that may be removed."""
     output = Output(spark, args.path)
     for folder in output.superseded_folders() if args.superseded else output.input_paths():
@@ -144,22 +148,22 @@ def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
 def _state_and_path(text: str) -> tuple[str, str]:
     state, _, path = text.partition("=")
     if state not in STATES or not path:
-        raise argparse.ArgumentTypeError(f"expected STATE=PATH with one of {', '.join(STATES)}")
+        raise ArgumentTypeError(f"expected STATE=PATH with one of {', '.join(STATES)}")
     return state, path
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser() -> ArgumentParser:
     day = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
     data_help = "folder of the input tables"
     landed_help = "folder of downloads, as DAY/FEED/FILE"
 
-    out = argparse.ArgumentParser(add_help=False)
+    out = ArgumentParser(add_help=False)
     out.add_argument("--out", required=True, help="folder in which the jobs keep their tables")
 
-    data = argparse.ArgumentParser(add_help=False)
+    data = ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help=data_help)
 
-    extracts = argparse.ArgumentParser(add_help=False)
+    extracts = ArgumentParser(add_help=False)
     source = extracts.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help=data_help)
     source.add_argument("--landed", help=landed_help)
@@ -168,20 +172,20 @@ def _parser() -> argparse.ArgumentParser:
     parsers.add_argument("--tagger", help="standardize addresses with this saved tagger")
     parsers.add_argument("--usaddress", action="store_true", help="or with the usaddress package")
 
-    services = argparse.ArgumentParser(add_help=False)
+    services = ArgumentParser(add_help=False)
     services.add_argument("--batch-url", required=True, help="endpoint of the batch geocoder")
     services.add_argument("--search-url", help=f"per-address geocoder, used with ${TOKEN_VARIABLE}")
 
-    parser = argparse.ArgumentParser(prog="license_atlas", description=__doc__)
+    parser = ArgumentParser(prog="license_atlas", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(
             name,
             parents=shared,
             help=run.__doc__,
             description=run.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            formatter_class=RawDescriptionHelpFormatter,
         )
         added.set_defaults(run=run)
         return added
@@ -209,7 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, data, out)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--show", type=int, default=20, help="number of rows to print")
-    query.epilog = "\n".join(f"{n}\n    {run.__doc__.splitlines()[0]}" for n, run in QUERIES.items())
+    query.epilog = "\n".join(
+        f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in QUERIES.items()
+    )
 
     folders = command("folders", _folders)
     folders.add_argument("path")

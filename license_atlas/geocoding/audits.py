@@ -14,7 +14,7 @@ from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.requests import mappable
 from license_atlas.operators.groups import aggregate, sums
 from license_atlas.operators.joins import lookup, lookup_all
-from license_atlas.operators.locations import repair_keys
+from license_atlas.operators.locations import STATE_KEY, repair_keys
 from license_atlas.operators.ordering import exact_medians
 from license_atlas.profiles import STATES
 from license_atlas.schemas import KEY, POINT
@@ -50,7 +50,7 @@ def unmapped_locations(locations: DataFrame, cached: DataFrame) -> DataFrame:
 
 def coverage(locations: DataFrame, cached: DataFrame) -> DataFrame:
     """Per state, how many locations can be mapped from the cache and where the rest are lost."""
-    keys = aggregate(_screened(locations), [*KEY, "source_state", "skipped"], "count(*) AS gold_rows")
+    keys = aggregate(_screened(locations), [*STATE_KEY, "skipped"], "count(*) AS gold_rows")
     return aggregate(
         _with_reason(keys.join(lowest_points(cached), KEY, "left")),
         ["source_state"],
@@ -82,7 +82,7 @@ def outliers(cached: DataFrame, min_distance_m: float = 25_000, min_keys: int =
 
 
 def with_zip_fallback(locations: DataFrame, cached: DataFrame, min_keys: int = 3) -> DataFrame:
-    """Place each location at its cached point, else at its ZIP's center, and tell the `accuracy`."""
+    """Place each location at its cached point, else at its ZIP's center, with its `accuracy`."""
     points, centers = _points_and_centers(cached, min_keys)
     wanted = mappable(locations).withColumn("zip5", zip5("zip_clean"))
     sources = [(points.drop("zip5"), KEY), (centers, _AREA)]

@@ -42,6 +42,7 @@ _REPLIES = StructType(
         *schema_of("http_status", "body", "error"),
     ]
 )
+_ANSWER = pa.struct({"http_status": pa.int32(), "body": pa.string(), "error": pa.string()})
 
 
 class GeocodeRun:
@@ -56,7 +57,7 @@ class GeocodeRun:
         return self.requests.start(planned)
 
     def send(self, provider: Provider, client: Client) -> Iterator[DataFrame]:
-        """Send the provider's calls that have no answer yet, once each; yield each wave's replies."""
+        """Send the provider's calls that have no answer yet, and yield each wave's replies."""
         answered = self.replies.read().where("http_status = 200")
         requests = self.requests.read().where(F.col("provider") == provider.name)
         ticket = F.pmod(F.xxhash64(*_CALL), F.lit(2**40)) / 2**40
@@ -69,13 +70,13 @@ class GeocodeRun:
         total = pending.count()
         sent_share, wave_calls = 0.0, provider.first_wave_calls
         while total and sent_share < 1:
-            until = sent_share + wave_calls / total
+            until = min(sent_share + wave_calls / total, 1.0)
             wave = pending.where((F.col("ticket") >= sent_share) & (F.col("ticket") < until))
             started = time.monotonic()
             replies = self.replies.append(call_client(wave, provider, client))
             pace = min(WAVE_SECONDS / (time.monotonic() - started), _MAX_WAVE_GROWTH)
             sent_share, wave_calls = until, max(wave_calls * pace, provider.first_wave_calls)
-            log.info("%s geocoder: %.0f%% of %d calls sent", provider.name, min(until, 1) * 100, total)
+            log.info("%s geocoder: %.0f%% of %d calls sent", provider.name, until * 100, total)
             yield replies
 
     def finish(self, provider: Provider, client: Client) -> DataFrame:
@@ -109,13 +110,9 @@ def call_client(calls: DataFrame, provider: Provider, client: Client) -> DataFra
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             payloads = batch["payload"].to_pylist()
-            statuses, bodies, errors = zip(*(_ask(client, p, provider.time_limit_s) for p in payloads))
-            yield (
-                batch.drop_columns("payload")
-                .append_column("http_status", pa.array(statuses, pa.int32()))
-                .append_column("body", pa.array(bodies, pa.string()))
-                .append_column("error", pa.array(errors, pa.string()))
-            )
+            replies = pa.array([_ask(client, p, provider.time_limit_s) for p in payloads], _ANSWER)
+            asked = batch.drop_columns("payload")
+            yield pa.record_batch(asked.columns + replies.flatten(), names=_REPLIES.names)
 
     lanes = calls.select(*_CALL, "items", "payload").repartition(provider.calls_at_once)
     return lanes.mapInArrow(answer, _REPLIES)
@@ -133,7 +130,7 @@ def _ask(client: Client, payload: str, seconds: float) -> tuple[int | None, str
 
 @contextlib.contextmanager
 def _time_limit(seconds: float) -> Iterator[None]:
-    """Interrupt a client that overruns. Where there are no alarms, it must keep the limit itself."""
+    """Interrupt a client that overruns. Without alarm signals it must keep the limit itself."""
     if not hasattr(signal, "SIGALRM") or threading.current_thread() is not threading.main_thread():
         yield
         return

@@ -1,10 +1,11 @@
 """Logistic regression over sets of text features, which all the learned jobs use."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString
+from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ MAX_FEATURES = 2**16
 MIN_FEATURE_USES = 3
 MIN_FEATURE_SHARE = 0.0002
 
+_EXAMPLES_PER_TASK = 100_000
+
 YES_OR_NO = ["false", "true"]
 
 
@@ -40,22 +43,22 @@ class Classifier:
         """Fit to `tokens` and `label`. `penalty` weighs the L2 norm against the summed log loss."""
         classes = labels if len(labels) > 1 else labels * 2
         class_no = F.array_position(F.lit(classes), F.col("label").cast("string")) - 1
-        # A few blank examples of each class keep the fit defined for few or no real ones.
-        blanks = examples.sparkSession.range(MIN_FEATURE_USES * len(classes), numPartitions=1)
+        # One blank example of each class keeps the fit defined for few or no real ones.
+        blanks = examples.sparkSession.range(len(classes), numPartitions=1)
         padded = examples.select("tokens", class_no.alias("class_no")).union(
-            blanks.selectExpr("array('')", f"id % {len(classes)}")
+            blanks.selectExpr("array('')", "id")
         )
         size = padded.count()
-        vectorizer = CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            binary=True,
-            minDF=max(MIN_FEATURE_USES, size * MIN_FEATURE_SHARE),
-            vocabSize=MAX_FEATURES,
-        ).fit(padded)
+        vectorizer = CountVectorizerModel.from_vocabulary(
+            _common_tokens(examples, size), "tokens", "features", binary=True
+        )
         # Many examples are alike once rare features are gone, and every step passes over them all.
-        distinct = aggregate(
-            vectorizer.transform(padded), ["features", "class_no"], "double(count(*)) AS weight"
+        # Sorting them makes the sums of a step repeatable.
+        alike = ["features", "class_no"]
+        distinct = (
+            aggregate(vectorizer.transform(padded), alike, "double(count(*)) AS weight")
+            .repartition(math.ceil(size / _EXAMPLES_PER_TASK), *alike)
+            .sortWithinPartitions(*alike)
         )
         regression = LogisticRegression(
             labelCol="class_no",
@@ -77,15 +80,18 @@ class Classifier:
     def save(self, spark: SparkSession, path: str) -> None:
         Output(spark, path).commit(self.model.save, full=True)
 
+    @property
+    def vocabulary(self) -> list[str]:
+        """The features that have a weight. All others are ignored."""
+        return self.model.stages[0].vocabulary
+
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace `tokens` by the likeliest label."""
         return self._replace_tokens(rows, F.col("predicted").alias(name))
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace `tokens` by the probability of yes, for a model with the labels `YES_OR_NO`."""
-        # The last digits depend on the order in which partial gradients were added up.
-        chance = F.rint(vector_to_array(F.col("probability"))[1] * 1e4) / 1e4
-        return self._replace_tokens(rows, chance.alias(name))
+        return self._replace_tokens(rows, vector_to_array(F.col("probability"))[1].alias(name))
 
     def _replace_tokens(self, rows: DataFrame, result: Column) -> DataFrame:
         return self.model.transform(rows).select(*rows.drop("tokens").columns, result)
@@ -93,8 +99,9 @@ class Classifier:
 
 def yes_or_no_quality(scored: DataFrame, score: str) -> dict[str, float | None]:
     """The rows, accuracy and area under the ROC curve of a score against a boolean `label`."""
-    # Scores have four decimals, so this table has at most 10,001 rows.
-    levels = aggregate(scored, [score], "count_if(label) AS yes", "count_if(NOT label) AS no")
+    # Cut to four decimals, scores make a table of at most 10,001 rows.
+    cut = scored.withColumn(score, F.floor(F.col(score) * 10_000) / 10_000)
+    levels = aggregate(cut, [score], "count_if(label) AS yes", "count_if(NOT label) AS no")
     beaten = F.sum("no").over(Window.orderBy(score)) - F.col("no") / 2
     return (
         aggregate(
@@ -107,3 +114,10 @@ def yes_or_no_quality(scored: DataFrame, score: str) -> dict[str, float | None]:
         .first()
         .asDict()
     )
+
+
+def _common_tokens(examples: DataFrame, size: int) -> list[str]:
+    uses = aggregate(examples.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS uses")
+    common = uses.where(F.col("uses") >= max(MIN_FEATURE_USES, size * MIN_FEATURE_SHARE))
+    ranked = common.orderBy(F.desc("uses"), "token").limit(MAX_FEATURES)
+    return [row.token for row in ranked.collect()] or [""]

@@ -29,7 +29,7 @@ _STARTS_WITH_DIGIT = "spaced RLIKE '^[0-9]'"
 
 
 def _with_address_tokens(rows: DataFrame, address: str, named: dict[str, str]) -> DataFrame:
-    """Add `tokens`: the address's words, with digits blurred, and features that may use `spaced`."""
+    """Add `tokens`: the address's words with digits blurred, and features of it, `spaced`."""
     words = words_of(F.regexp_replace("spaced", r"\d", "9"))
     spaced = rows.withColumn("spaced", respace(scrub(address)))
     return spaced.withColumn("tokens", F.concat(words, features(named))).drop("spaced")
@@ -49,7 +49,8 @@ def premises_tokens(places: DataFrame) -> DataFrame:
 def premises_examples(labels: DataFrame) -> DataFrame:
     """Visited addresses; the label is whether the visitor found a home."""
     is_home = "CASE premises WHEN 'Residential' THEN true WHEN 'Commercial' THEN false END"
-    return premises_tokens(labels).selectExpr("label_id", "held_out", "tokens", f"{is_home} AS label")
+    described = premises_tokens(labels)
+    return described.selectExpr("label_id", "held_out", "tokens", f"{is_home} AS label")
 
 
 def geocode_tokens(keys: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """A learned address parser: each word is tagged from itself and the words around it."""
 
+import itertools
+import re
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from license_atlas.functions.addresses import respace
-from license_atlas.functions.text import unless_empty, words_of
+from license_atlas.functions.text import words_of
 from license_atlas.learning.classifier import Classifier, features
 from license_atlas.operators.groups import aggregate
-from license_atlas.operators.records import by_distinct_text
+from license_atlas.operators.joins import lookup
 from license_atlas.sources.scratch import stage
 
 # The parts of an address that make up its standard form, in their order there.
@@ -91,12 +94,34 @@ class AddressTagger:
         return totals.first().asDict()
 
     def standardize(self, rows: DataFrame) -> DataFrame:
-        """A `Standardizer` that also reads units written first, building names and care-of lines."""
-        return by_distinct_text(rows, self._standard_forms)
-
-    def _standard_forms(self, texts: DataFrame) -> DataFrame:
-        tagged = self.tag(texts.withColumn("address", respace("scrubbed")))
-        kept = tagged.withColumn("part", F.array_position(F.lit(KEPT_TAGS), F.col("predicted_tag")))
-        parts = aggregate(kept, ["scrubbed"], "collect_list(struct(part, word_no, word)) AS words")
-        joined = F.expr("array_join(sort_array(filter(words, w -> w.part > 0)).word, ' ')")
-        return parts.select("scrubbed", unless_empty(joined).alias("address_clean"))
+        """A `Standardizer` that also reads leading units, building names and care-of lines.
+
+        Addresses with the same outline get the same tags, so only distinct outlines are tagged.
+        """
+        worded = rows.withColumn("respaced", respace("scrubbed"))
+        outlined = worded.withColumn("outline", self._outline)
+        outlines = outlined.select("outline").distinct().withColumn("address", F.col("outline"))
+        part = F.array_position(F.lit(KEPT_TAGS), F.col("predicted_tag"))
+        picks = aggregate(
+            self.tag(outlines).withColumn("part", part),
+            ["outline"],
+            "sort_array(collect_list(struct(part, word_no)) FILTER (WHERE part > 0)) AS picks",
+        )
+        picked = "array_join(transform(picks, pick -> element_at(words, pick.word_no)), ' ')"
+        return (
+            lookup(outlined, stage(picks), ["outline"], spread_by="row_ord")
+            .withColumn("words", words_of("respaced"))
+            .withColumn("address_clean", F.expr(f"if(size(picks) > 0, {picked}, scrubbed)"))
+            .drop("outline", "picks", "words")
+        )
+
+    @cached_property
+    def _outline(self) -> Column:
+        """`respaced` with 9 for each digit, and one blank word for all long words that are new."""
+        known = set(re.findall(r"[A-Z]{3,}", " ".join(self.classifier.vocabulary)))
+        blank = next("X" * length for length in itertools.count(3) if "X" * length not in known)
+        listed = ", ".join(f"'{word}'" for word in sorted({blank, *known}))
+        return F.expr(
+            f"""array_join(transform(split(translate(respaced, '012345678', '999999999'), ' '),
+                    w -> if(w NOT IN ({listed}) AND w RLIKE '^[A-Z]{{3,}}$', '{blank}', w)), ' ')"""
+        )

@@ -1,15 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 One pass over the key columns finds the hot keys, null among them. Their rows are salted over all
-shuffle partitions by an id column, `spread_by`, and only their rows on the other side are copied
-to match. Key columns must have the same types on both sides. `how` is any join that is decided per
-left row: inner, left, left_semi or left_anti.
+shuffle partitions by `spread_by`, the column or columns that tell rows apart, and only their rows
+on the other side are copied to match. Key columns must have the same types on both sides. `how` is
+any join that is decided per left row: inner, left, left_semi or left_anti.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # A key is hot when it fills half a shuffle partition, within these bounds on its share of the
 # rows. The lower bound also limits the hot keys to a thousand.
@@ -63,7 +62,7 @@ def salted_join(
 
 
 def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
-    """One row that lists, for each column, at most `1 / min_share` values: all that frequent."""
+    """For each column, at most `1 / min_share` values, among them all that have that share."""
     # The partitions' sketches are merged in one task, so their number is bounded first.
     return rows.coalesce(_shuffle_partitions(rows)).freqItems(rows.columns, min_share)
 

@@ -17,7 +17,7 @@ from license_atlas.sources.scratch import stage
 
 
 def nearest_branches(licenses: DataFrame) -> DataFrame:
-    """Give address-less Texas records their chain's branch in their own ZIP, else city, else any."""
+    """Give address-less Texas records their chain's branch in their ZIP, else city, else any."""
     own = texas.own_addresses(licenses)
     branches = stage(
         texas.donors(own).withColumns(
@@ -61,7 +61,8 @@ def misspelled_shops(licenses: DataFrame, min_length: int = 5) -> DataFrame:
     offered = slip_patterns(shops.select("name", "donor_ord"), "name")
     # Size estimates do not see the explosion into patterns, so a broadcast is ruled out.
     offers = aggregate(offered, PATTERN, first_donor).hint("merge")
-    slipped = aggregate(slip_patterns(names, "name").join(offers, PATTERN), ["name_id"], first_donor)
+    met = slip_patterns(names, "name").join(offers, PATTERN)
+    slipped = aggregate(met, ["name_id"], first_donor)
     choices = equal.selectExpr("name", "0 AS edits", "donor_ord").unionByName(
         names.join(slipped, "name_id").selectExpr("name", "1 AS edits", "donor_ord")
     )

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from license_atlas.functions import addresses
 from license_atlas.functions.text import ColumnOrName, unless_marker
-from license_atlas.operators.joins import lookup
-from license_atlas.sources.scratch import stage
 
 # The last step of `with_address`: it adds `address_clean`, null just where `scrubbed` is null.
 Standardizer = Callable[[DataFrame], DataFrame]
@@ -28,16 +26,6 @@ def by_grammar(rows: DataFrame) -> DataFrame:
     )
 
 
-def by_distinct_text(rows: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Standardize with a costly parser, which sees each distinct `scrubbed` text once.
-
-    `parse` adds `address_clean` to those texts. Where that is null, the text is kept as it is.
-    """
-    forms = stage(parse(rows.where("reject_reason IS NULL").select("scrubbed").distinct()))
-    parsed = lookup(rows, forms, ["scrubbed"], spread_by="row_ord")
-    return parsed.withColumn("address_clean", F.coalesce("address_clean", "scrubbed"))
-
-
 def with_address(
     records: DataFrame,
     line1: ColumnOrName = "address_line1",

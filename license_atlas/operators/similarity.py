@@ -72,9 +72,9 @@ def similar_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     both = candidates.withColumns({"a": trigrams("name_a"), "b": trigrams("name_b")})
     # As a generated column the overlap is computed once per pair, not pushed down into the join.
-    scored = both.selectExpr("*", "explode(array(size(array_intersect(a, b)))) AS shared").selectExpr(
-        "name_a", "name_b", "shared / (size(a) + size(b) - shared) AS similarity"
-    )
+    met = both.selectExpr("*", "explode(array(size(array_intersect(a, b)))) AS shared")
+    jaccard = "shared / (size(a) + size(b) - shared)"
+    scored = met.selectExpr("name_a", "name_b", f"{jaccard} AS similarity")
     return scored.where(F.col("similarity") >= threshold)
 
 

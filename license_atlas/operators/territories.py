@@ -97,14 +97,14 @@ def _move_centers(assigned: DataFrame, per_state: int, tolerance: float) -> Data
 
 def _fit_summaries(shops: DataFrame, per_state: int, seed: int) -> DataFrame:
     def fit(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("row", "ascending"), ("column", "ascending")])
+        cells = cells.sort_by([("cell_y", "ascending"), ("cell_x", "ascending")])
         places = np.column_stack([cells["y"], cells["x"]])
         fitted = _k_means(places, cells["weight"].to_numpy(), per_state, seed)
         center = pa.struct({"y": pa.float64(), "x": pa.float64()})
         centers = pa.array([sorted(map(tuple, fitted))], pa.list_(center))
         return pa.table({"state": cells["state"][:1], "centers": centers})
 
-    grid = {"row": F.floor(F.col("y") / _SUMMARY_CELL), "column": F.floor(F.col("x") / _SUMMARY_CELL)}
+    grid = {f"cell_{axis}": F.floor(F.col(axis) / _SUMMARY_CELL) for axis in ("y", "x")}
     summary = aggregate(
         shops.withColumns(grid), ["state", *grid], *_WEIGHTED_MEAN, "sum(weight) AS weight"
     )

@@ -67,13 +67,16 @@ def merge_locations(today: DataFrame, first_content: DataFrame, warehouse: Wareh
     schema = locations.location_changes(table.read(), wanted).schema
     change_lists = Table(warehouse.spark, f"{warehouse.root}/location_changes", schema)
 
-    def apply_open_lists() -> DataFrame:
-        open_lists = [c for c in change_lists.commits()[-1:] if not table.log.tagged(f"list{c.number}")]
-        for commit in open_lists:
-            closed = F.col("change_kind") == "closed"
-            table.upsert(change_lists.read([commit]), f"list{commit.number}", delete_where=closed)
-        return change_lists.read(open_lists)
-
-    left_over = apply_open_lists()
+    left_over = _apply_last_list(change_lists, table)
     change_lists.append(locations.location_changes(table.read(), wanted))
-    return left_over.union(apply_open_lists())
+    return left_over.union(_apply_last_list(change_lists, table))
+
+
+def _apply_last_list(change_lists: Table, table: KeyedTable) -> DataFrame:
+    """Apply the newest change list unless that is done, and return the changes applied."""
+    newest = change_lists.commits()[-1:]
+    if not newest or table.log.tagged(tag := f"list{newest[0].number}"):
+        return change_lists.read([])
+    changes = change_lists.read(newest)
+    table.upsert(changes, tag, delete_where=F.col("change_kind") == "closed")
+    return changes

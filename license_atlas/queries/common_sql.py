@@ -106,7 +106,8 @@ def in_state_box(state: str) -> str:
 def meters(a: str, b: str) -> str:
     """The great-circle distance between the points whose `lat` and `lon` have these prefixes."""
     return f"""2 * 6371000 * asin(sqrt(pow(sin(radians({b}lat - {a}lat) / 2), 2)
-        + cos(radians({a}lat)) * cos(radians({b}lat)) * pow(sin(radians({b}lon - {a}lon) / 2), 2)))"""
+        + cos(radians({a}lat)) * cos(radians({b}lat))
+        * pow(sin(radians({b}lon - {a}lon) / 2), 2)))"""
 
 
 def csv_fields(line: str) -> str:

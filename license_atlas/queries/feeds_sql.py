@@ -22,7 +22,8 @@ def _split(layout: FeedLayout) -> str:
 def _headers(layout: FeedLayout) -> str:
     first_lines = first(f"{_split(layout)} WHERE line_no = 1", "file_id", "line_id")
     return f"""(
-        SELECT file_id, feed, if(text != '', coalesce(fields, []), []) AS names FROM {first_lines})"""
+        SELECT file_id, feed, if(text != '', coalesce(fields, []), []) AS names
+        FROM {first_lines})"""
 
 
 def _parsed(layout: FeedLayout) -> str:
@@ -37,7 +38,8 @@ def _parsed(layout: FeedLayout) -> str:
     )
     return f"""(
         SELECT line_id, file_id, line_no, source_file, fetched_at, fetch_day, {columns},
-            [list_position({list(layout.feeds)}, source_file), file_id, line_no, line_id] AS row_ord,
+            [list_position({list(layout.feeds)}, source_file), file_id, line_no, line_id]
+                AS row_ord,
             CASE WHEN NOT coalesce({readable}(names, {wanted}), false) THEN 'unreadable_file'
                 WHEN text IS NULL THEN 'bad_encoding' WHEN text = '' THEN 'empty'
                 WHEN fields IS NULL THEN 'bad_quoting'

@@ -19,6 +19,7 @@ from license_atlas.queries.common_sql import (
     upper,
 )
 
+FL_CATEGORIES = FL_COUNTS.replace("count_", "")
 TX_CATEGORIES = TX_COUNTS.replace("count_", "")
 IS_DONOR = """source_file IN ('establishments', 'barber_schools', 'cosmo_schools')
     AND business_name IS NOT NULL AND address_clean IS NOT NULL"""
@@ -44,7 +45,7 @@ def judged_florida(licenses: str) -> str:
 
 
 def florida_gold(licenses: str, per: str = "") -> str:
-    counts = each("count(*) FILTER (category = '{0}') AS count_{0}", FL_COUNTS.replace("count_", ""))
+    counts = each("count(*) FILTER (category = '{0}') AS count_{0}", FL_CATEGORIES)
     return f"""
         SELECT *, {ADDRESS_TYPE} AS address_type FROM (
             SELECT {per} {KEY}, {counts},

@@ -111,7 +111,8 @@ def geocode_per_address(
 def encode_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the addresses of each logged batch call as the CSV file that the geocoder takes."""
     logged = Inputs(spark, data_dir)["geocode_requests"].where(F.col("provider") == BATCH.name)
-    items = first_per_key(logged.drop("provider", "sent_at"), ["call_id", "item_no"], ["request_id"])
+    lines = logged.drop("provider", "sent_at")
+    items = first_per_key(lines, ["call_id", "item_no"], ["request_id"])
     return requests.batch_payloads(items, ["call_id"], "count(*) AS items")
 
 

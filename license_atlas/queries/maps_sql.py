@@ -49,7 +49,8 @@ _QUOTED_KEY = each(
 
 ENCODE_BATCH_REQUESTS = f"""
     SELECT call_id, count(*) AS items,
-        string_agg(concat_ws(',', item_no, {_QUOTED_KEY}) || chr(10), '' ORDER BY item_no) AS payload
+        string_agg(concat_ws(',', item_no, {_QUOTED_KEY}) || chr(10), '' ORDER BY item_no)
+            AS payload
     FROM {first("geocode_requests WHERE provider = 'batch'", "call_id, item_no", "request_id")}
     GROUP BY ALL"""
 

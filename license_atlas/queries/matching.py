@@ -20,7 +20,7 @@ def fuzzy_shop_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_match_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match address-less Texas licensees to tax outlets whatever the order of their name's words."""
+    """Match address-less Texas licensees to tax outlets by their name's words in any order."""
     inputs = Inputs(spark, data_dir)
     return matching.outlets_in_any_word_order(inputs["tx_licenses"], inputs["tax_outlets"])
 

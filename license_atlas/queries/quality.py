@@ -59,7 +59,7 @@ def repair_city_from_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_state_exports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List every rule that a row of the state exports breaks; store such rows apart from the rest."""
+    """List every rule that a row of the state exports breaks, and store such rows apart."""
     checked = quality.with_violations(Inputs(spark, data_dir)["state_exports"])
     judged = checked.selectExpr("*", "if(size(violations) = 0, 'clean', 'violating') AS verdict")
     stored = publish(judged, f"{output_folder(spark, out_dir)}/checked_exports", ["verdict"])

@@ -6,6 +6,8 @@ RUNTIME_DEFAULTS = {
     # The JVM also maps case by the full Unicode rules. Loading the ICU tables instead stalls the
     # first upper() on every executor for many seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # JSON may repeat a member, and a geocoder's reply is no less valid for it.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_SETTINGS = {

@@ -78,7 +78,7 @@ class Output:
         return [commit.path for commit in self._attempts() if commit.number < oldest]
 
     def input_paths(self) -> list[str]:
-        """Where the data is, be the path such an output or plain files that something else wrote."""
+        """The current folders or, if the path holds plain files from elsewhere, the path itself."""
         if self._folder.holds_match(_FOLDER_GLOB):
             return [commit.path for commit in self.commits()]
         return [self.path] if self._folder.exists() else []

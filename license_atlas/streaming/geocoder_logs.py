@@ -25,10 +25,9 @@ def cache_hits(
     def points() -> DataFrame:
         commits = cache.table.commits()
         own = [commit for commit in commits if (commit.tag or "").startswith(f"{name}.")]
-        others = [commit for commit in commits if commit not in own]
-        rows = stack(
-            cache.table.read(part).withColumn("is_new", F.lit(part is own)) for part in (others, own)
-        )
+        added = cache.table.read(own).selectExpr("*", "true AS is_new")
+        others = cache.table.read(commit for commit in commits if commit not in own)
+        rows = added.union(others.selectExpr("*", "false AS is_new"))
         return first_per_key(repair_keys(rows), KEY, ["is_new", *POINT])
 
     def append(batch: DataFrame, tag: str) -> None:

@@ -53,7 +53,8 @@ def license_states(arriving: DataFrame, path: str) -> DataFrame:
     """
     spark = arriving.sparkSession
     seen = Table(spark, f"{path}/seen", schema_of(*_LICENSE_STATE))
-    states = KeyedTable(spark, f"{path}/table", schema_of(*_LICENSE_STATE, "updates"), updates.NUMBER)
+    schema = schema_of(*_LICENSE_STATE, "updates")
+    states = KeyedTable(spark, f"{path}/table", schema, updates.NUMBER)
 
     def upsert(batch: DataFrame, tag: str) -> None:
         fresh = seen.append(batch.distinct().join(seen.read(), "update_id", "left_anti"), tag)

@@ -17,7 +17,10 @@ STREETS = [
     "3 " + "VERY LONG NOTE " * 140,
 ]
 UNITS = ["Apt 4", "#4", "STE W", "Lot", *NOTHING, *NOTHING]
-PEOPLE = ["DOE, JANE", "doe jane", "JANE\tDOE", " Doe,  Jane ", "ROE, AL AL", "AL ROE", "GROß, ÉD", ","]
+PEOPLE = [
+    *["DOE, JANE", "doe jane", "JANE\tDOE", " Doe,  Jane "],
+    *["ROE, AL AL", "AL ROE", "GROß, ÉD", ","],
+]
 BUSINESSES = [
     *["OAK SALON", "oak salon ", "OAK SALOM", "AK SALON", "OAK SALÓN", "OAK SALONS", "OAK SALON"],
     *["ELM CUTS AND CURLS", "ELM CUTS AND CURL", "ELM 💈 CUTS", "ELM CUTS", "CUTS", "CUTZ", "AAAA"],
@@ -32,7 +35,8 @@ FL_TYPES = ["BB", "CL", "CE", "MCS", "BS", "OR", "XPROV", "bb", "CL ", "BB\n", "
 TX_TYPES = ["Class A Barber", "cosmo op", "Cosmetology", "Barber Establishment", "Booth", "", None]
 CLEAN_ADDRESSES = [
     *["100 OAK ST", "100 OAK ST APT 4", "100 OAK ST # 4", "100 oak st", "100 OAK STT", "7 PEA DR"],
-    *['9 "Elm", Rear ', "", " ", "#1 ~*+%/ñ", "8.0", "N/A", "1 A\\", "2 A\r\nB", "3 A\rB", '""', '"'],
+    *['9 "Elm", Rear ', "", " ", "#1 ~*+%/ñ", "8.0", "N/A"],
+    *["1 A\\", "2 A\r\nB", "3 A\rB", '""', '"'],
 ]
 JSON_BODIES = [
     '{"features": [{"center": [-80.5, 26.25]}, {"center": [1, 2]}]}',
@@ -156,15 +160,18 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             lines.append(dice.choice([line] * 25 + damaged))
         return lines
 
+    pools_by_layout = {FLORIDA.layout: florida, TEXAS.layout: texas, REGISTRY: registry}
     downloads = [
         (feed, day, download(layout, pools))
-        for layout, pools in ((FLORIDA.layout, florida), (TEXAS.layout, texas), (REGISTRY, registry))
+        for layout, pools in pools_by_layout.items()
         for feed in layout.feeds
         for day in dice.choices([1, 2, 4], k=4)
     ]
     shops = {**texas, "business_name": BUSINESSES[::3] + NOTHING}
     return {
-        "fl_licenses": rows(500, source_file=FLORIDA.layout.feeds, business_name=BUSINESSES, **florida),
+        "fl_licenses": rows(
+            500, source_file=FLORIDA.layout.feeds, business_name=BUSINESSES, **florida
+        ),
         "tx_licenses": rows(400, **texas) + rows(150, source_file=TEXAS.layout.feeds, **shops),
         "tax_outlets": rows(60, taxpayer_number=["1", "2", "3", "", None], **registry),
         "feed_lines": [

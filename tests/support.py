@@ -19,6 +19,13 @@ from pyspark.sql.types import StructType
 from license_atlas.schemas import INPUT_TABLES
 from license_atlas.sources.files import Folder
 
+# Plans as for large data, in a far time zone: no broadcasts, and no merging of partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
@@ -50,6 +57,7 @@ _FL_RECORD = {
     "primary_status": "C",
     "secondary_status": "A",
 }
+_CALL = {"call_id": 1, "provider": "batch"}
 _DEFAULTS = {
     "fl_licenses": {"source_file": "Cosmetology", **_FL_RECORD},
     "fl_updates": {
@@ -68,15 +76,15 @@ _DEFAULTS = {
     "stored_locations": {"source_state": "FL", **_LOCATION},
     "state_exports": {**_LOCATION, "lat": 26.0, "lon": -80.5},
     "geo_cache": {**_KEY, "lat": 26.0, "lon": -80.5},
-    "geocode_requests": {"call_id": 1, "provider": "batch", "item_no": 0, "sent_at": at(3), **_KEY},
-    "geocode_replies": {"call_id": 1, "provider": "batch", "received_at": at(3), "http_status": 200},
+    "geocode_requests": {**_CALL, "item_no": 0, "sent_at": at(3), **_KEY},
+    "geocode_replies": {**_CALL, "received_at": at(3), "http_status": 200},
     "address_labels": {"held_out": False, "license_count": 1},
     "match_labels": {"held_out": False},
 }
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    """An input table. Rows are numbered from 1, and a plain, valid row fills what they leave out."""
+    """An input table. Rows are numbered from 1, and a plain row fills what they leave out."""
     schema = to_arrow_schema(INPUT_TABLES[name])
     full = [
         {schema.names[0]: number, **_DEFAULTS.get(name, {}), **row}
@@ -105,10 +113,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 def file_lines(file_id: int, feed: str, day: int, *lines: bytes) -> list[dict]:
     """One downloaded file as rows of `feed_lines`."""
-    return [
-        {"file_id": file_id, "feed": feed, "fetched_at": at(day, 23), "line_no": n, "line_bytes": line}
-        for n, line in enumerate(lines, 1)
-    ]
+    file = {"file_id": file_id, "feed": feed, "fetched_at": at(day, 23)}
+    return [{**file, "line_no": n, "line_bytes": line} for n, line in enumerate(lines, 1)]
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -128,7 +134,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for row, other in zip(got, wanted, strict=True):
         for a, b in zip(row, other, strict=True):
             floats = isinstance(a, float) and isinstance(b, float)
-            assert math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-8) if floats else a == b, (row, other)
+            same = math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-8) if floats else a == b
+            assert same, (row, other)
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -140,9 +147,9 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.schema.names
     assert_same_rows(result, expected)
 
 

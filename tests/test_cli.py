@@ -6,13 +6,14 @@ import pytest
 
 from license_atlas import cli
 from license_atlas.plans.warehouse import Warehouse
+from license_atlas.profiles import REGISTRY
 from license_atlas.sources.database import SETTINGS_PREFIX, Database
 from tests.support import data_dir, rows_of, settings, table
 
 DOWNLOADS = {
     "Barbers": "03,BB,ROE AL,,,7 N Peña Dr,Apt 2,,MIAMI,FL,33101,1,1,C,A\n",
     "practitioners": 'NAME,LICENSE SUBTYPE,LICENSE TYPE\n"DOE, JANE",OP,Cosmo Operator\n',
-    "registry": "Taxpayer Name,Outlet Address,Outlet City,Outlet Zip Code\nDOE JANE,9 Elm,WACO,76701\n",
+    "registry": ",".join(REGISTRY.header_names) + "\nDOE JANE,9 Elm,WACO,76701\n",
 }
 SERVICE = ["--batch-url", "https://geocoder.example/batch"]
 

@@ -21,6 +21,7 @@ from license_atlas.geocoding.clients import AddressSearchClient, BatchUploadClie
 from license_atlas.geocoding.geocoders import LiveGeocoder
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.requests import address_query, plan_requests
+from license_atlas.operators.groups import stack
 from license_atlas.plans.refresh import map_state
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import maps, maps_sql
@@ -48,8 +49,8 @@ def logging_client(log: Path, pause=0.0):
         with open(log, "a") as file:
             file.write(json.dumps([started, time.time(), message]) + "\n")
         if "\n" in message:
-            lines = [f'{item},,Match,,,"-80.5,26.5"' for item, *_ in csv.reader(message.splitlines())]
-            return 200, "\n".join(lines)
+            items = [fields[0] for fields in csv.reader(message.splitlines())]
+            return 200, "\n".join(f'{item},,Match,,,"-80.5,26.5"' for item in items)
         house = int(message.partition("%")[0])
         center = [-80.5, 40.5 if house == 2 else 26.5]
         return 200, json.dumps({"features": [] if house % 2 else [{"center": center}]})
@@ -62,7 +63,7 @@ def logged(log: Path):
 
 
 def test_keys_are_numbered_batched_and_routed_per_state(spark, as_if_large):
-    locations = houses(spark, 3000).union(houses(spark, 3001, "GA")).union(houses(spark, 10_001, "TX"))
+    locations = stack([houses(spark, 3000), houses(spark, 3001, "GA"), houses(spark, 10_001, "TX")])
     requests = planned(spark, locations.union(locations))
     summary = requests.groupBy("state", "provider", "batch_no").agg(
         F.min("item_no"), F.max("item_no"), F.count_distinct("item_no"), F.count("*")
@@ -121,7 +122,7 @@ def test_failed_and_slow_calls_stop_nothing_and_only_they_are_sent_again(spark,
     assert len(logged(tmp_path / "second")) == 2
 
 
-def test_a_stopped_mapping_job_asks_again_only_for_what_is_uncached(spark, out, tmp_path, monkeypatch):
+def test_a_stopped_mapping_job_resumes_with_the_uncached_keys(spark, out, tmp_path, monkeypatch):
     monkeypatch.setattr(calls, "WAVE_SECONDS", 0)
     warehouse, gold = Warehouse(spark, out), houses(spark, 3 * SINGLE.first_wave_calls)
 
@@ -196,7 +197,7 @@ def sent(monkeypatch):
 def test_the_search_client_sends_its_token_but_never_shows_it(sent):
     client = AddressSearchClient("https://geocoder.example/places/", TOKEN)
     status, body = client("1%20OAK", 10)
-    assert sent[0].full_url.startswith(f"https://geocoder.example/places/1%20OAK.json?access_token={TOKEN}")
+    assert sent[0].selector.startswith(f"/places/1%20OAK.json?access_token={TOKEN}")
     assert status == 429 and TOKEN not in body + repr(client)
 
 

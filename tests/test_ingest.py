@@ -99,7 +99,8 @@ def test_landed_files_keep_their_bytes_and_line_order_across_blocks(spark, tmp_p
 
 def test_days_are_built_once_and_replaced_one_by_one(spark, out):
     def downloads(days, **record):
-        lines = [row for d in days for row in file_lines(d, "Barbers", d, florida_line(**record), b'"')]
+        content = [florida_line(**record), b'"']
+        lines = [row for day in days for row in file_lines(day, "Barbers", day, *content)]
         return table(spark, "feed_lines", *lines)
 
     def cities(result):

@@ -96,7 +96,8 @@ def test_homes_are_told_from_businesses(spark):
     scored = models.learn_premises_type(spark, data_dir("sf0.1")).toPandas()
     assert (scored.origin == "location").sum() == read("stored_locations").address_clean.count()
     labels = read("address_labels").query("held_out and premises.notna()")
-    tested = labels.merge(scored.query("origin == 'label'"), left_on="label_id", right_on="origin_id")
+    of_labels = scored.query("origin == 'label'")
+    tested = labels.merge(of_labels, left_on="label_id", right_on="origin_id")
     assert area_under_roc(tested.premises == "Residential", tested.residential_score) >= 0.8
     assert (tested.premises == tested.predicted_type).mean() >= 0.83
 

@@ -27,9 +27,10 @@ def test_all_similar_pairs_are_found_at_every_length(spark, threshold):
         for _ in range(8):
             names |= {name, name + " SALON"}
             cut, width = dice.randrange(len(name) + 1), 1 + length // 25
-            name = name[:cut] + dice.choice(["", "XYZWVUT"[:width]]) + name[cut + dice.choice([0, width]) :]
+            inserted, removed = dice.choice(["", "XYZWVUT"[:width]]), dice.choice([0, width])
+            name = name[:cut] + inserted + name[cut + removed :]
 
-    grams = {name: {name[i : i + 3] for i in range(len(name) - 2)} for name in names if len(name) > 2}
+    grams = {n: {n[i : i + 3] for i in range(len(n) - 2)} for n in names if len(n) > 2}
     scored = (
         (a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b]))
         for a, b in itertools.combinations(sorted(grams), 2)

@@ -28,6 +28,10 @@ def scatter(count, spread, **fields):
     ]
 
 
+def spots_along_curve(spark, points):
+    return along_curve(distinct_spots(table(spark, "state_exports", *points), []), [])
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     points = scatter(300, 0) + scatter(900, 0.01) + scatter(3000, 0.15) + scatter(600, 1.5)
@@ -44,14 +48,14 @@ def test_a_crowded_map_against_all_pairs(spark, crowded_dir, name):
 
 
 def test_a_crowd_is_counted_by_whole_boxes_not_pair_by_pair(spark):
-    spots = along_curve(distinct_spots(table(spark, "state_exports", *scatter(4000, 0.004)), []), [])
+    spots = spots_along_curve(spark, scatter(4000, 0.004))
     found = within_radius(spots, spots, [], 1000, ["count(*) AS spots"])
     rows, pairs = found.selectExpr("count(*)", "sum(box.spots)").first()
     assert pairs == 4000**2 and rows <= 16 * 4000
 
 
 def test_a_few_spots_from_the_end_of_the_curve_are_still_found(spark):
-    spots = along_curve(distinct_spots(table(spark, "state_exports", *scatter(600, 0.001)), []), [])
+    spots = spots_along_curve(spark, scatter(600, 0.001))
     found = within_radius(spots, spots.where("position >= 597"), [], 1000, ["count(*) AS spots"])
     assert found.selectExpr("sum(box.spots)").first()[0] == 3 * 600
 

@@ -1,8 +1,8 @@
 """A stream's final table does not depend on how it is cut, ordered or interrupted."""
 
-import random
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -25,13 +25,13 @@ def land_part(source: Path, folder: Path, streamed: list[str], part: int) -> Non
     """Add a random third of each streamed table. All that stands still comes with the first."""
     for path in source.iterdir():
         rows = pq.read_table(path)
-        dice = random.Random(path.stem)
-        arrivals = [dice.randrange(PARTS) if path.stem in streamed else 0 for _ in range(len(rows))]
-        if path.stem == "tx_licenses":
-            feeds = rows["source_file"].to_pylist()
-            arrivals = [n if f == "practitioners" else 0 for n, f in zip(arrivals, feeds, strict=True)]
+        arrivals = np.random.default_rng(len(rows)).integers(PARTS, size=len(rows))
+        if path.stem not in streamed:
+            arrivals[:] = 0
+        elif path.stem == "tx_licenses":
+            arrivals[rows["source_file"].to_numpy() != "practitioners"] = 0
         (folder / path.name).mkdir(parents=True, exist_ok=True)
-        arrived = rows.filter([arrival == part for arrival in arrivals])
+        arrived = rows.filter(arrivals == part)
         pq.write_table(arrived, folder / path.name / f"{part}.parquet")
 
 
