@@ -2,7 +2,7 @@
 
 Spark may run a plan again at any time, so nothing downstream depends on the calls themselves: they
 are sent in waves, each wave's replies are stored, and points are parsed from what is stored. A
-call is repeated only if its task is lost before its wave is. Keep speculation off for these jobs.
+call is repeated only if its task or wave is lost before it is stored. Keep speculation off.
 """
 
 import contextlib
@@ -60,6 +60,7 @@ class GeocodeRun:
         """Send the provider's calls that have no answer yet, and yield each wave's replies."""
         answered = self.replies.read().where("http_status = 200")
         requests = self.requests.read().where(F.col("provider") == provider.name)
+        # Tickets are spread evenly from 0 to 1, so a range of them is a wave of about known size.
         ticket = F.pmod(F.xxhash64(*_CALL), F.lit(2**40)) / 2**40
         pending = stage(
             _messages(requests, provider)
@@ -90,7 +91,8 @@ def hits_of(replies: DataFrame) -> DataFrame:
     """The keys that stored replies found, each with its point."""
     item = ["state", "call_id", "item_no"]
     asked = replies.where(F.col("provider") == BATCH.name).selectExpr("call_id", "inline(items)")
-    from_batches = lowest_points(asked.join(batch_hits(replies.drop("items")), item))
+    # Size estimates do not see one reply turning into thousands of rows, so no side is broadcast.
+    from_batches = lowest_points(asked.hint("merge").join(batch_hits(replies.drop("items")), item))
     from_singles = single_hits(replies).selectExpr("inline(items)", *POINT)
     return from_batches.unionByName(from_singles.drop("item_no"))
 

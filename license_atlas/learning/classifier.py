@@ -3,11 +3,12 @@
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from license_atlas.errors import NoInputError
@@ -100,20 +101,15 @@ class Classifier:
 def yes_or_no_quality(scored: DataFrame, score: str) -> dict[str, float | None]:
     """The rows, accuracy and area under the ROC curve of a score against a boolean `label`."""
     # Cut to four decimals, scores make a table of at most 10,001 rows.
-    cut = scored.withColumn(score, F.floor(F.col(score) * 10_000) / 10_000)
-    levels = aggregate(cut, [score], "count_if(label) AS yes", "count_if(NOT label) AS no")
-    beaten = F.sum("no").over(Window.orderBy(score)) - F.col("no") / 2
-    return (
-        aggregate(
-            levels.withColumn("beaten", beaten),
-            [],
-            "coalesce(sum(yes + no), 0) AS rows",
-            f"try_divide(sum(if({score} >= 0.5, yes, no)), sum(yes + no)) AS accuracy",
-            "try_divide(sum(yes * beaten), double(sum(yes)) * sum(no)) AS area_under_roc",
-        )
-        .first()
-        .asDict()
-    )
+    cut = scored.selectExpr(f"floor({score} * 1e4) / 1e4 AS level", "label")
+    levels = aggregate(cut, ["level"], "count_if(label)", "count_if(NOT label)").collect()
+    level, yes, no = np.array(sorted(levels), dtype=float).reshape(-1, 3).T
+    rows, pairs = yes.sum() + no.sum(), yes.sum() * no.sum()
+    return {
+        "rows": int(rows),
+        "accuracy": float(np.where(level >= 0.5, yes, no).sum() / rows) if rows else None,
+        "area_under_roc": float(yes @ (no.cumsum() - no / 2) / pairs) if pairs else None,
+    }
 
 
 def _common_tokens(examples: DataFrame, size: int) -> list[str]:

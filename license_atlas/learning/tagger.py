@@ -12,7 +12,7 @@ from license_atlas.functions.addresses import respace
 from license_atlas.functions.text import words_of
 from license_atlas.learning.classifier import Classifier, features
 from license_atlas.operators.groups import aggregate
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup, shuffle_partitions
 from license_atlas.sources.scratch import stage
 
 # The parts of an address that make up its standard form, in their order there.
@@ -48,8 +48,10 @@ def _word_rows(addresses: DataFrame) -> DataFrame:
     shapes = F.regexp_replace("address", r"\d+", "9")
     for letters, shape in ((r"[A-Z]{3,}", "w"), (r"[A-Z]", "a")):
         shapes = F.regexp_replace(shapes, letters, shape)
+    # Features take hundreds of times the bytes of their addresses, so all cores share the work.
     return (
-        addresses.withColumns({"words": words_of(blurred), "shapes": words_of(shapes)})
+        addresses.repartition(shuffle_partitions(addresses))
+        .withColumns({"words": words_of(blurred), "shapes": words_of(shapes)})
         .select("*", F.posexplode(words_of("address")).alias("place", "word"))
         .withColumns({"word_no": F.col("place") + 1, "tokens": features(_WORD_FEATURES)})
         .drop("address", "words", "shapes", "place")

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from license_atlas.sources.scratch import stage
+
 # A key is hot when it fills half a shuffle partition, within these bounds on its share of the
 # rows. The lower bound also limits the hot keys to a thousand.
 _MIN_HOT_SHARE = 0.001
@@ -26,6 +28,21 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """The table in a form whose size the planner knows.
+
+    A summary is estimated to be as large as its source. Storing it shows how small it is, which
+    can spare the other side of a join its shuffle.
+    """
+    return table if fits_broadcast(table) else stage(table)
+
+
+def narrowed(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """At least those `stored` rows that have one of `keys`; just those, if that takes no shuffle."""
+    wanted = keys.select(*on)
+    return stored.join(wanted, list(on), "left_semi") if fits_broadcast(wanted) else stored
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:
@@ -64,10 +81,10 @@ def salted_join(
 def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
     """For each column, at most `1 / min_share` values, among them all that have that share."""
     # The partitions' sketches are merged in one task, so their number is bounded first.
-    return rows.coalesce(_shuffle_partitions(rows)).freqItems(rows.columns, min_share)
+    return rows.coalesce(shuffle_partitions(rows)).freqItems(rows.columns, min_share)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -78,7 +95,7 @@ def _key_hash(on: Sequence[str]) -> str:
 def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[list[int]]:
     if not keys:
         return []
-    share = min(max(0.5 / _shuffle_partitions(rows), _MIN_HOT_SHARE), _MAX_HOT_SHARE)
+    share = min(max(0.5 / shuffle_partitions(rows), _MIN_HOT_SHARE), _MAX_HOT_SHARE)
     hashes = rows.selectExpr(*[f"{_key_hash(on)} AS key{n}" for n, on in enumerate(keys)])
     return list(frequent_items(hashes, share).first())
 
@@ -86,7 +103,7 @@ def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[list[int]]:
 def _join_with_salt(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int], spread_by: str, how: str
 ) -> DataFrame:
-    salts = min(_SALTS_PER_PARTITION * _shuffle_partitions(rows), _MAX_SALTS)
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MAX_SALTS)
     is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")

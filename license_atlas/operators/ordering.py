@@ -20,12 +20,13 @@ def in_order(
     """Add each row's `position` in its group, from 0, and the `group_size`.
 
     With `carry`, also add `previous`: a struct of those columns from the row before, or null for
-    the first row. Keys must not be null, and `order` must tell the rows of a group apart.
+    the first row. Keys must not be null, and `order` must tell the rows of a group apart. Without
+    keys, all rows are one group.
     """
     # Range borders are drawn from a sample, so they are fixed by storing the slices.
-    sliced = stage(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    ranged = rows.repartitionByRange(*keys, *order)
+    sliced = stage(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all"))
+    keys = keys or ["_all"]
     carried = F.struct(*carry) if carry else F.lit(0)
     part = [*keys, "_slice"]
 

@@ -1,4 +1,4 @@
-"""Exact distance joins whose work stays bounded however densely the points cluster.
+"""Exact distance joins that never compare all pairs, however densely the points cluster.
 
 A grid join compares all points of neighboring cells, which is quadratic in a crowded city. Here
 the points are sorted along a Z-order curve and packed sixteen to a box, those boxes sixteen to a
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from license_atlas.functions.geometry import arc_m, chord_of, unit_vector, z_order
 from license_atlas.operators.groups import aggregate
-from license_atlas.operators.joins import fits_broadcast, lookup
+from license_atlas.operators.joins import fits_broadcast, lookup, shuffle_partitions
 from license_atlas.operators.ordering import in_order
 from license_atlas.schemas import POINT
 from license_atlas.sources.scratch import new_folder, stage
@@ -28,6 +28,9 @@ from license_atlas.sources.scratch import new_folder, stage
 _AXES = ["x", "y", "z"]
 _FANOUT_BITS = 4
 
+# The square root of 3, with a margin for floating-point error.
+_CUBE_DIAGONAL = 1.75
+
 # Chords that differ by less than this (under a micrometer) differ by floating-point error only.
 _TIE = 1e-13
 
@@ -46,13 +49,12 @@ _SAMPLE = _length([f"({a} - box.{a}_sample)" for a in _AXES])
 def distinct_spots(points: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """Collapse the points that share their coordinates. `spot_id` is the lowest `point_id`."""
     spots = aggregate(points, [*by, *POINT], "min(point_id) AS spot_id", *aggregates)
-    return spots.withColumns(unit_vector())
+    return spots.withColumns({**unit_vector(), "curve": z_order()})
 
 
 def along_curve(spots: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number the spots of each group so that near ones mostly have near `position`s."""
-    ordered = in_order(spots.withColumn("curve", z_order()), by, ["curve", "spot_id"])
-    return ordered.drop("curve", "group_size")
+    return stage(in_order(spots, by, ["curve", "spot_id"]).drop("curve", "group_size"))
 
 
 def with_cells(
@@ -60,13 +62,18 @@ def with_cells(
 ) -> DataFrame:
     """Put spots in cubes so small that all spots of one are within the radius of each other.
 
-    Adds `cell_id`, the lowest `spot_id` in the cube, and any aggregates over the cube.
+    Adds `cell_id`, the lowest `spot_id` in the cube, and any aggregates over the cube. The curve is
+    bent to pass through each cube in one piece, so that few boxes mix cells.
     """
-    side = chord_of(radius_m) / 1.75
+    side = chord_of(radius_m) / _CUBE_DIAGONAL
     keys = [*by, "cube"]
     cubed = spots.withColumn("cube", F.struct(*[F.floor(F.col(a) / side).alias(a) for a in _AXES]))
-    cells = aggregate(cubed, keys, "min(spot_id) AS cell_id", *aggregates)
-    return lookup(cubed, cells, keys, spread_by="spot_id").drop("cube")
+    cells = aggregate(cubed, keys, "min(spot_id) AS cell_id", "min(curve) AS entry", *aggregates)
+    return (
+        lookup(cubed, cells, keys, spread_by="spot_id")
+        .withColumn("curve", F.struct("entry", "curve"))
+        .drop("cube", "entry")
+    )
 
 
 def within_radius(
@@ -86,7 +93,7 @@ def within_radius(
     """
     reach = f"{chord_of(radius_m)!r}D"
     # Probes in crowded places cost the most, so they are dealt out evenly.
-    probes = probes.drop("position").repartition("spot_id")
+    probes = probes.drop("position").repartition(shuffle_partitions(probes), "spot_id")
     found = probes.selectExpr("*", "0L AS parent")
     for level in _box_levels(spots, by, totals):
         # A box that was taken whole has no parent to look up, and is carried along.

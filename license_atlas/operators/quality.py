@@ -10,7 +10,7 @@ from license_atlas.functions.names import licensee_key
 from license_atlas.functions.text import fold, strip, unless_marker
 from license_atlas.operators import florida, texas
 from license_atlas.operators.groups import aggregate, last_per_key, top_per_key
-from license_atlas.operators.joins import lookup, lookup_all
+from license_atlas.operators.joins import lookup, lookup_all, measured
 from license_atlas.operators.records import clear_markers, with_address
 from license_atlas.profiles import STATES, StateProfile
 from license_atlas.schemas import KEY
@@ -150,7 +150,7 @@ def city_repairs(licenses: DataFrame, state: str, min_votes: int = 3) -> DataFra
         .selectExpr("zip5", "new_city", "votes / all_votes AS share")
     )
     return (
-        lookup(voters, usual, ["zip5"], spread_by="row_ord", how="inner")
+        lookup(voters, measured(usual), ["zip5"], spread_by="row_ord", how="inner")
         .where("old_city IS DISTINCT FROM new_city")
         .select("row_ord", "zip5", "old_city", "new_city", "share")
     )
@@ -171,7 +171,8 @@ def with_violations(points: DataFrame) -> DataFrame:
         "wrong_type": F.col("address_type") != address_type("address_clean", "total_licenses"),
     }
     broken = F.array_compact(F.array(*[F.when(test, name) for name, test in rules.items()]))
-    checked = lookup(exported, firsts.where("copies > 1"), ["place"], spread_by="point_id")
+    repeated = measured(firsts.where("copies > 1"))
+    checked = lookup(exported, repeated, ["place"], spread_by="point_id")
     return checked.select(*points.columns, broken.alias("violations"))
 
 

@@ -31,6 +31,8 @@ class Table(Output):
         return self.read_paths([commit.path for commit in chosen])
 
     def read_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.range(0).select().to(self.schema).limit(0)
         reader = self.spark.read.format(self.file_format).options(**self.options)
         rows = reader.schema(self.schema).load(paths)
         return rows.to(self.schema) if self.partition_by else rows

@@ -7,8 +7,10 @@ from license_atlas.geocoding.cache import GeoCache, lowest_points
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.replies import logged_hits
 from license_atlas.operators.groups import aggregate, first_per_key, stack
+from license_atlas.operators.joins import narrowed
 from license_atlas.operators.locations import repair_keys
 from license_atlas.schemas import KEY, POINT
+from license_atlas.sources.scratch import stage
 from license_atlas.streaming.runner import drain, keep_current
 
 
@@ -22,24 +24,28 @@ def cache_hits(
     writes; each stream into one cache needs its own.
     """
 
-    def points() -> DataFrame:
+    def cached() -> DataFrame:
         commits = cache.table.commits()
         own = [commit for commit in commits if (commit.tag or "").startswith(f"{name}.")]
         added = cache.table.read(own).selectExpr("*", "true AS is_new")
         others = cache.table.read(commit for commit in commits if commit not in own)
-        rows = added.union(others.selectExpr("*", "false AS is_new"))
-        return first_per_key(repair_keys(rows), KEY, ["is_new", *POINT])
+        return repair_keys(added.union(others.selectExpr("*", "false AS is_new")))
+
+    def points(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, KEY, ["is_new", *POINT])
 
     def append(batch: DataFrame, tag: str) -> None:
-        hits = lowest_points(repair_keys(logged_hits(requests, batch)))
-        known = points().selectExpr(*KEY, "is_new", "struct(lat, lon) AS known")
+        hits = stage(lowest_points(repair_keys(logged_hits(requests, batch))))
+        known = points(narrowed(cached(), hits, KEY)).selectExpr(
+            *KEY, "is_new", "struct(lat, lon) AS known"
+        )
         news = hits.join(known, KEY, "left").where(
             "known IS NULL OR (is_new AND struct(lat, lon) < known)"
         )
         cache.append(news, f"{name}.{tag}")
 
     drain(replies, path, append)
-    return points().select(*KEY, *POINT, "is_new")
+    return points(cached()).select(*KEY, *POINT, "is_new")
 
 
 def geocoder_health(replies: DataFrame, path: str, window: str = "10 minutes") -> DataFrame:

@@ -7,6 +7,7 @@ from license_atlas.functions.licenses import update_status
 from license_atlas.geocoding.cache import not_in
 from license_atlas.operators import florida, texas, updates
 from license_atlas.operators.groups import stack
+from license_atlas.operators.joins import narrowed
 from license_atlas.operators.locations import repair_keys
 from license_atlas.profiles import FLORIDA
 from license_atlas.schemas import KEY, schema_of
@@ -57,7 +58,9 @@ def license_states(arriving: DataFrame, path: str) -> DataFrame:
     states = KeyedTable(spark, f"{path}/table", schema, updates.NUMBER)
 
     def upsert(batch: DataFrame, tag: str) -> None:
-        fresh = seen.append(batch.distinct().join(seen.read(), "update_id", "left_anti"), tag)
+        arrived = stage(batch.distinct())
+        repeats = narrowed(seen.read(), arrived, ["update_id"])
+        fresh = seen.append(arrived.join(repeats, "update_id", "left_anti"), tag)
         stored = states.read(only=fresh.select(*updates.NUMBER).distinct())
         both = stack([stored.withColumnRenamed("updates", "n"), fresh.withColumn("n", F.lit(1))])
         states.upsert(updates.winning_updates(both, "sum(n) AS updates"), tag)
@@ -72,7 +75,8 @@ def queue_new_keys(arriving: DataFrame, cached: DataFrame, path: str) -> DataFra
     queue = Table(arriving.sparkSession, f"{path}/table", schema_of(*KEY))
 
     def append(batch: DataFrame, tag: str) -> None:
-        queue.append(not_in(batch.distinct(), stack([cached, queue.read()])), tag)
+        keys = stage(batch.distinct())
+        queue.append(not_in(keys, narrowed(stack([cached, queue.read()]), keys, KEY)), tag)
 
     upserts = arriving.where(f"change_kind != 'delete' AND state = '{FLORIDA.code}'")
     drain(repair_keys(florida.kept_licenses(upserts)).select(*KEY), path, append)
