@@ -6,6 +6,7 @@ on the other side are copied to match. Key columns must have the same types on b
 any join that is decided per left row: inner, left, left_semi or left_anti.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from license_atlas.sources.scratch import stage
 
 # A key is hot when it fills half a shuffle partition, within these bounds on its share of the
-# rows. The lower bound also limits the hot keys to a thousand.
+# rows. The lower bound also limits the hot keys to about a thousand.
 _MIN_HOT_SHARE = 0.001
 _MAX_HOT_SHARE = 0.02
 
@@ -48,7 +49,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with one row per key.
 
-    A table that is small enough is left for Spark to broadcast; any other is joined with salt.
+    A table that is small enough is left for Spark to broadcast; with any other, the hot keys are
+    salted, if there are any.
     """
     return lookup_all(rows, [(table, on)], spread_by, how)
 
@@ -63,10 +65,7 @@ def lookup_all(
     large = [number for number, (table, _) in enumerate(tables) if not fits_broadcast(table)]
     hot = dict(zip(large, _hot_keys(rows, [tables[number][1] for number in large]), strict=True))
     for number, (table, on) in enumerate(tables):
-        if number in hot:
-            rows = _join_with_salt(rows, table, on, hot[number], spread_by, how)
-        else:
-            rows = rows.join(table, list(on), how)
+        rows = _join(rows, table, on, hot.get(number, []), spread_by, how)
     return rows
 
 
@@ -75,13 +74,21 @@ def salted_join(
 ) -> DataFrame:
     """Join with salt and never by broadcast, for sides whose size the planner cannot estimate."""
     (hot,) = _hot_keys(rows, [on])
-    return _join_with_salt(rows, other.hint("merge"), on, hot, spread_by, how)
+    return _join(rows, other.hint("merge"), on, hot, spread_by, how)
 
 
 def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
-    """For each column, at most `1 / min_share` values, among them all that have that share."""
+    """One row: the `total` of rows, and per column the values on about `min_share` of them or more.
+
+    A heavy-hitters sketch estimates each share to within a fifth of `min_share`, without a shuffle.
+    """
+    most = math.ceil(1.25 / min_share)
+    sketches = [f"approx_top_k({name}, {most}, {16 * most}) AS {name}" for name in rows.columns]
+    enough = f"entry -> entry.count >= total * {min_share}D"
+    values = [f"filter({name}, {enough}).item AS {name}" for name in rows.columns]
     # The partitions' sketches are merged in one task, so their number is bounded first.
-    return rows.coalesce(shuffle_partitions(rows)).freqItems(rows.columns, min_share)
+    sketched = rows.coalesce(shuffle_partitions(rows)).selectExpr("count(*) AS total", *sketches)
+    return sketched.selectExpr("total", *values)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -97,14 +104,16 @@ def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[list[int]]:
         return []
     share = min(max(0.5 / shuffle_partitions(rows), _MIN_HOT_SHARE), _MAX_HOT_SHARE)
     hashes = rows.selectExpr(*[f"{_key_hash(on)} AS key{n}" for n, on in enumerate(keys)])
-    return list(frequent_items(hashes, share).first())
+    return list(frequent_items(hashes, share).drop("total").first())
 
 
-def _join_with_salt(
+def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int], spread_by: str, how: str
 ) -> DataFrame:
+    if not hot:
+        return rows.join(table, list(on), how)
     salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MAX_SALTS)
-    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})" if hot else "false"
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})"
     salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
     copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

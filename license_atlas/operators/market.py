@@ -109,17 +109,15 @@ def chain_footprint(
 def frequent_business_names(licenses: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The names on at least `min_share` of the named records, with their exact counts.
 
-    A heavy-hitters sketch proposes at most `2 / min_share` names, and only those are counted, so
+    A heavy-hitters sketch proposes at most `2.5 / min_share` names, and only those are counted, so
     the long tail of names is never shuffled.
     """
     names = licenses.select(unless_marker("business_name").alias("business_name")).dropna()
-    sketch = frequent_items(names, min_share / 2).toDF("proposed")
-    proposed = F.broadcast(sketch.selectExpr("explode(proposed) AS business_name"))
-    counted = aggregate(
-        names.join(proposed, "business_name"), ["business_name"], "count(*) AS records"
-    )
-    share = F.col("records") / names.selectExpr("count(*)").scalar()
-    return counted.where(share >= min_share)
+    sketch = frequent_items(names, min_share / 2)
+    proposed = F.broadcast(sketch.selectExpr("total", "explode(business_name) AS business_name"))
+    candidates = names.join(proposed, "business_name")
+    counted = aggregate(candidates, ["business_name", "total"], "count(*) AS records")
+    return counted.where(f"records / total >= {min_share}D").drop("total")
 
 
 def distinct_licensees(licenses: DataFrame, relative_error: float = 0.01) -> DataFrame:

@@ -1,5 +1,6 @@
 """Exact joins on nearly equal text, without comparing every text with every other."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +19,17 @@ _SIGNATURE_LENGTHS = {48: 3, 160: 2}
 _FREQUENCY_BUCKETS = 2**14
 
 
-def slip_patterns(rows: DataFrame, text: str) -> DataFrame:
+def slip_patterns(rows: DataFrame, text: str, within: Sequence[str] = ()) -> DataFrame:
     """Replace a text column by one row for each way to put a wildcard in it, or over a character.
 
     Two texts share a pattern just if at most one insertion, deletion or substitution lies between
-    them, so matching is an equi-join. A pattern is held as a 128-bit hash in the `PATTERN` columns.
+    them, and they agree in the columns `within`. Matching is then an equi-join on the `PATTERN`
+    columns, which hold all that as a 128-bit hash.
     """
-    others = [name for name in rows.columns if name != text]
-    head, tail = f"left({text}, _cut div 2)", f"substr({text}, (_cut + 1) div 2 + 1)"
-    hashes = [f"xxhash64({seed}, {head}, {tail}) AS {name}" for seed, name in enumerate(PATTERN)]
+    others = [name for name in rows.columns if name not in (text, *within)]
+    halves = [f"left({text}, _cut div 2)", f"substr({text}, (_cut + 1) div 2 + 1)"]
+    parts = ", ".join([*within, *halves])
+    hashes = [f"xxhash64({seed}, {parts}) AS {name}" for seed, name in enumerate(PATTERN)]
     cuts = rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _cut")
     return cuts.selectExpr(*others, *hashes)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from license_atlas.functions.addresses import house_number, zip5
 from license_atlas.functions.geometry import in_box
-from license_atlas.operators.components import links_by_shared_key, with_component_totals
+from license_atlas.operators.components import with_component_totals
 from license_atlas.operators.groups import aggregate, stack
 from license_atlas.operators.joins import lookup
 from license_atlas.operators.proximity import (
@@ -136,21 +136,19 @@ def buildings(points: DataFrame, radius_m: float = 30) -> DataFrame:
 
 def _links_by_distance(points: DataFrame, by: list[str], radius_m: float) -> DataFrame:
     spots = along_curve(with_cells(distinct_spots(points, by), by, radius_m), by)
+    in_cells = lookup(points, spots, [*by, *POINT], spread_by="point_id")
     between_cells = cells_within(spots, spots, by, radius_m, wanted=_LOWER_CELL)
-    return stack(
-        [
-            links_by_shared_key(points, "point_id", [*by, *POINT]),
-            spots.selectExpr("spot_id AS a", "cell_id AS b"),
-            between_cells.selectExpr("cell_id AS a", "other_cell AS b"),
-        ]
+    return in_cells.selectExpr("point_id AS a", "cell_id AS b").unionByName(
+        between_cells.selectExpr("cell_id AS a", "other_cell AS b")
     )
 
 
 def _links_by_spelling(points: DataFrame, by: list[str]) -> DataFrame:
-    spellings = aggregate(points, [*by, "address"], "min(point_id) AS a")
+    spellings = stage(aggregate(points, [*by, "address"], "min(point_id) AS a"))
+    copies = lookup(points, spellings, [*by, "address"], spread_by="point_id")
     contested = aggregate(spellings, by, "count(*) AS spellings").where("spellings > 1")
     rivals = lookup(spellings, contested, by, spread_by="a", how="left_semi")
     # The distinct texts of one pattern differ in one character, so the alphabet bounds the window.
-    first_alike = F.min("a").over(Window.partitionBy(*by, *PATTERN))
-    slips = slip_patterns(rivals, "address").select("a", first_alike.alias("b"))
-    return links_by_shared_key(points, "point_id", [*by, "address"]).unionByName(slips)
+    first_alike = F.min("a").over(Window.partitionBy(*PATTERN))
+    slips = slip_patterns(rivals, "address", within=by).select("a", first_alike.alias("b"))
+    return copies.selectExpr("a", "point_id AS b").unionByName(slips)

@@ -40,7 +40,7 @@ def rebuild_days(
             entry = report[str(load.fetch_day)]
             entry["bad_lines"] += load.bad_lines
             entry["absent_feeds"] += [load.feed] if load.status == "absent" else []
-    return finish("gold by day", table.read_days(), report)
+    return finish("gold by day", table.read(), report)
 
 
 def _on_days(dated: DataFrame, days: list[datetime.date]) -> DataFrame:

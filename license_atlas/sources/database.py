@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from license_atlas.errors import ConfigurationError
 from license_atlas.profiles import MAPPED_REGION
 from license_atlas.schemas import INPUT_TABLES
-from license_atlas.sources.scratch import runs_on_one_machine, stage
+from license_atlas.sources.scratch import stage
 
 SETTINGS_PREFIX = "spark.license_atlas.jdbc."
 
@@ -44,7 +44,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A throwaway Derby database inside this process, which executors elsewhere cannot see."""
-        if not runs_on_one_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ConfigurationError(f"a cluster needs a shared database: set {SETTINGS_PREFIX}url")
         # Without this, Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")

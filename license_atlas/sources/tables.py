@@ -87,13 +87,13 @@ class DailyTable(Table):
 
         self.commit(write, full=False)
 
-    def read_days(self) -> DataFrame:
-        """The current rows of all days."""
+    def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
+        """The current rows of all days, or those of them that the given writes hold."""
         days = self.days()
-        rows = self.read([])
-        for commit in set(days.values()):
-            covered = [day for day in days if days[day] == commit]
-            rows = rows.union(self.read([commit]).where(F.col(self.partition_by[0]).isin(covered)))
+        rows = self.read_paths([])
+        for commit in set(days.values()) if commits is None else commits:
+            current = F.col(self.partition_by[0]).isin([day for day in days if days[day] == commit])
+            rows = rows.union(self.read_paths([commit.path]).where(current))
         return rows
 
 

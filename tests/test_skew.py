@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from license_atlas.operators.components import connected_components
 from license_atlas.operators.groups import top_per_key
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import frequent_items, lookup
 from license_atlas.operators.ordering import exact_medians, in_order
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -45,6 +45,12 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, skewed):
         assert "Broadcast" in plan(100) and "Broadcast" not in plan(100_000)
 
 
+def test_the_sketch_finds_frequent_values_in_a_long_tail(spark):
+    value = "CASE WHEN id % 80 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 ELSE id END AS value"
+    sketched = frequent_items(spark.range(1_000_000).selectExpr("id", value), 0.01).first()
+    assert sketched.asDict() == {"total": 1_000_000, "id": [], "value": [-1]}
+
+
 def test_sliced_ordering_equals_a_window(skewed):
     rows = skewed.dropna()
     group = Window.partitionBy("key")
