@@ -105,6 +105,39 @@ def provider_disagreement(hits: DataFrame) -> DataFrame:
     return both.select(*KEY, *points, distance_m(*points).alias("distance_m"))
 
 
+def wasted_requests(outcomes: DataFrame) -> DataFrame:
+    """Per UTC day and provider, the requests for keys that an earlier day had found or missed.
+
+    `late_hits` counts the repeats of missed keys that did find them: what asking again is worth.
+    """
+    dated = repair_keys(outcomes).withColumn("sent_day", utc_date("sent_at"))
+    daily = aggregate(
+        dated,
+        [*KEY, "sent_day", "provider"],
+        "count(*) AS requests",
+        "count_if(outcome = 'hit') AS hits",
+        "bool_or(outcome = 'miss') AS missed",
+    )
+
+    def first_day(condition: str) -> str:
+        # A key has one row per day and provider by now, however often it was sent.
+        return f"min(if({condition}, sent_day, NULL)) OVER (PARTITION BY {', '.join(KEY)})"
+
+    known = daily.selectExpr(
+        "*",
+        f"""CASE WHEN {first_day("hits > 0")} < sent_day THEN 'found'
+                 WHEN {first_day("missed")} < sent_day THEN 'missed' END AS earlier""",
+    )
+    return aggregate(
+        known,
+        ["sent_day", "provider"],
+        *sums(["requests"]),
+        "sum(if(earlier = 'found', requests, 0)) AS found_before",
+        "sum(if(earlier = 'missed', requests, 0)) AS missed_before",
+        "sum(if(earlier = 'missed', hits, 0)) AS late_hits",
+    )
+
+
 def keys_to_resend(outcomes: DataFrame, cached: DataFrame) -> DataFrame:
     """The requested keys that are neither cached nor found, with their attempts so far."""
     missed_day = F.when(F.col("outcome") == "miss", utc_date("sent_at"))

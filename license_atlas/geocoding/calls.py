@@ -78,6 +78,7 @@ class GeocodeRun:
             pace = min(WAVE_SECONDS / (time.monotonic() - started), _MAX_WAVE_GROWTH)
             sent_share, wave_calls = until, max(wave_calls * pace, provider.first_wave_calls)
             log.info("%s geocoder: %.0f%% of %d calls sent", provider.name, until * 100, total)
+            _warn_of_failures(replies, provider)
             yield replies
 
     def finish(self, provider: Provider, client: Client) -> DataFrame:
@@ -97,6 +98,13 @@ def hits_of(replies: DataFrame) -> DataFrame:
     return from_batches.unionByName(from_singles.drop("item_no"))
 
 
+def _warn_of_failures(replies: DataFrame, provider: Provider) -> None:
+    failed = replies.where("http_status IS DISTINCT FROM 200")
+    causes = failed.selectExpr("coalesce(error, concat('status ', http_status)) AS cause")
+    for cause, calls in causes.groupBy("cause").count().collect():
+        log.warning("%s geocoder: %d calls failed with %s", provider.name, calls, cause)
+
+
 def _messages(requests: DataFrame, provider: Provider) -> DataFrame:
     if provider.name == BATCH.name:
         calls = requests.withColumnRenamed("batch_no", "call_id")

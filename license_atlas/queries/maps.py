@@ -159,6 +159,11 @@ def resume_geocoding(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return publish(keys, f"{output_folder(spark, out_dir)}/keys_to_resend")
 
 
+def wasted_geocode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day the requests that repeat an earlier hit or miss, and how few of them pay."""
+    return audits.wasted_requests(replies.request_outcomes(*_call_logs(Inputs(spark, data_dir))))
+
+
 def audit_geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per state the locations that the cache can map, and where the rest are lost."""
     inputs = Inputs(spark, data_dir)

@@ -134,6 +134,21 @@ RESUME_GEOCODING = f"""
     FROM {repaired(OUTCOMES)} ANTI JOIN {CACHED_POINTS} USING ({KEY})
     GROUP BY ALL HAVING count(lat) = 0"""
 
+_SAME_KEY_EARLIER = f"""
+    SELECT 1 FROM sent e
+    WHERE [{each("e.{0}", KEY)}] = [{each("s.{0}", KEY)}] AND e.sent_day < s.sent_day"""
+
+WASTED_GEOCODE_REQUESTS = f"""
+    WITH sent AS (SELECT *, timezone('UTC', sent_at)::DATE AS sent_day FROM {repaired(OUTCOMES)})
+    SELECT sent_day, provider, count(*) AS requests, count(*) FILTER (found) AS found_before,
+        count(*) FILTER (missed AND NOT found) AS missed_before,
+        count(*) FILTER (missed AND NOT found AND outcome = 'hit') AS late_hits
+    FROM (
+        SELECT *, EXISTS ({_SAME_KEY_EARLIER} AND e.outcome = 'hit') AS found,
+            EXISTS ({_SAME_KEY_EARLIER} AND e.outcome = 'miss') AS missed
+        FROM sent s)
+    GROUP BY ALL"""
+
 _REASONS = f"""(
     SELECT *, CASE WHEN address_clean IS NULL THEN 'no_address'
         WHEN stored_state != source_state THEN 'other_state' WHEN lat IS NULL THEN 'uncached'

@@ -102,7 +102,7 @@ def test_no_more_calls_run_at_once_than_the_provider_allows(spark, out, tmp_path
     assert busiest <= BATCH.calls_at_once
 
 
-def test_failed_and_slow_calls_stop_nothing_and_only_they_are_sent_again(spark, out, tmp_path):
+def test_failed_and_slow_calls_stop_nothing_and_alone_are_sent_again(spark, out, tmp_path, caplog):
     working = logging_client(tmp_path / "first")
 
     def unreliable(message, time_limit_s):
@@ -115,7 +115,8 @@ def test_failed_and_slow_calls_stop_nothing_and_only_they_are_sent_again(spark,
     assert run.finish(dataclasses.replace(BATCH, time_limit_s=1), unreliable).count() == 6
     failures = run.replies.read().where("http_status IS NULL")
     assert rows_of(failures, "call_id", "error") == [(1, "ConnectionError"), (2, "TimeoutError")]
-    assert TOKEN not in str(run.replies.read().collect())
+    assert "1 calls failed with TimeoutError" in caplog.text
+    assert TOKEN not in caplog.text + str(run.replies.read().collect())
 
     restarted = small_batches(spark, out, 5)
     assert restarted.finish(BATCH, logging_client(tmp_path / "second")).count() == 10
