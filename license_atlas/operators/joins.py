@@ -39,7 +39,7 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def narrowed(stored: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """At least those `stored` rows that have one of `keys`; just those, if that takes no shuffle."""
+    """Drop the `stored` rows that have none of `keys`, if that can be done without a shuffle."""
     wanted = keys.select(*on)
     return stored.join(wanted, list(on), "left_semi") if fits_broadcast(wanted) else stored
 

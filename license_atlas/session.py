@@ -15,10 +15,6 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The jobs add no jars per session, and a class loader for each makes compiling plans slower.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # A daily run has several hundred generated classes, many of them the same for both states.
-    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
