@@ -13,5 +13,9 @@ class NoInputError(JobError):
     """Nothing was loaded, so going on would replace good tables with empty ones."""
 
 
+class IncompleteLoadError(JobError):
+    """A database holds other rows than were sent to it."""
+
+
 class NotATableError(JobError):
     """A path holds something other than the table that was expected there."""

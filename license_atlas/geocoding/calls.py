@@ -13,10 +13,11 @@ import time
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from license_atlas.actions import counting
 from license_atlas.geocoding.cache import lowest_points
 from license_atlas.geocoding.providers import BATCH, Client, Provider
 from license_atlas.geocoding.replies import batch_hits, single_hits
@@ -62,23 +63,18 @@ class GeocodeRun:
         requests = self.requests.read().where(F.col("provider") == provider.name)
         # Tickets are spread evenly from 0 to 1, so a range of them is a wave of about known size.
         ticket = F.pmod(F.xxhash64(*_CALL), F.lit(2**40)) / 2**40
-        pending = stage(
-            _messages(requests, provider)
-            .join(answered, _CALL, "left_anti")
-            .withColumn("ticket", ticket)
-            .sortWithinPartitions("ticket")
-        )
-        total = pending.count()
+        unanswered = _messages(requests, provider).join(answered, _CALL, "left_anti")
+        queued = unanswered.withColumn("ticket", ticket).sortWithinPartitions("ticket")
+        pending, total = counting(stage, queued)
         sent_share, wave_calls = 0.0, provider.first_wave_calls
         while total and sent_share < 1:
             until = min(sent_share + wave_calls / total, 1.0)
             wave = pending.where((F.col("ticket") >= sent_share) & (F.col("ticket") < until))
             started = time.monotonic()
-            replies = self.replies.append(call_client(wave, provider, client))
+            replies = self._store(call_client(wave, provider, client), provider)
             pace = min(WAVE_SECONDS / (time.monotonic() - started), _MAX_WAVE_GROWTH)
             sent_share, wave_calls = until, max(wave_calls * pace, provider.first_wave_calls)
             log.info("%s geocoder: %.0f%% of %d calls sent", provider.name, until * 100, total)
-            _warn_of_failures(replies, provider)
             yield replies
 
     def finish(self, provider: Provider, client: Client) -> DataFrame:
@@ -87,6 +83,16 @@ class GeocodeRun:
             pass
         return hits_of(self.replies.read())
 
+    def _store(self, replies: DataFrame, provider: Provider) -> DataFrame:
+        """Append a wave's replies, and warn of its failed calls by cause."""
+        failed, wave = F.expr("http_status IS DISTINCT FROM 200"), Observation()
+        stored = self.replies.append(replies.observe(wave, F.count_if(failed).alias("failures")))
+        if wave.get["failures"]:
+            by_cause = F.expr("coalesce(error, concat('status ', http_status))")
+            for cause, calls in stored.where(failed).groupBy(by_cause).count().collect():
+                log.warning("%s geocoder: %d calls failed with %s", provider.name, calls, cause)
+        return stored
+
 
 def hits_of(replies: DataFrame) -> DataFrame:
     """The keys that stored replies found, each with its point."""
@@ -98,13 +104,6 @@ def hits_of(replies: DataFrame) -> DataFrame:
     return from_batches.unionByName(from_singles.drop("item_no"))
 
 
-def _warn_of_failures(replies: DataFrame, provider: Provider) -> None:
-    failed = replies.where("http_status IS DISTINCT FROM 200")
-    causes = failed.selectExpr("coalesce(error, concat('status ', http_status)) AS cause")
-    for cause, calls in causes.groupBy("cause").count().collect():
-        log.warning("%s geocoder: %d calls failed with %s", provider.name, calls, cause)
-
-
 def _messages(requests: DataFrame, provider: Provider) -> DataFrame:
     if provider.name == BATCH.name:
         calls = requests.withColumnRenamed("batch_no", "call_id")

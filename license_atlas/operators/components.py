@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from license_atlas.actions import counting
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup, lookup_all
 from license_atlas.sources.scratch import stage
@@ -23,13 +24,13 @@ FINISHING_LINKS = 250_000
 
 def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINKS) -> DataFrame:
     """Label each `node` of the links `(a, b)` with a `component`: the id of one of its members."""
-    links = _stage_distinct(links)
+    links, remaining = _stage_distinct(links)
     merges = []
-    while not merges or links.count() > finishing_links:
+    while not merges or remaining > finishing_links:
         merged = stage(_merge_into_neighbors(links, seed=len(merges)))
         ends = [(merged.selectExpr(f"node AS {n}", f"component AS new_{n}"), [n]) for n in "ab"]
         moved = lookup_all(links, ends, spread_by="a, b")
-        links = _stage_distinct(moved.selectExpr("new_a AS a", "new_b AS b"))
+        links, remaining = _stage_distinct(moved.selectExpr("new_a AS a", "new_b AS b"))
         merges.append(merged)
 
     labels = stage(links.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
@@ -55,9 +56,9 @@ def links_by_shared_key(rows: DataFrame, id_column: str, keys: list[str]) -> Dat
     return shared.selectExpr(f"{id_column} AS a", "b")
 
 
-def _stage_distinct(links: DataFrame) -> DataFrame:
+def _stage_distinct(links: DataFrame) -> tuple[DataFrame, int]:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return stage(ordered.distinct())
+    return counting(stage, ordered.distinct())
 
 
 def _merge_into_neighbors(links: DataFrame, seed: int) -> DataFrame:

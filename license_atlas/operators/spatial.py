@@ -7,6 +7,7 @@ the answer back to the points.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from license_atlas.actions import side_by_side
 from license_atlas.functions.addresses import house_number, zip5
 from license_atlas.functions.geometry import in_box
 from license_atlas.operators.components import with_component_totals
@@ -118,16 +119,15 @@ def buildings(points: DataFrame, radius_m: float = 30) -> DataFrame:
         F.upper("address_clean").alias("address"),
         zip5("zip_clean").alias("zip5"),
     ).where("house_number IS NOT NULL")
-    links = stack(
-        [
-            _links_by_distance(numbered, house, radius_m),
-            _links_by_spelling(numbered.where("zip5 IS NOT NULL"), [*house, "zip5"]),
-        ]
+    links = side_by_side(
+        points.sparkSession,
+        lambda: _links_by_distance(numbered, house, radius_m),
+        lambda: _links_by_spelling(numbered.where("zip5 IS NOT NULL"), [*house, "zip5"]),
     )
     return with_component_totals(
         rows.select("point_id", "total_licenses"),
         "point_id",
-        links,
+        stack(links),
         "min(point_id) AS building_id",
         "count(*) AS building_rows",
         "sum(total_licenses) AS building_licenses",

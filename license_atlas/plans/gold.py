@@ -1,8 +1,11 @@
 """The state jobs: from a license extract to a raw snapshot, a gold table and an audit."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from license_atlas.actions import side_by_side
 from license_atlas.errors import NoInputError
 from license_atlas.operators import florida, locations, texas
 from license_atlas.operators.records import Standardizer, by_grammar
@@ -18,8 +21,9 @@ def build_florida(
     licenses: DataFrame, warehouse: Warehouse, standardize: Standardizer = by_grammar
 ) -> JobResult:
     """Replace Florida's raw snapshot and gold table. The report is the audit funnel."""
-    raw = _snapshot(licenses, FLORIDA, warehouse)
-    tallied = stage(florida.tally(raw, standardize))
+    tallied = _snapshot_and_tally(
+        licenses, lambda raw: florida.tally(raw, standardize), FLORIDA, warehouse
+    )
     return _publish_gold(tallied, florida.funnel(tallied), FLORIDA, warehouse)
 
 
@@ -30,23 +34,37 @@ def build_texas(
     standardize: Standardizer = by_grammar,
 ) -> JobResult:
     """Replace the raw snapshot and gold table of Texas. The registry may be empty."""
-    raw = _snapshot(licenses, TEXAS, warehouse)
-    tallied = stage(texas.tally(raw, outlets, standardize))
+    tallied = _snapshot_and_tally(
+        licenses, lambda raw: texas.tally(raw, outlets, standardize), TEXAS, warehouse
+    )
     return _publish_gold(tallied, texas.funnel(tallied, outlets), TEXAS, warehouse)
 
 
-def _snapshot(licenses: DataFrame, profile: StateProfile, warehouse: Warehouse) -> DataFrame:
+def _snapshot_and_tally(
+    licenses: DataFrame,
+    tally: Callable[[DataFrame], DataFrame],
+    profile: StateProfile,
+    warehouse: Warehouse,
+) -> DataFrame:
     if licenses.isEmpty():
         raise NoInputError(f"the {profile.code} extract has no rows")
-    return publish(licenses, warehouse.raw_path(profile.code))
+    _, tallied = side_by_side(
+        warehouse.spark,
+        lambda: publish(licenses, warehouse.raw_path(profile.code)),
+        lambda: stage(tally(licenses)),
+    )
+    return tallied
 
 
 def _publish_gold(
     tallied: DataFrame, funnel: DataFrame, profile: StateProfile, warehouse: Warehouse
 ) -> JobResult:
     gold = locations.to_gold(tallied.where("address_clean IS NOT NULL"), profile)
-    stored = warehouse.gold(profile.code).replace(gold.orderBy(*KEY))
-    return finish(f"{profile.code} gold", stored, funnel.first().asDict())
+    table = warehouse.gold(profile.code)
+    stored, counts = side_by_side(
+        warehouse.spark, lambda: table.replace(gold.orderBy(*KEY)), funnel.first
+    )
+    return finish(f"{profile.code} gold", stored, counts.asDict())
 
 
 def location_table(warehouse: Warehouse) -> KeyedTable:

@@ -2,15 +2,17 @@
 
 import datetime
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from license_atlas.actions import side_by_side
 from license_atlas.functions.times import utc_midnight
 from license_atlas.operators import feeds, florida, texas
 from license_atlas.operators.locations import STATE_KEY, stack_states
 from license_atlas.plans.results import JobResult, finish
-from license_atlas.profiles import LAYOUTS
+from license_atlas.profiles import LAYOUTS, FeedLayout
 from license_atlas.schemas import COUNTS, schema_of
 from license_atlas.sources.scratch import stage
 from license_atlas.sources.tables import DailyTable
@@ -34,9 +36,13 @@ def rebuild_days(
     report = {str(day): {"absent_feeds": [], "bad_lines": 0} for day in sorted(days)}
     if report:
         chosen = _on_days(dated, sorted(days))
-        parsed = [stage(feeds.parse_lines(chosen, layout).drop("line_bytes")) for layout in LAYOUTS]
-        table.replace_days(_gold_by_day(parsed), days)
-        for load in sorted(feeds.load_report(chosen, parsed).collect()):
+        parsed = side_by_side(table.spark, *[partial(_parse, chosen, layout) for layout in LAYOUTS])
+        _, loads = side_by_side(
+            table.spark,
+            lambda: table.replace_days(_gold_by_day(parsed), days),
+            lambda: feeds.load_report(chosen, parsed).collect(),
+        )
+        for load in sorted(loads):
             entry = report[str(load.fetch_day)]
             entry["bad_lines"] += load.bad_lines
             entry["absent_feeds"] += [load.feed] if load.status == "absent" else []
@@ -49,6 +55,10 @@ def _on_days(dated: DataFrame, days: list[datetime.date]) -> DataFrame:
     return dated.where(F.col("fetched_at").between(start, end) & F.col("fetch_day").isin(days))
 
 
+def _parse(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+    return stage(feeds.parse_lines(lines, layout).drop("line_bytes"))
+
+
 def _gold_by_day(parsed: list[DataFrame]) -> DataFrame:
     florida_licenses, texas_licenses, outlets = (
         feeds.with_fetch_day(feeds.with_input_order(feeds.loaded(lines), layout))

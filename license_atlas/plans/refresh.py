@@ -1,7 +1,11 @@
 """The daily run from end to end."""
 
+import threading
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 
+from license_atlas.actions import per_state, side_by_side
 from license_atlas.geocoding.geocoders import Geocoder
 from license_atlas.operators.records import Standardizer, by_grammar
 from license_atlas.plans.gold import build_florida, build_texas
@@ -11,10 +15,16 @@ from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import STATES
 
 
-def map_state(gold: DataFrame, state: str, geocoder: Geocoder, warehouse: Warehouse) -> JobResult:
+def map_state(
+    gold: DataFrame,
+    state: str,
+    geocoder: Geocoder,
+    warehouse: Warehouse,
+    turn: AbstractContextManager | None = None,
+) -> JobResult:
     """`export_state` with the cache, the run and the export in their places in the warehouse."""
     run, export = warehouse.new_geocode_run(state), warehouse.state_export(state)
-    return export_state(gold, STATES[state], geocoder, warehouse.cache(), run, export)
+    return export_state(gold, STATES[state], geocoder, warehouse.cache(), run, export, turn)
 
 
 def refresh(
@@ -27,14 +37,22 @@ def refresh(
 ) -> JobResult:
     """Rebuild both gold tables, extend the cache, and replace the state and national exports.
 
-    Every stage replaces its output whole or appends only uncached keys, so after a stop the run is
-    simply started again. Returns the national export and the report of every stage.
+    The stages run in order, and within a stage the states run side by side. Every stage replaces
+    its output whole or appends only uncached keys, so after a stop the run is simply started again.
+    Returns the national export and the report of every stage.
     """
-    gold = {
-        "FL": build_florida(florida_licenses, warehouse, standardize),
-        "TX": build_texas(texas_licenses, outlets, warehouse, standardize),
-    }
-    maps = {state: map_state(gold[state].rows, state, geocoder, warehouse) for state in gold}
+    florida_gold, texas_gold = side_by_side(
+        warehouse.spark,
+        lambda: build_florida(florida_licenses, warehouse, standardize),
+        lambda: build_texas(texas_licenses, outlets, warehouse, standardize),
+    )
+    gold = {"FL": florida_gold, "TX": texas_gold}
+    turn = threading.Lock()
+    maps = per_state(
+        warehouse.spark,
+        gold,
+        lambda state: map_state(gold[state].rows, state, geocoder, warehouse, turn),
+    )
     national = merge_exports(
         {state: warehouse.state_export(state) for state in gold}, warehouse.national_export()
     )

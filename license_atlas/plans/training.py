@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from license_atlas.actions import side_by_side
 from license_atlas.learning.classifier import YES_OR_NO, Classifier, yes_or_no_quality
 from license_atlas.learning.tagger import AddressTagger
 from license_atlas.plans.results import JobResult, finish
@@ -10,20 +11,25 @@ from license_atlas.sources.scratch import stage
 
 def train_tagger(labels: DataFrame, model_path: str) -> tuple[AddressTagger, JobResult]:
     """Returns the tagger, and the tagged words of all labeled addresses."""
-    tagger = AddressTagger.train(labels)
-    tagger.classifier.save(labels.sparkSession, model_path)
+    spark, tagger = labels.sparkSession, AddressTagger.train(labels)
+    _, quality = side_by_side(
+        spark, lambda: tagger.classifier.save(spark, model_path), lambda: tagger.quality(labels)
+    )
     tagged = tagger.tag(labels.select("label_id", "address"))
-    return tagger, finish("address tagger on held-out rows", tagged, tagger.quality(labels))
+    return tagger, finish("address tagger on held-out rows", tagged, quality)
 
 
 def train_scorer(
     examples: DataFrame, score: str, model_path: str, penalty: float = 1.0
 ) -> tuple[Classifier, JobResult]:
     """Returns a yes-or-no model, and all examples with its probability in the `score` column."""
-    examples = stage(examples)
+    spark, examples = examples.sparkSession, stage(examples)
     training = examples.where("NOT held_out AND label IS NOT NULL")
     classifier = Classifier.train(training, YES_OR_NO, penalty)
-    classifier.save(examples.sparkSession, model_path)
     scored = classifier.score(examples, score)
-    quality = yes_or_no_quality(scored.where("held_out"), score)
+    _, quality = side_by_side(
+        spark,
+        lambda: classifier.save(spark, model_path),
+        lambda: yes_or_no_quality(scored.where("held_out"), score),
+    )
     return classifier, finish(f"{score} on held-out rows", scored, quality)

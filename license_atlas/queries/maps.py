@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from license_atlas.actions import per_state
 from license_atlas.geocoding import audits, replies, requests
 from license_atlas.geocoding.calls import GeocodeRun
 from license_atlas.geocoding.geocoders import RecordedGeocoder
@@ -67,8 +68,7 @@ def national_locations(spark: SparkSession, data_dir: str, out_dir: str | None =
     points = Inputs(spark, data_dir)["state_exports"]
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
     exports = {state: warehouse.state_export(state) for state in STATES}
-    for state, export in exports.items():
-        export.replace(points.where(F.col("state") == state))
+    per_state(spark, STATES, lambda code: exports[code].replace(points.where(points.state == code)))
     return merge_exports(exports, warehouse.national_export()).rows
 
 

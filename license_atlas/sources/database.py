@@ -1,20 +1,29 @@
 """Gold tables in a SQL database, through JDBC."""
 
+import contextlib
+import logging
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from license_atlas.errors import ConfigurationError
+from license_atlas.actions import side_by_side
+from license_atlas.errors import ConfigurationError, IncompleteLoadError
 from license_atlas.profiles import MAPPED_REGION
 from license_atlas.schemas import INPUT_TABLES
 from license_atlas.sources.scratch import stage
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.license_atlas.jdbc."
 
 _SHARDS = 1024
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -51,14 +60,17 @@ class Database:
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
 
     def replace_gold(self, state: str, locations: DataFrame, schema: StructType) -> None:
-        """Drop and recreate a state's table with the types of `schema`, text being unbounded.
+        """Replace a state's table by one with the types of `schema`, text being unbounded.
 
-        An added `shard` column lets readers split the table evenly between their connections.
+        The rows are loaded beside the old table, which readers keep until the new one is complete
+        and takes its name. An added `shard` column lets them split it between their connections.
         """
         shard = F.pmod(F.hash(*schema.names), F.lit(_SHARDS))
         rows = locations.select(*schema.names).to(schema).withColumn("shard", shard)
-        writer = rows.write.format("jdbc").options(**self.options)
-        writer.save(mode="overwrite", dbtable=_gold_table(state), numPartitions=self.connections)
+        table = _gold_table(state)
+        incoming = f"{table}_incoming"
+        self._load(rows, incoming)
+        self._rename_over(incoming, table)
 
     def read_gold(self, state: str) -> DataFrame:
         """The rows of a state's table that have an address in that state, fetched once."""
@@ -74,6 +86,64 @@ class Database:
         typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in INPUT_TABLES["geo_cache"]]
         return rows.select(*typed).dropna()
 
+    def _load(self, rows: DataFrame, table: str) -> None:
+        """Fill a table with each row once.
+
+        A task whose executor is lost just after its commit runs again and repeats its rows, so
+        the count is checked and a spoiled load is made anew.
+        """
+
+        def write() -> None:
+            writer = rows.write.format("jdbc").options(**self.options)
+            writer.save(mode="overwrite", dbtable=table, numPartitions=self.connections)
+
+        for _ in range(_LOAD_ATTEMPTS):
+            _, expected = side_by_side(self.spark, write, rows.count)
+            if (loaded := self._count(table)) == expected:
+                return
+            log.warning("%s holds %d rows instead of %d", table, loaded, expected)
+        raise IncompleteLoadError(f"{table} did not load soundly in {_LOAD_ATTEMPTS} attempts")
+
+    def _rename_over(self, incoming: str, table: str) -> None:
+        """Put `incoming` in place of `table`, at once if the database has transactional DDL."""
+        if self.options["url"].startswith("jdbc:derby:"):
+            rename = f"RENAME TABLE {incoming} TO {table}"
+        else:
+            rename = f"ALTER TABLE {incoming} RENAME TO {table}"
+        commands = [f"DROP TABLE {table}", rename] if self._exists(table) else [rename]
+        with self._transaction() as statement:
+            for command in commands:
+                statement.execute(command)
+
+    def _exists(self, table: str) -> bool:
+        try:
+            self._count(f"{table} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def _count(self, rows: str) -> int:
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {rows}")
+            result.next()
+            return result.getLong(1)
+
+    @contextlib.contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        java = self.spark._jvm.java
+        login = java.util.Properties()
+        for name in self.options.keys() - {"url", "driver"}:
+            login.setProperty(name, self.options[name])
+        connection = java.sql.DriverManager.getConnection(self.options["url"], login)
+        with contextlib.closing(connection):
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
     def _read(self, table: str, split_by: str, lowest: int, highest: int) -> DataFrame:
         reader = self.spark.read.format("jdbc").options(**self.options)
         return reader.load(

@@ -22,7 +22,7 @@ from license_atlas.geocoding.geocoders import LiveGeocoder
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.requests import address_query, plan_requests
 from license_atlas.operators.groups import stack
-from license_atlas.plans.refresh import map_state
+from license_atlas.plans.refresh import map_state, refresh
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import maps, maps_sql
 from license_atlas.schemas import KEY
@@ -102,6 +102,16 @@ def test_no_more_calls_run_at_once_than_the_provider_allows(spark, out, tmp_path
     assert busiest <= BATCH.calls_at_once
 
 
+def test_states_that_run_side_by_side_take_turns_at_the_geocoder(spark, out, tmp_path):
+    texan = {"business_line1": "1 Elm St", "business_locality": "WACO, TX 76701"}
+    extracts = table(spark, "fl_licenses", {}), table(spark, "tx_licenses", texan)
+    geocoder = LiveGeocoder(logging_client(tmp_path / "calls", pause=3))
+    refresh(*extracts, table(spark, "tax_outlets"), geocoder, Warehouse(spark, out))
+    (_, first_ended, _), (second_started, _, _) = sorted(logged(tmp_path / "calls"))
+    assert first_ended <= second_started
+    assert rows_of(Warehouse(spark, out).cache().rows(), "state") == [("FL",), ("TX",)]
+
+
 def test_failed_and_slow_calls_stop_nothing_and_alone_are_sent_again(spark, out, tmp_path, caplog):
     working = logging_client(tmp_path / "first")
 

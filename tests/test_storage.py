@@ -4,9 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from license_atlas.errors import ConfigurationError, NoInputError, NotATableError
+from license_atlas.errors import (
+    ConfigurationError,
+    IncompleteLoadError,
+    NoInputError,
+    NotATableError,
+)
 from license_atlas.plans.mapping import merge_exports
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.schemas import GOLD, STATE_EXPORT, schema_of
@@ -112,3 +118,33 @@ def test_the_database_comes_from_the_settings_and_its_tables_are_replaced(spark)
     for _ in range(2):
         database.replace_gold("FL", table(spark, "stored_locations", *rows), GOLD["FL"])
     assert rows_of(database.read_gold("FL"), "address_clean") == [(long_address,)]
+
+
+def test_a_failed_load_leaves_the_old_database_table(spark):
+    database, rows = Database.embedded(spark), table(spark, "stored_locations", {})
+    database.replace_gold("FL", rows, GOLD["FL"])
+    failing = stage(rows).withColumn("city_clean", F.raise_error("lost row").cast("string"))
+    with pytest.raises(Exception, match="lost row"):
+        database.replace_gold("FL", failing, GOLD["FL"])
+    assert rows_of(database.read_gold("FL"), "city_clean") == [("MIAMI",)]
+
+
+def test_rows_that_a_repeated_task_loads_twice_never_reach_readers(spark, monkeypatch):
+    database, save = Database.embedded(spark), DataFrameWriter.save
+
+    def replace(city, spoiled_loads):
+        spoiled = iter([True] * spoiled_loads)
+
+        def save_and_repeat(writer, **options):
+            save(writer, **options)
+            if next(spoiled, False):
+                save(writer, **{**options, "mode": "append"})
+
+        monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat)
+        rows = table(spark, "stored_locations", {"city_clean": city})
+        database.replace_gold("FL", rows, GOLD["FL"])
+
+    replace("FIRST", spoiled_loads=1)
+    with pytest.raises(IncompleteLoadError):
+        replace("SECOND", spoiled_loads=99)
+    assert rows_of(database.read_gold("FL"), "city_clean") == [("FIRST",)]
