@@ -31,7 +31,7 @@ from license_atlas.schemas import GOLD, NATIONAL_EXPORT, STATE_EXPORT
 from license_atlas.session import start_session
 from license_atlas.sources.commits import Output
 from license_atlas.sources.database import Database
-from license_atlas.sources.exports import CsvExport
+from license_atlas.sources.exports import CsvExport, publish_geojson
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.landed import read_landed_lines
 from license_atlas.sources.tables import Table, publish
@@ -114,6 +114,11 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     merge_exports(exports, CsvExport(spark, args.national, NATIONAL_EXPORT))
 
 
+def _geojson(spark: SparkSession, args: Namespace) -> None:
+    """Turn the national export into a GeoJSON layer for map viewers."""
+    publish_geojson(CsvExport(spark, args.national, NATIONAL_EXPORT).read_input(), args.layer)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of all downloaded files as the input table `feed_lines`."""
     publish(read_landed_lines(spark, args.landed), f"{args.data}/feed_lines.parquet")
@@ -206,6 +211,10 @@ def _parser() -> ArgumentParser:
     merge.add_argument("exports", nargs="+", type=_state_and_path, metavar="STATE=PATH")
     merge.add_argument("--national", required=True, help="location of the national export")
 
+    geojson = command("geojson", _geojson)
+    geojson.add_argument("--national", required=True, help="location of the national export")
+    geojson.add_argument("--layer", required=True, help="location of the GeoJSON layer")
+
     command("land", _land, data).add_argument("--landed", required=True, help=landed_help)
     command("rebuild-days", _rebuild_days, data, out).add_argument("--day", **day, action="append")
     command("import-cache", _import_cache, out).add_argument("--table", default="geo_cache")

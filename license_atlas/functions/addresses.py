@@ -22,6 +22,23 @@ UNIT_TYPES = ("APT", "UNIT", "STE", "SUITE", "LOT", "TRLR", "RM", "#")
 # Address parts that suggest a home. They count inside words too.
 RESIDENTIAL_MARKERS = ("APT", "UNIT", "TRLR", "LOT")
 
+# The US Postal Service's abbreviations of the common street suffixes.
+SUFFIX_ABBREVIATIONS = {
+    "AVENUE": "AVE",
+    "BOULEVARD": "BLVD",
+    "CIRCLE": "CIR",
+    "COURT": "CT",
+    "DRIVE": "DR",
+    "HIGHWAY": "HWY",
+    "LANE": "LN",
+    "PARKWAY": "PKWY",
+    "PLACE": "PL",
+    "ROAD": "RD",
+    "STREET": "ST",
+    "TERRACE": "TER",
+    "TRAIL": "TRL",
+}
+
 # Spelled out rather than written with ranges: Java compiles a plain list of characters to one bit
 # set, but several ranges to nested predicates, which are many times slower on a busy executor.
 _UNWANTED = f"[^{string.ascii_uppercase}{string.digits} #-]"
@@ -39,6 +56,7 @@ _STREET_ADDRESS = (
 )
 
 _TEXAS_ZIP = r"(?U)TX\s*+([0-9]{5})"
+_AFTER_CITY = r"(?sU)(?:,\s*+T|T)X\s*+[0-9]{5}.*+"
 
 
 def join_lines(line1: ColumnOrName, line2: ColumnOrName) -> Column:
@@ -85,6 +103,18 @@ def dropped_direction(respaced: ColumnOrName) -> Column:
     return F.when(as_column(respaced).rlike(_NUMBER_AND_STREET), unless_empty(short))
 
 
+def postal_form(address: ColumnOrName) -> Column:
+    """The scrubbed address with its suffixes abbreviated, and `#` for any type of unit."""
+    short = F.create_map(*[F.lit(word) for pair in SUFFIX_ABBREVIATIONS.items() for word in pair])
+    unit = f" (?:{'|'.join(UNIT_TYPES)})(?: #)? ([^ ]++)$"
+    words = F.split(F.regexp_replace(respace(scrub(address)), unit, " # $1"), " ")
+    return F.array_join(F.transform(words, lambda word: F.coalesce(short[word], word)), " ")
+
+
+def without_unit(postal_address: ColumnOrName) -> Column:
+    return F.regexp_replace(postal_address, " # [^ ]++$", "")
+
+
 def locality_zip(locality: ColumnOrName) -> Column:
     """The ZIP of a locality like `EL PASO, TX 79901-1234`; null outside Texas."""
     return unless_empty(F.regexp_extract(locality, _TEXAS_ZIP, 1))
@@ -92,9 +122,9 @@ def locality_zip(locality: ColumnOrName) -> Column:
 
 def locality_city(locality: ColumnOrName) -> Column:
     """The city of a Texas locality, which may be empty; null outside Texas."""
-    pieces = F.split(locality, _TEXAS_ZIP, 2)
-    before_zip = F.try_element_at(pieces, F.lit(-2))
-    return strip(F.regexp_replace(before_zip, r"(?U),\s*+\z", ""))
+    # Not `split`, which compiles its pattern anew for every row.
+    city = strip(F.regexp_replace(locality, _AFTER_CITY, ""))
+    return F.when(locality_zip(locality).isNotNull(), city)
 
 
 def zip5(zip_code: ColumnOrName) -> Column:

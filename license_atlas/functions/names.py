@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from license_atlas.functions.text import WHITE_SPACE, ColumnOrName, fold, words_of
+from license_atlas.functions.text import ColumnOrName, fold
 
-_SEPARATORS = "," + WHITE_SPACE
+_WORD = r"(?U)[^,\s]++"
 
 
 def licensee_key(name: ColumnOrName) -> Column:
@@ -15,7 +15,7 @@ def licensee_key(name: ColumnOrName) -> Column:
 
 def name_words(name: ColumnOrName) -> Column:
     """The uppercase words of a name, split at commas and white space."""
-    return words_of(F.translate(F.upper(name), _SEPARATORS, " " * len(_SEPARATORS)))
+    return F.regexp_extract_all(F.upper(name), F.lit(_WORD), 0)
 
 
 def spaced_name(name: ColumnOrName) -> Column:

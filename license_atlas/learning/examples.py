@@ -106,6 +106,11 @@ def registry_pair_tokens(pairs: DataFrame, licenses: DataFrame, outlets: DataFra
         beauty=F.col("industry_code").isin(*BEAUTY_TRADES),
         po_box=mentions_po_box("outlet_address"),
     )
+    # Few records are ever paired, so the others are dropped before any address is parsed.
+    licenses, outlets = (
+        records.join(pairs.selectExpr(f"{side} AS row_ord").distinct(), "row_ord", "left_semi")
+        for records, side in ((licenses, "license_ord"), (outlets, "outlet_ord"))
+    )
     licensees = texas.own_addresses(licenses).select(
         F.col("row_ord").alias("license_ord"), licensee.alias("a")
     )

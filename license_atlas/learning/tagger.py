@@ -101,7 +101,8 @@ class AddressTagger:
         Addresses with the same outline get the same tags, so only distinct outlines are tagged.
         """
         worded = rows.withColumn("respaced", respace("scrubbed"))
-        outlined = worded.withColumn("outline", self._outline)
+        # Outlines cost more to compute than to store, and every use of the rows needs them.
+        outlined = stage(worded.withColumn("outline", self._outline))
         outlines = outlined.select("outline").distinct().withColumn("address", F.col("outline"))
         part = F.array_position(F.lit(KEPT_TAGS), F.col("predicted_tag"))
         picks = aggregate(

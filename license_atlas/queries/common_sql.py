@@ -4,6 +4,7 @@ They state the rules in the plainest way, on lists of words and with whole-table
 no logic with the Spark code that they are compared with.
 """
 
+from license_atlas.functions.addresses import SUFFIX_ABBREVIATIONS
 from license_atlas.functions.text import NULL_MARKERS, WHITE_SPACE
 from license_atlas.schemas import INPUT_TABLES
 
@@ -93,6 +94,25 @@ def standardized(rows: str, line1: str = "address_line1", line2: str = "address_
         FROM led)"""
 
 
+def with_postal_address(rows: str) -> str:
+    """The rows with a house number, and their `zip5`, `building` and `postal_address`."""
+    scrubbed = f"regexp_replace({upper('address_clean')}, '[^A-Z0-9 #-]', '', 'g')"
+    shortened = " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in SUFFIX_ABBREVIATIONS.items())
+    return f"""(
+        WITH worded AS (
+            SELECT *, left(zip_clean, 5) AS zip5,
+                list_transform(regexp_extract_all({scrubbed}, '#|[^ #]+'),
+                    lambda w: CASE w {shortened} ELSE w END) AS words
+            FROM {rows} WHERE regexp_matches(address_clean, '^[0-9]')),
+        measured AS (
+            SELECT *, CASE WHEN words[-2] = '#' AND words[-3] IN {_UNIT_TYPES} THEN 3
+                WHEN words[-2] IN {_UNIT_TYPES} THEN 2 ELSE 0 END AS unit_words
+            FROM worded)
+        SELECT *, array_to_string(words[1:len(words) - unit_words], ' ') AS building,
+            building || if(unit_words > 0, ' # ' || words[-1], '') AS postal_address
+        FROM measured)"""
+
+
 ADDRESS_TYPE = """if(total_licenses <= 1 AND regexp_matches(address_clean, 'APT|UNIT|TRLR|LOT'),
     'Residential', 'Commercial')"""
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from license_atlas.actions import per_state
 from license_atlas.functions.licenses import category_flags, first_category
 from license_atlas.operators import florida, locations, texas
 from license_atlas.operators.groups import stack
@@ -129,5 +130,5 @@ def gold_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     for state in STATES:
         schema = schema_of("location_id", *GOLD[state].names)
         database.replace_gold(state, stored.where(stored.source_state == state), schema)
-    read_back = stack(database.read_gold(state) for state in STATES)
+    read_back = stack(per_state(spark, STATES, database.read_gold).values())
     return read_back.select("location_id", *KEY, *locations.MEASURES, "address_type")

@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 
 from license_atlas.actions import per_state
 from license_atlas.geocoding import audits, replies, requests
+from license_atlas.geocoding.cache import lowest_points
 from license_atlas.geocoding.calls import GeocodeRun
 from license_atlas.geocoding.geocoders import RecordedGeocoder
 from license_atlas.geocoding.providers import BATCH, SINGLE, Client, Provider
 from license_atlas.operators.groups import first_per_key
 from license_atlas.operators.locations import repair_keys
+from license_atlas.operators.spellings import points_from_same_building
 from license_atlas.plans.mapping import merge_exports
 from license_atlas.plans.refresh import map_state, refresh
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import STATES
 from license_atlas.queries import output_folder
-from license_atlas.schemas import KEY, POINT, STATE_EXPORT
+from license_atlas.schemas import COUNTS, KEY, POINT, STATE_EXPORT
+from license_atlas.sources.exports import publish_geojson
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.tables import publish
 
@@ -72,6 +75,12 @@ def national_locations(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge_exports(exports, warehouse.national_export()).rows
 
 
+def map_layer_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish all exported points as a GeoJSON layer for map viewers, and return it as stored."""
+    points = Inputs(spark, data_dir)["state_exports"].fillna(0, COUNTS)
+    return publish_geojson(points, f"{output_folder(spark, out_dir)}/exports/layer")
+
+
 def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run everything from the license tables to the national export, geocoding from the logs."""
     inputs = Inputs(spark, data_dir)
@@ -187,6 +196,13 @@ def zip_centroid_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.with_zip_fallback(inputs["stored_locations"], _cached(inputs))
 
 
+def same_building_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place uncached locations at a cached suite or spelling of their building, with no call."""
+    inputs = Inputs(spark, data_dir)
+    locations = requests.mappable(inputs["stored_locations"])
+    return points_from_same_building(locations, lowest_points(_cached(inputs)))
+
+
 def provider_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far apart the two geocoders put the addresses that both have found."""
     return audits.provider_disagreement(replies.logged_hits(*_call_logs(Inputs(spark, data_dir))))

@@ -3,6 +3,7 @@
 from license_atlas.queries.common_sql import (
     FL_COUNTS,
     KEY,
+    MEASURES,
     TX_COUNTS,
     csv_fields,
     each,
@@ -10,6 +11,7 @@ from license_atlas.queries.common_sql import (
     in_state_box,
     meters,
     repaired,
+    with_postal_address,
 )
 from license_atlas.queries.gold_sql import GOLD_LOCATIONS_FL, GOLD_LOCATIONS_TX
 
@@ -193,3 +195,21 @@ PROVIDER_DISAGREEMENT = f"""
         {meters("b.", "s.")} AS distance_m
     FROM {_lowest(f"{_HITS} AND provider = 'batch'")} b
     JOIN {_lowest(f"{_HITS} AND provider = 'single'")} s USING ({KEY})"""
+
+MAP_LAYER_GEOJSON = f"""
+    SELECT point_id, {KEY}, {each("coalesce({0}, 0) AS {0}", MEASURES)}, address_type, lat, lon
+    FROM state_exports"""
+
+_UNCACHED_LOCATIONS = f"(FROM {_MAPPABLE} l ANTI JOIN {CACHED_POINTS} c USING ({KEY}))"
+
+SAME_BUILDING_FALLBACK = f"""
+    WITH buildings AS (
+        SELECT state, zip5, building, count(*) AS cached_keys,
+            first(lat ORDER BY lat, lon) AS lat, first(lon ORDER BY lat, lon) AS lon,
+            min(lat) AS low_lat, min(lon) AS low_lon, max(lat) AS high_lat, max(lon) AS high_lon
+        FROM {with_postal_address(CACHED_POINTS)}
+        WHERE state IN ('FL', 'TX') AND {in_state_box("state")}
+        GROUP BY ALL)
+    SELECT location_id, building, cached_keys, lat, lon
+    FROM {with_postal_address(_UNCACHED_LOCATIONS)} JOIN buildings USING (state, zip5, building)
+    WHERE {meters("low_", "high_")} <= 250"""

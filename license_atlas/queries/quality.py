@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from license_atlas.operators import quality
+from license_atlas.operators import quality, spellings
 from license_atlas.operators.locations import stack_states
 from license_atlas.profiles import FLORIDA, STATES, StateProfile
 from license_atlas.queries import output_folder
@@ -39,6 +39,11 @@ def direction_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.direction_collisions(Inputs(spark, data_dir)["fl_licenses"])
 
 
+def spelling_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find places split into several locations by spellings such as ST and STREET, or STE and #."""
+    return spellings.spelling_splits(Inputs(spark, data_dir)["stored_locations"])
+
+
 def backfill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often each Texas backfill is right, on licenses whose address is known."""
     inputs = Inputs(spark, data_dir)

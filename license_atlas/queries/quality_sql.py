@@ -13,6 +13,7 @@ from license_atlas.queries.common_sql import (
     standardized,
     strip,
     unless_marker,
+    with_postal_address,
 )
 from license_atlas.queries.gold_sql import (
     FILLED_TEXAS,
@@ -113,3 +114,14 @@ VALIDATE_STATE_EXPORTS = f"""
     UNPIVOT (broken FOR violation IN (
         missing_key, repeated_key, outside_box, wrong_total, wrong_type))
     WHERE broken"""
+
+SPELLING_SPLITS = f"""
+    WITH spelled AS (
+        SELECT state, zip5, postal_address, address_clean, sum(total_licenses)::BIGINT AS licenses
+        FROM {with_postal_address("stored_locations")} GROUP BY ALL)
+    SELECT *,
+        first(address_clean) OVER (place ORDER BY licenses DESC, address_clean) AS usual_address,
+        count(*) OVER place AS spellings, (sum(licenses) OVER place)::BIGINT AS place_licenses
+    FROM spelled
+    WINDOW place AS (PARTITION BY state, zip5, postal_address)
+    QUALIFY spellings > 1"""

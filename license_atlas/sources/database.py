@@ -55,6 +55,7 @@ class Database:
         """A throwaway Derby database inside this process, which executors elsewhere cannot see."""
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ConfigurationError(f"a cluster needs a shared database: set {SETTINGS_PREFIX}url")
+        log.warning("using a database that lasts only as long as this application")
         # Without this, Derby leaves a log file in the working directory.
         spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
         return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})

@@ -1,9 +1,10 @@
-"""The CSV files from which maps are drawn."""
+"""The CSV and GeoJSON files from which maps are drawn."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from license_atlas.errors import NotATableError
-from license_atlas.schemas import schema_of
+from license_atlas.schemas import POINT, schema_of
 from license_atlas.sources.tables import Table
 
 
@@ -38,3 +39,26 @@ class CsvExport(Table):
             raise NotATableError(f"the export at {self.path} lacks the columns {missing}")
         rows = self.spark.read.options(**self.options).schema(schema_of(*header)).csv(paths)
         return rows.select(*[name for name in self.schema.names if name in header])
+
+
+class _JsonLines(Table):
+    file_format = "json"
+    options = {"ignoreNullFields": "false", "mode": "FAILFAST"}
+
+
+def publish_geojson(points: DataFrame, path: str) -> DataFrame:
+    """Replace a map layer of GeoJSON features, one to a line, and return its points as stored.
+
+    Map viewers and tile builders read this form directly, and unlike a single feature collection
+    it is written by all executors at once. All columns but the point become properties.
+    """
+    geometry = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
+    features = points.select(
+        F.lit("Feature").alias("type"),
+        geometry.alias("geometry"),
+        F.struct(*points.drop(*POINT).columns).alias("properties"),
+    )
+    stored = _JsonLines(points.sparkSession, path, features.schema).replace(features)
+    return stored.selectExpr(
+        "properties.*", "geometry.coordinates[1] AS lat", "geometry.coordinates[0] AS lon"
+    )

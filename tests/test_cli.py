@@ -41,6 +41,11 @@ def test_refresh_from_downloads(spark, landed, out):
     assert cli.main(["refresh", *landed, *SERVICE, "--out", out]) == 0
     assert national(spark, out) == [("7 PEA DR APT 2", "FL", 26.5), ("9 Elm", "TX", 31.5)]
 
+    layer = ["--national", f"{out}/exports/national", "--layer", f"{out}/exports/layer"]
+    assert cli.main(["geojson", *layer]) == 0
+    features = spark.read.json(f"{out}/exports/layer/*").select("geometry.coordinates")
+    assert rows_of(features) == [([-97.5, 31.5],), ([-80.5, 26.5],)]
+
 
 def test_the_stages_one_by_one_through_a_database(spark, landed, out):
     database = Database.embedded(spark)

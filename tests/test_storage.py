@@ -1,5 +1,6 @@
 """Stored tables, CSV exports, the shared folder and the SQL database."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from license_atlas.plans.mapping import merge_exports
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.schemas import GOLD, STATE_EXPORT, schema_of
 from license_atlas.sources.database import SETTINGS_PREFIX, Database
-from license_atlas.sources.exports import CsvExport
+from license_atlas.sources.exports import CsvExport, publish_geojson
 from license_atlas.sources.scratch import shared_folder, stage
 from license_atlas.sources.tables import KeyedTable, Table
 from tests.support import frame, rows_of, settings, stopped_at_write, table
@@ -104,6 +105,16 @@ def test_exports_are_read_by_their_own_header_and_absent_ones_skipped(spark, tmp
         merge_exports({"FL": exports["FL"]}, warehouse.national_export())
 
 
+def test_the_map_layer_holds_one_geojson_feature_per_line(spark, out):
+    name = 'Peña "Cuts"\n'
+    points = frame(spark, "name string, lat double, lon double", [(name, 26.5, -80.25)])
+    assert rows_of(publish_geojson(points, out)) == rows_of(points)
+    lines = [line for file in Path(out).glob("*/*.json") for line in file.read_text().splitlines()]
+    geometry = {"type": "Point", "coordinates": [-80.25, 26.5]}
+    feature = {"type": "Feature", "geometry": geometry, "properties": {"name": name}}
+    assert list(map(json.loads, lines)) == [feature]
+
+
 def test_the_database_comes_from_the_settings_and_its_tables_are_replaced(spark):
     with pytest.raises(ConfigurationError):
         Database.from_settings(spark)
