@@ -1,4 +1,4 @@
-"""Running Spark actions without idle executors and without extra passes."""
+"""Running independent Spark actions at the same time."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,8 +6,7 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -27,10 +26,3 @@ def per_state[T](
     """Run the same step for several states side by side."""
     steps = {state: partial(step, state) for state in states}
     return dict(zip(steps, side_by_side(spark, *steps.values()), strict=True))
-
-
-def counting[T](write: Callable[[DataFrame], T], rows: DataFrame) -> tuple[T, int]:
-    """What `write` returns for `rows`, and their number, taken as they pass. It must write them."""
-    passing = Observation()
-    written = write(rows.observe(passing, F.count("*").alias("rows")))
-    return written, passing.get["rows"]

@@ -68,8 +68,12 @@ class Classifier:
             standardization=False,
             maxIter=steps,
         )
+        fitted = regression.fit(distinct)
+        # The training summary would carry the session into every task that applies the model, and
+        # a session in which anyone has used an `Observation` cannot be serialized.
+        fitted._java_obj.setSummary(examples.sparkSession._jvm.scala.Option.empty())
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-        return cls(PipelineModel([vectorizer, regression.fit(distinct), namer]))
+        return cls(PipelineModel([vectorizer, fitted, namer]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Classifier":

@@ -1,12 +1,11 @@
-"""Steps that run side by side, and rows counted as they are written."""
+"""Steps that run side by side."""
 
 import threading
 import time
 
 import pytest
 
-from license_atlas.actions import counting, per_state, side_by_side
-from license_atlas.sources.scratch import stage
+from license_atlas.actions import per_state, side_by_side
 
 
 def test_steps_overlap_and_keep_the_callers_job_description(spark):
@@ -33,10 +32,3 @@ def test_an_error_is_raised_only_once_the_other_steps_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, slow)
     assert ended.is_set()
-
-
-@pytest.mark.parametrize(("kept", "expected"), [("true", 7), ("hash(id) = 0", 0), ("false", 0)])
-def test_rows_are_counted_as_they_are_written(spark, kept, expected):
-    rows = spark.range(100).where(kept).selectExpr("id % 7 AS id").distinct()
-    stored, count = counting(stage, rows.join(spark.range(50), "id"))
-    assert count == stored.count() == expected

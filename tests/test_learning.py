@@ -2,10 +2,11 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from license_atlas.learning import examples
-from license_atlas.learning.classifier import Classifier
+from license_atlas.learning.classifier import YES_OR_NO, Classifier
 from license_atlas.learning.pretrained import by_parser
 from license_atlas.learning.tagger import AddressTagger
 from license_atlas.operators import florida
@@ -153,3 +154,11 @@ def test_scores_exist_without_examples_or_records(spark, tmp_path):
     assert rows_of(models.learn_registry_match(spark, folder), "match_score") == [(0.5,)]
     assert rows_of(models.learn_premises_type(spark, folder), "residential_score") == [(0.5,)]
     assert models.learn_geocode_success(spark, folder).count() == 0
+
+
+def test_a_model_can_be_applied_in_a_session_that_has_observed_metrics(spark):
+    numbers = spark.newSession().range(20)
+    numbers.observe(Observation(), F.count("*")).collect()
+    examples = numbers.selectExpr("array(string(id % 2)) AS tokens", "id % 2 = 0 AS label")
+    scored = Classifier.train(examples, YES_OR_NO, steps=5).score(examples, "score")
+    assert all(label == (score > 0.5) for label, score in scored.collect())
