@@ -10,7 +10,7 @@ from license_atlas.functions.names import licensee_key
 from license_atlas.functions.text import fold, unless_empty, unless_marker
 from license_atlas.operators import florida, texas
 from license_atlas.operators.groups import aggregate, first_per_key, stack, sums, top_per_key
-from license_atlas.operators.joins import frequent_items
+from license_atlas.operators.joins import frequent_items, lookup, measured
 from license_atlas.operators.locations import MEASURES, stack_states
 from license_atlas.profiles import FLORIDA, MAPPED_REGION
 from license_atlas.schemas import KEY
@@ -45,6 +45,28 @@ def area_rollup(points: DataFrame) -> DataFrame:
     return rolled.selectExpr("area_level", *levels, *totals)
 
 
+def shop_gaps(points: DataFrame) -> DataFrame:
+    """Per ZIP, the shops that its barbers and cosmetologists would have at their state's rate.
+
+    `shop_gap` is that number less the shops that are there. A location counts once, however often
+    it was exported.
+    """
+    places = points.where("zip_clean IS NOT NULL").selectExpr(
+        *KEY,
+        "point_id",
+        "count_barber + count_cosmetologist AS practitioners",
+        "int(count_salon > 0 OR count_barbershop > 0) AS shops",
+    )
+    distinct = first_per_key(places, KEY, ["point_id"]).withColumn("zip5", zip5("zip_clean"))
+    zips = measured(aggregate(distinct, ["state", "zip5"], *sums(["practitioners", "shops"])))
+    rates = aggregate(zips, ["state"], "try_divide(sum(shops), sum(practitioners)) AS rate")
+    return lookup(zips, rates, ["state"], spread_by="zip5").selectExpr(
+        *zips.columns,
+        "practitioners * rate AS expected_shops",
+        "practitioners * rate - shops AS shop_gap",
+    )
+
+
 def top_locations_per_city(points: DataFrame, size: int = 10) -> DataFrame:
     """Each city's commercial addresses with the most licenses, and the city's own total."""
     commercial = points.where(

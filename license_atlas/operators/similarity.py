@@ -11,6 +11,7 @@ from license_atlas.operators.joins import salted_join
 from license_atlas.sources.scratch import stage
 
 PATTERN = ["pattern_high", "pattern_low"]
+BLOCK_LENGTH = 512
 
 # The trigrams in a signature, for names of up to so many trigrams. Longer names use one, as they
 # would otherwise have too many signatures.
@@ -25,13 +26,29 @@ def slip_patterns(rows: DataFrame, text: str, within: Sequence[str] = ()) -> Dat
     Two texts share a pattern just if at most one insertion, deletion or substitution lies between
     them, and they agree in the columns `within`. Matching is then an equi-join on the `PATTERN`
     columns, which hold all that as a 128-bit hash.
+
+    Each side of the wildcard is some whole blocks, counted from its end of the text, and a rest.
+    The whole blocks are hashed beforehand, so a pattern costs no more for a very long text.
     """
     others = [name for name in rows.columns if name not in (text, *within)]
-    halves = [f"left({text}, _cut div 2)", f"substr({text}, (_cut + 1) div 2 + 1)"]
-    parts = ", ".join([*within, *halves])
-    hashes = [f"xxhash64({seed}, {parts}) AS {name}" for seed, name in enumerate(PATTERN)]
-    cuts = rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _cut")
-    return cuts.selectExpr(*others, *hashes)
+    sides = [("left", "right", "(_cut div 2)"), ("right", "left", "(_size - (_cut + 1) div 2)")]
+    blocks, parts = [], list(within)
+    for side, opposite, kept in sides:
+        blocks.append(
+            f"""transform(sequence(0, _size, {BLOCK_LENGTH}), n -> struct(
+                    xxhash64({side}({text}, n)) AS passed,
+                    {side}({opposite}({text}, _size - n), {BLOCK_LENGTH}) AS text)) AS _{side}"""
+        )
+        block = f"_{side}[{kept} div {BLOCK_LENGTH}]"
+        parts += [f"{block}.passed", f"{side}({block}.text, int({kept} % {BLOCK_LENGTH}))"]
+
+    hashes = [f"xxhash64({n}, {', '.join(parts)}) AS {name}" for n, name in enumerate(PATTERN)]
+    return (
+        rows.withColumn("_size", F.length(text))
+        .selectExpr("*", *blocks)
+        .selectExpr("*", "explode(sequence(0, 2 * _size)) AS _cut")
+        .selectExpr(*others, *hashes)
+    )
 
 
 def similar_pairs(names: DataFrame, threshold: float = 0.8) -> DataFrame:

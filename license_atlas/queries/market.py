@@ -15,6 +15,11 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.area_rollup(Inputs(spark, data_dir)["state_exports"])
 
 
+def shop_gaps_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which ZIPs have fewer or more shops than their licensed people would suggest."""
+    return market.shop_gaps(Inputs(spark, data_dir)["state_exports"])
+
+
 def top_locations_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten commercial addresses with the most licenses in every city."""
     return market.top_locations_per_city(Inputs(spark, data_dir)["state_exports"])

@@ -87,3 +87,15 @@ RESOLVE_BUILDINGS = f"""
         sum(total_licenses) OVER building::BIGINT AS building_licenses
     FROM places JOIN {lowest_linked("links")} ON a = point_id
     WINDOW building AS (PARTITION BY lowest)"""
+
+SHOP_GAPS_BY_ZIP = f"""
+    WITH zips AS (
+        SELECT state, left(zip_clean, 5) AS zip5,
+            sum(count_barber + count_cosmetologist)::BIGINT AS practitioners,
+            count(*) FILTER (count_salon > 0 OR count_barbershop > 0) AS shops
+        FROM {first("state_exports WHERE zip_clean IS NOT NULL", KEY, "point_id")} GROUP BY ALL)
+    SELECT *, expected_shops - shops AS shop_gap
+    FROM (
+        SELECT *, practitioners * sum(shops) OVER in_state
+            / nullif(sum(practitioners) OVER in_state, 0) AS expected_shops
+        FROM zips WINDOW in_state AS (PARTITION BY state))"""

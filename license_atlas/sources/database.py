@@ -133,7 +133,7 @@ class Database:
     def _transaction(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         login = java.util.Properties()
-        for name in self.options.keys() - {"url", "driver"}:
+        for name in self.options.keys() - {"url"}:
             login.setProperty(name, self.options[name])
         connection = java.sql.DriverManager.getConnection(self.options["url"], login)
         with contextlib.closing(connection):

@@ -6,11 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from license_atlas.operators import similarity
 from license_atlas.operators.similarity import PATTERN, similar_pairs, slip_patterns
 from tests.support import frame, rows_of
 
 
-def test_texts_share_a_pattern_just_if_they_are_one_slip_apart(spark):
+@pytest.mark.parametrize("block_length", [1, 2, 3, similarity.BLOCK_LENGTH])
+def test_texts_share_a_pattern_just_if_they_are_one_slip_apart(spark, monkeypatch, block_length):
+    monkeypatch.setattr(similarity, "BLOCK_LENGTH", block_length)
     texts = ["".join(letters) for n in range(5) for letters in itertools.product("añ💈", repeat=n)]
     pairs = frame(spark, "a string, b string", itertools.product(texts, texts))
     patterns = slip_patterns(pairs.where("a = b"), "b")
@@ -18,6 +21,15 @@ def test_texts_share_a_pattern_just_if_they_are_one_slip_apart(spark):
     assert rows_of(matched.distinct()) == rows_of(pairs.where(F.levenshtein("a", "b") <= 1))
 
 
+def test_a_slip_deep_in_a_very_long_text_is_found(spark):
+    text = "".join(random.Random(2).choices("ABCÑ ", k=100_000))
+    one_slip = text[:70_001] + text[70_002:]
+    rows = frame(spark, "a int, text string", enumerate([text, one_slip, one_slip + "X"]))
+    patterns = slip_patterns(rows, "text")
+    matched = patterns.join(patterns.withColumnRenamed("a", "b"), PATTERN).where("a < b")
+    assert rows_of(matched.select("a", "b").distinct()) == [(0, 1), (1, 2)]
+
+
 @pytest.mark.parametrize("threshold", [0.6, 0.8, 1.0])
 def test_all_similar_pairs_are_found_at_every_length(spark, threshold):
     dice = random.Random(5)
