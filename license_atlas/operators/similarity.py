@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from license_atlas.functions.text import trigrams
-from license_atlas.operators.joins import salted_join
+from license_atlas.operators.joins import salted_join, shuffle_partitions
 from license_atlas.sources.scratch import stage
 
 PATTERN = ["pattern_high", "pattern_low"]
@@ -43,8 +43,10 @@ def slip_patterns(rows: DataFrame, text: str, within: Sequence[str] = ()) -> Dat
         parts += [f"{block}.passed", f"{side}({block}.text, int({kept} % {BLOCK_LENGTH}))"]
 
     hashes = [f"xxhash64({n}, {', '.join(parts)}) AS {name}" for n, name in enumerate(PATTERN)]
+    # Patterns far outnumber their texts, so all cores share the work.
     return (
-        rows.withColumn("_size", F.length(text))
+        rows.repartition(shuffle_partitions(rows), *within, text)
+        .withColumn("_size", F.length(text))
         .selectExpr("*", *blocks)
         .selectExpr("*", "explode(sequence(0, 2 * _size)) AS _cut")
         .selectExpr(*others, *hashes)
