@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -12,11 +13,12 @@ from pyspark.sql import SparkSession
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's last tasks do not leave the cluster idle.
 
-    The steps keep the caller's job group and tags. An error is raised only once all have ended,
-    so nothing is still writing when the job is started again.
+    The steps keep the caller's job group, tags and scratch scope. An error is raised only once all
+    have ended, so nothing is still writing when the job is started again.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target
+        started = [pool.submit(copy_context().run, inherit(spark)(step)) for step in steps]
     return [step.result() for step in started]
 
 

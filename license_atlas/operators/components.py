@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup, lookup_all
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.scratch import release, stage
 
 # Once the contracted graph is counted at no more links than this (4 MB), one task labels the rest.
 FINISHING_LINKS = 250_000
@@ -29,12 +29,15 @@ def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINK
         merged = stage(_merge_into_neighbors(links, seed=len(merges)))
         ends = [(merged.selectExpr(f"node AS {n}", f"component AS new_{n}"), [n]) for n in "ab"]
         moved = lookup_all(links, ends, spread_by="a, b")
-        links = _stage_distinct(moved.selectExpr("new_a AS a", "new_b AS b"))
+        spent, links = links, _stage_distinct(moved.selectExpr("new_a AS a", "new_b AS b"))
+        release(spent)
         merges.append(merged)
 
     labels = stage(links.coalesce(1).mapInArrow(_label_remainder, "node long, component long"))
+    release(links)
     for merged in reversed(merges):
-        labels = stage(_relabel(merged, "node", labels))
+        spent, labels = labels, stage(_relabel(merged, "node", labels))
+        release(spent, merged)
     return labels
 
 
@@ -43,7 +46,9 @@ def with_component_totals(
 ) -> DataFrame:
     """Add each row's `component` and aggregates over it. A row without links stands alone."""
     alone = rows.withColumn("component", F.col(id_column))
-    labeled = stage(_relabel(alone, id_column, connected_components(links)))
+    labels = connected_components(links)
+    labeled = stage(_relabel(alone, id_column, labels))
+    release(labels)
     totals = aggregate(labeled, ["component"], *aggregates)
     return lookup(labeled, totals, ["component"], spread_by=id_column)
 
@@ -55,6 +60,16 @@ def links_by_shared_key(rows: DataFrame, id_column: str, keys: list[str]) -> Dat
     return shared.selectExpr(f"{id_column} AS a", "b")
 
 
+def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside one task, merge the groups of linked positions. Each has its lowest as `root`."""
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _stage_distinct(links: DataFrame) -> DataFrame:
     ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return stage(ordered.distinct())
@@ -80,11 +95,5 @@ def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not ends:
         return
     nodes, indexes = np.unique(np.hstack(ends), return_inverse=True)
-    left, right = indexes.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        lower, higher = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, higher, lower)
-        while (root != root[root]).any():
-            root = root[root]
+    root = unite(np.arange(len(nodes)), *indexes.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "component": nodes[root]})

@@ -1,5 +1,7 @@
 """Folders on whatever file system the cluster uses: HDFS, an object store or local disk."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,22 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and remove it when the application ends."""
+    def touch(self, name: str) -> None:
+        """Create an empty file in the folder."""
+        self._system.create(self._path.suffix(f"/{name}")).close()
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a fresh name, and lasts no longer than the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         if self.exists():
-            raise FileExistsError(self._path.toString())
+            raise FileExistsError(self.path)
         self.create()
         self._system.deleteOnExit(self._path)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder."""
-        self._system.create(self._path.suffix(f"/{name}")).close()
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,15 +1,21 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import contextlib
 import tempfile
-import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from license_atlas.errors import ConfigurationError
-from license_atlas.sources.files import Folder
+from license_atlas.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_staged_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("staged", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -27,9 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make a fresh folder in the shared one. It is removed when the application ends."""
-    path = f"{shared_folder(spark)}/license-atlas-{label}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+    return _temporary_folder(spark, label).path
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -39,6 +43,48 @@ def stage(rows: DataFrame) -> DataFrame:
     tells the planner the true size of the rows and lets later steps read single columns.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _temporary_folder(spark, "stage")
+    rows.write.mode("append").parquet(folder.path)
+    staged = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[staged] = folder
+    _add_to_scope(staged)
+    return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files of tables that `stage` returned. Any other DataFrame is left alone."""
+    for rows in staged:
+        if folder := _folder_of.pop(rows, None):
+            folder.remove()
+
+
+@contextlib.contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release every table that is staged inside the block when the block ends."""
+    staged: list[DataFrame] = []
+    token = _staged_in_scope.set(staged)
+    try:
+        yield staged
+    finally:
+        _staged_in_scope.reset(token)
+        release(*staged)
+
+
+def stage_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what `compute` returns, and release whatever it staged on the way."""
+    with scratch_scope() as staged:
+        result = compute()
+        if result not in staged:
+            result = stage(result)
+        staged.remove(result)
+    _add_to_scope(result)
+    return result
+
+
+def _add_to_scope(staged: DataFrame) -> None:
+    if (scope := _staged_in_scope.get()) is not None:
+        scope.append(staged)
+
+
+def _temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), f"license-atlas-{label}")
