@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-One pass over the key columns finds the hot keys, null among them. Their rows are salted over all
-shuffle partitions by `spread_by`, the column or columns that tell rows apart, and only their rows
-on the other side are copied to match. Key columns must have the same types on both sides. `how` is
-any join that is decided per left row: inner, left, left_semi or left_anti.
+One pass over the key columns finds the hot keys, null among them. Each gets salts in proportion to
+its rows, which are dealt out by `spread_by`, the column or columns that tell rows apart. Only that
+key's rows on the other side are copied to match. Key columns must have the same types on both
+sides. `how` is any join that is decided per left row: inner, left, left_semi or left_anti.
 """
 
 import math
@@ -11,16 +11,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from license_atlas.operators.groups import aggregate
 from license_atlas.sources.scratch import stage
 
+# The number of salts of each hot key, by the key's hash.
+type Salts = dict[int, int]
+
 # A key is hot when it fills half a shuffle partition, within these bounds on its share of the
 # rows. The lower bound also limits the hot keys to about a thousand.
 _MIN_HOT_SHARE = 0.001
 _MAX_HOT_SHARE = 0.02
 
-# Salts are hashed to partitions, so it takes several for each partition to fill them evenly.
-_SALTS_PER_PARTITION = 16
-_MAX_SALTS = 8192
+# Salts are hashed to partitions, so it takes several for each partition's worth of a key's rows to
+# fill the partitions evenly.
+_SALTS_PER_PARTITION = 8
+
+# The tasks' sketches are merged in this many pools first, so no one task has to merge them all.
+_SKETCH_POOLS = 64
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -65,7 +72,7 @@ def lookup_all(
     large = [number for number, (table, _) in enumerate(tables) if not fits_broadcast(table)]
     hot = dict(zip(large, _hot_keys(rows, [tables[number][1] for number in large]), strict=True))
     for number, (table, on) in enumerate(tables):
-        rows = _join(rows, table, on, hot.get(number, []), spread_by, how)
+        rows = _join(rows, table, on, hot.get(number, {}), spread_by, how)
     return rows
 
 
@@ -78,17 +85,24 @@ def salted_join(
 
 
 def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
-    """One row: the `total` of rows, and per column the values on about `min_share` of them or more.
+    """The values that a column has on about `min_share` of the rows or more.
 
-    A heavy-hitters sketch estimates each share to within a fifth of `min_share`, without a shuffle.
+    Returns the number of the `column`, the `item`, its `count` and the `total` of rows. Sketches of
+    the heavy hitters estimate each count to within a fifth of `min_share`, and only they are
+    shuffled. All columns must have the same type.
     """
-    most = math.ceil(1.25 / min_share)
-    sketches = [f"approx_top_k({name}, {most}, {16 * most}) AS {name}" for name in rows.columns]
-    enough = f"entry -> entry.count >= total * {min_share}D"
-    values = [f"filter({name}, {enough}).item AS {name}" for name in rows.columns]
-    # The partitions' sketches are merged in one task, so their number is bounded first.
-    sketched = rows.coalesce(shuffle_partitions(rows)).selectExpr("count(*) AS total", *sketches)
-    return sketched.selectExpr("total", *values)
+    listed = math.ceil(10 / min_share)
+    sketches = ", ".join(f"approx_top_k({name}, {listed}, {3 * listed})" for name in rows.columns)
+    pooled = rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_POOLS} AS _pool")
+    entries = (
+        aggregate(pooled, ["_pool"], "count(*) AS total", f"array({sketches}) AS columns")
+        .selectExpr("sum(total) AS total", "collect_list(columns) AS pools")
+        .selectExpr("total", "explode(pools) AS columns")
+        .selectExpr("total", "posexplode(columns) AS (column, entries)")
+        .selectExpr("total", "column", "inline(entries)")
+    )
+    merged = aggregate(entries, ["column", "item"], "sum(count) AS count", "max(total) AS total")
+    return merged.where(f"count >= total * {min_share}D")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -99,21 +113,26 @@ def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 
 
-def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[list[int]]:
+def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[Salts]:
     if not keys:
         return []
-    share = min(max(0.5 / shuffle_partitions(rows), _MIN_HOT_SHARE), _MAX_HOT_SHARE)
+    partitions = shuffle_partitions(rows)
+    share = min(max(0.5 / partitions, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
     hashes = rows.selectExpr(*[f"{_key_hash(on)} AS key{n}" for n, on in enumerate(keys)])
-    return list(frequent_items(hashes, share).drop("total").first())
+    hot: list[Salts] = [{} for _ in keys]
+    for column, key, count, total in frequent_items(hashes, share).collect():
+        hot[column][key] = math.ceil(_SALTS_PER_PARTITION * partitions * count / total)
+    return hot
 
 
 def _join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: list[int], spread_by: str, how: str
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Salts, spread_by: str, how: str
 ) -> DataFrame:
     if not hot:
         return rows.join(table, list(on), how)
-    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows), _MAX_SALTS)
-    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{value}L' for value in hot)})"
-    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt")
-    copies = table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    is_hot = f"{_key_hash(on)} IN ({', '.join(f'{key}L' for key in hot)})"
+    by_key = f"map({', '.join(f'{key}L, {salts}' for key, salts in hot.items())})"
+    salts = f"if({is_hot}, {by_key}[{_key_hash(on)}], 1)"
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({spread_by}), {salts})) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -135,9 +135,8 @@ def frequent_business_names(licenses: DataFrame, min_share: float = 0.002) -> Da
     the long tail of names is never shuffled.
     """
     names = licenses.select(unless_marker("business_name").alias("business_name")).dropna()
-    sketch = frequent_items(names, min_share / 2)
-    proposed = F.broadcast(sketch.selectExpr("total", "explode(business_name) AS business_name"))
-    candidates = names.join(proposed, "business_name")
+    proposed = frequent_items(names, min_share / 2).selectExpr("item AS business_name", "total")
+    candidates = names.join(F.broadcast(proposed), "business_name")
     counted = aggregate(candidates, ["business_name", "total"], "count(*) AS records")
     return counted.where(f"records / total >= {min_share}D").drop("total")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from license_atlas.operators.components import connected_components
 from license_atlas.operators.groups import top_per_key
-from license_atlas.operators.joins import frequent_items, lookup
+from license_atlas.operators.joins import _hot_keys, frequent_items, lookup
 from license_atlas.operators.ordering import exact_medians, in_order
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -47,8 +47,20 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, skewed):
 
 def test_the_sketch_finds_frequent_values_in_a_long_tail(spark):
     value = "CASE WHEN id % 80 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 ELSE id END AS value"
-    sketched = frequent_items(spark.range(1_000_000).selectExpr("id", value), 0.01).first()
-    assert sketched.asDict() == {"total": 1_000_000, "id": [], "value": [-1]}
+    sketched = frequent_items(spark.range(1_000_000).selectExpr("id", value), 0.01)
+    assert rows_of(sketched) == [(1, -1, pytest.approx(12_500, abs=2_000), 1_000_000)]
+
+
+def test_the_sketch_reads_its_input_at_full_width(spark):
+    sketch = frequent_items(spark.range(0, 1000, 1, 100), 0.01)
+    assert "Coalesce" not in sketch._jdf.queryExecution().executedPlan().toString()
+    assert frequent_items(spark.range(0), 0.01).isEmpty()
+
+
+def test_a_hot_key_is_copied_in_proportion_to_its_rows(spark):
+    key = "CASE WHEN id < 3000 THEN 1 WHEN id < 33000 THEN 2 END AS key"
+    (salts,) = _hot_keys(spark.range(100_000).selectExpr(key), [["key"]])
+    assert sorted(salts.values()) == [2, 20, 43]
 
 
 def test_sliced_ordering_equals_a_window(skewed):
