@@ -16,7 +16,7 @@ _ASSUMED_VOTES = np.array([[0.97, 0.025, 0.005], [0.6, 0.15, 0.25]])
 _ASSUMED_CLASSES = np.array([0.9, 0.1])
 _ASSUMED_DOCUMENTS = 4.0
 
-_MAX_ITERATIONS = 200
+_MAX_ITERATIONS = 3000
 _TOLERANCE = 1e-5
 
 

@@ -1,7 +1,7 @@
 """Words and word beginnings that tell one class of documents from the rest.
 
 A term is a lower-cased run of letters and digits followed by a space, or a stem: the first few
-characters of a longer word, without the space. Stems catch the inflections and compounds that a
+characters of a word, without the space. Stems catch the inflections and compounds that a
 small set of examples does not show.
 """
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from license_atlas.llm.batches import Batches, offsets_of, owners, ranges, slices
 from license_atlas.llm.counting import combined
@@ -39,10 +40,9 @@ class Terms:
         self._text = owners(words.per_text)
         self.words_per_text = words.per_text
 
-        # A stem that is as long as its word is nulled, as the word already stands for it.
         lengths = pc.utf8_length(self._words)
         stems = [
-            pc.if_else(pc.greater(lengths, n + 1), pc.utf8_slice_codeunits(self._words, 0, n), None)
+            pc.if_else(pc.greater(lengths, n), pc.utf8_slice_codeunits(self._words, 0, n), None)
             for n in STEM_LENGTHS
         ]
         self._forms = pa.concat_arrays([self._words, *stems])
@@ -51,7 +51,7 @@ class Terms:
         return self._forms.drop_null().unique()
 
     def find(self, wanted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every occurrence of a wanted term: its text, its word's position, and which term it is."""
+        """Every occurrence of a wanted term: its text, its word's position, and its number."""
         numbers = pc.index_in(self._forms, wanted).fill_null(-1).to_numpy()
         by_word = numbers.reshape(1 + len(STEM_LENGTHS), -1)
         found = [np.flatnonzero((form >= 0)[self._word]) for form in by_word]
@@ -102,34 +102,49 @@ class Examples:
 def telling_terms(sample: DataFrame, given: pa.Array) -> Examples:
     """Describe a bounded sample of `text` and `label` by its telling terms and the `given` ones.
 
-    The cluster counts every term of the sample. Those that are mostly positive beyond chance are
-    fetched with their examples, one example for each family of near copies.
+    Terms that may be mostly positive beyond chance are fetched with their examples, one example for
+    each family of near copies. No word matches more than one of the terms that are returned.
     """
-    size, positives = sample.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
-    tallies = sample.mapInArrow(_tally_terms, "term string, positives double, examples long")
-    totals = aggregate(tallies, ["term"], "sum(positives) AS positives", "sum(examples) AS n")
-    # No term has more evidence than if all its examples were positive.
-    best_evidence = f"positives * {-math.log((positives + 1) / (size + 2))}D"
-    likely = totals.where(f"positives >= {_MIN_PRECISION} * n AND {best_evidence} >= {_bar(size)}D")
-    proposed = likely.select("term").toArrow()["term"].cast(pa.large_string())
-
-    examples = _fetch_examples(sample, pa.chunked_array([*proposed.chunks, given]).unique().sort())
-    return examples.only(_stand_alone(examples) | np.asarray(pc.is_in(examples.terms, given)))
+    examples = _fetch_examples(sample, pa.concat_arrays([_propose(sample), given]).unique().sort())
+    chosen = examples.only(_stand_alone(examples) | np.asarray(pc.is_in(examples.terms, given)))
+    return chosen.only(_not_covered_by_stem(chosen.terms.to_pylist()))
 
 
 def _bar(examples: int) -> float:
     return math.log(examples + 1) + _MIN_EVIDENCE
 
 
-def _tally_terms(batches: Batches) -> Batches:
+def _propose(sample: DataFrame) -> pa.Array:
+    """Count all terms of the positive examples, and only the common ones of those in the rest."""
+
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = Terms(batch["text"])
         terms = found.distinct()
-        text, term, _ = found.count(terms)
-        positives = np.bincount(term, batch["label"].to_numpy()[text]).astype(float)
-        return pa.record_batch({"term": terms, "positives": positives, "examples": np.bincount(term)})
+        return pa.record_batch({"term": terms, "count": np.bincount(found.count(terms)[1])})
+
+    def tally_all(batches: Batches) -> Batches:
+        return combined(map(tally, slices(batches)), ["term"])
+
+    size, positives = sample.selectExpr("count(*)", "count_if(label >= 0.5)").first()
+    # With fewer positives than this, a term falls short even if it has no negative at all.
+    fewest = _bar(size) / 2 / -math.log((positives + 1) / (size + 2))
+    tallies = sample.where("label >= 0.5").mapInArrow(tally_all, "term string, count long")
+    common = aggregate(tallies, ["term"], "sum(count) AS count").where(F.col("count") >= fewest)
+    common = common.toArrow()
+    terms = common["term"].cast(pa.large_string()).combine_chunks()
+    shared = sample.sparkSession.sparkContext.broadcast(terms)
 
-    return combined(map(tally, slices(batches)), ["term"])
+    def tally_common(batches: Batches) -> Batches:
+        counts = np.zeros(len(shared.value), np.int64)
+        for batch in slices(batches):
+            np.add.at(counts, Terms(batch["text"]).count(shared.value)[1], 1)
+        yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    tallies = sample.where("label < 0.5").mapInArrow(tally_common, "number long, count long")
+    negatives = aggregate(tallies, ["number"], "sum(count) AS count").toArrow()
+    totals = common["count"].to_numpy().copy()
+    totals[negatives["number"].to_numpy()] += negatives["count"].to_numpy()
+    return terms.filter(common["count"].to_numpy() >= _MIN_PRECISION * totals)
 
 
 def _fetch_examples(sample: DataFrame, terms: pa.Array) -> Examples:
@@ -159,9 +174,10 @@ def _fetch_examples(sample: DataFrame, terms: pa.Array) -> Examples:
 
 
 def _stand_alone(examples: Examples) -> np.ndarray:
-    """Choose terms, strongest first, that do not owe their positives to one chosen before.
+    """Choose terms, strongest and then longest first, that no earlier choice explains.
 
-    The harmless words of a positive text that is copied with many small edits fail that test.
+    The harmless words of a positive text that is copied with many small edits fail that test. A
+    relative of a chosen term needs only half the evidence, because far fewer of those are tried.
     """
     base = (examples.label.sum() + 1) / (len(examples.label) + 2)
     positives, totals = examples.support()
@@ -170,18 +186,31 @@ def _stand_alone(examples: Examples) -> np.ndarray:
     cells_from = np.searchsorted(examples.example, np.arange(len(examples.label) + 1))
 
     chosen = np.zeros(len(totals), bool)
-    strong = np.flatnonzero(evidence >= _bar(len(examples.label)))
-    for term in strong[np.argsort(-evidence[strong], kind="stable")]:
+    bar, chosen_stems = _bar(len(examples.label)), set()
+    strong = np.flatnonzero(evidence >= bar / 2)
+    lengths = pc.utf8_length(examples.terms).to_numpy()
+    for term in strong[np.lexsort([-lengths[strong], -evidence[strong]])]:
+        stem = examples.terms[term].as_py()[: STEM_LENGTHS[0]]
+        if evidence[term] < bar and stem not in chosen_stems:
+            continue
         holders = by_term[term]
         cells = ranges(cells_from[holders], cells_from[holders + 1] - cells_from[holders])
         cells = cells[chosen[examples.term[cells]]]
         shared = np.bincount(examples.term[cells], examples.label[examples.example[cells]])
         explained = shared.max(initial=0)
         own = _evidence(positives[term] - explained, totals[term] - explained, base)
-        chosen[term] = own >= _MIN_OWN_EVIDENCE
+        if own >= _MIN_OWN_EVIDENCE:
+            chosen[term] = True
+            chosen_stems.add(stem)
     return chosen
 
 
+def _not_covered_by_stem(terms: list[str]) -> np.ndarray:
+    listed = set(terms)
+    stems = ({term[:length] for length in STEM_LENGTHS if length < len(term)} for term in terms)
+    return np.fromiter(map(listed.isdisjoint, stems), bool)
+
+
 def _evidence(positives: np.ndarray, totals: np.ndarray, base: float) -> np.ndarray:
     """How much better a term's own share of positives explains it than the share `base` does."""
     share = np.clip(positives / np.maximum(totals, 1), 1e-9, 1 - 1e-9)

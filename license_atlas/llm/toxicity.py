@@ -2,8 +2,8 @@
 
 1. Hand labels, if there are any, add lexicons of the corpus's own abusive terms to the voters.
 2. All documents are voted on, and a label model is fitted to the counts of the rows of votes.
-3. Its posteriors label a sample, hand-labeled or not, on which a logistic regression is trained.
-   That sample shows it terms which no voter knows.
+3. A logistic regression is trained on a sample of all documents, with the model's posteriors where
+   the class was not observed. That sample shows it terms which no voter knows.
 """
 
 from collections.abc import Callable, Mapping
@@ -74,13 +74,15 @@ def train_toxicity(
         usable = labels.where("toxic IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "toxic")
         by_hand = aggregate(usable, ["doc_id"], "avg(toxic) AS label")
         by_hand = stage(by_hand.join(rows, "doc_id", "left_semi"))
-        mined = telling_terms(_sample(rows, by_hand, max_examples), pa.array([], pa.large_string()))
+        labeled = _sample(rows, by_hand, by_hand.count(), max_examples)
+        mined = telling_terms(labeled, given=pa.array([], pa.large_string()))
         panel = Panel({**mined_lexicons(mined), **as_terms(lexicons)}, patterns)
 
-        ballots = stage(_ballots(rows, panel))
-        label_model, posteriors = _weigh_votes(ballots, by_hand, len(panel.names))
-        weak = aggregate(ballots.join(posteriors, "votes"), ["doc_id"], "avg(label) AS label")
-        examples = telling_terms(_sample(rows, stage(weak), max_examples), panel.terms)
+        ballots = stage(_ballots(rows, panel).join(by_hand, "doc_id", "left"))
+        label_model, posteriors = _weigh_votes(ballots, len(panel.names))
+        label = "avg(coalesce(label, posterior)) AS label"
+        weak = aggregate(ballots.join(posteriors, "votes"), ["doc_id"], label)
+        examples = telling_terms(_sample(rows, weak, ballots.count(), max_examples), panel.terms)
     return ToxicityModel(panel.names, label_model, _fit_classifier(examples))
 
 
@@ -107,10 +109,10 @@ def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[Column | str], C
     return score
 
 
-def _sample(rows: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """The `text` and `label` of at most `size` ids, drawn by hash. No text is shuffled."""
+def _sample(rows: DataFrame, labels: DataFrame, total: int, size: int) -> DataFrame:
+    """The `text` and `label` of at most `size` of `total` ids. No text is shuffled."""
     # Thinning to about twice the size first keeps the final selection small on any corpus.
-    chance = min(2 * size / max(labels.count(), 1), 1)
+    chance = min(2 * size / max(total, 1), 1)
     thinned = labels.where(f"pmod(xxhash64(doc_id), 1L << 52) <= {int(chance * 2**52)}L")
     drawn = stage(thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     return rows.join(F.broadcast(drawn), "doc_id").select("text", "label")
@@ -126,13 +128,13 @@ def _ballots(rows: DataFrame, panel: Panel) -> DataFrame:
     return rows.mapInArrow(vote, "doc_id long, votes binary")
 
 
-def _weigh_votes(ballots: DataFrame, by_hand: DataFrame, voters: int) -> tuple[LabelModel, DataFrame]:
-    """The label model, and the posterior `label` of each row of `votes`.
+def _weigh_votes(ballots: DataFrame, voters: int) -> tuple[LabelModel, DataFrame]:
+    """The label model, and the `posterior` of each row of `votes`.
 
     There are at most three to the power of `voters` different rows, however large the corpus.
     """
     tallies = aggregate(
-        ballots.join(by_hand, "doc_id", "left"),
+        ballots,
         ["votes"],
         "count_if(label IS NULL) AS unlabeled",
         "coalesce(sum(1 - label), 0) AS clean",
@@ -142,7 +144,7 @@ def _weigh_votes(ballots: DataFrame, by_hand: DataFrame, voters: int) -> tuple[L
     votes = to_bytes(tallies["votes"].combine_chunks())[0].reshape(-1, voters)
     labeled = np.column_stack([tallies["clean"], tallies["toxic"]])
     model = fit_label_model(votes, tallies["unlabeled"].to_numpy(), labeled)
-    posteriors = pa.table({"votes": tallies["votes"], "label": model.posterior(votes)})
+    posteriors = pa.table({"votes": tallies["votes"], "posterior": model.posterior(votes)})
     return model, F.broadcast(ballots.sparkSession.createDataFrame(posteriors))
 
 

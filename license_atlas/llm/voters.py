@@ -26,7 +26,7 @@ LEXICONS = {
 
 # Shapes of abuse that need no particular insult, in RE2 syntax.
 PATTERNS = {
-    "personal_attack": r"(?i)\b(you(['’]re| are) (such )?an? |shut up\b|nobody (likes|wants) you)",
+    "personal_attack": r"(?i)\b(you(['’]re| are) (such )?an? |shut up\b|nobody likes you)",
     "threat": r"(?i)\b(kill|hurt|beat|destroy) (you|yourself|them all)\b|\bgo (die|to hell)\b",
     "masked_word": r"\b[A-Za-z]{1,3}[*$#!]{1,4}[a-z]{1,4}\b",
     "shouting": r"\b[A-Z]{3,} [A-Z]{3,} [A-Z]{3,}\b|[!?]{3}",
