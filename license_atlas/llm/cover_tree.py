@@ -121,7 +121,9 @@ def close_nodes(
     return visit(0, root, root, np.ones((1, 1), bool))
 
 
-def join_trees(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def join_trees(
+    left: CoverTree, right: CoverTree, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """For each vector, the copies close to it in the other tree, and the first it is connected to.
 
     Positions run through `left` and then `right`. A tree that is joined with itself is listed once,

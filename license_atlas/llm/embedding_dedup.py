@@ -82,7 +82,7 @@ def _link_rows(rows: DataFrame, threshold: float, task_vectors: int) -> DataFram
 
 
 def _top_of_tree(points: DataFrame, reach: float, task_vectors: int) -> tuple[DataFrame, DataFrame]:
-    """Split nodes until each fits a task. Returns the points by node, and the pairs left to join."""
+    """Split nodes until each fits a task. Returns the points by node, and the pairs to join."""
     members = points.select("node", "point", "copies", "vector")
     nodes = stage(aggregate(members, ["node"], "count(*) AS size"))
     pairs = nodes.selectExpr("node AS a", "node AS b")

@@ -42,8 +42,8 @@ def map_encoded(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def encode(batches: Batches) -> Batches:
-        encoder = Encoder(definition.value)
-        return consume((b["doc_id"].to_numpy(), *encoder.encode(b["text"])) for b in slices(batches))
+        encoder, parts = Encoder(definition.value), slices(batches)
+        return consume((part["doc_id"].to_numpy(), *encoder.encode(part["text"])) for part in parts)
 
     return texts(docs).mapInArrow(encode, schema)
 

@@ -76,7 +76,7 @@ def _with_passages(files: DataFrame) -> DataFrame:
     together with what lies closely between them; and the whole text of a license file.
     """
     has_cue = " OR ".join(f"contains(lowered, '{cue}')" for cue in _CUES)
-    between_cues = "(get(cued, i - 1) OR get(cued, i - 2)) AND (get(cued, i + 1) OR get(cued, i + 2))"
+    between_cues = " AND ".join(f"(get(cued, i {by} 1) OR get(cued, i {by} 2))" for by in "-+")
     passages = f"""array_distinct(array_compact(concat(
         filter(sentences, (sentence, i) -> cued[i]),
         array(array_join(filter(sentences, (sentence, i) -> cued[i] OR {between_cues}), ' '),

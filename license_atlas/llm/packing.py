@@ -112,7 +112,7 @@ def pack_pieces(
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """Place pieces in their order. Returns the first piece of each one's sequence, and its offset."""
+    """Place pieces in order. Returns the first piece of each one's sequence, and its offset."""
     limits = np.array(capacity.limits, np.int64)
     weights = np.array(capacity.weights) / limits.astype(float) ** 2
     demands = np.column_stack([lengths, np.ones_like(lengths), lengths.astype(np.int64) ** 2])

@@ -5,7 +5,7 @@ from tests.support import settings
 
 @pytest.fixture(autouse=True)
 def small_batches_and_no_broadcasts(spark):
-    """Make groups straddle Arrow batches, and make joins shuffle as they would on a large corpus."""
+    """Make groups straddle Arrow batches, and make joins shuffle as on a large corpus."""
     values = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -39,7 +39,7 @@ def odd_rows():
         (3, " \t\n\x0b\x0c\r ", "web"),
         (4, "One", "Books"),
         (5, "oNE", None),
-        (6, "ÉCOLE école \x00 \x1c straße İ 日本語 🙂  two\r\n\r\nlines 　 x ", "é"),
+        (6, "ÉCOLE\xa0école \x00 \x1c straße\u2028İ 日本語 🙂  two\r\n\r\nlines \u3000 x ", "é"),
         repeated,
         repeated,
         (8, prose(8, 60), "web"),

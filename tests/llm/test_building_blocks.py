@@ -46,4 +46,4 @@ def test_the_id_filter_misses_nothing_and_lets_few_others_through(spark):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # The text is corrupted on purpose.
     docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
-    assert texts(docs).first() == (1, "a�b")
+    assert texts(docs).first() == (1, "a\ufffdb")

@@ -20,7 +20,8 @@ def embeddings(spark, rows, kind="float"):
 def by_brute_force(rows, threshold):
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     norms = np.linalg.norm(vectors, axis=1)
-    close = (vectors @ vectors.T / np.outer(norms, norms) >= threshold) & (labels[:, None] == labels)
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    close = (cosines >= threshold) & (labels[:, None] == labels)
     np.fill_diagonal(close, False)
     first = np.array(smallest_reachable(ids, np.argwhere(close)))
     return sorted(zip(ids, close.sum(axis=1), first, first == ids, strict=True))

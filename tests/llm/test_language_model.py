@@ -10,7 +10,7 @@ import pytest
 from license_atlas.llm import queries, queries_sql
 from license_atlas.llm.language_model import Settings, score_documents, train_language_model
 from license_atlas.llm.maxent import CLASSES, Maxent, build_classes
-from tests.llm.corpora import documents, identified, lower, odd_rows, prose, words
+from tests.llm.corpora import documents, identified, lower, odd_rows, words
 from tests.support import assert_matches_sql, data_dir, rows_of
 
 SMALL = Settings(table_bits=12, head_words=300)
@@ -48,9 +48,9 @@ def test_odd_rows_with_most_tokens_in_the_rare_class(spark):
 def test_a_word_two_places_back_is_learned_across_tasks(spark):
     dice = random.Random(0)
 
-    def text(partner_shift):
+    def text(shift):
         pairs = [dice.randrange(20) for _ in range(30)]
-        return " ".join(f"a{n} {prose(dice.random(), 1, 200)} b{(n + partner_shift) % 20}" for n in pairs)
+        return " ".join(f"a{n} w{dice.randrange(200)} b{(n + shift) % 20}" for n in pairs)
 
     training = documents(spark, [(n, text(0)) for n in range(1500)]).repartition(3)
     tests = documents(spark, [(0, text(0)), (1, text(1))])

@@ -19,7 +19,8 @@ def files(spark, rows):
 
 
 def scan(spark, tree, **options):
-    return scan_licenses(files(spark, [(n, *file) for n, file in enumerate(tree.items())]), **options)
+    numbered = [(n, *file) for n, file in enumerate(tree.items())]
+    return scan_licenses(files(spark, numbered), **options)
 
 
 def test_headers_and_notices_anywhere_in_a_file(spark):
@@ -29,7 +30,7 @@ def test_headers_and_notices_anywhere_in_a_file(spark):
         spdx: textwrap.fill(text, 70, initial_indent="# ", subsequent_indent="# ")
         for spdx, text in _TEXTS.items()
     }
-    tree = {f"{spdx}/a.py": f"# {holder}\n#\n{text}\n\nimport os" for spdx, text in comments.items()}
+    tree = {f"{k}/a.py": f"# {holder}\n#\n{v}\n\nimport os" for k, v in comments.items()}
     tree |= {f"{spdx}/deep/COPYING": f"{holder}\n\n{text}" for spdx, text in _TEXTS.items()}
     notices = {
         "MIT": "Released under the MIT licence.",

@@ -68,7 +68,7 @@ def test_a_large_source_is_balanced_across_blocks_whatever_the_partitions(spark)
 
 
 def test_odd_rows(spark):
-    rows = odd_rows() + [(20, None, "silent"), (21, "a", "￿"), (22, "a b", "\U00010000")]
+    rows = odd_rows() + [(20, None, "silent"), (21, "a", "\uffff"), (22, "a b", "\U00010000")]
     docs = documents(spark, rows)
     weights = rows_of(cyclic_weights(docs, (3, 1, 2)))
     assert [weight for _, weight in weights] == [1, 3, 1, 2, 3, 1, 2, 3]
@@ -77,7 +77,7 @@ def test_odd_rows(spark):
     misses(mix.toArrow(), identified(rows))
     repeated = repeat_documents(docs, mix)
     assert repeated.schema == docs.schema
-    taken = [(doc_id,) for doc_id, copies in rows_of(mix, "doc_id", "copies") for _ in range(copies)]
+    taken = [(n,) for n, copies in rows_of(mix, "doc_id", "copies") for _ in range(copies)]
     assert rows_of(repeated, "doc_id") == taken
 
 

@@ -31,7 +31,8 @@ def fingerprint(text):
 
 def components(ids, prints, distance=4):
     values = np.array(prints, np.uint64)
-    return smallest_reachable(ids, np.argwhere(np.bitwise_count(values[:, None] ^ values) <= distance))
+    distances = np.bitwise_count(values[:, None] ^ values)
+    return smallest_reachable(ids, np.argwhere(distances <= distance))
 
 
 def by_brute_force(rows):

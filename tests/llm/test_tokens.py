@@ -26,7 +26,8 @@ from license_atlas.llm.packing import (
 from tests.llm.corpora import documents, identified, odd_rows, sample_rows
 from tests.support import data_dir, frame, rows_of
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85\xa0  　a1.é日あ🙂", "'s", " the", "<|endoftext|>", "x" * 40]
+BLANKS = "  \n\t\r\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*BLANKS, *"a1.é日あ🙂", "'s", " the", "<|endoftext|>", "x" * 40]
 
 
 @cache
