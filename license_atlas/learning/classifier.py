@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
+from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +15,8 @@ from license_atlas.errors import NoInputError
 from license_atlas.operators.groups import aggregate
 from license_atlas.sources.commits import Output
 
-# Only features that are common enough get a weight, so a model stays small however large the data.
-MAX_FEATURES = 2**16
-MIN_FEATURE_USES = 3
-MIN_FEATURE_SHARE = 0.0002
+# Every feature, however rare, is hashed to one of this many weights per label.
+WIDTH = 2**16
 
 _EXAMPLES_PER_TASK = 100_000
 
@@ -39,7 +37,12 @@ class Classifier:
 
     @classmethod
     def train(
-        cls, examples: DataFrame, labels: list[str], penalty: float = 1.0, steps: int = 40
+        cls,
+        examples: DataFrame,
+        labels: list[str],
+        penalty: float = 1.0,
+        steps: int = 40,
+        width: int = WIDTH,
     ) -> "Classifier":
         """Fit to `tokens` and `label`. `penalty` weighs the L2 norm against the summed log loss."""
         classes = labels if len(labels) > 1 else labels * 2
@@ -50,11 +53,11 @@ class Classifier:
             blanks.selectExpr("array('')", "id")
         )
         size = padded.count()
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            _common_tokens(examples, size), "tokens", "features", binary=True
+        vectorizer = HashingTF(
+            numFeatures=width, binary=True, inputCol="tokens", outputCol="features"
         )
-        # Many examples are alike once rare features are gone, and every step passes over them all.
-        # Sorting them makes the sums of a step repeatable.
+        # Many examples are alike, and every step passes over them all. Sorting them makes the sums
+        # of a step repeatable.
         alike = ["features", "class_no"]
         distinct = (
             aggregate(vectorizer.transform(padded), alike, "double(count(*)) AS weight")
@@ -85,11 +88,6 @@ class Classifier:
     def save(self, spark: SparkSession, path: str) -> None:
         Output(spark, path).commit(self.model.save, full=True)
 
-    @property
-    def vocabulary(self) -> list[str]:
-        """The features that have a weight. All others are ignored."""
-        return self.model.stages[0].vocabulary
-
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Replace `tokens` by the likeliest label."""
         return self._replace_tokens(rows, F.col("predicted").alias(name))
@@ -114,10 +112,3 @@ def yes_or_no_quality(scored: DataFrame, score: str) -> dict[str, float | None]:
         "accuracy": float(np.where(level >= 0.5, yes, no).sum() / rows) if rows else None,
         "area_under_roc": float(yes @ (no.cumsum() - no / 2) / pairs) if pairs else None,
     }
-
-
-def _common_tokens(examples: DataFrame, size: int) -> list[str]:
-    uses = aggregate(examples.selectExpr("explode(tokens) AS token"), ["token"], "count(*) AS uses")
-    common = uses.where(F.col("uses") >= max(MIN_FEATURE_USES, size * MIN_FEATURE_SHARE))
-    ranked = common.orderBy(F.desc("uses"), "token").limit(MAX_FEATURES)
-    return [row.token for row in ranked.collect()] or [""]

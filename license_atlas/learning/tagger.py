@@ -1,11 +1,8 @@
 """A learned address parser: each word is tagged from itself and the words around it."""
 
-import itertools
-import re
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from license_atlas.functions.addresses import respace
@@ -13,12 +10,14 @@ from license_atlas.functions.text import words_of
 from license_atlas.learning.classifier import Classifier, features
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup, shuffle_partitions
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.scratch import release, stage
 
 # The parts of an address that make up its standard form, in their order there.
 KEPT_TAGS = ["number", "street", "suffix", "unit_type", "unit_id"]
 FALLBACK_TAG = "other"
-_MAX_TAGS = 64
+
+# Weights per tag. Training holds about 25 copies of all of them where the job is submitted.
+WIDTH = 2**15
 
 
 def _near(array: str, offset: int) -> str:
@@ -70,13 +69,13 @@ class AddressTagger:
     classifier: Classifier
 
     @classmethod
-    def train(cls, labels: DataFrame) -> "AddressTagger":
+    def train(cls, labels: DataFrame, width: int = WIDTH) -> "AddressTagger":
         """Learn from the sound labeled addresses that are not held out."""
         examples = stage(_labeled_words(labels.where("NOT held_out")))
-        tags = examples.select("label").distinct().limit(_MAX_TAGS + 1).collect()
-        if len(tags) > _MAX_TAGS:
-            raise ValueError(f"the labels use over {_MAX_TAGS} different tags")
-        return cls(Classifier.train(examples, sorted(row.label for row in tags) or [FALLBACK_TAG]))
+        tags = sorted(row.label for row in examples.select("label").distinct().collect())
+        classifier = Classifier.train(examples, tags or [FALLBACK_TAG], width=width)
+        release(examples)
+        return cls(classifier)
 
     def tag(self, addresses: DataFrame) -> DataFrame:
         """One row per word of each row's `address`: `word_no`, `word` and `predicted_tag`."""
@@ -98,10 +97,11 @@ class AddressTagger:
     def standardize(self, rows: DataFrame) -> DataFrame:
         """A `Standardizer` that also reads leading units, building names and care-of lines.
 
-        Addresses with the same outline get the same tags, so only distinct outlines are tagged.
+        No feature tells one digit from another, so only distinct outlines with 9 for each digit are
+        tagged.
         """
         worded = rows.withColumn("respaced", respace("scrubbed"))
-        outlined = worded.withColumn("outline", self._outline)
+        outlined = worded.withColumn("outline", F.regexp_replace("respaced", r"\d", "9"))
         outlines = outlined.select("outline").distinct().withColumn("address", F.col("outline"))
         part = F.array_position(F.lit(KEPT_TAGS), F.col("predicted_tag"))
         picks = aggregate(
@@ -116,14 +116,3 @@ class AddressTagger:
             .withColumn("address_clean", F.expr(f"if(size(picks) > 0, {picked}, scrubbed)"))
             .drop("outline", "picks", "words")
         )
-
-    @cached_property
-    def _outline(self) -> Column:
-        """`respaced` with 9 for each digit, and one blank word for all long words that are new."""
-        known = set(re.findall(r"[A-Z]{3,}", " ".join(self.classifier.vocabulary)))
-        blank = next("X" * length for length in itertools.count(3) if "X" * length not in known)
-        listed = ", ".join(f"'{word}'" for word in sorted({blank, *known}))
-        return F.expr(
-            f"""array_join(transform(split(translate(respaced, '012345678', '999999999'), ' '),
-                    w -> if(w NOT IN ({listed}) AND w RLIKE '^[A-Z]{{3,}}$', '{blank}', w)), ' ')"""
-        )
