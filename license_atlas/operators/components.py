@@ -17,7 +17,7 @@ from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup, lookup_all
 from license_atlas.sources.scratch import release, stage
 
-# Once the contracted graph is counted at no more links than this (4 MB), one task labels the rest.
+# Once the graph is counted at no more links than this (4 MB), one task labels the rest.
 FINISHING_LINKS = 250_000
 
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, finishing_links: int = FINISHING_LINK
     """Label each `node` of the links `(a, b)` with a `component`: the id of one of its members."""
     links = _stage_distinct(links)
     merges = []
-    while not merges or links.count() > finishing_links:
+    while links.count() > finishing_links:
         merged = stage(_merge_into_neighbors(links, seed=len(merges)))
         ends = [(merged.selectExpr(f"node AS {n}", f"component AS new_{n}"), [n]) for n in "ab"]
         moved = lookup_all(links, ends, spread_by="a, b")

@@ -14,6 +14,7 @@ from license_atlas.schemas import COUNTS, GOLD, KEY
 
 MEASURES = ["total_licenses", *COUNTS]
 STATE_KEY = ["source_state", *KEY]
+REPAIRED_KEY = {n: f"if(endswith({n}, '.0'), left({n}, length({n}) - 2), {n})" for n in KEY}
 
 
 def count_by_location(
@@ -59,11 +60,7 @@ def stack_states(by_state: dict[str, DataFrame]) -> DataFrame:
 
 def repair_keys(rows: DataFrame) -> DataFrame:
     """Remove one trailing `.0` from each key column, left there by tools that guess types."""
-    repaired = {
-        name: F.expr(f"if(endswith({name}, '.0'), left({name}, length({name}) - 2), {name})")
-        for name in KEY
-    }
-    return rows.withColumns(repaired)
+    return rows.withColumns({name: F.expr(repaired) for name, repaired in REPAIRED_KEY.items()})
 
 
 def consolidate(locations: DataFrame) -> DataFrame:

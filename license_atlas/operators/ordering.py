@@ -1,4 +1,4 @@
-"""Row numbers, predecessors and medians within groups of any size.
+"""Row numbers, predecessors, running sums and medians within groups of any size.
 
 A window function sends a whole group to one task. Here the rows are range-partitioned on group and
 order instead, which cuts a large group into consecutive slices. Windows run inside the slices, and
@@ -15,13 +15,18 @@ from license_atlas.sources.scratch import stage
 
 
 def in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    carry: Sequence[str] = (),
+    running: Sequence[str] = (),
 ) -> DataFrame:
     """Add each row's `position` in its group, from 0, and the `group_size`.
 
     With `carry`, also add `previous`: a struct of those columns from the row before, or null for
-    the first row. Keys must not be null, and `order` must tell the rows of a group apart. Without
-    keys, all rows are one group.
+    the first row. For each of `running`, add its sum up to and with the row as `running_<name>`.
+    Keys must not be null, and `order` must tell the rows of a group apart. Without keys, all rows
+    are one group.
     """
     # Range borders are drawn from a sample, so they are fixed by storing the slices.
     ranged = rows.repartitionByRange(*keys, *order)
@@ -32,18 +37,24 @@ def in_order(
 
     group = Window.partitionBy(*keys)
     across = group.orderBy("_slice")
+    sums_before = {f"_before_{name}": F.sum(name).over(across) - F.col(name) for name in running}
     crossings = (
         sliced.groupBy(*part)
-        .agg(F.count("*").alias("_rows"), F.max_by(carried, F.struct(*order)).alias("_last"))
+        .agg(
+            F.count("*").alias("_rows"),
+            F.max_by(carried, F.struct(*order)).alias("_last"),
+            *[F.sum(name).alias(name) for name in running],
+        )
         .withColumns(
             {
                 "_before": F.sum("_rows").over(across) - F.col("_rows"),
                 "_total": F.sum("_rows").over(group),
                 "_carried": F.lag("_last").over(across),
+                **sums_before,
             }
         )
         .where("_total > _rows")
-        .select(*part, "_before", "_total", "_carried")
+        .select(*part, "_before", "_total", "_carried", *sums_before)
     )
 
     inside = Window.partitionBy(*part)
@@ -52,6 +63,8 @@ def in_order(
         "position": F.coalesce("_before", F.lit(0)) + F.row_number().over(along) - 1,
         "group_size": F.coalesce("_total", F.count("*").over(inside)),
     }
+    for name in running:
+        added[f"running_{name}"] = F.zeroifnull(f"_before_{name}") + F.sum(name).over(along)
     if carry:
         added["previous"] = F.coalesce(F.lag(carried).over(along), "_carried")
 

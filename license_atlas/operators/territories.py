@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup
 from license_atlas.operators.spatial import mapped_shops
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.scratch import release, stage
 
 # A degree of longitude in degrees of latitude, at the latitude of the mapped states.
 LON_SCALE = 0.87
@@ -43,7 +43,8 @@ def territories(
     centers = stage(_fit_summaries(shops, per_state, seed))
     for _ in range(_MAX_PASSES):
         assigned = _assign(shops, centers, per_state)
-        centers = stage(_move_centers(assigned, per_state, tolerance))
+        spent, centers = centers, stage(_move_centers(assigned, per_state, tolerance))
+        release(spent)
         if centers.where("NOT settled").isEmpty():
             return _assign(shops, centers, per_state).selectExpr(
                 "point_id",

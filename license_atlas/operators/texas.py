@@ -17,6 +17,7 @@ from license_atlas.operators.groups import aggregate, first_per_key, stack, sums
 from license_atlas.operators.joins import lookup_all
 from license_atlas.operators.records import Standardizer, by_grammar, clear_markers, with_address
 from license_atlas.profiles import TEXAS
+from license_atlas.sources.scratch import stage
 
 # The feeds whose records are places rather than people.
 DONOR_FEEDS = ("establishments", "barber_schools", "cosmo_schools")
@@ -50,6 +51,19 @@ def own_addresses(licenses: DataFrame, standardize: Standardizer = by_grammar) -
     )
 
 
+def stored_addresses(
+    licenses: DataFrame, standardize: Standardizer = by_grammar, per: Sequence[str] = ()
+) -> DataFrame:
+    """What the backfills need of `own_addresses`, so that the extract is read and parsed once.
+
+    The records with and without an address are stored apart, and each step reads only its own.
+    """
+    names = ["source_file", "licensee_name", "business_name", "license_type", "license_subtype"]
+    place = ["address_clean", "own_city", "own_zip", "reject_reason"]
+    own = own_addresses(licenses, standardize).selectExpr(*per, "row_ord", *names, *place)
+    return stage(own, partition_by=["reject_reason"])
+
+
 def lacking_address(own: DataFrame) -> DataFrame:
     return own.where("reject_reason IS NOT NULL").drop("address_clean")
 
@@ -114,7 +128,8 @@ def resolve(
     The source is `own`, `shop`, `registry` or `none`. A borrowed street keeps the record's own city
     and ZIP where it has them. Only the records without an address pass through the joins.
     """
-    kept = [*per, "row_ord", "license_type", "license_subtype", f"'{TEXAS.code}' AS state"]
+    fields = ["licensee_name", "business_name", "license_type", "license_subtype"]
+    kept = [*per, "row_ord", *fields, f"'{TEXAS.code}' AS state"]
     settled = own.where("reject_reason IS NULL").selectExpr(
         *kept,
         "'own' AS address_source",
@@ -142,7 +157,7 @@ def resolved_licenses(
     per: Sequence[str] = (),
 ) -> DataFrame:
     """`resolve` for a raw extract, which is its own list of shops, and the raw registry."""
-    own = own_addresses(licenses, standardize)
+    own = stored_addresses(licenses, standardize, per)
     return resolve(own, shop_directory(own, per), outlet_directory(outlets, per), per)
 
 

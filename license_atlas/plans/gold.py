@@ -13,7 +13,7 @@ from license_atlas.plans.results import JobResult, finish
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import FLORIDA, TEXAS, StateProfile
 from license_atlas.schemas import KEY, schema_of
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.scratch import release, stage_result
 from license_atlas.sources.tables import KeyedTable, Table, publish
 
 
@@ -51,7 +51,7 @@ def _snapshot_and_tally(
     _, tallied = side_by_side(
         warehouse.spark,
         lambda: publish(licenses, warehouse.raw_path(profile.code)),
-        lambda: stage(tally(licenses)),
+        lambda: stage_result(lambda: tally(licenses)),
     )
     return tallied
 
@@ -64,6 +64,7 @@ def _publish_gold(
     stored, counts = side_by_side(
         warehouse.spark, lambda: table.replace(gold.orderBy(*KEY)), funnel.first
     )
+    release(tallied)
     return finish(f"{profile.code} gold", stored, counts.asDict())
 
 

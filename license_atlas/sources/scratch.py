@@ -2,7 +2,7 @@
 
 import contextlib
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
@@ -36,15 +36,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return _temporary_folder(spark, label).path
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint, it also
-    tells the planner the true size of the rows and lets later steps read single columns.
+    tells the planner the true size of the rows and lets later steps read single columns, or single
+    values of the `partition_by` columns. Those columns come back last.
     """
     spark = rows.sparkSession
     folder = _temporary_folder(spark, "stage")
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))
     staged = spark.read.schema(rows.schema).parquet(folder.path)
     _folder_of[staged] = folder
     _add_to_scope(staged)

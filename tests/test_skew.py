@@ -67,10 +67,9 @@ def test_sliced_ordering_equals_a_window(skewed):
     rows = skewed.dropna()
     group = Window.partitionBy("key")
     along = group.orderBy("value", "id")
-    expected = rows.select(
-        "*", F.row_number().over(along) - 1, F.count("*").over(group), F.lag("id").over(along)
-    )
-    ordered = in_order(rows, ["key"], ["value", "id"], carry=["id"])
+    numbers = [F.row_number().over(along) - 1, F.count("*").over(group)]
+    expected = rows.select("*", *numbers, F.sum("id").over(along), F.lag("id").over(along))
+    ordered = in_order(rows, ["key"], ["value", "id"], carry=["id"], running=["id"])
     assert_same_rows(ordered.withColumn("previous", F.col("previous.id")), expected)
     assert largest_task_share(ordered.where("key = 0 AND position >= 0")) < 0.75
 
