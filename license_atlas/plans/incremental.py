@@ -16,8 +16,8 @@ from license_atlas.operators.records import clear_markers
 from license_atlas.profiles import FLORIDA
 from license_atlas.schemas import INPUT_TABLES, KEY, UPDATE_FIELDS, schema_of
 from license_atlas.sources.commits import Commit
-from license_atlas.sources.scratch import stage
-from license_atlas.sources.tables import KeyedTable, Table
+from license_atlas.sources.scratch import release, stage
+from license_atlas.sources.tables import ClusteredTable, KeyedTable
 
 _SUMMED = [*FLORIDA.counts, "total_licenses", "records"]
 
@@ -29,35 +29,35 @@ class LicenseStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.extract = Table(spark, f"{path}/extract", schema_of("row_ord", *UPDATE_FIELDS))
-        self.changes = Table(spark, f"{path}/changes", INPUT_TABLES["fl_updates"])
-        self.set_aside = Table(spark, f"{path}/without_number", INPUT_TABLES["fl_updates"])
+        records, update = schema_of("row_ord", *UPDATE_FIELDS), INPUT_TABLES["fl_updates"]
+        self.extract = ClusteredTable(spark, f"{path}/extract", records, updates.NUMBER)
+        self.changes = KeyedTable(spark, f"{path}/changes", update, updates.NUMBER)
+        self.set_aside = KeyedTable(spark, f"{path}/without_number", update, ["update_id"])
 
     def start(self, licenses: DataFrame) -> DataFrame:
         """Store the extract that the updates apply to, unless there is one, and return it."""
-        fields = licenses.selectExpr(*self.extract.schema.names)
-        return self.extract.start(clear_markers(fields))
+        return self.extract.start(clear_markers(licenses.select("row_ord", *UPDATE_FIELDS)))
 
     def merge(self, delivery: DataFrame, tag: str | None = None) -> None:
         """Take in a delivery of updates. Those that are known or outdated change nothing."""
-        unnumbered = clear_markers(delivery).where("license_number IS NULL").distinct()
-        self.set_aside.append(unnumbered.join(self.set_aside.read(), "update_id", "left_anti"), tag)
-        winners = updates.winning_updates(updates.numbered(delivery))
-        self.changes.append(updates.newer_than(winners, self.changes.read()), tag)
+        unnumbered = clear_markers(delivery).where("license_number IS NULL")
+        self.set_aside.upsert(unnumbered.distinct(), tag)
+        winners = stage(updates.winning_updates(updates.numbered(delivery)))
+        self.changes.upsert(updates.newer_than(winners, self.changes.read(only=winners)), tag)
+        release(winners)
 
     def records(self) -> DataFrame:
         """The current records of all licenses."""
-        winners = updates.winning_updates(self.changes.read())
-        return updates.apply_updates(self.extract.read(), winners)
+        return updates.apply_updates(self.extract.read(), self.changes.read())
 
     def signed_changes(self, merge: Commit) -> DataFrame:
-        """The records that one merge removed, with `sign` -1, and those it added, with `sign` 1."""
-        winners = self.changes.read([merge])
+        """The records that the last merge removed, with `sign` -1, and added, with `sign` 1."""
+        winners = self.changes.log.read([merge])
         touched = winners.select(*updates.NUMBER)
-        earlier = self.changes.read(c for c in self.changes.commits() if c.number < merge.number)
+        nearby = self.extract.read().where(self.extract.may_hold(touched))
         replaced = updates.apply_updates(
-            lookup(self.extract.read(), touched, updates.NUMBER, "row_ord", how="left_semi"),
-            updates.winning_updates(earlier.join(touched, updates.NUMBER, "left_semi")),
+            lookup(nearby, touched, updates.NUMBER, "row_ord", how="left_semi"),
+            self.changes.read(only=touched, before=merge),
         )
         added = updates.upserted_records(winners)
         return stack([replaced.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))])
@@ -115,7 +115,7 @@ class IncrementalGold:
     def _open_deliveries(self, log: DataFrame, at_most: int) -> list[Delivery]:
         rows_by_day = dict(log.groupBy(utc_date("received_at")).count().collect())
         open_days = set(rows_by_day)
-        for done in (Delivery.from_tag(merge.tag) for merge in self.licenses.changes.commits()):
+        for done in map(Delivery.from_tag, self.licenses.changes.log.tags()):
             span = {day for day in rows_by_day if done.first_day <= day <= done.last_day}
             if sum(rows_by_day[day] for day in span) == done.rows:
                 open_days -= span
@@ -128,13 +128,14 @@ class IncrementalGold:
         return [delivery(d[0], d[-1]) for d in itertools.batched(sorted(open_days), days_each)]
 
     def _carry_over(self) -> None:
-        merges = self.licenses.changes.commits()
+        merges = [commit for commit in self.licenses.changes.log.commits() if commit.tag]
         if not merges or self.counts.log.tagged(merges[-1].tag):
             return
         by_sign = self._count(self.licenses.signed_changes(merges[-1]), per=["sign"])
         delta = stage(aggregate(by_sign, KEY, *[f"sum(sign * {n}) AS {n}" for n in _SUMMED]))
         totals = aggregate(stack([self.counts.read(only=delta), delta]), KEY, *sums(_SUMMED))
         self.counts.upsert(totals, merges[-1].tag, delete_where=F.col("records") == 0)
+        release(delta)
 
     @staticmethod
     def _count(records: DataFrame, per: list[str] | None = None) -> DataFrame:

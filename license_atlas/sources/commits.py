@@ -65,10 +65,17 @@ class Output:
     def exists(self) -> bool:
         return bool(self._finished())
 
+    def was_replaced(self) -> bool:
+        is_plain = not self._folder.holds_match(_FOLDER_GLOB)
+        return not is_plain and any(commit.is_full for commit in self._finished()[1:])
+
     def tagged(self, tag: str) -> Commit | None:
         """The finished write with this tag, even if it has been replaced since."""
         return next((commit for commit in self._finished() if commit.tag == tag), None)
 
+    def tags(self) -> list[str]:
+        return [commit.tag for commit in self._finished() if commit.tag]
+
     def next_number(self) -> int:
         return max((commit.number for commit in self._attempts()), default=0) + 1
 

@@ -18,6 +18,7 @@ class CsvExport(Table):
     options = {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",

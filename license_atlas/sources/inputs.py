@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from license_atlas.errors import NoInputError, NotATableError
 from license_atlas.profiles import STATES
 from license_atlas.schemas import INPUT_TABLES
 from license_atlas.session import RUNTIME_DEFAULTS, apply_defaults
@@ -38,11 +39,17 @@ class Inputs:
         return {state: self[f"{state.lower()}_licenses"] for state in STATES}
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of the files that land in it."""
+        """The table as a stream of the files that land in it, or of its finished writes."""
+        table = self._table(name)
+        if table.was_replaced():
+            raise NotATableError(f"{table.path} has been replaced, so a stream would repeat rows")
+        parts = ",".join(path.removeprefix(f"{self.data_dir}/") for path in table.input_paths())
+        if not parts:
+            raise NoInputError(f"there is no table at {table.path}")
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
         # A stream takes a single file, as well as a folder, only when it is named by a glob.
         return reader.option("maxBytesPerTrigger", BYTES_PER_TRIGGER).parquet(
-            f"{self.data_dir}/{{{name}.parquet}}"
+            f"{self.data_dir}/{{{parts}}}"
         )
 
     def _table(self, name: str) -> Table:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from license_atlas.errors import NoInputError
 from license_atlas.sources.commits import Commit, Output
@@ -57,9 +57,12 @@ class Table(Output):
         return self.read([self.commit(lambda path: self._save(rows, path), full=False, tag=tag)])
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        writer = rows.selectExpr(*self.schema.names).to(self.schema).write.options(**self.options)
+        writer = self._arranged(rows).write.options(**self.options)
         writer.save(path, self.file_format, partitionBy=self.partition_by)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).to(self.schema)
+
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and return them as stored."""
@@ -97,6 +100,45 @@ class DailyTable(Table):
         return rows
 
 
+class ClusteredTable(Table):
+    """A table sorted by a hash of `cluster_by`, so that looking for a few keys reads few pages.
+
+    A replacement is sorted across its files, and an addition within each of its own.
+    """
+
+    _FEW_KEYS = 512
+
+    # Every write has partition folders of its own.
+    options = {"ignoreInvalidPartitionPaths": "true"}
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        cluster_by: Sequence[str],
+        partition_by: Sequence[str] = (),
+    ):
+        hashed = StructType([*schema, StructField("_hash", IntegerType())])
+        super().__init__(spark, path, hashed, partition_by)
+        self._hash = F.expr(f"hash({', '.join(cluster_by)})")
+
+    def may_hold(self, keys: DataFrame) -> Column:
+        """A filter that Parquet can skip by, and that every row with one of `keys` passes."""
+        hashes = keys.select(self._hash).distinct().take(self._FEW_KEYS + 1)
+        if len(hashes) > self._FEW_KEYS:
+            return F.lit(True)
+        # A long IN list would be pushed down only as the range from its least to its greatest.
+        return F.expr(" OR ".join(f"_hash = {value}" for (value,) in hashes) or "false")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        return super().replace(rows.repartitionByRange(*self.partition_by, self._hash))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        hashed = super()._arranged(rows.withColumn("_hash", self._hash))
+        return hashed.sortWithinPartitions(*self.partition_by, "_hash")
+
+
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that change.
 
@@ -113,16 +155,20 @@ class KeyedTable:
         compact_after: int = 32,
     ):
         bookkeeping = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
-        self.log = Table(spark, path, StructType(schema.fields + bookkeeping))
+        self.log = ClusteredTable(spark, path, StructType(schema.fields + bookkeeping), keys)
         self.columns = schema.names
         self.keys = list(keys)
         self.compact_after = compact_after
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those whose key is in `only`, which has each key once."""
-        commits = self.log.commits()
+    def read(self, only: DataFrame | None = None, before: Commit | None = None) -> DataFrame:
+        """The rows as they are, or were `before` an upsert; all, or those with a key in `only`.
+
+        `only` has each key once, and is read twice.
+        """
+        commits = [c for c in self.log.commits() if not before or c.number < before.number]
         rows = self.log.read(commits)
-        if only is not None:
+        if only is not None and commits:
+            rows = rows.where(self.log.may_hold(only))
             rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
         if len(commits) > 1:
             values = F.struct(*[name for name in rows.columns if name not in self.keys])
@@ -134,11 +180,13 @@ class KeyedTable:
         """Make `rows` the first content of a table that does not exist yet."""
         self.log.start(self._versioned(rows))
 
-    def upsert(self, rows: DataFrame, tag: str, delete_where: Column | None = None) -> None:
-        """Insert or update `rows`, but delete those of them that meet `delete_where`."""
-        if len(self.log.commits()) > self.compact_after and not self.log.tagged(tag):
+    def upsert(
+        self, rows: DataFrame, tag: str | None, delete_where: Column | None = None
+    ) -> DataFrame:
+        """Insert or update `rows`, but delete those that meet `delete_where`. Returns them all."""
+        if len(self.log.commits()) > self.compact_after and tag not in self.log.tags():
             self.log.replace(self._versioned(self.read()))
-        self.log.append(self._versioned(rows, delete_where), tag)
+        return self.log.append(self._versioned(rows, delete_where), tag).selectExpr(*self.columns)
 
     def _versioned(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
         deleted = F.lit(False) if delete_where is None else delete_where

@@ -11,7 +11,7 @@ from license_atlas.operators.joins import narrowed
 from license_atlas.operators.locations import repair_keys
 from license_atlas.profiles import FLORIDA
 from license_atlas.schemas import KEY, schema_of
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.scratch import release, stage
 from license_atlas.sources.tables import KeyedTable, Table
 from license_atlas.streaming.runner import drain, keep_current
 
@@ -43,6 +43,7 @@ def resolve_texas_addresses(
         table.append(texas.resolve(texas.own_addresses(batch), shops, taxpayers), tag)
 
     drain(arriving, path, append)
+    release(shops, taxpayers)
     return table.read()
 
 
@@ -53,14 +54,13 @@ def license_states(arriving: DataFrame, path: str) -> DataFrame:
     send all copies of an update to one task.
     """
     spark = arriving.sparkSession
-    seen = Table(spark, f"{path}/seen", schema_of(*_LICENSE_STATE))
+    seen = KeyedTable(spark, f"{path}/seen", schema_of(*_LICENSE_STATE), ["update_id"])
     schema = schema_of(*_LICENSE_STATE, "updates")
     states = KeyedTable(spark, f"{path}/table", schema, updates.NUMBER)
 
     def upsert(batch: DataFrame, tag: str) -> None:
         arrived = stage(batch.distinct())
-        repeats = narrowed(seen.read(), arrived, ["update_id"])
-        fresh = seen.append(arrived.join(repeats, "update_id", "left_anti"), tag)
+        fresh = seen.upsert(arrived.join(seen.read(only=arrived), "update_id", "left_anti"), tag)
         stored = states.read(only=fresh.select(*updates.NUMBER).distinct())
         both = stack([stored.withColumnRenamed("updates", "n"), fresh.withColumn("n", F.lit(1))])
         states.upsert(updates.winning_updates(both, "sum(n) AS updates"), tag)
@@ -72,11 +72,11 @@ def license_states(arriving: DataFrame, path: str) -> DataFrame:
 
 def queue_new_keys(arriving: DataFrame, cached: DataFrame, path: str) -> DataFrame:
     """Queue each uncached Florida address of an active license for geocoding, once."""
-    queue = Table(arriving.sparkSession, f"{path}/table", schema_of(*KEY))
+    queue = KeyedTable(arriving.sparkSession, f"{path}/table", schema_of(*KEY), KEY)
 
     def append(batch: DataFrame, tag: str) -> None:
         keys = stage(batch.distinct())
-        queue.append(not_in(keys, narrowed(stack([cached, queue.read()]), keys, KEY)), tag)
+        queue.upsert(not_in(keys, stack([narrowed(cached, keys, KEY), queue.read(only=keys)])), tag)
 
     upserts = arriving.where(f"change_kind != 'delete' AND state = '{FLORIDA.code}'")
     drain(repair_keys(florida.kept_licenses(upserts)).select(*KEY), path, append)

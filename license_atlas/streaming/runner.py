@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from license_atlas.session import apply_defaults
+from license_atlas.sources.scratch import scratch_scope
 from license_atlas.sources.tables import KeyedTable
 
 # State has a row for every key ever seen, so it is kept on disk rather than on the heap.
@@ -27,9 +28,14 @@ def drain(
 ) -> None:
     """Pass each new micro-batch and its tag to `write`, with the checkpoint under `path`."""
     apply_defaults(stream.sparkSession, _STATE_DEFAULTS)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            write(batch, f"batch{number}")
+
     query = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, number: write(batch, f"batch{number}"))
+        .foreachBatch(write_batch)
         .option("checkpointLocation", f"{path}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -57,3 +57,13 @@ def test_a_growing_log_is_taken_in_only_where_it_grew(spark, awkward_dir, out):
     assert [d.first_day.day for d in gold.catch_up(log, 1)] == [10]
     assert gold.catch_up(log, 1) == []
     assert_matches_sql(gold.gold(), changes_sql.INCREMENTAL_GOLD_FL, awkward_dir)
+
+
+def test_the_logs_are_compacted_without_forgetting_a_delivery(spark, awkward_dir, out):
+    inputs, gold = Inputs(spark, awkward_dir), IncrementalGold(spark, out)
+    gold.counts.compact_after = gold.licenses.changes.compact_after = 1
+    gold.start(inputs["fl_licenses"])
+    assert len(gold.catch_up(inputs["fl_updates"], 3)) == 3
+    assert len(gold.licenses.changes.log.commits()) == 2
+    assert gold.catch_up(inputs["fl_updates"], 3) == []
+    assert_matches_sql(gold.gold(), changes_sql.INCREMENTAL_GOLD_FL, awkward_dir)

@@ -2,10 +2,12 @@
 
 import pytest
 
-from license_atlas.errors import NoInputError
+from license_atlas.errors import NoInputError, NotATableError
+from license_atlas.queries.streams import stream_gold_fl
 from license_atlas.schemas import INPUT_TABLES
 from license_atlas.sources.inputs import Inputs
-from tests.support import data_dir
+from license_atlas.sources.tables import publish
+from tests.support import data_dir, rows_of, table
 
 
 @pytest.mark.parametrize("name", INPUT_TABLES)
@@ -26,3 +28,12 @@ def test_an_unreadable_optional_table_is_not_taken_for_empty(spark, tmp_path):
     (tmp_path / "geo_cache.parquet").write_text("deliberately not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         Inputs(spark, str(tmp_path)).optional("geo_cache").count()
+
+
+def test_a_stream_reads_a_published_table_unless_it_was_replaced(spark, tmp_path):
+    licenses, path = table(spark, "fl_licenses", {}, {}), f"{tmp_path}/fl_licenses.parquet"
+    publish(licenses, path)
+    assert rows_of(stream_gold_fl(spark, str(tmp_path)), "total_licenses") == [(2,)]
+    publish(licenses, path)
+    with pytest.raises(NotATableError):
+        stream_gold_fl(spark, str(tmp_path))
