@@ -19,11 +19,9 @@ from license_atlas.operators import texas
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup_all
 from license_atlas.operators.records import clear_markers, with_address
+from license_atlas.profiles import BEAUTY_TRADES
 from license_atlas.schemas import KEY
 
-# The registry's industry codes of the beauty trades.
-BEAUTY_TRADES = ("9101", "9102", "9103")
-
 _UNIT_TYPE = f"regexp_extract(spaced, '(?:^| )({'|'.join(UNIT_TYPES)}) ', 1)"
 _STARTS_WITH_DIGIT = "spaced RLIKE '^[0-9]'"
 

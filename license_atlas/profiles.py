@@ -1,6 +1,6 @@
 """What differs between states: file layouts, license codes, totals and map bounds."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -8,7 +8,8 @@ class FeedLayout:
     """How a family of CSV downloads is laid out.
 
     `feeds` are in input order, which decides which of two records is "first". Without
-    `header_names` the files have no header and `columns` are positional.
+    `header_names` the files have no header and `columns` are positional. Such files may go on
+    beyond those columns if they `can_be_wider`; each is then as wide as its first record.
     """
 
     feeds: tuple[str, ...]
@@ -17,6 +18,11 @@ class FeedLayout:
     header_names: tuple[str, ...] = ()
     needs_every_column: bool = False
     is_optional: bool = False
+    can_be_wider: bool = False
+
+    def widened(self) -> "FeedLayout":
+        """The same layout for files of any width. A header tells its file's width anyway."""
+        return replace(self, can_be_wider=not self.header_names)
 
 
 @dataclass(frozen=True)
@@ -155,6 +161,9 @@ REGISTRY = FeedLayout(
     is_optional=True,
 )
 
+# The registry's industry codes of the beauty trades.
+BEAUTY_TRADES = ("9101", "9102", "9103")
+
 STATES = {profile.code: profile for profile in (FLORIDA, TEXAS)}
 LAYOUTS = (FLORIDA.layout, TEXAS.layout, REGISTRY)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from license_atlas.errors import NoInputError
 from license_atlas.functions.csv_text import is_well_quoted, split_fields, undouble_quotes
 from license_atlas.plans.history import rebuild_days
-from license_atlas.plans.ingest import ingest
+from license_atlas.plans.ingest import ingest, load_downloads
 from license_atlas.profiles import FLORIDA, REGISTRY, TEXAS
 from license_atlas.sources.commits import Output
 from license_atlas.sources.landed import read_landed_lines
@@ -92,11 +92,39 @@ def test_landed_files_keep_their_bytes_and_line_order_across_blocks(spark, tmp_p
         path.write_bytes(b"".join(line + b"\r\n" for line in lines))
         expected += [(file_id, feed, at(day, 0), n, line) for n, line in enumerate(lines, 1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert rows_of(read_landed_lines(spark, str(tmp_path)).drop("line_id")) == expected
+        read = read_landed_lines(spark, str(tmp_path))
+        assert rows_of(read.drop("line_id", "file_name")) == expected
     with pytest.raises(NoInputError):
         read_landed_lines(spark, str(tmp_path), datetime.date(2025, 3, 4))
 
 
+def test_wide_files_and_quoted_line_breaks_load_across_blocks(spark, tmp_path, out):
+    dice = random.Random(2)
+    records = [
+        ["".join(dice.choices('ñ,"\n', k=dice.randrange(4))) for _ in range(width)]
+        for width in [17, 15, 16, 18] * 100
+    ]
+    florida = io.StringIO()
+    csv.writer(florida).writerows(records)
+    texas = 'NAME,LICENSE NUMBER\n"STRAY,1\nAL,2\n"DOE,\n\nJANE",3\n5" COMB,4\nED,5,\n'
+    for name, text in {"Barbers/7.csv": florida.getvalue(), "practitioners/a.csv": texas}.items():
+        path = tmp_path / "landed" / "2025-03-03" / name
+        path.parent.mkdir(parents=True)
+        path.write_bytes(text.encode("latin-1"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        result = load_downloads(spark, str(tmp_path / "landed"), out)
+
+    kept = [[field or None for field in [*r, "", ""][:17]] for r in records if len(r) <= 17]
+    columns = ["record_no", *FLORIDA.layout.columns, "extra_fields"]
+    assert rows_of(result.rows.where("file_id = 7"), *columns) == [
+        (number, *fields[:15], fields[15:]) for number, fields in enumerate(kept, 1)
+    ]
+    texans = result.rows.where("source_file = 'practitioners'")
+    assert rows_of(texans, "record_no", "licensee_name") == [(1, "AL"), (2, "DOE,\n\nJANE")]
+    assert result.report["TX"]["bad_lines"] == {"bad_quoting": 2, "too_many_fields": 1}
+    assert result.report["FL"]["absent_feeds"] == ["Cosmetology"]
+
+
 def test_days_are_built_once_and_replaced_one_by_one(spark, out):
     def downloads(days, **record):
         content = [florida_line(**record), b'"']
