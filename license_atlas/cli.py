@@ -10,18 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from license_atlas.errors import ConfigurationError, JobError
-from license_atlas.geocoding.cache import GeoCache
+from license_atlas.geocoding.cache import DatabaseCache, GeoCache
 from license_atlas.geocoding.clients import AddressSearchClient, BatchUploadClient
 from license_atlas.geocoding.geocoders import LiveGeocoder
 from license_atlas.learning.classifier import Classifier
 from license_atlas.learning.pretrained import by_parser, installed_parser
 from license_atlas.learning.tagger import AddressTagger
-from license_atlas.operators.feeds import with_input_order
+from license_atlas.operators.feeds import rejoin_quoted_lines, with_input_order
 from license_atlas.operators.locations import repair_keys
-from license_atlas.operators.records import Standardizer, by_grammar
+from license_atlas.operators.records import Standardizer, by_grammar, clear_markers
 from license_atlas.plans.gold import build_florida, build_texas
 from license_atlas.plans.history import rebuild_days
-from license_atlas.plans.ingest import ingest
+from license_atlas.plans.ingest import ingest, load_downloads
 from license_atlas.plans.mapping import export_state, merge_exports
 from license_atlas.plans.refresh import refresh
 from license_atlas.plans.warehouse import Warehouse
@@ -34,6 +34,7 @@ from license_atlas.sources.database import Database
 from license_atlas.sources.exports import CsvExport, publish_geojson
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.landed import read_landed_lines
+from license_atlas.sources.scratch import stage
 from license_atlas.sources.tables import Table, publish
 
 TOKEN_VARIABLE = "GEOCODER_ACCESS_TOKEN"
@@ -50,9 +51,13 @@ def _extracts(spark: SparkSession, args: Namespace, *names: str) -> list[DataFra
         return [inputs.optional(n) if _LAYOUTS[n].is_optional else inputs[n] for n in names]
     day = args.day or datetime.datetime.now(datetime.UTC).date()
     lines = read_landed_lines(spark, args.landed, day)
+    if args.quoted_line_breaks:
+        broken = lines.feed.isin(args.quoted_line_breaks)
+        lines = stage(lines.where(~broken).union(rejoin_quoted_lines(lines.where(broken))))
+    layouts = {name: _LAYOUTS[name].widened() if args.wide else _LAYOUTS[name] for name in names}
     return [
-        with_input_order(ingest(lines, _LAYOUTS[n], f"{args.out}/ingested/{n}").rows, _LAYOUTS[n])
-        for n in names
+        with_input_order(ingest(lines, layout, f"{args.out}/ingested/{name}").rows, layout)
+        for name, layout in layouts.items()
     ]
 
 
@@ -83,11 +88,15 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
     standardize, warehouse = _standardizer(spark, args), Warehouse(spark, args.out)
     database = Database.from_settings(spark) if args.to_database else None
     if args.state == FLORIDA.code:
-        built = build_florida(*_extracts(spark, args, "fl_licenses"), warehouse, standardize)
+        extracts = _extracts(spark, args, "fl_licenses")
+        built = build_florida(*extracts, warehouse, standardize)
     else:
         extracts = _extracts(spark, args, "tx_licenses", "tax_outlets")
         built = build_texas(*extracts, warehouse, standardize)
     if database:
+        # Downloaded records keep their order in plain file and line numbers.
+        nested = [name for name, kind in extracts[0].dtypes if kind.startswith(("struct", "array"))]
+        database.replace_raw(args.state, clear_markers(extracts[0].drop(*nested)))
         database.replace_gold(args.state, built.rows, GOLD[args.state])
 
 
@@ -98,12 +107,16 @@ def _map(spark: SparkSession, args: Namespace) -> None:
         gold = Database.from_settings(spark).read_gold(state)
     else:
         gold = Table(spark, args.gold or warehouse.gold(state).path, GOLD[state]).read_input()
+    if args.cache_table:
+        cache = DatabaseCache(Database.from_settings(spark), args.cache_table)
+    else:
+        cache = GeoCache(spark, args.cache) if args.cache else warehouse.cache()
     export_state(
         gold,
         STATES[state],
         _geocoder(args),
-        GeoCache(spark, args.cache) if args.cache else warehouse.cache(),
-        warehouse.new_geocode_run(state),
+        cache,
+        warehouse.geocode_run(state),
         CsvExport(spark, args.export or warehouse.state_export(state).path, STATE_EXPORT[state]),
     )
 
@@ -124,6 +137,11 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     publish(read_landed_lines(spark, args.landed), f"{args.data}/feed_lines.parquet")
 
 
+def _load(spark: SparkSession, args: Namespace) -> None:
+    """Load the license downloads of all days into one raw table per state."""
+    load_downloads(spark, args.landed, args.out)
+
+
 def _rebuild_days(spark: SparkSession, args: Namespace) -> None:
     """Build the gold tables of past days: the given ones, or all that are missing."""
     rebuild_days(Inputs(spark, args.data)["feed_lines"], f"{args.out}/gold_by_day", args.day)
@@ -173,6 +191,14 @@ def _parser() -> ArgumentParser:
     source.add_argument("--data", help=data_help)
     source.add_argument("--landed", help=landed_help)
     extracts.add_argument("--day", **day, help="day of the downloads (default: today in UTC)")
+    extracts.add_argument("--wide", action="store_true", help="allow Florida files of any width")
+    extracts.add_argument(
+        "--quoted-line-breaks",
+        action="append",
+        choices=[feed for layout in _LAYOUTS.values() for feed in layout.feeds],
+        metavar="FEED",
+        help="keep line breaks inside the quoted fields of this feed; may be repeated",
+    )
     parsers = extracts.add_mutually_exclusive_group()
     parsers.add_argument("--tagger", help="standardize addresses with this saved tagger")
     parsers.add_argument("--usaddress", action="store_true", help="or with the usaddress package")
@@ -199,11 +225,12 @@ def _parser() -> ArgumentParser:
 
     gold = command("gold", _gold, extracts, out)
     gold.add_argument("state", choices=STATES)
-    gold.add_argument("--to-database", action="store_true", help="also replace the SQL table")
+    gold.add_argument("--to-database", action="store_true", help="also replace the SQL tables")
 
     mapper = command("map", _map, services, out)
     mapper.add_argument("state", choices=STATES)
     mapper.add_argument("--from-database", action="store_true", help="read the SQL gold table")
+    mapper.add_argument("--cache-table", help="keep the cache in this table of the SQL database")
     for name in ("gold", "cache", "export"):
         mapper.add_argument(f"--{name}", help=f"location of the {name}, if not under --out")
 
@@ -216,6 +243,7 @@ def _parser() -> ArgumentParser:
     geojson.add_argument("--layer", required=True, help="location of the GeoJSON layer")
 
     command("land", _land, data).add_argument("--landed", required=True, help=landed_help)
+    command("load", _load, out).add_argument("--landed", required=True, help=landed_help)
     command("rebuild-days", _rebuild_days, data, out).add_argument("--day", **day, action="append")
     command("import-cache", _import_cache, out).add_argument("--table", default="geo_cache")
 

@@ -1,13 +1,18 @@
 """The append-only geocode cache that all states share, so that no address is paid for twice."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from license_atlas.operators.groups import aggregate, first_per_key
-from license_atlas.operators.locations import repair_keys
-from license_atlas.schemas import INPUT_TABLES, KEY, POINT
-from license_atlas.sources.scratch import stage
-from license_atlas.sources.tables import Table
+from license_atlas.operators.joins import lookup
+from license_atlas.operators.locations import REPAIRED_KEY, repair_keys
+from license_atlas.profiles import STATES
+from license_atlas.schemas import KEY, POINT, schema_of
+from license_atlas.sources.database import Database
+from license_atlas.sources.scratch import release, stage
+from license_atlas.sources.tables import ClusteredTable
 
 
 def lowest_points(located: DataFrame) -> DataFrame:
@@ -25,25 +30,66 @@ def of_state(rows: DataFrame, state: str) -> DataFrame:
     return repair_keys(rows.where(F.col("state").isin(state, f"{state}.0")))
 
 
+class Cache(Protocol):
+    """What a mapping job needs. An absent cache is empty; an unreadable one is an error."""
+
+    def rows(self, state: str) -> DataFrame:
+        """A state's cached rows as they are now, with repaired keys. Keys may repeat."""
+
+    def append(self, hits: DataFrame) -> DataFrame:
+        """Add hits, whose keys are repaired, all or not at all. Returns the added rows."""
+
+
+class DatabaseCache:
+    """A cache in a table of a SQL database."""
+
+    def __init__(self, database: Database, table: str = "geo_cache"):
+        self.database, self.table = database, table
+
+    def stored(self, state: str | None = None) -> DataFrame:
+        """The table's rows as they are written: all, or at least those of a state."""
+        return self.database.read_cache(self.table, state)
+
+    def rows(self, state: str) -> DataFrame:
+        return of_state(self.stored(state), state)
+
+    def append(self, hits: DataFrame) -> DataFrame:
+        added = stage(hits.select(*KEY, *POINT))
+        self.database.append(self.table, _guard_keys(added))
+        return added
+
+
 class GeoCache:
-    """The stored cache. An absent cache is empty; one that cannot be read is an error."""
+    """The cache as a stored table, with a partition for each state and one for all others."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, INPUT_TABLES["geo_cache"])
+        schema = schema_of(*KEY, *POINT, "map_state")
+        self.table = ClusteredTable(spark, path, schema, list(REPAIRED_KEY.values()), ["map_state"])
 
     def seed(self, rows: DataFrame) -> "GeoCache":
-        """Import the rows of an existing cache, unless this one has been started already."""
-        self.table.start(rows)
+        """Import, as they are, the rows of another cache whose keys this one lacks."""
+        if not self.table.exists():
+            self.table.append(_partitioned(rows))
+            return self
+        known = self.rows().select(*KEY).distinct()
+        missing = stage(lookup(repair_keys(rows), known, KEY, spread_by="*", how="left_anti"))
+        if not missing.isEmpty():
+            self.append(missing)
+        release(missing)
         return self
 
     def rows(self, state: str | None = None) -> DataFrame:
         """The cached rows as they are now, with repaired keys. Keys may repeat."""
         stored = self.table.read()
-        return repair_keys(stored) if state is None else of_state(stored, state)
+        return _repaired(stored if state is None else stored.where(F.col("map_state") == state))
+
+    def may_hold(self, keys: DataFrame) -> Column:
+        """A filter on the stored table that every row with one of the repaired `keys` passes."""
+        return self.table.may_hold(_guard_keys(keys))
 
     def append(self, hits: DataFrame, tag: str | None = None) -> DataFrame:
         """Add hits, whose keys are repaired, as they are. Returns the added rows."""
-        return repair_keys(self.table.append(_guard_keys(hits), tag))
+        return _repaired(self.table.append(_partitioned(_guard_keys(hits)), tag))
 
     def extend(self, hits: DataFrame) -> DataFrame:
         """Add the lowest hit of each key that is not cached yet. Returns the added rows."""
@@ -54,10 +100,19 @@ class GeoCache:
         points = aggregate(self.rows(), [*KEY, *POINT], "count(*) AS copies")
         totals = ["sum(copies) AS cache_rows", "count(*) AS points"]
         compacted = stage(first_per_key(points, KEY, POINT, *totals))
-        self.table.replace(_guard_keys(compacted))
+        self.table.replace(_partitioned(_guard_keys(compacted)))
         return compacted.selectExpr(*KEY, *POINT, "cache_rows", "points")
 
 
+def _partitioned(rows: DataFrame) -> DataFrame:
+    state = F.expr(REPAIRED_KEY["state"])
+    return rows.withColumn("map_state", F.when(state.isin(*STATES), state).otherwise("other"))
+
+
+def _repaired(stored: DataFrame) -> DataFrame:
+    return repair_keys(stored.select(*KEY, *POINT))
+
+
 def _guard_keys(rows: DataFrame) -> DataFrame:
     """Give a repaired value that still ends in `.0` a second one, for the next reader to remove."""
     guarded = {n: F.expr(f"if(endswith({n}, '.0'), concat({n}, '.0'), {n})") for n in KEY}

@@ -1,48 +1,51 @@
 """Calling a geocoder from the executors, within its limits and without losing paid answers.
 
-Spark may run a plan again at any time, so nothing downstream depends on the calls themselves: they
-are sent in waves, each wave's replies are stored, and points are parsed from what is stored. A
-call is repeated only if its task or wave is lost before it is stored. Keep speculation off.
+Spark may run a plan again at any time, so nothing downstream depends on the calls themselves. The
+task that makes a call stores the reply in the run's folder as soon as it returns, together with the
+keys that it answers, and points are parsed from what is stored. Neither a retried task nor a
+restarted job sends a stored call again. Keep speculation off.
 """
 
 import contextlib
+import dataclasses
 import logging
 import signal
 import threading
-import time
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from license_atlas.geocoding.cache import lowest_points
+from license_atlas.geocoding.cache import lowest_points, not_in
 from license_atlas.geocoding.providers import BATCH, Client, Provider
 from license_atlas.geocoding.replies import batch_hits, single_hits
 from license_atlas.geocoding.requests import address_query, batch_payloads
 from license_atlas.schemas import KEY, POINT, schema_of
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.files import Folder, TaskFile
+from license_atlas.sources.scratch import release, stage
 from license_atlas.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Waves are sized to last about this long, which is the most work that a stop can lose.
-WAVE_SECONDS = 120
-_MAX_WAVE_GROWTH = 32
-
+_CLOSED = "_CLOSED"
 _CALL = ["provider", "state", "call_id"]
 _ITEM = f"struct(item_no, {', '.join(KEY)})"
 
 _REQUESTS = schema_of(*KEY, "item_no", "batch_no", "provider")
 _REPLIES = StructType(
     [
-        *schema_of(*_CALL),
+        *schema_of("file", *_CALL),
         StructField("items", ArrayType(schema_of("item_no", *KEY))),
         *schema_of("http_status", "body", "error"),
     ]
 )
-_ANSWER = pa.struct({"http_status": pa.int32(), "body": pa.string(), "error": pa.string()})
 
 
 class GeocodeRun:
@@ -50,50 +53,68 @@ class GeocodeRun:
 
     def __init__(self, spark: SparkSession, path: str):
         self.requests = Table(spark, f"{path}/requests", _REQUESTS)
-        self.replies = Table(spark, f"{path}/replies", _REPLIES)
+        self._spark, self._folder = spark, Folder(spark, path)
+
+    @classmethod
+    def resume_or_begin(cls, spark: SparkSession, parent: str) -> "GeocodeRun":
+        """The last run under `parent` if it was never closed, and otherwise a new one."""
+        last = max(map(int, Folder(spark, parent).names()), default=0)
+        is_open = last and not Folder(spark, f"{parent}/{last:06d}").holds_match(_CLOSED)
+        return cls(spark, f"{parent}/{last if is_open else last + 1:06d}")
 
     def start(self, planned: DataFrame) -> DataFrame:
-        """Store the planned requests and return them. A restarted run keeps its first plan."""
-        return self.requests.start(planned)
+        """Make `planned` the run's requests, and return them. Earlier replies stay valid."""
+        return self.requests.replace(planned)
+
+    def close(self) -> None:
+        self._folder.touch(_CLOSED)
+
+    def has_replies(self) -> bool:
+        return self._folder.holds_match("replies")
+
+    def replies(self, wave: str = "") -> DataFrame:
+        """The stored replies, or those of one wave."""
+        if not self.has_replies():
+            return self._spark.range(0).select().to(_REPLIES).limit(0)
+        reader = self._spark.read.schema(_REPLIES)
+        return reader.parquet(f"{self._folder.uri}/replies/{wave}", recursiveFileLookup=True)
 
     def send(self, provider: Provider, client: Client) -> Iterator[DataFrame]:
-        """Send the provider's calls that have no answer yet, and yield each wave's replies."""
-        answered = self.replies.read().where("http_status = 200")
+        """Send the provider's keys that have no answer yet, and yield each wave's replies."""
         requests = self.requests.read().where(F.col("provider") == provider.name)
-        # Tickets are spread evenly from 0 to 1, so a range of them is a wave of about known size.
-        ticket = F.pmod(F.xxhash64(*_CALL), F.lit(2**40)) / 2**40
+        answered = self.replies().where("http_status = 200").selectExpr("inline(items)")
+        wave_name = f"concat('{uuid.uuid4().hex}-', call_id div {provider.calls_per_wave})"
+        file_name = f"concat(wave, '/', hex(state), '-', call_id div {provider.calls_per_file})"
         pending = stage(
-            _messages(requests, provider)
-            .join(answered, _CALL, "left_anti")
-            .withColumn("ticket", ticket)
-            .sortWithinPartitions("ticket")
+            _messages(not_in(requests, answered), provider)
+            .withColumn("wave", F.expr(wave_name))
+            .withColumn("file", F.expr(file_name))
+            .sortWithinPartitions("wave")
         )
-        total = pending.count()
-        sent_share, wave_calls = 0.0, provider.first_wave_calls
-        while total and sent_share < 1:
-            until = min(sent_share + wave_calls / total, 1.0)
-            wave = pending.where((F.col("ticket") >= sent_share) & (F.col("ticket") < until))
-            started = time.monotonic()
-            replies = self.replies.append(call_client(wave, provider, client))
-            pace = min(WAVE_SECONDS / (time.monotonic() - started), _MAX_WAVE_GROWTH)
-            sent_share, wave_calls = until, max(wave_calls * pace, provider.first_wave_calls)
-            log.info("%s geocoder: %.0f%% of %d calls sent", provider.name, until * 100, total)
+        waves = sorted(wave for (wave,) in pending.select("wave").distinct().collect())
+        for number, wave in enumerate(waves, 1):
+            calls = pending.where(F.col("wave") == wave)
+            _call_and_store(calls, provider, client, f"{self._folder.uri}/replies")
+            log.info("%s geocoder: wave %d of %d sent", provider.name, number, len(waves))
+            replies = self.replies(wave)
             _warn_of_failures(replies, provider)
             yield replies
+        release(pending)
 
     def finish(self, provider: Provider, client: Client) -> DataFrame:
-        """Send all that is left, and return the hits of the whole run."""
-        for _ in self.send(provider, client):
+        """Send all that is left, and return the hits for the run's requests."""
+        for _ in self.send(dataclasses.replace(provider, calls_per_wave=2**62), client):
             pass
-        return hits_of(self.replies.read())
+        return hits_of(self.replies()).join(self.requests.read(), KEY, "left_semi")
 
 
 def hits_of(replies: DataFrame) -> DataFrame:
     """The keys that stored replies found, each with its point."""
-    item = ["state", "call_id", "item_no"]
-    asked = replies.where(F.col("provider") == BATCH.name).selectExpr("call_id", "inline(items)")
+    call = ["file", "call_id"]
+    asked = replies.where(F.col("provider") == BATCH.name).selectExpr(*call, "inline(items)")
+    answers = batch_hits(replies.select(*call, "provider", "body"))
     # Size estimates do not see one reply turning into thousands of rows, so no side is broadcast.
-    from_batches = lowest_points(asked.hint("merge").join(batch_hits(replies.drop("items")), item))
+    from_batches = lowest_points(asked.hint("merge").join(answers, [*call, "item_no"]))
     from_singles = single_hits(replies).selectExpr("inline(items)", *POINT)
     return from_batches.unionByName(from_singles.drop("item_no"))
 
@@ -114,28 +135,37 @@ def _messages(requests: DataFrame, provider: Provider) -> DataFrame:
     ).selectExpr(*_CALL, f"array({_ITEM}) AS items", "payload")
 
 
-def call_client(calls: DataFrame, provider: Provider, client: Client) -> DataFrame:
-    """Replace each call's `payload` by its reply. Each task makes one call at a time."""
+def _call_and_store(calls: DataFrame, provider: Provider, client: Client, folder: str) -> None:
+    """Make the calls in as many tasks as may call at once, and write each `file` of replies."""
+    stored_as = to_arrow_schema(_REPLIES)
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            payloads = batch["payload"].to_pylist()
-            replies = pa.array([_ask(client, p, provider.time_limit_s) for p in payloads], _ANSWER)
-            asked = batch.drop_columns("payload")
-            yield pa.record_batch(asked.columns + replies.flatten(), names=_REPLIES.names)
+    def call_in_turn(lane: Iterator[Row]) -> None:
+        queued = (row.asDict(recursive=True) for row in lane)
+        for name, group in groupby(queued, itemgetter("file")):
+            file = TaskFile(folder, f"{name}.parquet")
+            if file.exists():
+                continue
+            # The file is opened first, so that no call is paid for if it cannot be written.
+            with file.create() as stream:
+                replies = [
+                    call | _ask(client, call["payload"], provider.time_limit_s) for call in group
+                ]
+                pq.write_table(pa.Table.from_pylist(replies, stored_as), stream)
 
-    lanes = calls.select(*_CALL, "items", "payload").repartition(provider.calls_at_once)
-    return lanes.mapInArrow(answer, _REPLIES)
+    turn = f"call_id div {provider.calls_per_file} + hash(state)"
+    lane_no = F.expr(f"int(pmod({turn}, {provider.calls_at_once}))")
+    lanes = calls.repartitionById(provider.calls_at_once, lane_no)
+    lanes.sortWithinPartitions("state", "call_id").foreachPartition(call_in_turn)
 
 
-def _ask(client: Client, payload: str, seconds: float) -> tuple[int | None, str | None, str | None]:
+def _ask(client: Client, payload: str, seconds: float) -> dict[str, int | str]:
     try:
         with _time_limit(seconds):
             status, body = client(payload, seconds)
     except Exception as error:
         # Only the kind of error is kept: its message may quote a URL with the access token in it.
-        return None, None, type(error).__name__
-    return status, body, None
+        return {"error": type(error).__name__}
+    return {"http_status": status, "body": body}
 
 
 @contextlib.contextmanager

@@ -9,14 +9,19 @@ Client = Callable[[str, float], tuple[int, str]]
 
 @dataclass(frozen=True)
 class Provider:
+    """Replies are stored `calls_per_file` at a time, and cached `calls_per_wave` at a time."""
+
     name: str
     calls_at_once: int
     time_limit_s: float
-    first_wave_calls: int
+    calls_per_file: int
+    calls_per_wave: int
 
 
-BATCH = Provider("batch", calls_at_once=4, time_limit_s=300, first_wave_calls=8)
-SINGLE = Provider("single", calls_at_once=10, time_limit_s=10, first_wave_calls=500)
+BATCH = Provider("batch", calls_at_once=4, time_limit_s=300, calls_per_file=1, calls_per_wave=32)
+SINGLE = Provider(
+    "single", calls_at_once=10, time_limit_s=10, calls_per_file=25, calls_per_wave=500
+)
 
 BATCH_SIZE = 5000
 

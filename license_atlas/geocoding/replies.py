@@ -79,19 +79,23 @@ def request_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
         "if(bool_or(http_status = 200), 'miss', 'failed') AS without_hit",
         "min(point) AS call_point",
     )
-    item = ["call_id", "item_no"]
-    items = aggregate(batch_hits(replies), item, "min(struct(lat, lon)) AS item_point")
-    return (
-        lookup_all(requests, [(calls, ["call_id"]), (items, item)], spread_by="request_id")
-        .withColumn("point", F.least("call_point", "item_point"))
-        .selectExpr(
-            *requests.columns,
-            "if(point IS NULL, coalesce(without_hit, 'unanswered'), 'hit') AS outcome",
-            "point.*",
-        )
+    return _with_lowest_point(requests, calls, replies).selectExpr(
+        *requests.columns,
+        "if(point IS NULL, coalesce(without_hit, 'unanswered'), 'hit') AS outcome",
+        "point.*",
     )
 
 
 def logged_hits(requests: DataFrame, replies: DataFrame) -> DataFrame:
-    """The logged requests that found a place."""
-    return request_outcomes(requests, replies).where("lat IS NOT NULL")
+    """The logged requests that found a place. Each reply is read by one parser at most."""
+    answered = replies.where(f"provider = '{SINGLE.name}' AND http_status = 200")
+    calls = aggregate(with_single_point(answered), ["call_id"], "min(point) AS call_point")
+    found = _with_lowest_point(requests, calls, replies).where("point IS NOT NULL")
+    return found.selectExpr(*requests.columns, "point.*")
+
+
+def _with_lowest_point(requests: DataFrame, calls: DataFrame, replies: DataFrame) -> DataFrame:
+    item = ["call_id", "item_no"]
+    items = aggregate(batch_hits(replies), item, "min(struct(lat, lon)) AS item_point")
+    paired = lookup_all(requests, [(calls, ["call_id"]), (items, item)], spread_by="request_id")
+    return paired.withColumn("point", F.least("call_point", "item_point"))

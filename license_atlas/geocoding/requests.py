@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from license_atlas.functions.csv_text import quote
 from license_atlas.geocoding.cache import not_in
 from license_atlas.geocoding.providers import BATCH, BATCH_SIZE, MAX_SINGLE_KEYS, SINGLE
 from license_atlas.operators.locations import repair_keys
-from license_atlas.operators.ordering import in_order
 from license_atlas.schemas import KEY
 
+_BUCKETS = 1024
+
 # Where form encoding, which Spark provides, differs from the encoding of a URL path.
 _FORM_TO_PATH = {"+": "%20", "*": "%2A", "%2F": "/", "%7E": "~"}
 
@@ -23,13 +24,34 @@ def mappable(locations: DataFrame) -> DataFrame:
 
 def plan_requests(locations: DataFrame, cached: DataFrame, has_token: bool) -> DataFrame:
     """Number each state's uncached keys from 0, cut them into batches and choose the provider."""
-    missing = not_in(locations.selectExpr(*KEY).distinct(), cached)
-    numbered = in_order(missing, ["state"], ["zip_clean", "city_clean", "address_clean"])
-    one_by_one = F.lit(has_token) & (F.col("group_size") <= MAX_SINGLE_KEYS)
-    return numbered.withColumn(
-        "provider", F.when(one_by_one, SINGLE.name).otherwise(BATCH.name)
-    ).selectExpr(
-        *KEY, "position AS item_no", f"position div {BATCH_SIZE} + 1 AS batch_no", "provider"
+    return number_requests(not_in(locations.selectExpr(*KEY).distinct(), cached), has_token)
+
+
+def number_requests(keys: DataFrame, has_token: bool) -> DataFrame:
+    """`plan_requests` for distinct keys. The same keys always get the same numbers.
+
+    Keys are numbered within hash buckets, and the buckets' sizes say where each one starts.
+    """
+    bucket, of_state = ["state", "bucket"], Window.partitionBy("state")
+    bucketed = keys.withColumn("bucket", F.pmod(F.xxhash64(*KEY), F.lit(_BUCKETS)))
+    starts = (
+        bucketed.groupBy(bucket)
+        .count()
+        .select(
+            *bucket,
+            (F.sum("count").over(of_state.orderBy("bucket")) - F.col("count")).alias("start"),
+            F.sum("count").over(of_state).alias("keys"),
+        )
+    )
+    position = F.row_number().over(Window.partitionBy(bucket).orderBy(*KEY)) - 1
+    one_by_one = F.lit(has_token) & (F.col("keys") <= MAX_SINGLE_KEYS)
+    # `starts` has at most `_BUCKETS` rows for each state.
+    return (
+        bucketed.withColumn("position", position)
+        .join(F.broadcast(starts), bucket)
+        .withColumn("item_no", F.col("start") + F.col("position"))
+        .withColumn("provider", F.when(one_by_one, SINGLE.name).otherwise(BATCH.name))
+        .selectExpr(*KEY, "item_no", f"item_no div {BATCH_SIZE} + 1 AS batch_no", "provider")
     )
 
 

@@ -23,7 +23,7 @@ def map_state(
     turn: AbstractContextManager | None = None,
 ) -> JobResult:
     """`export_state` with the cache, the run and the export in their places in the warehouse."""
-    run, export = warehouse.new_geocode_run(state), warehouse.state_export(state)
+    run, export = warehouse.geocode_run(state), warehouse.state_export(state)
     return export_state(gold, STATES[state], geocoder, warehouse.cache(), run, export, turn)
 
 

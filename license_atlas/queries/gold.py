@@ -6,6 +6,7 @@ from license_atlas.actions import per_state
 from license_atlas.functions.licenses import category_flags, first_category
 from license_atlas.operators import florida, locations, texas
 from license_atlas.operators.groups import stack
+from license_atlas.operators.records import clear_markers
 from license_atlas.plans.gold import build_florida, build_texas, merge_locations
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import FLORIDA, STATES, TEXAS
@@ -64,7 +65,7 @@ def shop_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_from_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give address-less Texas licenses the address of the first shop with their business name."""
-    own = texas.own_addresses(Inputs(spark, data_dir)["tx_licenses"])
+    own = texas.stored_addresses(Inputs(spark, data_dir)["tx_licenses"])
     filled = texas.with_lenders(own, texas.shop_directory(own))
     return filled.select("row_ord", "donor_ord", "address_clean", "shop_city", "shop_zip")
 
@@ -72,7 +73,7 @@ def backfill_from_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_from_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give Texas licenses that found no shop the address of the licensee's first tax outlet."""
     inputs = Inputs(spark, data_dir)
-    own = texas.own_addresses(inputs["tx_licenses"])
+    own = texas.stored_addresses(inputs["tx_licenses"])
     outlets = texas.outlet_directory(inputs.optional("tax_outlets"))
     filled = texas.with_lenders(own, texas.shop_directory(own), outlets)
     return filled.where("donor_ord IS NULL").selectExpr(
@@ -120,15 +121,18 @@ def consolidate_split_locations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def gold_database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace each state's gold table in the SQL database, and read back its mappable rows.
-
-    A local session that names no database uses an embedded one.
-    """
-    stored = Inputs(spark, data_dir)["stored_locations"]
-    configured = Database.is_configured(spark)
-    database = Database.from_settings(spark) if configured else Database.embedded(spark)
+    """Replace each state's gold table in the SQL database, and read back its mappable rows."""
+    database, stored = Database.from_settings(spark), Inputs(spark, data_dir)["stored_locations"]
     for state in STATES:
         schema = schema_of("location_id", *GOLD[state].names)
         database.replace_gold(state, stored.where(stored.source_state == state), schema)
     read_back = stack(per_state(spark, STATES, database.read_gold).values())
     return read_back.select("location_id", *KEY, *locations.MEASURES, "address_type")
+
+
+def raw_snapshots_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace each state's raw table in the SQL database with its whole extract; read both back."""
+    database = Database.from_settings(spark)
+    for state, licenses in Inputs(spark, data_dir).licenses_by_state().items():
+        database.replace_raw(state, clear_markers(licenses))
+    return locations.stack_states(per_state(spark, STATES, database.read_raw))

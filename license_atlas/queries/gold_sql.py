@@ -204,3 +204,8 @@ GOLD_DATABASE_ROUND_TRIP = f"""
     FROM (
         SELECT location_id, {KEY}, {MEASURES}, address_type FROM stored_locations
         WHERE state = source_state AND state IN ('FL', 'TX') AND address_clean IS NOT NULL)"""
+
+RAW_SNAPSHOTS_TO_DATABASE = f"""
+    SELECT 'FL' AS source_state, * FROM {feed("fl_licenses")}
+    UNION ALL BY NAME
+    SELECT 'TX' AS source_state, * FROM {feed("tx_licenses")}"""

@@ -1,27 +1,33 @@
 """Geocoding, the cache, and the map exports."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from license_atlas.actions import per_state
 from license_atlas.geocoding import audits, replies, requests
-from license_atlas.geocoding.cache import lowest_points
+from license_atlas.geocoding.cache import DatabaseCache, lowest_points
 from license_atlas.geocoding.calls import GeocodeRun
 from license_atlas.geocoding.geocoders import RecordedGeocoder
-from license_atlas.geocoding.providers import BATCH, SINGLE, Client, Provider
+from license_atlas.geocoding.providers import BATCH, BATCH_SIZE, SINGLE, Client, Provider
 from license_atlas.operators.groups import first_per_key
 from license_atlas.operators.locations import repair_keys
 from license_atlas.operators.spellings import points_from_same_building
-from license_atlas.plans.mapping import merge_exports
+from license_atlas.plans.mapping import locate_state, merge_exports
 from license_atlas.plans.refresh import map_state, refresh
+from license_atlas.plans.results import finish
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import STATES
 from license_atlas.queries import output_folder
 from license_atlas.schemas import COUNTS, KEY, POINT, STATE_EXPORT
+from license_atlas.sources.database import Database
 from license_atlas.sources.exports import publish_geojson
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.tables import publish
 
+log = logging.getLogger(__name__)
+
 
 def _cached(inputs: Inputs) -> DataFrame:
     return repair_keys(inputs.optional("geo_cache"))
@@ -66,6 +72,20 @@ def map_export_tx(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _map_export(Inputs(spark, data_dir), "TX", out_dir)
 
 
+def geocode_into_database_cache(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append to the SQL database's cache the logged hits of the locations that it lacks."""
+    cache, inputs = DatabaseCache(Database.from_settings(spark)), Inputs(spark, data_dir)
+    warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    geocoder, reports = RecordedGeocoder(*_call_logs(inputs)), {}
+    for state in STATES:
+        gold = inputs["stored_locations"].where(F.col("source_state") == state)
+        run = warehouse.geocode_run(state)
+        reports[state] = locate_state(gold, state, geocoder, cache, run).report
+    return finish("database cache", cache.stored(), reports).rows
+
+
 def national_locations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each state's points as its CSV export, and merge those into the national one."""
     points = Inputs(spark, data_dir)["state_exports"]
@@ -122,6 +142,8 @@ def encode_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = Inputs(spark, data_dir)["geocode_requests"].where(F.col("provider") == BATCH.name)
     lines = logged.drop("provider", "sent_at")
     items = first_per_key(lines, ["call_id", "item_no"], ["request_id"])
+    if oversized := items.groupBy("call_id").count().where(f"count > {BATCH_SIZE}").count():
+        log.warning("%d calls hold more than the %d addresses of a batch", oversized, BATCH_SIZE)
     return requests.batch_payloads(items, ["call_id"], "count(*) AS items")
 
 

@@ -37,14 +37,6 @@ _MAPPABLE = repaired("stored_locations WHERE state = source_state AND address_cl
 
 UNCACHED_KEYS = f"SELECT {KEY} FROM {_MAPPABLE} EXCEPT SELECT {KEY} FROM {CACHED_POINTS}"
 
-PLAN_GEOCODE_REQUESTS = f"""
-    SELECT *,
-        row_number() OVER (PARTITION BY state ORDER BY zip_clean, city_clean, address_clean) - 1
-            AS item_no,
-        item_no // 5000 + 1 AS batch_no,
-        if(count(*) OVER (PARTITION BY state) <= 3000, 'single', 'batch') AS provider
-    FROM ({UNCACHED_KEYS})"""
-
 _QUOTED_KEY = each(
     """if(regexp_matches({0}, '[,"\\r\\n]'), '"' || replace({0}, '"', '""') || '"', {0})""", KEY
 )
@@ -213,3 +205,9 @@ SAME_BUILDING_FALLBACK = f"""
     SELECT location_id, building, cached_keys, lat, lon
     FROM {with_postal_address(_UNCACHED_LOCATIONS)} JOIN buildings USING (state, zip5, building)
     WHERE {meters("low_", "high_")} <= 250"""
+
+GEOCODE_INTO_DATABASE_CACHE = f"""
+    FROM geo_cache
+    UNION ALL
+    SELECT {each("regexp_replace({0}, '[.]0$', '.0.0')", KEY)}, lat, lon
+    FROM ({EXTEND_GEO_CACHE}) SEMI JOIN {_MAPPABLE} USING ({KEY})"""

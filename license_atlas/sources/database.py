@@ -1,14 +1,13 @@
-"""Gold tables in a SQL database, through JDBC."""
+"""Raw snapshots, gold tables and the geocode cache in a SQL database, through JDBC."""
 
 import contextlib
 import logging
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +24,9 @@ SETTINGS_PREFIX = "spark.license_atlas.jdbc."
 _SHARDS = 1024
 _LOAD_ATTEMPTS = 3
 
+# The SQLSTATE codes by which PostgreSQL, MySQL, SQL Server, Db2 and Derby say "no such table".
+_NO_SUCH_TABLE = {"42P01", "42S02", "S0002", "42704", "42X05", "42Y07"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,14 +36,10 @@ class Database:
     options: dict[str, str] = field(repr=False)
     connections: int = 4
 
-    @classmethod
-    def is_configured(cls, spark: SparkSession) -> bool:
-        return bool(spark.conf.get(f"{SETTINGS_PREFIX}url", None))
-
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database":
         """Take `url`, `user`, `password` and other options from `spark.license_atlas.jdbc.*`."""
-        if not cls.is_configured(spark):
+        if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
             raise ConfigurationError(f"set {SETTINGS_PREFIX}url to the database's JDBC URL")
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -50,42 +48,58 @@ class Database:
         }
         return cls(spark, options, int(options.pop("numPartitions", cls.connections)))
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A throwaway Derby database inside this process, which executors elsewhere cannot see."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ConfigurationError(f"a cluster needs a shared database: set {SETTINGS_PREFIX}url")
-        log.warning("using a database that lasts only as long as this application")
-        # Without this, Derby leaves a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-        return cls(spark, {"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
-
-    def replace_gold(self, state: str, locations: DataFrame, schema: StructType) -> None:
-        """Replace a state's table by one with the types of `schema`, text being unbounded.
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table by one with the rows' column types, text being unbounded.
 
         The rows are loaded beside the old table, which readers keep until the new one is complete
         and takes its name. An added `shard` column lets them split it between their connections.
         """
-        shard = F.pmod(F.hash(*schema.names), F.lit(_SHARDS))
-        rows = locations.select(*schema.names).to(schema).withColumn("shard", shard)
-        table = _gold_table(state)
+        sharded = rows.withColumn("shard", F.pmod(F.hash(*rows.columns), F.lit(_SHARDS)))
+        self._load(sharded, f"{table}_incoming")
+        self._rename_over(f"{table}_incoming", table)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add all of the rows to a table or, if stopped, none. An absent table is created."""
         incoming = f"{table}_incoming"
         self._load(rows, incoming)
-        self._rename_over(incoming, table)
+        if not (names := self._column_names(table)):
+            self._rename_over(incoming, table)
+            return
+        targets = ", ".join(names[name] for name in rows.columns)
+        with self._transaction() as statement:
+            statement.execute(f"INSERT INTO {table} ({targets}) SELECT * FROM {incoming}")
+            statement.execute(f"DROP TABLE {incoming}")
+
+    def replace_raw(self, state: str, licenses: DataFrame) -> None:
+        self.replace(_raw_table(state), licenses)
+
+    def read_raw(self, state: str) -> DataFrame:
+        """A state's raw snapshot, fetched once."""
+        return stage(self._read(_raw_table(state), "shard", 0, _SHARDS).drop("shard"))
+
+    def replace_gold(self, state: str, locations: DataFrame, schema: StructType) -> None:
+        self.replace(_gold_table(state), locations.select(*schema.names).to(schema))
 
     def read_gold(self, state: str) -> DataFrame:
         """The rows of a state's table that have an address in that state, fetched once."""
         rows = self._read(_gold_table(state), "shard", 0, _SHARDS)
-        # The database gets a LIKE and Spark makes it exact: some databases cannot compare long
-        # text with `=`, and others ignore case or trailing spaces when they do.
-        near = F.col("state").startswith(state) & F.col("address_clean").isNotNull()
+        near = _near_state(state) & F.col("address_clean").isNotNull()
         return stage(rows.where(near).drop("shard")).where(F.col("state") == state)
 
-    def read_cache(self, table: str) -> DataFrame:
-        """A geocode cache that is kept in the database, to import it."""
+    def read_cache(self, table: str, state: str | None = None) -> DataFrame:
+        """A geocode cache, or at least its rows of one state, fetched once. An absent one is empty.
+
+        A row with a null says nothing about any key, so it is reported and left out.
+        """
+        schema = INPUT_TABLES["geo_cache"]
+        if not self._column_names(table):
+            return self.spark.range(0).select().to(schema)
         rows = self._read(table, "lat", int(MAPPED_REGION.lat_min), int(MAPPED_REGION.lat_max))
-        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in INPUT_TABLES["geo_cache"]]
-        return rows.select(*typed).dropna()
+        typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]
+        fetched = stage((rows.where(_near_state(state)) if state else rows).select(*typed))
+        if incomplete := fetched.where(" OR ".join(f"{n} IS NULL" for n in schema.names)).count():
+            log.warning("%d rows of %s hold a null and were left out", incomplete, table)
+        return fetched.dropna()
 
     def _load(self, rows: DataFrame, table: str) -> None:
         """Fill a table with each row once.
@@ -111,21 +125,27 @@ class Database:
             rename = f"RENAME TABLE {incoming} TO {table}"
         else:
             rename = f"ALTER TABLE {incoming} RENAME TO {table}"
-        commands = [f"DROP TABLE {table}", rename] if self._exists(table) else [rename]
+        commands = [f"DROP TABLE {table}", rename] if self._column_names(table) else [rename]
         with self._transaction() as statement:
             for command in commands:
                 statement.execute(command)
 
-    def _exists(self, table: str) -> bool:
+    def _column_names(self, table: str) -> dict[str, str]:
+        """A table's columns as SQL identifiers, by lower-case name. An absent table has none."""
         try:
-            self._count(f"{table} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
-        return True
-
-    def _count(self, rows: str) -> int:
+            with self._transaction() as statement:
+                mark = statement.getConnection().getMetaData().getIdentifierQuoteString()
+                found = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+                names = [found.getColumnName(n + 1) for n in range(found.getColumnCount())]
+        except Py4JJavaError as error:
+            if error.java_exception.getSQLState() in _NO_SUCH_TABLE:
+                return {}
+            raise
+        return {name.lower(): f"{mark}{name}{mark}" for name in names}
+
+    def _count(self, table: str) -> int:
         with self._transaction() as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {rows}")
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
             result.next()
             return result.getLong(1)
 
@@ -156,5 +176,17 @@ class Database:
         )
 
 
+def _near_state(state: str) -> Column:
+    """A LIKE for the database, which Spark must then make exact.
+
+    Some databases cannot compare long text with `=`, and others ignore case or trailing spaces.
+    """
+    return F.col("state").startswith(state)
+
+
+def _raw_table(state: str) -> str:
+    return f"raw_licenses_{state.lower()}"
+
+
 def _gold_table(state: str) -> str:
     return f"gold_locations_{state.lower()}"

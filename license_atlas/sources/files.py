@@ -1,7 +1,14 @@
 """Folders on whatever file system the cluster uses: HDFS, an object store or local disk."""
 
+import contextlib
+import posixpath
+import re
 import uuid
+from collections.abc import Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +19,11 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with the name of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -50,3 +62,32 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+class TaskFile:
+    """A file that a task writes by itself, in a folder given by its `Folder.uri`.
+
+    Python workers have no Hadoop client, so PyArrow must know the file system: a mounted folder,
+    HDFS, S3, GCS or Azure.
+    """
+
+    def __init__(self, folder_uri: str, name: str):
+        self._system, folder = _arrow_folder(folder_uri)
+        self._path = posixpath.join(folder, name)
+
+    def exists(self) -> bool:
+        return self._system.get_file_info(self._path).is_file
+
+    @contextlib.contextmanager
+    def create(self) -> Iterator[pa.NativeFile]:
+        """Write under a hidden name, so that readers see the whole file or none of it."""
+        folder = posixpath.dirname(self._path)
+        unfinished = f"{folder}/.{uuid.uuid4().hex}"
+        self._system.create_dir(folder)
+        with self._system.open_output_stream(unfinished, buffer_size=2**20) as stream:
+            yield stream
+        self._system.move(unfinished, self._path)
+
+
+def _arrow_folder(hadoop_uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", hadoop_uri), safe="/:@"))

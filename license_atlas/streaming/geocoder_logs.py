@@ -36,9 +36,8 @@ def cache_hits(
 
     def append(batch: DataFrame, tag: str) -> None:
         hits = stage(lowest_points(repair_keys(logged_hits(requests, batch))))
-        known = points(narrowed(cached(), hits, KEY)).selectExpr(
-            *KEY, "is_new", "struct(lat, lon) AS known"
-        )
+        nearby = narrowed(cached().where(cache.may_hold(hits)), hits, KEY)
+        known = points(nearby).selectExpr(*KEY, "is_new", "struct(lat, lon) AS known")
         news = hits.join(known, KEY, "left").where(
             "known IS NULL OR (is_new AND struct(lat, lon) < known)"
         )

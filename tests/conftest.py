@@ -1,8 +1,9 @@
 import pytest
 
 from license_atlas.session import start_session
+from license_atlas.sources.database import Database
 from tests import awkward
-from tests.support import AS_IF_LARGE, settings, write_tables
+from tests.support import AS_IF_LARGE, new_database, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +28,12 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def database(spark):
+    with settings(spark, new_database(spark)):
+        yield Database.from_settings(spark)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())

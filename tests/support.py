@@ -5,6 +5,7 @@ import datetime
 import itertools
 import math
 import os
+import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
@@ -13,10 +14,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from license_atlas.schemas import INPUT_TABLES
+from license_atlas.sources.database import SETTINGS_PREFIX
 from license_atlas.sources.files import Folder
 
 # Plans as for large data, in a far time zone: no broadcasts, and no merging of partitions.
@@ -28,6 +30,8 @@ AS_IF_LARGE = {
 
 
 def data_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -147,12 +151,24 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def column_types(rows: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in from_arrow_schema(rows.schema)]
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
+    result = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(sql, folder)
-    assert result.schema.names == expected.schema.names
+    assert column_types(result) == column_types(expected)
     assert_same_rows(result, expected)
 
 
+def new_database(spark: SparkSession) -> dict[str, str]:
+    """The settings for an empty Derby database inside this process."""
+    # Without this, Derby leaves a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    return {f"{SETTINGS_PREFIX}url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

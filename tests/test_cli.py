@@ -7,8 +7,7 @@ import pytest
 from license_atlas import cli
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import REGISTRY
-from license_atlas.sources.database import SETTINGS_PREFIX, Database
-from tests.support import data_dir, rows_of, settings, table
+from tests.support import data_dir, rows_of, table
 
 DOWNLOADS = {
     "Barbers": "03,BB,ROE AL,,,7 N Peña Dr,Apt 2,,MIAMI,FL,33101,1,1,C,A\n",
@@ -47,15 +46,27 @@ def test_refresh_from_downloads(spark, landed, out):
     assert rows_of(features) == [([-97.5, 31.5],), ([-80.5, 26.5],)]
 
 
-def test_the_stages_one_by_one_through_a_database(spark, landed, out):
-    database = Database.embedded(spark)
+def test_refresh_from_wide_files_with_quoted_line_breaks(spark, landed, out):
+    day = Path(landed[1], landed[3])
+    wide = DOWNLOADS["Barbers"].replace("ROE AL", '"ROE,\nAL"').replace(",A\n", ",A,1,2,3,4,5\n")
+    (day / "Barbers" / "extract.csv").write_text(wide, encoding="latin-1")
+    assert cli.main(["gold", "FL", *landed, "--out", out]) == 1
+    options = ["--wide", "--quoted-line-breaks", "Barbers"]
+    assert cli.main(["refresh", *landed, *options, *SERVICE, "--out", out]) == 0
+    assert national(spark, out) == [("7 PEA DR APT 2", "FL", 26.5), ("9 Elm", "TX", 31.5)]
+
+
+def test_the_stages_one_by_one_through_a_database(spark, database, landed, out):
     cached = {"address_clean": "7 PEA DR APT 2", "zip_clean": "33101.0", "lat": 25.5}
     table(spark, "geo_cache", cached).write.jdbc(database.options["url"], "geo_cache")
+    assert cli.main(["import-cache", "--out", out]) == 0
+    assert cli.main(["gold", "FL", *landed, "--to-database", "--out", out]) == 0
+    assert rows_of(database.read_raw("FL"), "line_no", "address_line1") == [(1, "7 N Peña Dr")]
+
+    assert cli.main(["map", "FL", "--cache-table", "new_cache", *SERVICE, "--out", out]) == 0
+    assert rows_of(database.read_cache("new_cache"), "lat") == [(26.5,)]
+    assert cli.main(["map", "FL", "--from-database", *SERVICE, "--out", out]) == 0
     exports = [f"{state}={out}/exports/{state}" for state in ("FL", "TX")]
-    with settings(spark, {f"{SETTINGS_PREFIX}url": database.options["url"]}):
-        assert cli.main(["import-cache", "--out", out]) == 0
-        assert cli.main(["gold", "FL", *landed, "--to-database", "--out", out]) == 0
-        assert cli.main(["map", "FL", "--from-database", *SERVICE, "--out", out]) == 0
     assert cli.main(["merge", *exports, "--national", f"{out}/exports/national"]) == 0
     assert national(spark, out) == [("7 PEA DR APT 2", "FL", 25.5)]
 

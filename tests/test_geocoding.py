@@ -14,7 +14,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from license_atlas.geocoding import calls
 from license_atlas.geocoding.cache import GeoCache
 from license_atlas.geocoding.calls import GeocodeRun
 from license_atlas.geocoding.clients import AddressSearchClient, BatchUploadClient
@@ -26,7 +25,14 @@ from license_atlas.plans.refresh import map_state, refresh
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import maps, maps_sql
 from license_atlas.schemas import KEY
-from tests.support import assert_matches_sql, data_dir, rows_of, stopped_at_write, table
+from tests.support import (
+    assert_matches_sql,
+    data_dir,
+    rows_of,
+    stopped_at_write,
+    table,
+    write_tables,
+)
 
 TOKEN = "made-up-token"
 
@@ -123,35 +129,104 @@ def test_failed_and_slow_calls_stop_nothing_and_alone_are_sent_again(spark, out,
 
     run = small_batches(spark, out, 5)
     assert run.finish(dataclasses.replace(BATCH, time_limit_s=1), unreliable).count() == 6
-    failures = run.replies.read().where("http_status IS NULL")
+    failures = run.replies().where("http_status IS NULL")
     assert rows_of(failures, "call_id", "error") == [(1, "ConnectionError"), (2, "TimeoutError")]
     assert "1 calls failed with TimeoutError" in caplog.text
-    assert TOKEN not in caplog.text + str(run.replies.read().collect())
+    assert TOKEN not in caplog.text + str(run.replies().collect())
 
     restarted = small_batches(spark, out, 5)
     assert restarted.finish(BATCH, logging_client(tmp_path / "second")).count() == 10
     assert len(logged(tmp_path / "second")) == 2
 
 
-def test_a_stopped_mapping_job_resumes_with_the_uncached_keys(spark, out, tmp_path, monkeypatch):
-    monkeypatch.setattr(calls, "WAVE_SECONDS", 0)
-    warehouse, gold = Warehouse(spark, out), houses(spark, 3 * SINGLE.first_wave_calls)
+def stopping_at(last_call: str, client):
+    """A client whose worker is lost when it comes to the call that starts with `last_call`."""
+
+    def stopping(message, time_limit_s):
+        if message.startswith(last_call):
+            raise SystemExit("lost worker")
+        return client(message, time_limit_s)
+
+    return stopping
+
+
+def test_a_stop_in_mid_wave_costs_no_answered_batch(spark, out, tmp_path):
+    one_lane = dataclasses.replace(BATCH, calls_at_once=1)
+    client = logging_client(tmp_path / "calls")
+    with pytest.raises(Exception, match="lost worker"):
+        small_batches(spark, out, 7).finish(one_lane, stopping_at("12,", client))
+    assert len(logged(tmp_path / "calls")) == 6
+    assert small_batches(spark, out, 7).finish(BATCH, client).count() == 14
+    assert len(logged(tmp_path / "calls")) == 7
+
+
+def test_a_stop_in_mid_wave_costs_at_most_one_group_of_single_calls(spark, out, tmp_path):
+    one_lane = dataclasses.replace(SINGLE, calls_at_once=1)
+    run, client = GeocodeRun(spark, out), logging_client(tmp_path / "calls")
+    requests = run.start(planned(spark, houses(spark, 100)))
+    (last_call,) = requests.where("item_no = 52").select(address_query()).first()
+    with pytest.raises(Exception, match="lost worker"):
+        run.finish(one_lane, stopping_at(last_call, client))
+    assert run.finish(SINGLE, client).count() == 50
+    assert len(logged(tmp_path / "calls")) == 100 + 52 % SINGLE.calls_per_file
+
+
+def test_the_next_day_asks_for_new_keys_and_uses_newly_cached_ones(spark, out, tmp_path):
+    old, new, answered = ({"address_clean": f"{n} OAK ST"} for n in (4, 6, 8))
+    days = [
+        {"stored_locations": [old, answered], "geo_cache": []},
+        {"stored_locations": [old, new, answered], "geo_cache": [old]},
+    ]
+    no_logs = {"geocode_requests": [], "geocode_replies": []}
+    client = logging_client(tmp_path / "calls")
+    for number, day in enumerate(days):
+        folder = write_tables(tmp_path / f"day{number}", **day, **no_logs)
+        results = [
+            maps.plan_geocode_requests(spark, folder, out),
+            maps.geocode_in_batches(spark, folder, client, out),
+            maps.geocode_per_address(spark, folder, client, out).dropna(),
+        ]
+        exported = maps.map_export_fl(spark, folder, out)
+    for result in results:
+        assert rows_of(result, "address_clean") == [("6 OAK ST",), ("8 OAK ST",)]
+    assert rows_of(exported, "address_clean") == [("4 OAK ST",)]
+    assert sum("8" in message for *_, message in logged(tmp_path / "calls")) == 2
+
+
+def test_both_geocoder_queries_send_every_uncached_key(spark, awkward_dir, as_if_large):
+    def batch_client(payload, time_limit_s):
+        items = [fields[0] for fields in csv.reader(io.StringIO(payload))]
+        return 200, "\n".join(f'{item},,Match,,,"-80.5,26.5"' for item in reversed(items))
+
+    def single_client(query, time_limit_s):
+        return 200, '{"features": [{"center": [-80.5, 26.5]}]}'
+
+    sql = f"SELECT *, 26.5::DOUBLE AS lat, -80.5::DOUBLE AS lon FROM ({maps_sql.UNCACHED_KEYS})"
+    clients = {maps.geocode_in_batches: batch_client, maps.geocode_per_address: single_client}
+    for query, client in clients.items():
+        assert_matches_sql(query(spark, awkward_dir, client), sql, awkward_dir)
+
+
+def test_a_stopped_mapping_job_pays_for_no_answer_twice(spark, out, tmp_path):
+    warehouse, gold = Warehouse(spark, out), houses(spark, 3 * SINGLE.calls_per_wave)
 
     def run(name):
         client = logging_client(tmp_path / name)
         return map_state(gold, "FL", LiveGeocoder(client, client), warehouse)
 
-    with stopped_at_write(4):
+    # The second wave is answered, but its hits do not reach the cache.
+    with stopped_at_write(3):
         run("stopped")
-    kept = warehouse.cache().rows().count()
-    assert 0 < kept < 750
+    asked = [int(message.partition("%")[0]) for *_, message in logged(tmp_path / "stopped")]
+    found = sum(house % 2 == 0 for house in asked)
+    assert 0 < warehouse.cache().rows().count() < found
 
     report = run("resumed").report
-    assert len(logged(tmp_path / "resumed")) == 1500 - kept
+    assert len(logged(tmp_path / "resumed")) == SINGLE.calls_per_wave
     assert report == {
         "stored_rows": 1500,
-        "new_keys": 1500 - kept,
-        "found_keys": 750 - kept,
+        "new_keys": 1500 - found,
+        "found_keys": 750 - found,
         "exported_rows": 749,
     }
     assert run("again").report == {**report, "new_keys": 750, "found_keys": 0}

@@ -9,8 +9,9 @@ from license_atlas.geocoding.geocoders import RecordedGeocoder
 from license_atlas.plans.refresh import refresh
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import changes, changes_sql, maps, maps_sql, market, market_sql
+from license_atlas.schemas import KEY
 from license_atlas.sources.inputs import Inputs
-from tests.support import assert_matches_sql, data_dir
+from tests.support import assert_matches_sql, assert_same_rows, data_dir
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -57,14 +58,21 @@ def test_the_daily_run_and_its_report(spark, out):
     assert sum(state["found_keys"] for state in states) == appended
 
 
+def test_request_numbers(spark):
+    folder = data_dir("sf0.01")
+    with losing_shuffle_output(spark):
+        planned = maps.plan_geocode_requests(spark, folder).toArrow()
+    assert_matches_sql(planned.select(KEY), maps_sql.UNCACHED_KEYS, folder)
+    assert_same_rows(planned, maps.plan_geocode_requests(spark, folder))
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        (maps.plan_geocode_requests, maps_sql.PLAN_GEOCODE_REQUESTS),
         (changes.license_status_history, changes_sql.LICENSE_STATUS_HISTORY),
         (market.top_locations_per_city, market_sql.TOP_LOCATIONS_PER_CITY),
     ],
-    ids=["numbering", "predecessors", "ranking"],
+    ids=["predecessors", "ranking"],
 )
 def test_results_that_are_pieced_together_from_partitions(spark, query, sql):
     folder = data_dir("sf0.01")

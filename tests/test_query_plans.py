@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from license_atlas.geocoding.cache import of_state
+from license_atlas.geocoding.cache import GeoCache, of_state
 from license_atlas.operators import florida, texas
 from license_atlas.queries import feeds, gold, maps, market, matching, quality
 from license_atlas.sources.inputs import Inputs
@@ -34,12 +34,21 @@ def test_texas_records_with_an_address_skip_the_joins(inputs):
     own_branch = text[text.index("Union") : text.index("FileScan")]
     assert "Exchange" not in own_branch
     assert re.search(r"PushedFilters: .*In\(source_file", text)
+    assert len(re.findall(r"PartitionFilters: \[\w+\(reject_reason", text)) == 3
+    assert "tx_licenses" not in text
 
 
 def test_a_state_reads_only_its_part_of_the_cache(inputs):
     assert "PushedFilters: [In(state, [FL,FL.0])]" in plan(of_state(inputs["geo_cache"], "FL"))
 
 
+def test_the_stored_cache_is_pruned_by_state(inputs, out):
+    cache = GeoCache(inputs.spark, out).seed(inputs["geo_cache"])
+    cache.append(inputs["geo_cache"])
+    assert re.search(r"PartitionFilters: .*map_state#\d+ = FL", plan(cache.rows("FL")))
+    assert cache.rows("FL").count() == 2 * of_state(inputs["geo_cache"], "FL").count()
+
+
 def test_samples_are_cut_down_before_the_shuffle(inputs):
     text = plan(quality.review_sample(inputs.spark, inputs.data_dir))
     assert len(re.findall("WindowGroupLimit .* Partial", text)) == 2

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -14,14 +15,17 @@ from license_atlas.errors import (
     NoInputError,
     NotATableError,
 )
+from license_atlas.geocoding.cache import DatabaseCache
 from license_atlas.plans.mapping import merge_exports
 from license_atlas.plans.warehouse import Warehouse
+from license_atlas.queries.gold import gold_database_round_trip, raw_snapshots_to_database
+from license_atlas.queries.maps import geocode_into_database_cache
 from license_atlas.schemas import GOLD, STATE_EXPORT, schema_of
 from license_atlas.sources.database import SETTINGS_PREFIX, Database
 from license_atlas.sources.exports import CsvExport, publish_geojson
-from license_atlas.sources.scratch import shared_folder, stage
-from license_atlas.sources.tables import KeyedTable, Table
-from tests.support import frame, rows_of, settings, stopped_at_write, table
+from license_atlas.sources.scratch import release, shared_folder, stage, stage_result
+from license_atlas.sources.tables import KeyedTable, Table, publish
+from tests.support import data_dir, frame, new_database, rows_of, settings, stopped_at_write, table
 
 PAIRS = schema_of("name", "records")
 
@@ -75,12 +79,37 @@ def test_staged_rows_go_to_the_sessions_checkpoint_folder(spark):
     assert all(folder in path for path in stage(pairs(spark, a=1)).inputFiles())
 
 
-def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
+def test_a_cluster_gets_no_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
-    for needs_sharing in (shared_folder, Database.embedded):
-        with pytest.raises(ConfigurationError):
-            needs_sharing(cluster)
+    with pytest.raises(ConfigurationError):
+        shared_folder(cluster)
+
+
+def test_a_step_leaves_only_its_result_and_removes_nothing_that_it_did_not_make(spark, out):
+    published, earlier = publish(pairs(spark, a=1), out), stage(pairs(spark, b=2))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = stage_result(lambda: stage(published).union(earlier))
+    assert len(set(shared.iterdir()) - before) == 1 and result.count() == 2
+    release(result, published)
+    assert set(shared.iterdir()) == before and published.count() == 1
+
+
+def test_looking_for_a_few_keys_skips_most_stored_rows(spark, out):
+    stored = KeyedTable(spark, out, PAIRS, ["name"])
+    stored.start(spark.range(1_000_000).selectExpr("string(id) AS name", "id AS records"))
+    wanted = pairs(spark, **{str(n): 0 for n in range(12)})
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = stored.read(only=wanted)
+        assert len(found.collect()) == 12
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 300_000
+
+
+def test_an_export_keeps_control_characters(spark, out):
+    rows = pairs(spark, **{'a\0"b': 1, "\0": 2, 'c\\"': 3, '""': 4})
+    assert rows_of(CsvExport(spark, out, PAIRS).replace(rows)) == rows_of(rows)
 
 
 def test_exports_are_read_by_their_own_header_and_absent_ones_skipped(spark, tmp_path, out):
@@ -116,10 +145,12 @@ def test_the_map_layer_holds_one_geojson_feature_per_line(spark, out):
 
 
 def test_the_database_comes_from_the_settings_and_its_tables_are_replaced(spark):
-    with pytest.raises(ConfigurationError):
-        Database.from_settings(spark)
+    for job in (gold_database_round_trip, raw_snapshots_to_database, geocode_into_database_cache):
+        with pytest.raises(ConfigurationError):
+            job(spark, data_dir("sf0.001"))
     # The login is made up; the embedded database accepts any.
-    login = {"user": "app", "password": "made-up-password", **Database.embedded(spark).options}
+    (url,) = new_database(spark).values()
+    login = {"user": "app", "password": "made-up-password", "url": url}
     with settings(spark, {SETTINGS_PREFIX + name: value for name, value in login.items()}):
         database = Database.from_settings(spark)
     assert database.options == login and "made-up" not in repr(database)
@@ -131,8 +162,23 @@ def test_the_database_comes_from_the_settings_and_its_tables_are_replaced(spark)
     assert rows_of(database.read_gold("FL"), "address_clean") == [(long_address,)]
 
 
-def test_a_failed_load_leaves_the_old_database_table(spark):
-    database, rows = Database.embedded(spark), table(spark, "stored_locations", {})
+def test_only_an_absent_cache_table_counts_as_empty(spark, database):
+    cache = DatabaseCache(database)
+    assert cache.rows("FL").isEmpty()
+    for zip_code in ("1", "2.0"):
+        cache.append(table(spark, "geo_cache", {"zip_clean": zip_code, "lat": 26.123456789012345}))
+    assert rows_of(cache.rows("FL"), "zip_clean", "lat")[1] == ("2.0", 26.123456789012345)
+    with pytest.raises(Py4JJavaError):
+        DatabaseCache(Database(spark, {"url": "jdbc:derby:memory:never-created"})).rows("FL")
+
+
+def test_a_second_run_appends_nothing_to_the_database_cache(spark, database):
+    first, second = (geocode_into_database_cache(spark, data_dir("sf0.001")) for _ in range(2))
+    assert rows_of(first) == rows_of(second) != []
+
+
+def test_a_failed_load_leaves_the_old_database_table(spark, database):
+    rows = table(spark, "stored_locations", {})
     database.replace_gold("FL", rows, GOLD["FL"])
     failing = stage(rows).withColumn("city_clean", F.raise_error("lost row").cast("string"))
     with pytest.raises(Exception, match="lost row"):
@@ -140,8 +186,8 @@ def test_a_failed_load_leaves_the_old_database_table(spark):
     assert rows_of(database.read_gold("FL"), "city_clean") == [("MIAMI",)]
 
 
-def test_rows_that_a_repeated_task_loads_twice_never_reach_readers(spark, monkeypatch):
-    database, save = Database.embedded(spark), DataFrameWriter.save
+def test_rows_that_a_repeated_task_loads_twice_never_reach_readers(spark, database, monkeypatch):
+    save = DataFrameWriter.save
 
     def replace(city, spoiled_loads):
         spoiled = iter([True] * spoiled_loads)
