@@ -144,10 +144,14 @@ def frequent_business_names(licenses: DataFrame, min_share: float = 0.002) -> Da
 def distinct_licensees(licenses: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimate the different licensee names per feed, per `source_state` and overall."""
     named = licenses.withColumn("licensee", licensee_key(unless_marker("licensee_name")))
-    return named.rollup("source_state", "source_file").agg(
+    levels = ["source_state", "source_file"]
+    rolled = named.rollup(*levels).agg(
         F.count("*").alias("records"),
         F.approx_count_distinct(unless_empty("licensee"), relative_error).alias("licensees"),
     )
+    # A rollup of no rows lacks even its grand total, so a total of nothing is added to it.
+    nothing = licenses.sparkSession.sql("SELECT 0L AS records, 0L AS licensees")
+    return aggregate(stack([rolled, nothing]), levels, *sums(nothing.columns))
 
 
 def location_size_quantiles(locations: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -8,11 +8,11 @@ from license_atlas.functions.geometry import in_box_of
 from license_atlas.functions.licenses import first_category, total_licenses
 from license_atlas.functions.names import licensee_key
 from license_atlas.functions.text import fold, strip, unless_marker
-from license_atlas.operators import florida, texas
-from license_atlas.operators.groups import aggregate, last_per_key, top_per_key
+from license_atlas.operators import florida, locations, texas
+from license_atlas.operators.groups import aggregate, first_per_key, last_per_key, top_per_key
 from license_atlas.operators.joins import lookup, lookup_all, measured
 from license_atlas.operators.records import clear_markers, with_address
-from license_atlas.profiles import STATES, StateProfile
+from license_atlas.profiles import STATES, TEXAS, StateProfile
 from license_atlas.schemas import KEY
 
 
@@ -85,18 +85,22 @@ def backfill_accuracy(licenses: DataFrame, outlets: DataFrame) -> DataFrame:
     """Test both Texas backfills on the records that do have an address of their own.
 
     One row per `address_source` and feed: how many such records the source knows, and how often it
-    gives their own street and ZIP. A shop is not tested against itself.
+    gives their own street and ZIP. A shop is not tested against itself, nor against a repeat of its
+    record.
     """
-    own = texas.own_addresses(licenses)
+    record = F.sha2(F.to_json(F.struct(*TEXAS.layout.columns)), 256)
+    own = texas.own_addresses(licenses).withColumn("record", record)
     known = own.where("reject_reason IS NULL").select(
         "row_ord",
+        "record",
         "source_file",
         "business_name",
         licensee_key("licensee_name").alias("match_key"),
         F.col("address_clean").alias("own_address"),
         "own_zip",
     )
-    shops = texas.shop_directory(own)
+    lenders = texas.donors(own, per=["record"]).withColumnRenamed("record", "donor")
+    shops = first_per_key(lenders, ["business_name"], ["donor_ord"])
     taxpayers = with_address(texas.outlet_directory(outlets), "outlet_address", F.lit(None)).select(
         "match_key", F.col("address_clean").alias("outlet_address"), "outlet_ord", "outlet_zip"
     )
@@ -104,7 +108,7 @@ def backfill_accuracy(licenses: DataFrame, outlets: DataFrame) -> DataFrame:
     guesses = lent.selectExpr(
         "source_file",
         """stack(2,
-               'shop', donor_ord != row_ord, address_clean = own_address, shop_zip = own_zip,
+               'shop', donor != record, address_clean = own_address, shop_zip = own_zip,
                'registry', outlet_ord IS NOT NULL, outlet_address = own_address,
                    left(outlet_zip, 5) = own_zip
            ) AS (address_source, tested, same_street, same_zip)""",
@@ -119,20 +123,23 @@ def backfill_accuracy(licenses: DataFrame, outlets: DataFrame) -> DataFrame:
 
 
 def misplaced_backfills(licenses: DataFrame, outlets: DataFrame) -> DataFrame:
-    """Texas locations made of a borrowed street and the borrower's own, different ZIP.
+    """Texas gold locations made of a borrowed street and the borrower's own, different ZIP.
 
     Such a street seldom exists in that ZIP, so the location fails to geocode day after day.
     """
-    own = texas.own_addresses(licenses)
-    lent = texas.with_lenders(own, texas.shop_directory(own), texas.outlet_directory(outlets))
-    borrowed = lent.selectExpr(
+    own = texas.stored_addresses(licenses)
+    directories = texas.shop_directory(own), texas.outlet_directory(outlets)
+    counted = locations.count_by_location(texas.resolve(own, *directories).where("placed"), TEXAS)
+    borrowed = texas.with_lenders(own, *directories).selectExpr(
         "coalesce(address_clean, outlet_address) AS address_clean",
         "own_city AS city_clean",
         "own_zip AS zip_clean",
         "left(if(donor_ord IS NULL, outlet_zip, shop_zip), 5) AS street_zip",
     )
     misplaced = borrowed.where("zip_clean != street_zip")
-    return aggregate(misplaced, borrowed.columns, "count(*) AS records")
+    return aggregate(misplaced, borrowed.columns, "count(*) AS records").join(
+        locations.to_gold(counted, TEXAS), ["address_clean", "city_clean", "zip_clean"], "left_semi"
+    )
 
 
 def city_repairs(licenses: DataFrame, state: str, min_votes: int = 3) -> DataFrame:

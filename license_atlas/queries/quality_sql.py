@@ -17,6 +17,7 @@ from license_atlas.queries.common_sql import (
 )
 from license_atlas.queries.gold_sql import (
     FILLED_TEXAS,
+    GOLD_LOCATIONS_TX,
     JUDGED_FLORIDA,
     OWN_TEXAS,
     RESOLVED_TEXAS,
@@ -73,11 +74,14 @@ DIRECTION_COLLISIONS = f"""
 _OUTLET_STREETS = standardized(feed("tax_outlets"), "outlet_address", "NULL")
 
 BACKFILL_ACCURACY = f"""
-    WITH known AS (FROM {FILLED_TEXAS} WHERE address_source = 'own')
+    WITH known AS (
+        SELECT *, [{", ".join(STATES["TX"].layout.columns)}] AS record
+        FROM {FILLED_TEXAS} WHERE address_source = 'own')
     SELECT 'shop' AS address_source, source_file, count(*) AS tested_rows,
         count(*) FILTER (shop_address = own_address) AS same_street,
         count(*) FILTER (shop_zip = own_zip) AS same_zip
-    FROM known WHERE donor_ord != row_ord GROUP BY source_file
+    FROM known JOIN (SELECT row_ord AS donor_ord, record AS donor FROM known) USING (donor_ord)
+    WHERE donor IS DISTINCT FROM record GROUP BY source_file
     UNION ALL
     SELECT 'registry', source_file, count(*), count(*) FILTER (o.address_clean = own_address),
         count(*) FILTER (o.outlet_zip[1:5] = own_zip)
@@ -86,7 +90,9 @@ BACKFILL_ACCURACY = f"""
 MISPLACED_BACKFILLS = f"""
     SELECT address_clean, city_clean, zip_clean,
         if(address_source = 'shop', shop_zip, outlet_zip)[1:5] AS street_zip, count(*) AS records
-    FROM {RESOLVED_TEXAS} WHERE address_source IN ('shop', 'registry') AND own_zip != street_zip
+    FROM {RESOLVED_TEXAS}
+    SEMI JOIN ({GOLD_LOCATIONS_TX}) USING (address_clean, city_clean, zip_clean)
+    WHERE address_source IN ('shop', 'registry') AND own_zip != street_zip
     GROUP BY ALL"""
 
 REPAIR_CITY_FROM_ZIP = f"""
