@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from license_atlas.operators import updates
+from license_atlas.operators.periods import location_history
 from license_atlas.plans.incremental import IncrementalGold, LicenseStore
 from license_atlas.queries import output_folder
 from license_atlas.sources.inputs import Inputs
@@ -39,6 +40,15 @@ def license_status_history(
     return publish(history, f"{output_folder(spark, out_dir)}/status_history")
 
 
+def location_history_fl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store for every Florida location the periods during which its license counts held."""
+    inputs = Inputs(spark, data_dir)
+    periods = location_history(inputs["fl_licenses"], inputs["fl_updates"])
+    return publish(periods, f"{output_folder(spark, out_dir)}/location_history")
+
+
 def license_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the licensees who moved, ignoring mere respellings of an address."""
     inputs = Inputs(spark, data_dir)

@@ -1,6 +1,6 @@
 """The results of `changes`, in DuckDB SQL."""
 
-from license_atlas.queries.common_sql import IS_ACTIVE, feed, first, standardized
+from license_atlas.queries.common_sql import FL_COUNTS, IS_ACTIVE, KEY, feed, first, standardized
 from license_atlas.queries.gold_sql import florida_gold
 from license_atlas.schemas import UPDATE_FIELDS
 
@@ -41,3 +41,29 @@ LICENSE_MOVES = f"""
     FROM {standardized(_VERSIONS)} WHERE address_clean || zip IS NOT NULL
     WINDOW versions AS (PARTITION BY license_number ORDER BY extracted_at NULLS FIRST, update_id)
     QUALIFY old_address != new_address OR old_zip != new_zip"""
+
+_WINNERS_BY_STEP = first(
+    f"{UPDATES} JOIN instants ON extracted_at <= instant",
+    "step, license_number",
+    "extracted_at DESC, update_id DESC",
+)
+
+# The whole license table as it stood at every instant, where step 0 is before all updates.
+_LICENSES_BY_STEP = f"""(
+    WITH winners AS {_WINNERS_BY_STEP}
+    FROM (FROM {feed("fl_licenses")}, instants) ANTI JOIN winners USING (step, license_number)
+    UNION ALL BY NAME
+    FROM winners WHERE change_kind != 'delete')"""
+
+LOCATION_HISTORY_FL = f"""
+    WITH instants AS (
+        SELECT instant, row_number() OVER along - 1 AS step, lead(instant) OVER along AS next
+        FROM (SELECT extracted_at AS instant FROM fl_updates UNION SELECT NULL)
+        WINDOW along AS (ORDER BY instant NULLS FIRST)),
+    runs AS (
+        SELECT *, step - row_number() OVER (PARTITION BY {KEY}, {FL_COUNTS} ORDER BY step) AS run
+        FROM ({florida_gold(_LICENSES_BY_STEP, "step,")}) JOIN instants USING (step))
+    SELECT {KEY}, row_number() OVER (PARTITION BY {KEY} ORDER BY min(step)) AS version,
+        first(instant ORDER BY step) AS valid_from, last(next ORDER BY step) AS valid_to,
+        {FL_COUNTS}, total_licenses, address_type
+    FROM runs GROUP BY {KEY}, {FL_COUNTS}, total_licenses, address_type, run"""

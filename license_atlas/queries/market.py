@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from license_atlas.operators import market, spatial
-from license_atlas.operators.locations import stack_states
+from license_atlas.geocoding.cache import lowest_points
+from license_atlas.operators import market, shops, spatial
+from license_atlas.operators.locations import repair_keys, stack_states
 from license_atlas.operators.territories import territories
 from license_atlas.queries import output_folder
 from license_atlas.sources.inputs import Inputs
@@ -20,6 +21,20 @@ def shop_gaps_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.shop_gaps(Inputs(spark, data_dir)["state_exports"])
 
 
+def shop_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every salon and barbershop location with its name, holder, staff and cached point."""
+    inputs = Inputs(spark, data_dir)
+    points = lowest_points(repair_keys(inputs.optional("geo_cache")))
+    extracts = inputs["fl_licenses"], inputs["tx_licenses"], inputs.optional("tax_outlets")
+    return shops.listings(*extracts, points)
+
+
+def registry_only_shops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find beauty businesses of the tax registry at places where no shop or school is licensed."""
+    inputs = Inputs(spark, data_dir)
+    return shops.unlicensed_outlets(inputs["tax_outlets"], inputs["tx_licenses"])
+
+
 def top_locations_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten commercial addresses with the most licenses in every city."""
     return market.top_locations_per_city(Inputs(spark, data_dir)["state_exports"])

@@ -1,7 +1,24 @@
 """The results of `market`, in DuckDB SQL."""
 
-from license_atlas.queries.common_sql import KEY, SUMMED_MEASURES, feed, first, fold, meters, upper
-from license_atlas.queries.gold_sql import JUDGED_FLORIDA, OWN_TEXAS
+from license_atlas.queries.common_sql import (
+    KEY,
+    SUMMED_MEASURES,
+    each,
+    feed,
+    first,
+    fold,
+    meters,
+    standardized,
+    upper,
+)
+from license_atlas.queries.gold_sql import (
+    GOLD_LOCATIONS_FL,
+    GOLD_LOCATIONS_TX,
+    JUDGED_FLORIDA,
+    OWN_TEXAS,
+    RESOLVED_TEXAS,
+)
+from license_atlas.queries.maps_sql import CACHED_POINTS
 from license_atlas.queries.matching_sql import lowest_linked, within_one_slip
 
 _LOCATIONS = """count(*) AS locations,
@@ -99,3 +116,53 @@ SHOP_GAPS_BY_ZIP = f"""
         SELECT *, practitioners * sum(shops) OVER in_state
             / nullif(sum(practitioners) OVER in_state, 0) AS expected_shops
         FROM zips WINDOW in_state AS (PARTITION BY state))"""
+
+_LISTED_RECORDS = f"""
+    SELECT {KEY}, row_ord, is_shop, is_staff,
+        nullif({fold("business_name")}, '') AS business,
+        nullif({fold("licensee_name")}, '') AS person
+    FROM (
+        SELECT *, category IN ('salon', 'barbershop') AS is_shop,
+            category IN ('barber', 'cosmetologist') AS is_staff
+        FROM {JUDGED_FLORIDA} WHERE outcome = 'Kept' AND state = 'FL'
+        UNION ALL BY NAME
+        SELECT *, 'TX' AS state, is_salon + is_barbershop > 0 AS is_shop,
+            is_barber + is_cosmetologist > 0 AS is_staff
+        FROM {RESOLVED_TEXAS})"""
+
+SHOP_LISTINGS = f"""
+    WITH records AS (
+        SELECT *, count(business) FILTER (is_shop) OVER (PARTITION BY {KEY}, business) AS uses
+        FROM ({_LISTED_RECORDS})),
+    described AS (
+        SELECT {KEY},
+            first(business ORDER BY uses DESC, row_ord) FILTER (is_shop) AS business_name,
+            first(person ORDER BY uses DESC, row_ord) FILTER (is_shop) AS holder_name,
+            count(DISTINCT business) FILTER (is_shop) AS businesses,
+            count(DISTINCT person) FILTER (is_staff) AS staff,
+            [{each("regexp_replace({0}, '[.]0$', '')", KEY)}] AS key
+        FROM records GROUP BY {KEY})
+    SELECT {KEY}, total_licenses, business_name, holder_name, businesses, staff, lat, lon
+    FROM (FROM ({GOLD_LOCATIONS_FL}) WHERE state = 'FL' UNION ALL BY NAME ({GOLD_LOCATIONS_TX}))
+    JOIN described USING ({KEY})
+    LEFT JOIN (SELECT [{KEY}] AS key, lat, lon FROM {CACHED_POINTS}) USING (key)
+    WHERE count_salon + count_barbershop > 0"""
+
+REGISTRY_ONLY_SHOPS = f"""
+    WITH outlets AS (
+        SELECT *, regexp_extract(outlet_zip, '[0-9]{{5}}') AS zip5
+        FROM {standardized(feed("tax_outlets"), "outlet_address", "NULL")}
+        WHERE industry_code IN ('9101', '9102', '9103')
+            AND regexp_matches(address_clean, '^[0-9]') AND zip5 != ''),
+    licenses AS (SELECT address_clean, own_zip AS zip5, source_file FROM {OWN_TEXAS})
+    SELECT address_clean, zip5, min(row_ord) AS outlet_ord,
+        first(taxpayer_name ORDER BY row_ord) AS taxpayer_name,
+        first(outlet_city ORDER BY row_ord) AS outlet_city,
+        count(DISTINCT taxpayer_number) AS taxpayers,
+        (SELECT count(*) FROM licenses l WHERE source_file = 'practitioners'
+            AND l.address_clean = o.address_clean AND l.zip5 = o.zip5) AS practitioners
+    FROM outlets o
+    ANTI JOIN (
+        FROM licenses WHERE source_file IN ('establishments', 'barber_schools', 'cosmo_schools')
+    ) USING (address_clean, zip5)
+    GROUP BY address_clean, zip5"""

@@ -53,6 +53,7 @@ _TYPED_COLUMNS: dict[DataType, list[str]] = {
         "location_id",
         "outlet_ord",
         "pair_id",
+        "parse_id",
         "point_id",
         "records",
         "reply_id",
@@ -69,6 +70,7 @@ _TYPED_COLUMNS: dict[DataType, list[str]] = {
     BooleanType(): ["held_out", "is_match"],
     BinaryType(): ["line_bytes"],
     ArrayType(StringType()): ["tags"],
+    ArrayType(StructType().add("word", StringType()).add("label", StringType())): ["tokens"],
 }
 _TYPES = {name: kind for kind, names in _TYPED_COLUMNS.items() for name in names}
 
@@ -99,6 +101,7 @@ INPUT_TABLES = {
         "label_id", "held_out", "address", "tags", "license_count", "premises"
     ),
     "match_labels": schema_of("pair_id", "held_out", "license_ord", "outlet_ord", "is_match"),
+    "address_parses": schema_of("parse_id", "address", "tokens"),
 }
 
 GOLD = {

@@ -5,6 +5,7 @@ so keys repeat heavily and the awkward values meet each other.
 """
 
 import random
+import re
 
 from license_atlas.profiles import FLORIDA, REGISTRY, TEXAS, FeedLayout
 from tests.support import at, file_lines
@@ -38,6 +39,7 @@ CLEAN_ADDRESSES = [
     *['9 "Elm", Rear ', "", " ", "#1 ~*+%/ñ", "8.0", "N/A"],
     *["1 A\\", "2 A\r\nB", "3 A\rB", '""', '"'],
 ]
+PARSER_LABELS = ["AddressNumber", "StreetName", "StreetName", "OccupancyType", "Recipient", None]
 JSON_BODIES = [
     '{"features": [{"center": [-80.5, 26.25]}, {"center": [1, 2]}]}',
     '{"features": [{"center": [-97, 3.1e1, "up"], "id": {}}, 7]}',
@@ -168,7 +170,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         for day in dice.choices([1, 2, 4], k=4)
     ]
     shops = {**texas, "business_name": BUSINESSES[::3] + NOTHING}
-    return {
+    drawn = {
         "fl_licenses": rows(
             500, source_file=FLORIDA.layout.feeds, business_name=BUSINESSES, **florida
         ),
@@ -192,3 +194,14 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         ),
         "geocode_replies": replies,
     }
+
+    def parse(written: str) -> dict:
+        address = re.sub("[^A-Z0-9 #-]", "", written.strip().upper())
+        words = [{"word": word, "label": dice.choice(PARSER_LABELS)} for word in address.split()]
+        plain = [{"word": "100 OAK ST", "label": "StreetName"}]
+        return {"address": address, "tokens": dice.choice([words, words, plain, [], None])}
+
+    for outlet in drawn["tax_outlets"]:
+        outlet["industry_code"] = dice.choice(["9101", "9103", "9101 ", "4400", None])
+    written = [f"{street} {unit or ''}" for street in STREETS[1:] for unit in UNITS[:6]]
+    return {**drawn, "address_parses": list(map(parse, written))}

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from license_atlas.learning import examples
 from license_atlas.learning.classifier import YES_OR_NO, Classifier
-from license_atlas.learning.pretrained import by_parser
+from license_atlas.learning.pretrained import by_parser, recorded_forms
 from license_atlas.learning.tagger import AddressTagger
 from license_atlas.operators import florida
 from license_atlas.plans.training import train_scorer
+from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import gold, models
 from license_atlas.schemas import INPUT_TABLES
 from license_atlas.sources.inputs import Inputs
@@ -73,9 +74,13 @@ def test_the_tagger_mostly_agrees_with_the_grammar(spark, trained):
     assert cared_for.address_clean.str.match(r"\d").mean() >= 0.8
 
 
-def test_another_parser_regroups_licenses_but_loses_none(spark, trained):
+def test_another_parser_regroups_licenses_but_loses_none(spark, tmp_path, out):
     folder = data_dir("sf0.01")
-    built = models.gold_with_pretrained_tagger(spark, folder, trained[0])
+    for name in ("fl_licenses", "tx_licenses", "tax_outlets"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    parser = by_parser(lambda text: ({"AddressNumber": text.split()[0]}, "Street Address"))
+    built = models.gold_with_pretrained_tagger(spark, str(tmp_path), parser, out)
+    assert built.count() == sum(Warehouse(spark, out).gold(s).read().count() for s in ("FL", "TX"))
     assert rows_of(built.groupBy("source_state").sum("total_licenses")) == [
         (state, job(spark, folder).agg(F.sum("total_licenses")).first()[0])
         for state, job in (("FL", gold.gold_locations_fl), ("TX", gold.gold_locations_tx))
@@ -93,6 +98,36 @@ def test_a_supplied_parser_decides_the_parts_and_may_refuse(spark):
     assert rows_of(built, "address_clean", "total_licenses") == [("1 N ELM ST", 1), ("1 OAK", 2)]
 
 
+def test_logged_parses_count_once_and_fail_when_a_label_comes_back(spark):
+    def parse(address, *labels):
+        words = zip(address.split(), labels, strict=True)
+        return {"address": address, "tokens": [{"word": w, "label": label} for w, label in words]}
+
+    parses = [
+        parse("OAK HILL N 1", "StreetName", "StreetName", None, "AddressNumber"),
+        parse("OAK HILL N 1", "StreetName", "StreetName", "StreetName", "StreetName"),
+        parse("1 OAK 2", "AddressNumber", "StreetName", "AddressNumber"),
+        parse("SAME", "NotAddress"),
+        {"address": "ERROR"},
+    ]
+    forms = recorded_forms(table(spark, "address_parses", *parses))
+    assert rows_of(forms) == [("OAK HILL N 1", "1 OAK HILL")]
+
+
+def test_a_rare_but_decisive_word_is_learned_among_any_number_of_other_rows(spark):
+    filler = spark.range(90_000).selectExpr("array(hex(id % 7)) AS tokens", "id % 2 = 0 AS label")
+    rare = spark.range(10).selectExpr("array('TRAILER') AS tokens", "true AS label")
+    classifier = Classifier.train(filler.union(rare), YES_OR_NO)
+    assert classifier.score(rare, "score").first().score > 0.75
+
+
+def test_any_number_of_tags_can_be_learned(spark):
+    words = [letter * length for letter in "ABCDEFGHIJKLM" for length in range(3, 8)]
+    labels = table(spark, "address_labels", *[{"address": w, "tags": [w]} for w in words * 5])
+    tagged = AddressTagger.train(labels, width=2**10).tag(labels)
+    assert tagged.where("word = predicted_tag").select("word").distinct().count() == 65
+
+
 def test_homes_are_told_from_businesses(spark):
     scored = models.learn_premises_type(spark, data_dir("sf0.1")).toPandas()
     assert (scored.origin == "location").sum() == read("stored_locations").address_clean.count()
