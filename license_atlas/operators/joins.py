@@ -84,15 +84,19 @@ def salted_join(
     return _join(rows, other.hint("merge"), on, hot, spread_by, how)
 
 
-def frequent_items(rows: DataFrame, min_share: float) -> DataFrame:
+def frequent_items(rows: DataFrame, min_share: float, min_per_pool: int = 1) -> DataFrame:
     """The values that a column has on about `min_share` of the rows or more.
 
     Returns the number of the `column`, the `item`, its `count` and the `total` of rows. Sketches of
     the heavy hitters estimate each count to within a fifth of `min_share`, and only they are
-    shuffled. All columns must have the same type.
+    shuffled. A pool of tasks that sees a value under `min_per_pool` times does not report it. All
+    columns must have the same type.
     """
     listed = math.ceil(10 / min_share)
-    sketches = ", ".join(f"approx_top_k({name}, {listed}, {3 * listed})" for name in rows.columns)
+    sketches = ", ".join(
+        f"filter(approx_top_k({name}, {listed}, {3 * listed}), top -> top.count >= {min_per_pool})"
+        for name in rows.columns
+    )
     pooled = rows.selectExpr("*", f"spark_partition_id() % {_SKETCH_POOLS} AS _pool")
     entries = (
         aggregate(pooled, ["_pool"], "count(*) AS total", f"array({sketches}) AS columns")
@@ -120,7 +124,7 @@ def _hot_keys(rows: DataFrame, keys: list[Sequence[str]]) -> list[Salts]:
     share = min(max(0.5 / partitions, _MIN_HOT_SHARE), _MAX_HOT_SHARE)
     hashes = rows.selectExpr(*[f"{_key_hash(on)} AS key{n}" for n, on in enumerate(keys)])
     hot: list[Salts] = [{} for _ in keys]
-    for column, key, count, total in frequent_items(hashes, share).collect():
+    for column, key, count, total in frequent_items(hashes, share, min_per_pool=2).collect():
         hot[column][key] = math.ceil(_SALTS_PER_PARTITION * partitions * count / total)
     return hot
 
