@@ -20,7 +20,8 @@ ID_TYPE = np.dtype("<u4")
 # Document ids, their token ids laid end to end, and where each document's token ids start.
 Encoded = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-_REMEMBERED_WORDS = 2**19
+# A task remembers the words that it meets first, among which are all the common ones.
+_REMEMBERED_WORDS = 2**18
 _WORDS_PER_CALL = 2**12
 
 # Bytes that cannot be the first of a white-space character in UTF-8.
@@ -81,8 +82,6 @@ class Encoder:
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         parts = distinct.to_numpy(zero_copy_only=False)
         data, offsets = to_bytes(distinct)
         starts, sizes = offsets[:-1], np.diff(offsets)
@@ -92,7 +91,8 @@ class Encoder:
         ids = np.fromiter(map(self._known.get, parts), object, len(parts))
         new = is_word & ~ids.astype(bool)
         ids[new] = _as_objects(*self._encode_words(parts[new], sizes[new]))
-        self._known.update(zip(parts[new], ids[new], strict=True))
+        if len(self._known) < _REMEMBERED_WORDS:
+            self._known.update(zip(parts[new], ids[new], strict=True))
         ids[~is_word] = _as_objects(*self._encode_whole([p.decode() for p in parts[~is_word]]))
         return pa.array(ids, pa.large_binary())
 

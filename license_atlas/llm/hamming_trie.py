@@ -25,6 +25,8 @@ from license_atlas.sources.scratch import stage
 
 TASK_LEAVES = 2**16
 
+# Beyond about this size, walking a subtree costs more than sending its leaves to further tries.
+_USUAL_LEAVES = 128
 _PAIRS_PER_STEP = 2**17
 
 
@@ -34,7 +36,7 @@ def close_links(prints: DataFrame, max_distance: int, task_leaves: int = TASK_LE
     `prints` holds each `fingerprint` once, and is read several times. A task reports a spanning
     forest of the pairs that it finds, so a dense cluster does not give all its pairs.
     """
-    masks = _prefix_masks(max_distance, prints.count(), task_leaves)
+    masks = _prefix_masks(max_distance, prints.count())
     subtrees = ", ".join(f"xxhash64({n}, fingerprint & {mask}L)" for n, mask in enumerate(masks))
     leaves = prints.selectExpr("fingerprint", f"explode(array({subtrees})) AS subtree")
 
@@ -61,13 +63,13 @@ def close_links(prints: DataFrame, max_distance: int, task_leaves: int = TASK_LE
     return ordered.mapInArrow(join_subtrees, "a long, b long")
 
 
-def _prefix_masks(max_distance: int, leaves: int, task_leaves: int) -> list[int]:
-    """The prefix bits of each trie: as few blocks as keep the usual subtree well inside a task."""
+def _prefix_masks(max_distance: int, leaves: int) -> list[int]:
+    """The prefix bits of each trie: as few blocks as keep the usual subtree small."""
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
     for agreeing in (1, 2, 3):
         count = max_distance + agreeing
-        if leaves >> (agreeing * (64 // count)) <= task_leaves // 16:
+        if leaves >> (agreeing * (64 // count)) <= _USUAL_LEAVES:
             break
     blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
     unsigned = np.array([sum(chosen) for chosen in combinations(blocks, agreeing)], np.uint64)

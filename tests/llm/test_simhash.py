@@ -75,9 +75,9 @@ def test_clusters_chains_and_strays(spark, distance, task_leaves):
     assert found == sorted(zip(ids, components(ids, prints, distance), strict=True))
 
 
-@pytest.mark.parametrize("leaves", [10**3, 10**9, 10**12])
+@pytest.mark.parametrize("leaves", [10**3, 10**7, 10**12])
 def test_any_four_errors_spare_the_prefix_of_some_trie(leaves):
-    masks = np.array(_prefix_masks(4, leaves, 2**16)).view(np.uint64)
+    masks = np.array(_prefix_masks(4, leaves)).view(np.uint64)
     errors = (np.uint64(1) << np.array(list(combinations(range(64), 4)), np.uint64)).sum(axis=1)
     assert np.logical_or.reduce([errors & mask == 0 for mask in masks]).all()
 
