@@ -7,5 +7,5 @@ They take a DataFrame with an integer `doc_id` and a `text`, and share these rul
 - Rows may repeat, and so may ids. Every row counts, and gets a result row of its own.
 - Other columns are ignored, whatever they are called.
 - No rows in, no rows out.
-- Texts are read whole. A task works on about 2 MB of text at a time, or on one longer text.
+- Texts are read whole. A task works on about 1 MB of text at a time, or on one longer text.
 """

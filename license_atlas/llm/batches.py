@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
@@ -18,6 +18,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // SLICE_BYTES)):
             yield batch[start:stop]
+        # Workers outlive their tasks, and would each hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:

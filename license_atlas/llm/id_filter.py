@@ -13,9 +13,9 @@ _BITS_PER_ID = 4
 def may_be_among(ids: DataFrame) -> Column:
     """A test of `doc_id` that holds for every `doc_id` in `ids`, and for few others.
 
-    The broadcast filter never exceeds 32 MB. Beyond some tens of millions of ids it lets more and
-    more other documents through, which costs the caller time but must not change its result.
-    `ids` is read twice.
+    The filter goes to every task, and never exceeds 32 MB. Beyond some tens of millions of ids it
+    lets ever more other documents through, which costs the caller time but must not change its
+    result. `ids` is read twice.
     """
     size = min(ids.count() // _IDS_PER_CELL + 1, _MAX_CELLS)
     cell = F.expr(f"pmod(xxhash64(bigint(doc_id)), {size})")
@@ -25,10 +25,6 @@ def may_be_among(ids: DataFrame) -> Column:
     filled = ids.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits")).toArrow()
     cells = np.zeros(size, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(cells)
-
-    @F.arrow_udf("long")
-    def bits_of_cell(numbers: pa.Array) -> pa.Array:
-        return pa.array(shared.value[numbers.to_numpy()])
-
-    return bits_of_cell(cell).bitwiseAND(bits) == bits
+    # As a scalar subquery the filter is probed inside the JVM, with no Python worker.
+    table = pa.table({"cells": pa.ListArray.from_arrays([0, size], cells)})
+    return ids.sparkSession.createDataFrame(table).scalar()[cell].bitwiseAND(bits) == bits

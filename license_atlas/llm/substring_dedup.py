@@ -34,7 +34,7 @@ from license_atlas.llm.corpus import texts
 from license_atlas.llm.counting import combined, most_frequent
 from license_atlas.llm.id_filter import may_be_among
 from license_atlas.llm.super_kmers import find_windows, lone_windows, pack_words
-from license_atlas.llm.words import split_words
+from license_atlas.llm.words import Vocabulary, split_words
 from license_atlas.operators.groups import aggregate
 from license_atlas.sources.scratch import release, stage
 
@@ -89,7 +89,8 @@ def remove_repeats(
 def _lone_runs(rows: DataFrame, window: int, crowded_windows: int) -> DataFrame:
     """Runs of windows that occur once, and an empty run after the last window of each document."""
     phrase = min(MINIMISER_WORDS, window)
-    survey = rows.sparkSession.sparkContext.broadcast(_survey(rows, window, phrase, crowded_windows))
+    context = rows.sparkSession.sparkContext
+    survey = context.broadcast(_survey(rows, window, phrase, crowded_windows))
 
     def ship(batches: Batches) -> Batches:
         return _Shipper(window, phrase, *survey.value).ship(batches)
@@ -150,7 +151,7 @@ class _Shipper:
 
     def __init__(self, window: int, phrase: int, codebook: pa.Array, crowded: pa.Array):
         self._window, self._phrase = window, phrase
-        self._codebook, self._crowded = codebook, crowded
+        self._codebook, self._crowded = Vocabulary(codebook), np.sort(crowded)
         self._held: dict[bytes, tuple[int, int, int]] = {}
         self._held_bytes = 0
 
@@ -172,7 +173,8 @@ class _Shipper:
             return [doc_id[found.text[windows]], variant[found.text[windows]], found.start[windows]]
 
         runs = run_bounds(found.text, found.minimiser)
-        is_crowded = np.asarray(pc.is_in(found.minimiser[runs[:-1]], self._crowded))
+        shared, crowded = found.minimiser[runs[:-1]], self._crowded
+        is_crowded = crowded.searchsorted(shared) < crowded.searchsorted(shared, "right")
         first, last = runs[:-1][~is_crowded], runs[1:][~is_crowded] - 1
         yield _shipment(found.minimiser[first], list(spelled(first, last)), *places(first))
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import xxhash
 
 from license_atlas.llm.batches import cut_bytes, from_bytes, offsets_of, owners, ranges, to_bytes
-from license_atlas.llm.words import SPACE, split_words
+from license_atlas.llm.words import SPACE, Vocabulary, split_words
 
 # In packed form a word is some bytes from `_MORE` up, closed by one byte below it. A word of the
 # codebook is its rank in that base, closed by 1 to 127. Any other is spelled out and closed by 0.
@@ -61,17 +61,15 @@ def find_windows(batch: pa.Array, window: int, phrase: int) -> Windows:
     return Windows(distinct, word, per_text, text, start, first, lowest[first].view(np.int64))
 
 
-def pack_words(windows: Windows, codebook: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def pack_words(windows: Windows, codebook: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The packed bytes of all words, and their offsets. Different words never pack alike."""
-    rank = pc.index_in(windows.distinct, codebook)
-    codes = pc.if_else(
-        rank.is_valid(), _rank_codes(rank.fill_null(0).to_numpy()), _spelled_codes(windows.distinct)
-    )
+    rank = codebook.numbers(windows.distinct)
+    codes = pc.if_else(rank < len(codebook), _rank_codes(rank), _spelled_codes(windows.distinct))
     return to_bytes(codes.take(windows.word))
 
 
 def _rank_codes(rank: np.ndarray) -> pa.Array:
-    high, low = np.divmod(rank.astype(np.int64), _MORE - 1)
+    high, low = np.divmod(rank, _MORE - 1)
     digits = high[:, None] >> np.array([21, 14, 7, 0])
     code = np.column_stack([digits & 0x7F | _MORE, low + 1]).astype(np.uint8)
     used = np.column_stack([digits > 0, np.ones(len(rank), bool)])

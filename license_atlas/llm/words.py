@@ -1,6 +1,7 @@
 """The words of a batch of texts, held as flat arrays."""
 
 from dataclasses import dataclass
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,21 @@ class Words:
         return encoded.dictionary, encoded.indices.to_numpy()
 
 
+class Vocabulary:
+    """A list of words, indexed once for all the batches of a task."""
+
+    def __init__(self, words: pa.Array):
+        self._numbers = dict(zip(words.to_numpy(zero_copy_only=False), count()))
+
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Each word's position in the list, or the length of the list if it is not in it."""
+        found = map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(len(self)))
+        return np.fromiter(found, np.int64, len(words))
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts at spaces and at the control characters from tab to carriage return."""
     data, text_offsets = to_bytes(texts)

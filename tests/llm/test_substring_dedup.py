@@ -11,8 +11,9 @@ from license_atlas.llm import queries, queries_sql
 from license_atlas.llm.batches import from_bytes
 from license_atlas.llm.substring_dedup import remove_repeats
 from license_atlas.llm.super_kmers import find_windows, pack_words
+from license_atlas.llm.words import Vocabulary
 from tests.llm.corpora import documents, identified, odd_rows, prose, words
-from tests.support import assert_matches_sql, data_dir, rows_of
+from tests.support import assert_matches_sql, data_dir
 
 
 def by_brute_force(rows, window):
@@ -65,7 +66,7 @@ def test_a_tiny_vocabulary_and_a_passage_in_every_third_text(spark, window, crow
 def test_different_words_never_pack_alike():
     spelled = [f"w{n}" for n in range(20_000)] + [chr(n) for n in range(0x21, 0x800)] + ["C)", "\0"]
     found = find_windows(pa.array([" ".join(spelled)]), 1, 1)
-    packed = from_bytes(*pack_words(found, found.distinct[:19_000])).to_pylist()
+    packed = from_bytes(*pack_words(found, Vocabulary(found.distinct[:19_000]))).to_pylist()
     assert len(set(packed)) == len(spelled)
     assert all(code[-1] < 0x80 <= min(code[:-1], default=0x80) for code in packed)
 
