@@ -83,7 +83,7 @@ def _link_rows(rows: DataFrame, threshold: float, task_vectors: int) -> DataFram
 
 def _top_of_tree(points: DataFrame, reach: float, task_vectors: int) -> tuple[DataFrame, DataFrame]:
     """Split nodes until each fits a task. Returns the points by node, and the pairs to join."""
-    members = points.select("node", "point", "copies", "vector")
+    members = points.selectExpr("*", "bigint(NULL) AS center", "double(NULL) AS distance")
     nodes = stage(aggregate(members, ["node"], "count(*) AS size"))
     pairs = nodes.selectExpr("node AS a", "node AS b")
     while not (crowded := nodes.where(f"size > {task_vectors}")).isEmpty():
@@ -99,7 +99,10 @@ def _top_of_tree(points: DataFrame, reach: float, task_vectors: int) -> tuple[Da
 
 
 def _split(members: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Move each member of a crowded node to the nearest of some members, drawn at random."""
+    """Move each member of a crowded node to the nearest of some members, drawn at random.
+
+    Any other node is its own only child, and keeps its center.
+    """
     drawn = lookup(members.select("node", "point"), crowded, ["node"], "point", how="inner")
     ranked = top_per_key(drawn, ["node"], [F.xxhash64("node", "point"), "point"], _MAX_CHILDREN)
     chosen = members.join(ranked.where("rank <= children"), "point", "left_semi")
@@ -113,8 +116,8 @@ def _split(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return placed.withColumn("nearest", F.expr(nearest)).selectExpr(
         "node AS parent",
         "concat_ws('/', node, nearest.point) AS node",
-        "nearest.point AS center",
-        "nearest.distance",
+        "coalesce(nearest.point, center) AS center",
+        "coalesce(nearest.distance, distance) AS distance",
         "point",
         "copies",
         "vector",

@@ -77,7 +77,7 @@ def test_distant_nodes_never_meet(spark):
     points = spark.range(3000).selectExpr("'' AS node", "id AS point", "1L AS copies", ring)
     members, pairs = _top_of_tree(points, reach=0.01, task_vectors=200)
     sizes = [size for _, size in members.groupBy("node").count().collect()]
-    assert max(sizes) <= 200 and pairs.count() < 4 * len(sizes)
+    assert max(sizes) <= 200 and 2 * len(sizes) - 1 <= pairs.count() < 4 * len(sizes)
 
 
 def test_no_rows(spark):
