@@ -14,11 +14,12 @@ SLICE_BYTES = 2**20
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
     """Cut batches so that a text or binary column has about `SLICE_BYTES` in each."""
+    # Workers outlive their tasks, and would each hold on to the most that they ever needed.
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
         for start, stop in pairwise(run_bounds(offsets_of(sizes)[:-1] // SLICE_BYTES)):
             yield batch[start:stop]
-        # Workers outlive their tasks, and would each hold on to the most that they ever needed.
         pa.default_memory_pool().release_unused()
 
 

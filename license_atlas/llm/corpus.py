@@ -9,9 +9,14 @@ from license_atlas.session import RUNTIME_DEFAULTS, apply_defaults
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Spark would send texts to Python in batches of up to 64 MB, of which both sides hold several
+# copies outside the heap. The operators need only a slice at a time.
+_DEFAULTS = {**RUNTIME_DEFAULTS, "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    apply_defaults(spark, RUNTIME_DEFAULTS)
+    """Read a table, and give the session those settings for corpus jobs that it has not chosen."""
+    apply_defaults(spark, _DEFAULTS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
