@@ -24,7 +24,7 @@ from license_atlas.llm.batches import Batches, from_bytes, offsets_of, slices, t
 from license_atlas.llm.corpus import texts
 from license_atlas.llm.counting import combined, most_frequent
 from license_atlas.llm.maxent import CLASSES, Maxent, build_classes
-from license_atlas.llm.words import split_words
+from license_atlas.llm.words import Vocabulary, split_words
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup
 from license_atlas.sources.scratch import stage
@@ -55,7 +55,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has every training `token` with its `count`; `head` lists the commonest."""
+    """`counts` has every training `token` with its `count`; `head` lists the commonest.
+
+    The words of the `classes` are those of `head`, followed by one that stands for all others.
+    """
 
     settings: Settings
     counts: DataFrame
@@ -86,7 +89,7 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
 
     context = docs.sparkSession.sparkContext
     weights = np.zeros((2**settings.table_bits, CLASSES), np.float32)
-    uses = np.zeros(len(weights))
+    uses = np.zeros(len(weights), np.float32)
     for epoch in range(settings.epochs):
         share = rows.where(f"pmod(xxhash64(doc_id), {settings.epochs}) = {epoch}").select("text")
         learners = share.coalesce(_LEARNERS_PER_CORE * context.defaultParallelism)
@@ -111,11 +114,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_head(batches: Batches) -> Batches:
         head, head_counts, classes, weights = shared.value
-        maxent = Maxent(features, *classes, weights)
+        maxent, vocabulary = Maxent(features, *classes, weights), Vocabulary(head)
         base = np.append(np.log10(head_counts + 0.5), 0)
         for batch in slices(batches):
             distinct, token, bounds = _tokens(batch["text"])
-            words = _head_numbers(distinct, head)[token]
+            words = vocabulary.numbers(distinct)[token]
             is_rare = words == len(head)
             rare_offsets = offsets_of(is_rare)[bounds].astype(np.int32)
             columns = {
@@ -168,11 +171,6 @@ def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pa.concat_arrays([distinct, _END]), token, words.bounds + np.arange(len(words.bounds))
 
 
-def _head_numbers(tokens: pa.Array, head: pa.Array) -> np.ndarray:
-    """Each token's position in `head`. The position after its end stands for the rare class."""
-    return pc.index_in(tokens, head).fill_null(len(head)).to_numpy()
-
-
 def _tally_tokens(batches: Batches) -> Batches:
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct, token, _ = _tokens(batch["text"])
@@ -201,17 +199,20 @@ def _mixed_changes(
     def learn(batches: Batches) -> Batches:
         head, classes, weights, earlier_uses = start.value
         maxent, uses = Maxent(settings.features, *classes, weights.copy()), earlier_uses.copy()
+        vocabulary = Vocabulary(head)
         for batch in slices(batches):
             distinct, token, bounds = _tokens(batch["text"])
-            maxent.learn(_head_numbers(distinct, head)[token], bounds, uses, settings.learning_rate)
+            maxent.learn(vocabulary.numbers(distinct)[token], bounds, uses, settings.learning_rate)
         uses = (uses - earlier_uses).reshape(-1, block_rows)
-        yield as_batch(np.arange(len(uses)), uses, maxent.weights - weights).filter(uses.any(axis=1))
+        blocks = as_batch(np.arange(len(uses)), uses, maxent.weights - weights)
+        yield blocks.filter(uses.any(axis=1))
 
     def average(batches: Batches) -> Batches:
         sums: dict[int, tuple] = {}
         for block, (uses, change) in (row for batch in batches for row in unpacked(batch)):
             tasks, all_uses, weighted = sums.get(block, (0, 0, 0))
-            sums[block] = tasks + 1, all_uses + uses, weighted + uses[:, None] * change.astype(float)
+            uses = uses.astype(np.float64)
+            sums[block] = tasks + 1, all_uses + uses, weighted + uses[:, None] * change
         for block, (tasks, uses, weighted) in sums.items():
             yield as_batch(np.array([block]), uses / tasks, weighted / np.maximum(uses, 1)[:, None])
 

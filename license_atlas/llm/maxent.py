@@ -61,38 +61,41 @@ class Maxent:
     def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Of each word, given the words before it in its text."""
         result = np.empty(len(words))
-        for step, token, divided, slot, rows in self._choices(words, bounds):
-            chance = self._softmax(divided, rows)[np.arange(len(slot)), slot]
-            result[step] = np.bincount(token, np.log10(chance))
+        for step, token, divided, chosen, rows in self._choices(words, bounds):
+            odds, totals = self._odds(divided, self.weights.take(rows, axis=0))
+            result[step] = np.bincount(token, np.log10(odds.take(chosen) / totals))
         return result
 
     def learn(
         self, words: np.ndarray, bounds: np.ndarray, uses: np.ndarray, learning_rate: float
     ) -> None:
-        """One pass of stochastic gradient ascent. A row's steps shrink as its `uses` add up."""
-        # Seen as complex numbers, two weights are updated for the price of one.
-        cells = self.weights.view(np.complex64).reshape(-1)
-        cells_of_row = np.arange(CLASSES // 2)
-        for _, _, divided, slot, rows in self._choices(words, bounds):
-            gradient = -self._softmax(divided, rows)
-            gradient[np.arange(len(slot)), slot] += 1
-
-            earlier = uses[rows]
-            np.add.at(uses, rows.ravel(), 1.0)
-            # Uses within one step all see the same weights, so they must not overshoot together.
-            damping = 1 / learning_rate + earlier / CLASSES + (uses[rows] - earlier) / 2
-            for row, rate in zip(rows, (1 / damping).astype(np.float32), strict=True):
-                change = (gradient * rate[:, None]).view(np.complex64)
-                targets = row[:, None] * len(cells_of_row) + cells_of_row
-                np.add.at(cells, targets.ravel(), change.ravel())
-
-    def _softmax(self, divided: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        logits = self.weights.take(rows, axis=0).sum(axis=0).clip(-20, 20)
-        odds = np.exp(logits + self._log_frequency.take(divided, axis=0))
-        return odds / (odds @ np.ones((CLASSES, 1), np.float32))
+        """One pass of stochastic gradient ascent. A row's steps shrink as its `uses` add up.
+
+        As in lock-free training (Recht et al., "Hogwild!", 2011), updates of one row within a step
+        overwrite each other. That affects the commonest rows, and keeps them from overshooting.
+        """
+        whole_row = np.dtype((np.void, self.weights[0].nbytes))
+        for _, _, divided, chosen, rows in self._choices(words, bounds):
+            active, earlier = self.weights.take(rows, axis=0), uses.take(rows)
+            odds, totals = self._odds(divided, active)
+            gradient = np.einsum("ij,i->ij", odds, -1 / totals)
+            gradient.reshape(-1)[chosen] += 1
+
+            rates = (1 / (1 / learning_rate + earlier / CLASSES)).astype(np.float32)
+            active += np.einsum("ij,fi->fij", gradient, rates)
+            self.weights.view(whole_row).put(rows, active.view(whole_row))
+            uses.put(rows, earlier + 1)
+
+    def _odds(self, divided: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each choice's softmax, as its numerators and their sum."""
+        logits = self._log_frequency.take(divided, axis=0)
+        for weights in active:
+            logits += weights
+        odds = np.exp(logits, out=logits)
+        return odds, odds @ np.ones(CLASSES, np.float32)
 
     def _choices(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Per step of tokens, every choice's token, class divided, slot taken and weight rows."""
+        """Per step of tokens, every choice's token, class divided, cell taken and weight rows."""
         histories = self._history_hashes(words, bounds)
         first_class = len(self._place) - len(self._log_frequency)
         for start in range(0, len(words), _TOKENS_PER_STEP):
@@ -106,10 +109,11 @@ class Maxent:
                 place = self._place[first_class + place // CLASSES]
                 token, place = token[place >= 0], place[place >= 0]
 
-            token = np.concatenate(tokens)
-            divided, slot = np.divmod(np.concatenate(places), CLASSES)
+            token, place = np.concatenate(tokens), np.concatenate(places)
+            divided = place // CLASSES
+            chosen = place + CLASSES * (np.arange(len(place)) - divided)
             rows = (histories[:, step].take(token, axis=1) + divided) & (len(self.weights) - 1)
-            yield step, token, divided, slot, rows
+            yield step, token, divided, chosen, rows
 
     def _history_hashes(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         position = ranges(np.zeros_like(bounds[1:]), np.diff(bounds))
