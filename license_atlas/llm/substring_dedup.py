@@ -1,13 +1,13 @@
 """Removing every passage that occurs more than once in a corpus.
 
-1. A survey finds the common words, which get short codes, and the crowded minimisers.
+1. A first pass finds the common words, which get short codes, and the crowded minimisers.
 2. Windows go to the bucket of their minimiser as packed super-k-mers. Those of a crowded minimiser
    go one by one to buckets of their own hash instead, and a task sends each of them only once.
 3. A bucket sorts its windows and reports the runs of those that occur *once*. So nothing has to be
    sent back to the many places where a common window occurs.
 4. The gaps between a document's runs are its repeated windows, and only then do texts move.
 
-The survey decides only how windows travel. The result is exact whatever it finds.
+The first pass decides only how windows travel. The result is exact whatever it finds.
 """
 
 from collections.abc import Iterator
@@ -90,10 +90,10 @@ def _lone_runs(rows: DataFrame, window: int, crowded_windows: int) -> DataFrame:
     """Runs of windows that occur once, and an empty run after the last window of each document."""
     phrase = min(MINIMISER_WORDS, window)
     context = rows.sparkSession.sparkContext
-    survey = context.broadcast(_survey(rows, window, phrase, crowded_windows))
+    routing = context.broadcast(_first_pass(rows, window, phrase, crowded_windows))
 
     def ship(batches: Batches) -> Batches:
-        return _Shipper(window, phrase, *survey.value).ship(batches)
+        return _Shipper(window, phrase, *routing.value).ship(batches)
 
     def count(batches: Batches) -> Batches:
         for batch in whole_groups(slices(batches, "packed"), "bucket"):
@@ -114,7 +114,7 @@ def _lone_runs(rows: DataFrame, window: int, crowded_windows: int) -> DataFrame:
     )
 
 
-def _survey(
+def _first_pass(
     rows: DataFrame, window: int, phrase: int, crowded_windows: int
 ) -> tuple[pa.Array, pa.Array]:
     """The commonest words and the crowded minimisers, counted where a task sees them recur."""
