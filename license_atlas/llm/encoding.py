@@ -22,10 +22,12 @@ Encoded = Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 # A task remembers the words that it meets first, among which are all the common ones.
 _REMEMBERED_WORDS = 2**18
-_WORDS_PER_CALL = 2**12
+_REMEMBERED_WORD_BYTES = 32
+_WORDS_PER_CALL = 2**8
 
 # Bytes that cannot be the first of a white-space character in UTF-8.
 _STARTS_WORD = (np.arange(256) > SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_PAUSES = ".,\n"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -52,7 +54,7 @@ def map_encoded(
 class Encoder:
     """Gives the tokenizer's own ids, but runs its merges only once for a word that recurs.
 
-    That is possible for byte-level BPE, whose tokens never reach across the space before a word.
+    That is possible for byte-level BPE, whose tokens never reach from one word into the next.
     Other kinds of tokenizer are handed the whole texts.
     """
 
@@ -71,12 +73,7 @@ class Encoder:
             return self._encode_whole(batch.to_pylist())
 
         data, text_offsets = to_bytes(batch)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _token_borders(data, text_offsets)
         parts = from_bytes(data, cuts).dictionary_encode()
         ids, offsets = to_bytes(self._ids_of(parts.dictionary).take(parts.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
@@ -86,14 +83,16 @@ class Encoder:
         data, offsets = to_bytes(distinct)
         starts, sizes = offsets[:-1], np.diff(offsets)
         second = data[starts + (sizes > 1)]
-        is_word = (data[starts] == SPACE) & _STARTS_WORD[second] & (sizes <= 32)
+        is_short = sizes <= _REMEMBERED_WORD_BYTES
+        is_word = (data[starts] == SPACE) & _STARTS_WORD[second] & is_short
 
         ids = np.fromiter(map(self._known.get, parts), object, len(parts))
-        new = is_word & ~ids.astype(bool)
-        ids[new] = _as_objects(*self._encode_words(parts[new], sizes[new]))
+        new = ~ids.astype(bool)
+        words, others = new & is_word, new & ~is_word
+        ids[words] = _as_objects(*self._encode_words(parts[words], sizes[words]))
+        ids[others] = _as_objects(*self._encode_whole([part.decode() for part in parts[others]]))
         if len(self._known) < _REMEMBERED_WORDS:
-            self._known.update(zip(parts[new], ids[new], strict=True))
-        ids[~is_word] = _as_objects(*self._encode_whole([p.decode() for p in parts[~is_word]]))
+            self._known.update(zip(parts[new & is_short], ids[new & is_short], strict=True))
         return pa.array(ids, pa.large_binary())
 
     def _encode_words(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,6 +108,25 @@ class Encoder:
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(sizes)
 
 
+def _token_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Offsets at which texts can be cut without changing their byte-level tokens.
+
+    These lie before the space that leads a word, between a letter and a pause, and between a lone
+    line feed and a letter. Only ASCII letters are trusted to be letters.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_pause = np.logical_or.reduce([data == ord(pause) for pause in _PAUSES])
+    is_cut[1:-1] = is_letter[:-1] & is_pause[1:]
+
+    feeds = np.flatnonzero((data[1:-1] == ord("\n")) & is_letter[2:]) + 1
+    is_cut[feeds[(data[feeds - 1] > SPACE) & (data[feeds - 1] < 0x80)] + 1] = True
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 def _as_objects(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     offsets = offsets * ID_TYPE.itemsize
     return np.fromiter(cut_bytes(ids, offsets[:-1], offsets[1:]), object, len(offsets) - 1)
@@ -126,7 +144,8 @@ def _byte_level_token_sizes(definition: dict) -> np.ndarray | None:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in added)
+        and not any(token[key] for token in added for key in ("lstrip", "rstrip", "single_word"))
+        and all(set(token["content"]).isdisjoint(f" {_PAUSES}") for token in added)
     )
     if not plain:
         return None

@@ -27,7 +27,7 @@ from tests.llm.corpora import documents, identified, odd_rows, sample_rows
 from tests.support import data_dir, frame, rows_of
 
 BLANKS = "  \n\t\r\x1c\x85\xa0\N{OGHAM SPACE MARK}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
-FRAGMENTS = [*BLANKS, *"a1.é日あ🙂", "'s", " the", "<|endoftext|>", "x" * 40]
+FRAGMENTS = [*BLANKS, *"a1.,é日あ🙂", "'s", " the", ".\nA", "<|endoftext|>", "x" * 40]
 
 
 @cache
