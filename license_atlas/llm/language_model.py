@@ -89,7 +89,8 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
 
     context = docs.sparkSession.sparkContext
     weights = np.zeros((2**settings.table_bits, CLASSES), np.float32)
-    uses = np.zeros(len(weights), np.float32)
+    # Single precision would stop counting a common row's uses at 2**24.
+    uses = np.zeros(len(weights), np.float64)
     for epoch in range(settings.epochs):
         share = rows.where(f"pmod(xxhash64(doc_id), {settings.epochs}) = {epoch}").select("text")
         learners = share.coalesce(_LEARNERS_PER_CORE * context.defaultParallelism)

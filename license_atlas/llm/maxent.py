@@ -71,20 +71,39 @@ class Maxent:
     ) -> None:
         """One pass of stochastic gradient ascent. A row's steps shrink as its `uses` add up.
 
-        As in lock-free training (Recht et al., "Hogwild!", 2011), updates of one row within a step
-        overwrite each other. That affects the commonest rows, and keeps them from overshooting.
+        All gradients of a row within a step are added up. They see the same weights, so they are
+        damped by their number, which keeps them from overshooting together.
         """
-        whole_row = np.dtype((np.void, self.weights[0].nbytes))
         for _, _, divided, chosen, rows in self._choices(words, bounds):
             active, earlier = self.weights.take(rows, axis=0), uses.take(rows)
             odds, totals = self._odds(divided, active)
             gradient = np.einsum("ij,i->ij", odds, -1 / totals)
             gradient.reshape(-1)[chosen] += 1
 
-            rates = (1 / (1 / learning_rate + earlier / CLASSES)).astype(np.float32)
-            active += np.einsum("ij,fi->fij", gradient, rates)
-            self.weights.view(whole_row).put(rows, active.view(whole_row))
-            uses.put(rows, earlier + 1)
+            np.add.at(uses, rows.ravel(), 1.0)
+            in_step = uses.take(rows) - earlier
+            rates = (1 / (1 / learning_rate + earlier / CLASSES + in_step / 2)).astype(np.float32)
+            changes = np.einsum("ij,fi->fij", gradient, rates)
+            self._add(rows, active, changes, repeated=np.flatnonzero(in_step > 1))
+
+    def _add(
+        self, rows: np.ndarray, active: np.ndarray, changes: np.ndarray, repeated: np.ndarray
+    ) -> None:
+        """Add `changes` to `rows`, whose weights are `active`. Both arrays are used up.
+
+        Writing a row back whole is fastest, but would keep only one change of a `repeated` row.
+        """
+        changes, active = changes.reshape(-1, CLASSES), active.reshape(-1, CLASSES)
+        to_sum = changes.take(repeated, axis=0)
+        changes[repeated] = 0
+        active += changes
+        whole_row = np.dtype((np.void, self.weights[0].nbytes))
+        self.weights.view(whole_row).put(rows, active.view(whole_row))
+
+        # Seen as complex numbers, two weights are updated for the price of one.
+        cells = self.weights.view(np.complex64)
+        targets = rows.take(repeated)[:, None] * cells.shape[1] + np.arange(cells.shape[1])
+        np.add.at(cells.reshape(-1), targets.ravel(), to_sum.view(np.complex64).ravel())
 
     def _odds(self, divided: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each choice's softmax, as its numerators and their sum."""

@@ -69,6 +69,33 @@ def test_the_probabilities_of_all_next_words_add_up_to_one(vocabulary):
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def after_one_step(first_words, counts, table_rows):
+    """The model and its `uses` after one step over texts of a single word each."""
+    weights, uses = np.zeros((table_rows, CLASSES), np.float32), np.zeros(table_rows)
+    model = Maxent(SMALL.features, *build_classes(counts), weights)
+    model.learn(first_words, np.arange(len(first_words) + 1), uses, SMALL.learning_rate)
+    return model, uses
+
+
+@pytest.mark.parametrize("common", [0, 1, 99])
+def test_every_gradient_of_a_row_within_a_step_counts(common):
+    first_words = np.array([0] * common + [1])
+    model, uses = after_one_step(first_words, np.ones(CLASSES), 2**12)
+    assert uses[uses > 0].tolist() == [len(first_words)] * len(SMALL.features)
+
+    gradient = np.bincount(first_words, minlength=CLASSES) - len(first_words) / CLASSES
+    expected = gradient / (1 / SMALL.learning_rate + len(first_words) / 2)
+    for row in model.weights[uses > 0]:
+        assert row == pytest.approx(expected, abs=1e-5)
+
+
+def test_the_order_of_texts_within_a_step_does_not_matter():
+    first_words, counts = np.random.default_rng(0).integers(300, size=500), np.arange(1, 301)
+    forward, _ = after_one_step(first_words, counts, 2**5)
+    backward, _ = after_one_step(first_words[::-1], counts, 2**5)
+    assert forward.weights == pytest.approx(backward.weights, abs=1e-5)
+
+
 def test_no_rows(spark):
     model = train_language_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).isEmpty()
