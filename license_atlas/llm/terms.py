@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from license_atlas.llm.batches import Batches, offsets_of, owners, ranges, slices
 from license_atlas.llm.counting import combined
 from license_atlas.llm.words import split_words
-from license_atlas.operators.groups import aggregate, first_per_key
+from license_atlas.operators.groups import aggregate
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -28,6 +28,11 @@ _MIN_EVIDENCE = 4.0
 _MIN_OWN_EVIDENCE = 4.0
 _MIN_PRECISION = 0.6
 
+_SHINGLE_WORDS = 5
+_MIN_HASHES = 16
+_PROPOSING_HASHES = 4
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Terms:
     """The terms of a batch of texts."""
@@ -65,52 +70,84 @@ class Terms:
         pairs, counts = np.unique(text << 32 | term, return_counts=True)
         return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
-    def families(self) -> np.ndarray:
-        """The lowest hash of each text's word pairs, which its near copies mostly share."""
+    def signatures(self) -> np.ndarray:
+        """A row of independent min-hashes of each text's shingles.
+
+        A text that is shorter than a shingle is one shingle.
+        """
         spelled = self._words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self._word]
-        hashes[1:] += 3 * hashes[:-1] * (self._text[1:] == self._text[:-1])
-        lowest = np.full(len(self.words_per_text), np.iinfo(np.int64).max)
-        np.minimum.at(lowest, self._text, hashes.view(np.int64))
-        return lowest
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)[self._word]
+        sizes = self.words_per_text
+        position, shingles = ranges(np.zeros_like(sizes), sizes), np.zeros_like(words)
+        for back in range(_SHINGLE_WORDS):
+            shingles = _mixed(shingles ^ np.roll(words, back) * (position >= back))
+        whole = position + 1 >= np.minimum(sizes, _SHINGLE_WORDS)[self._text]
+        text, shingles = self._text[whole], shingles[whole]
+
+        lowest = np.full((_MIN_HASHES, len(sizes)), np.iinfo(np.int64).max)
+        for row in lowest:
+            shingles = _mixed(shingles)
+            np.minimum.at(row, text, shingles.view(np.int64))
+        return lowest.T
+
+
+def families(signatures: np.ndarray) -> np.ndarray:
+    """A number for each text, which its exact copies share and its near copies mostly do.
+
+    Texts that agree on all of the first few min-hashes are compared with one of them. Those join
+    its family that also agree with it on half of the others, so a shared passage is not enough.
+    """
+    different, text = np.unique(signatures, axis=0, return_inverse=True)
+    proposing, others = np.hsplit(different, [_PROPOSING_HASHES])
+    _, first, group = np.unique(proposing, axis=0, return_index=True, return_inverse=True)
+    similar = (others == others[first[group]]).mean(axis=1) >= 0.5
+    return np.where(similar, first[group], np.arange(len(different)))[text]
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    return (hashes ^ hashes >> 32) * _ODD
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Examples with a `label` from 0 to 1, and the `count` of each `term` in each `example`."""
+    """Examples with a `label` from 0 to 1, and the `count` of each `term` in each `example`.
+
+    Near copies of one class share a `weight` of 1, so that copying a text adds no evidence.
+    """
 
     terms: pa.Array
     label: np.ndarray
+    weight: np.ndarray
     words: np.ndarray
     example: np.ndarray
     term: np.ndarray
     count: np.ndarray
 
     def support(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per term, the positive examples that hold it and all that do."""
-        size = len(self.terms)
-        positives = np.bincount(self.term, self.label[self.example], minlength=size)
-        return positives, np.bincount(self.term, minlength=size)
+        """Per term, the weight of the positive examples that hold it and of all that do."""
+        size, weight = len(self.terms), self.weight[self.example]
+        positives = np.bincount(self.term, weight * self.label[self.example], minlength=size)
+        return positives, np.bincount(self.term, weight, minlength=size)
 
     def only(self, chosen: np.ndarray) -> "Examples":
         """The same examples, with the terms for which `chosen` is true."""
         kept, renumbered = chosen[self.term], offsets_of(chosen)[self.term]
         cells = self.example[kept], renumbered[kept], self.count[kept]
-        return Examples(self.terms.filter(chosen), self.label, self.words, *cells)
+        return Examples(self.terms.filter(chosen), self.label, self.weight, self.words, *cells)
 
 
 def telling_terms(sample: DataFrame, given: pa.Array) -> Examples:
     """Describe a bounded sample of `text` and `label` by its telling terms and the `given` ones.
 
-    Terms that may be mostly positive beyond chance are fetched with their examples, one example for
-    each family of near copies. No word matches more than one of the terms that are returned.
+    Terms that may be mostly positive beyond chance are fetched with every example of the sample. No
+    word matches more than one of the terms that are returned.
     """
     examples = _fetch_examples(sample, pa.concat_arrays([_propose(sample), given]).unique().sort())
     chosen = examples.only(_stand_alone(examples) | np.asarray(pc.is_in(examples.terms, given)))
     return chosen.only(_not_covered_by_stem(chosen.terms.to_pylist()))
 
 
-def _bar(examples: int) -> float:
+def _bar(examples: float) -> float:
     return math.log(examples + 1) + _MIN_EVIDENCE
 
 
@@ -156,7 +193,7 @@ def _fetch_examples(sample: DataFrame, terms: pa.Array) -> Examples:
             text, term, count = found.count(shared.value)
             offsets = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
             columns = {
-                "family": found.families(),
+                "signature": pa.array(list(found.signatures()), pa.list_(pa.int64())),
                 "label": batch["label"],
                 "words": found.words_per_text,
                 "term": pa.ListArray.from_arrays(offsets, term),
@@ -164,13 +201,17 @@ def _fetch_examples(sample: DataFrame, terms: pa.Array) -> Examples:
             }
             yield pa.record_batch(columns)
 
-    schema = "family long, label double, words long, term array<long>, count array<long>"
-    described = sample.mapInArrow(describe, schema).selectExpr("*", "label >= 0.5 AS positive")
-    table = first_per_key(described, ["family", "positive"], ["words"]).toArrow()
-    table = table.sort_by([("family", "ascending"), ("positive", "ascending")])
+    schema = "signature array<long>, label double, words long, term array<long>, count array<long>"
+    table = sample.mapInArrow(describe, schema).toArrow()
+    family = families(pc.list_flatten(table["signature"]).to_numpy().reshape(-1, _MIN_HASHES))
+    order = np.lexsort([table["words"].to_numpy(), table["label"].to_numpy(), family])
+    table = table.take(order)
+    label = table["label"].to_numpy()
+    group = 2 * family[order] + (label >= 0.5)
+    weight = 1 / np.bincount(group)[group]
     example = owners(pc.list_value_length(table["term"]).to_numpy())
     cells = (pc.list_flatten(table[name]).to_numpy() for name in ("term", "count"))
-    return Examples(terms, table["label"].to_numpy(), table["words"].to_numpy(), example, *cells)
+    return Examples(terms, label, weight, table["words"].to_numpy(), example, *cells)
 
 
 def _stand_alone(examples: Examples) -> np.ndarray:
@@ -179,14 +220,16 @@ def _stand_alone(examples: Examples) -> np.ndarray:
     The harmless words of a positive text that is copied with many small edits fail that test. A
     relative of a chosen term needs only half the evidence, because far fewer of those are tried.
     """
-    base = (examples.label.sum() + 1) / (len(examples.label) + 2)
+    positive_weight, size = examples.weight * examples.label, examples.weight.sum()
+    base = (positive_weight.sum() + 1) / (size + 2)
     positives, totals = examples.support()
     evidence = _evidence(positives, totals, base)
-    by_term = np.split(examples.example[np.argsort(examples.term)], np.cumsum(totals))
+    cells_until = np.cumsum(np.bincount(examples.term, minlength=len(totals)))
+    by_term = np.split(examples.example[np.argsort(examples.term)], cells_until)
     cells_from = np.searchsorted(examples.example, np.arange(len(examples.label) + 1))
 
     chosen = np.zeros(len(totals), bool)
-    bar, chosen_stems = _bar(len(examples.label)), set()
+    bar, chosen_stems = _bar(size), set()
     strong = np.flatnonzero(evidence >= bar / 2)
     lengths = pc.utf8_length(examples.terms).to_numpy()
     for term in strong[np.lexsort([-lengths[strong], -evidence[strong]])]:
@@ -196,7 +239,7 @@ def _stand_alone(examples: Examples) -> np.ndarray:
         holders = by_term[term]
         cells = ranges(cells_from[holders], cells_from[holders + 1] - cells_from[holders])
         cells = cells[chosen[examples.term[cells]]]
-        shared = np.bincount(examples.term[cells], examples.label[examples.example[cells]])
+        shared = np.bincount(examples.term[cells], positive_weight[examples.example[cells]])
         explained = shared.max(initial=0)
         own = _evidence(positives[term] - explained, totals[term] - explained, base)
         if own >= _MIN_OWN_EVIDENCE:

@@ -176,7 +176,7 @@ def _fit_classifier(examples: Examples) -> Classifier:
     penalty = np.append(np.full(terms, _PENALTY), np.full(3, _SHARED_PENALTY))
     weights, momentum, scale = assumed.copy(), 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        errors = _predict(weights, rows, columns, values) - examples.label
+        errors = examples.weight * (_predict(weights, rows, columns, values) - examples.label)
         gradient = np.bincount(columns, errors[rows] * values, len(weights))
         gradient = gradient + penalty * (weights - assumed)
         momentum = 0.9 * momentum + 0.1 * gradient

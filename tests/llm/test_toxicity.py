@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from license_atlas.llm import queries
 from license_atlas.llm.label_model import fit_label_model
+from license_atlas.llm.terms import Terms, families, telling_terms
 from license_atlas.llm.toxicity import toxicity_score, train_toxicity, without_toxic
 from tests.llm.corpora import documents, identified, odd_rows, prose
 from tests.support import data_dir, frame, rows_of
@@ -53,6 +55,23 @@ def test_unknown_insults_are_learned_and_the_words_of_a_much_copied_text_are_not
     assert flagged(docs, train_toxicity(docs, by_hand, max_examples=2000)) == set(range(1800, 3000))
 
 
+def test_texts_that_share_only_a_passage_are_not_a_family():
+    footer = prose("footer", 15)
+    texts = [f"{prose(n, 100)} {footer}" for n in range(300)] + ["", "so", "so long", "so far"]
+    found = families(Terms(pa.array(texts + texts[::-1])).signatures()).tolist()
+    assert len(set(found)) == len(texts) and found == found[::-1]
+
+
+def test_near_copies_share_a_weight_and_none_is_dropped(spark):
+    text = prose(0, 2000)
+    rows = [(text, 1.0)] * 3 + [(f"{text} grobnik", 1.0), (text, 0.0), (prose(1, 50), 1.0)]
+    sample = frame(spark, "text string, label double", rows)
+    examples = telling_terms(sample, pa.array(["grobnik "], pa.large_string()))
+    assert len(examples.label) == len(rows)
+    assert sorted(examples.weight) == [0.25] * 4 + [1, 1]
+    assert examples.support()[0][examples.terms.to_pylist().index("grobnik ")] == 0.25
+
+
 def test_odd_rows_and_useless_labels(spark):
     rows = odd_rows() + [(20, "You are a STUPID, worthless idiot!!!"), (21, "Take out the trash.")]
     docs = documents(spark, rows)
