@@ -4,6 +4,7 @@ Everything here is DataFrame operations, and only license wording and paths are
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,25 +17,18 @@ from license_atlas.sources.scratch import stage
 
 UNRECOGNIZED = "NOASSERTION"
 
+_DIGITS = 9
+
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 
-# Parts of words that license wording can hardly do without.
-_CUES = [
-    "licens",
-    "licenc",
-    "copyright",
-    "rights reserved",
-    "warrant",
-    "permission",
-    "distribut",
-    "released",
-    "creative commons",
-    "cc by",
-    "cc0",
-    "gpl",
-]
 _SENTENCE_END = r"\R|(?<=[.!?])\s+(?=\p{Lu})"
 
+# A version such as 2.0 is one word, and the two spellings of "license" are the same word.
+_WORDS = r"""regexp_extract_all(
+    replace(lower(passage), 'licenc', 'licens'), r'\d+(?:\.\d+)?|\p{L}+', 0)"""
+_TERMS = """concat(words, array_compact(
+    zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))))"""
+
 
 def scan_licenses(
     files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.6
@@ -44,6 +38,7 @@ def scan_licenses(
     - `origin` is "text" if the file's own wording has a TF-IDF cosine of `min_similarity` or more
       with one of the `templates`, which are pairs of a license and its wording. A license comes
       before a mere "all rights reserved", then the higher `similarity`, then the later name.
+      A single term in common with a longer template is a match only for a whole license file.
     - It is "directory" if the license is that of the license file `license_path`, in the nearest
       directory at or above the file that has one. Of several there, the same order picks one.
     - Otherwise it is "none", and the other columns are null.
@@ -51,7 +46,9 @@ def scan_licenses(
     A license file that matches nothing is `UNRECOGNIZED`, and passes that on rather than letting a
     license from higher up through. A file without a path inherits nothing.
     """
-    scanned = stage(_with_passages(files))
+    index = _template_index(files.sparkSession, templates)
+    vocabulary = [term for (term,) in index.select("term").collect()]
+    scanned = stage(_with_passages(files, vocabulary, min_similarity))
     matched = scanned.drop("passages").join(
         _best_matches(scanned, templates, min_similarity), "row", "left"
     )
@@ -69,27 +66,50 @@ def scan_licenses(
     ).select("doc_id", "path", "found.*", "origin")
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _may_match(vocabulary: Sequence[str], min_similarity: float) -> str:
+    """For each of the `sentences`, whether it has enough of the templates' terms to match one.
+
+    A squared cosine is at most the share of the sentence's squared length that lies on known terms.
+    That share is never underestimated: no term has a higher idf than an unknown one, and a term
+    that occurs n times has a squared `tf` of at least 1 and at most 2n - 1.
+    """
+    # Terms hold only letters, digits, points and spaces, so they need no escaping.
+    listed = ", ".join(f"'{term}'" for term in vocabulary) or "NULL"
+    share = max(min_similarity - 10**-_DIGITS, 0) ** 2
+    steps = [
+        f"passage -> {_WORDS}",
+        f"words -> if(exists(words, word -> word IN ({listed})), {_TERMS}, array())",
+        f"""terms -> named_struct('known', filter(terms, term -> term IN ({listed})),
+                                  'different', size(array_distinct(terms)))""",
+        """s -> named_struct('known', size(s.known), 'different', s.different,
+                             'repeats', size(s.known) - size(array_distinct(s.known)))""",
+        f"n -> n.known > 0 AND n.known + n.repeats >= {share}D * (n.different + 2 * n.repeats)",
+    ]
+    return reduce("transform({}, {})".format, steps, "sentences")
+
+
+def _with_passages(files: DataFrame, vocabulary: Sequence[str], min_similarity: float) -> DataFrame:
     """Reduce each file to its `directory` and the `passages` to compare with the templates.
 
-    These are each sentence with a cue, wherever it stands; the header, which is those sentences
-    together with what lies closely between them; and the whole text of a license file.
+    These are first the whole text of a license file; then each sentence that may match; and the
+    blocks that those sentences form with what lies closely between them, singly and together.
     """
-    has_cue = " OR ".join(f"contains(lowered, '{cue}')" for cue in _CUES)
-    between_cues = " AND ".join(f"(get(cued, i {by} 1) OR get(cued, i {by} 2))" for by in "-+")
-    passages = f"""array_distinct(array_compact(concat(
+    between = " AND ".join(f"(get(cued, i {by} 1) OR get(cued, i {by} 2))" for by in "-+")
+    # No sentence holds a line break, so one can stand for each sentence outside the blocks.
+    marked = f"transform(sentences, (sentence, i) -> if(cued[i] OR {between}, sentence, chr(10)))"
+    blocks = rf"transform(split(array_join({marked}, ' '), r'\n\s*'), block -> trim(block))"
+    passages = """array_distinct(array_compact(concat(
+        array(if(is_license_file, text, NULL)),
         filter(sentences, (sentence, i) -> cued[i]),
-        array(array_join(filter(sentences, (sentence, i) -> cued[i] OR {between_cues}), ' '),
-              if(is_license_file, text, NULL)))))"""
-    worth_splitting = F.expr(f"is_license_file OR {has_cue}")
+        blocks,
+        array(array_join(blocks, ' ')))))"""
     return (
         texts(files, "path")
         .withColumn("is_license_file", F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)))
         .withColumn("parts", F.filter(F.split("path", "/"), lambda part: ~part.isin("", ".")))
-        .withColumn("lowered", F.lower("text"))
-        .withColumn("sentences", F.when(worth_splitting, F.split("text", _SENTENCE_END)))
-        .selectExpr("*", "transform(sentences, sentence -> lower(sentence)) AS cued")
-        .withColumn("cued", F.expr(f"transform(cued, lowered -> {has_cue})"))
+        .withColumn("sentences", F.split("text", _SENTENCE_END))
+        .withColumn("cued", F.expr(_may_match(vocabulary, min_similarity)))
+        .withColumn("blocks", F.array_remove(F.expr(blocks), ""))
         .selectExpr(
             "monotonically_increasing_id() AS row",
             "doc_id",
@@ -103,13 +123,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
 
 def _term_frequencies(passages: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The damped frequency `tf` of each word and pair of neighboring words in each `passage`."""
-    # A version such as 2.0 is one word, and the two spellings of "license" are the same word.
-    plain = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(plain, F.lit(r"\d+(?:\.\d+)?|\p{L}+"), 0)
-    pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
-    terms = passages.select(*keys, words.alias("words")).selectExpr(
-        *keys, f"explode(concat(words, array_compact({pairs}))) AS term"
-    )
+    words = passages.selectExpr(*keys, f"{_WORDS} AS words")
+    terms = words.selectExpr(*keys, f"explode({_TERMS}) AS term")
     return aggregate(terms, [*keys, "term"], "1 + ln(count(*)) AS tf")
 
 
@@ -137,8 +152,10 @@ def _best_matches(
     scanned: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
 ) -> DataFrame:
     """Per `row` with a match, the `license` and `similarity` of the best."""
-    passage = ["row", "number"]
-    passages = scanned.selectExpr("row", "posexplode(passages) AS (number, passage)")
+    passage = ["row", "number", "is_license_file"]
+    passages = scanned.selectExpr(
+        "row", "is_license_file", "posexplode(passages) AS (number, passage)"
+    )
     # The index is no larger than the list of templates that was passed in.
     index = F.broadcast(_template_index(scanned.sparkSession, templates))
     # A term that no template has still lengthens the passage's vector.
@@ -152,9 +169,13 @@ def _best_matches(
     products = weighted.selectExpr("*", f"value / {length} AS unit").selectExpr(
         *passage, "unit", "inline(postings)"
     )
-    cosine = "round(sum(unit * weight), 9) AS similarity"
-    close = aggregate(products, [*passage, "template", "license"], cosine).where(
-        F.col("similarity") >= min_similarity
+    cosine = f"round(sum(unit * weight), {_DIGITS}) AS similarity"
+    # In running text one shared word is no notice, unless it is all that the template has: the
+    # German sentence "Mit." is close to "MIT License".
+    whole_file = "is_license_file AND number = 0"
+    notice = f"{whole_file} OR count(*) > 1 OR round(max(weight), {_DIGITS}) = 1 AS is_notice"
+    close = aggregate(products, [*passage, "template", "license"], cosine, notice).where(
+        F.col("is_notice") & (F.col("similarity") >= min_similarity)
     )
     return _best(close.select("row", "license", "similarity"), "row")
 

@@ -1,6 +1,7 @@
 """Files get the license of their own wording, or of the nearest license file above them."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -85,6 +86,43 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
     assert rows_of(found, "license", "similarity") == [("A", pytest.approx(cosine))]
 
 
+def test_a_header_is_found_by_the_terms_of_its_template(spark):
+    code = "\n".join(f"if a in (1, 2, {n}):\n  foo()\n  bar()\n  baz()\n  go()" for n in range(500))
+    tree = {
+        "LICENSE": "MIT License",
+        "a.md": f"CC-BY-SA-4.0\n{prose(1, 50)}",
+        "b.py": f"{_TEXTS['ISC']}\n{code}",
+    }
+    found = rows_of(scan(spark, tree), "path", "license")
+    assert found == [("LICENSE", "MIT"), ("a.md", "CC-BY-SA-4.0"), ("b.py", "ISC")]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6])
+def test_a_sentence_matches_in_any_file_as_in_a_license_file(spark, min_similarity):
+    templates = [("A", "free to copy to all"), ("B", "not free to sell"), ("C", "no no no")]
+    dice, pool = random.Random(0), "free to copy all not sell no no no red blue green".split()
+    lines = [" ".join(dice.choices(pool, k=dice.randint(1, 12))) for _ in range(400)]
+    tree = {f"{name}/{n}/{name}": v for name in ("LICENSE", "a.c") for n, v in enumerate(lines)}
+    found = scan(spark, tree, templates=templates, min_similarity=min_similarity)
+    matches = rows_of(found.where("similarity IS NOT NULL"), "doc_id", "license", "similarity")
+    whole = [row for row in matches if row[0] < len(lines)]
+    others = [(n - len(lines), *rest) for n, *rest in matches[len(whole) :]]
+
+    def terms(text):
+        return {*text.split(), *pairwise(text.split())}
+
+    lone = {n for n, name, _ in whole if len(terms(lines[n]) & terms(dict(templates)[name])) == 1}
+    assert len(whole) - len(lone) > 20
+    assert [r for r in others if r[0] not in lone] == [r for r in whole if r[0] not in lone]
+
+
+def test_one_word_of_a_longer_name_is_a_notice_only_as_a_whole_license_file(spark):
+    tree = {"a/LICENSE": "MIT", "b/de.txt": "Kommst du? Mit. MIT!!", "c/a.c": "// Unlicense"}
+    tree["d/LICENSE"] = f"{prose(1, 50)}\nMit."
+    found = rows_of(scan(spark, tree), "path", "license")
+    assert found == list(zip(tree, ["MIT", None, "Unlicense", UNRECOGNIZED], strict=True))
+
+
 def test_odd_rows(spark):
     notice = (20, "other/LICENSE", "ISC License")
     rows = [(doc_id, source, text) for doc_id, text, source in odd_rows()]
