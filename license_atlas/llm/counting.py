@@ -37,13 +37,20 @@ def combined(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Batches:
 def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     """Fetch at most `limit` rows with the highest `count`, highest first.
 
-    Rows that tie for the last place are all left out. The cut-off comes from the histogram of the
-    counts, which has fewer rows than the square root of twice their sum, so nothing is sorted
-    across the cluster.
+    Rows that tie for the last place are all left out.
+    """
+    fetched = counts.where(F.col("count") > count_beyond(counts, limit)).toArrow()
+    ties = [(name, "ascending") for name in counts.columns if name != "count"]
+    return fetched.sort_by([("count", "descending"), *ties])
+
+
+def count_beyond(counts: DataFrame, limit: int) -> int:
+    """The lowest number that the `count` of no more than `limit` rows exceeds.
+
+    It comes from the histogram of the counts, which has fewer rows than the square root of twice
+    their sum, so nothing is sorted across the cluster.
     """
     histogram = counts.groupBy("count").agg(F.count("*").alias("rows")).toArrow()
     histogram = histogram.sort_by([("count", "descending")])
     beyond = histogram["count"].to_numpy()[histogram["rows"].to_numpy().cumsum() > limit]
-    fetched = counts.where(F.col("count") > int(beyond.max(initial=0))).toArrow()
-    ties = [(name, "ascending") for name in counts.columns if name != "count"]
-    return fetched.sort_by([("count", "descending"), *ties])
+    return int(beyond.max(initial=0))

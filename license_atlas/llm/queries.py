@@ -13,16 +13,23 @@ from license_atlas.llm import (
     language_model,
     mixing,
     packing,
+    quality,
     simhash,
+    spelling_variants,
     substring_dedup,
+    token_alignment,
     token_counts,
     toxicity,
 )
 from license_atlas.llm.corpus import ascii_lower, in_fold, read_table
 from license_atlas.llm.encoding import tokenizer_file
+from license_atlas.llm.text_statistics import document_statistics
+from license_atlas.sources.scratch import stage
 
 LANGUAGE_MODEL_TEST_FOLD = 1
 TOXICITY_TEST_FOLD = 0
+QUALITY_TEST_FOLD = 0
+MIN_QUALITY = 0.3
 END_ID = 2
 
 
@@ -92,6 +99,41 @@ def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("checksum"))).drop("checksum")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality, holding a fifth of the hand labels back for testing."""
+    measured = stage(document_statistics(read_table(spark, data_dir, "documents")))
+    labels, held_out = read_table(spark, data_dir, "labels"), in_fold(QUALITY_TEST_FOLD)
+    model = quality.train_quality(measured, labels.where(~held_out))
+    return quality.quality_score(measured, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
+        "ridge_score",
+    )
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the rare spellings of the words of all documents under their usual ones."""
+    return variants_of(spelling_variants.letter_runs(read_table(spark, data_dir, "documents")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align byte-level BPE with SentencePiece in all documents, and weigh their links."""
+    docs, pieces = read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(docs, tokenizer_file(), pieces, ["links", "notation"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    digested = aligned.withColumn("groups_sha256", digest).drop("notation")
+    scored = token_alignment.score_links(digested)
+    return scored.select(*scored.drop("groups_sha256").columns, "groups_sha256")
+
+
+def variants_of(uses: DataFrame) -> DataFrame:
+    """Group those words of `uses` that have six letters and occur five times, or more."""
+    words = spelling_variants.count_words(uses, min_length=6, min_count=5)
+    return spelling_variants.group_variants(words, dominance=5)
+
+
 def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     labels = read_table(docs.sparkSession, data_dir, "labels")
     return toxicity.train_toxicity(docs, labels.where(~in_fold(TOXICITY_TEST_FOLD)))
