@@ -8,6 +8,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptio
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from license_atlas.errors import ConfigurationError, JobError
 from license_atlas.geocoding.cache import DatabaseCache, GeoCache
@@ -16,8 +17,9 @@ from license_atlas.geocoding.geocoders import LiveGeocoder
 from license_atlas.learning.classifier import Classifier
 from license_atlas.learning.pretrained import by_parser, installed_parser
 from license_atlas.learning.tagger import AddressTagger
-from license_atlas.operators.feeds import rejoin_quoted_lines, with_input_order
+from license_atlas.operators.feeds import with_input_order
 from license_atlas.operators.locations import repair_keys
+from license_atlas.operators.quote_scan import rejoin_quoted_lines
 from license_atlas.operators.records import Standardizer, by_grammar, clear_markers
 from license_atlas.plans.gold import build_florida, build_texas
 from license_atlas.plans.history import rebuild_days
@@ -34,7 +36,6 @@ from license_atlas.sources.database import Database
 from license_atlas.sources.exports import CsvExport, publish_geojson
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.landed import read_landed_lines
-from license_atlas.sources.scratch import stage
 from license_atlas.sources.tables import Table, publish
 
 TOKEN_VARIABLE = "GEOCODER_ACCESS_TOKEN"
@@ -53,8 +54,10 @@ def _extracts(spark: SparkSession, args: Namespace, *names: str) -> list[DataFra
     lines = read_landed_lines(spark, args.landed, day)
     if args.quoted_line_breaks:
         broken = lines.feed.isin(args.quoted_line_breaks)
-        lines = stage(lines.where(~broken).union(rejoin_quoted_lines(lines.where(broken))))
-    layouts = {name: _LAYOUTS[name].widened() if args.wide else _LAYOUTS[name] for name in names}
+        lines = lines.where(~broken).union(rejoin_quoted_lines(lines.where(broken)))
+    layouts = {name: _LAYOUTS[name].for_whole_files() for name in names}
+    if args.wide:
+        layouts = {name: layout.widened() for name, layout in layouts.items()}
     return [
         with_input_order(ingest(lines, layout, f"{args.out}/ingested/{name}").rows, layout)
         for name, layout in layouts.items()
@@ -94,12 +97,17 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
         extracts = _extracts(spark, args, "tx_licenses", "tax_outlets")
         built = build_texas(*extracts, warehouse, standardize)
     if database:
-        # Downloaded records keep their order in plain file and line numbers.
-        nested = [name for name, kind in extracts[0].dtypes if kind.startswith(("struct", "array"))]
-        database.replace_raw(args.state, clear_markers(extracts[0].drop(*nested)))
+        database.replace_raw(args.state, _flat(clear_markers(extracts[0])))
         database.replace_gold(args.state, built.rows, GOLD[args.state])
 
 
+def _flat(records: DataFrame) -> DataFrame:
+    """Records for a SQL table: further columns as JSON, and their order as file and line alone."""
+    kinds = dict(records.dtypes)
+    as_json = {n: F.to_json(n) for n, kind in kinds.items() if kind.startswith(("array", "map"))}
+    return records.withColumns(as_json).drop(*[n for n in kinds if kinds[n].startswith("struct")])
+
+
 def _map(spark: SparkSession, args: Namespace) -> None:
     """Geocode one state's new locations and replace its export."""
     state, warehouse = args.state, Warehouse(spark, args.out)
@@ -138,8 +146,9 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load the license downloads of all days into one raw table per state."""
-    load_downloads(spark, args.landed, args.out)
+    """Load the downloads of all days into raw tables, and show files that gave nothing."""
+    loaded = load_downloads(spark, args.landed, args.out, args.state or STATES)
+    loaded.manifest.where("status != 'loaded'").show(truncate=False)
 
 
 def _rebuild_days(spark: SparkSession, args: Namespace) -> None:
@@ -243,7 +252,9 @@ def _parser() -> ArgumentParser:
     geojson.add_argument("--layer", required=True, help="location of the GeoJSON layer")
 
     command("land", _land, data).add_argument("--landed", required=True, help=landed_help)
-    command("load", _load, out).add_argument("--landed", required=True, help=landed_help)
+    load = command("load", _load, out)
+    load.add_argument("--landed", required=True, help=landed_help)
+    load.add_argument("--state", action="append", choices=STATES, help="load only this state")
     command("rebuild-days", _rebuild_days, data, out).add_argument("--day", **day, action="append")
     command("import-cache", _import_cache, out).add_argument("--table", default="geo_cache")
 

@@ -10,6 +10,9 @@ class FeedLayout:
     `feeds` are in input order, which decides which of two records is "first". Without
     `header_names` the files have no header and `columns` are positional. Such files may go on
     beyond those columns if they `can_be_wider`; each is then as wide as its first record.
+
+    A header is line 1, unless the layout `seeks_header` past empty and broken lines. Its columns
+    beyond `header_names` are dropped, unless the layout `keeps_other_columns`.
     """
 
     feeds: tuple[str, ...]
@@ -19,6 +22,12 @@ class FeedLayout:
     needs_every_column: bool = False
     is_optional: bool = False
     can_be_wider: bool = False
+    seeks_header: bool = False
+    keeps_other_columns: bool = False
+
+    def for_whole_files(self) -> "FeedLayout":
+        """The same layout for files as they were downloaded, with whatever precedes the header."""
+        return replace(self, seeks_header=True)
 
     def widened(self) -> "FeedLayout":
         """The same layout for files of any width. A header tells its file's width anyway."""
@@ -137,6 +146,7 @@ TEXAS = StateProfile(
         encoding="ISO-8859-1",
         columns=tuple(_TEXAS_HEADERS),
         header_names=tuple(_TEXAS_HEADERS.values()),
+        keeps_other_columns=True,
     ),
     categories=(
         Category("barber", type_contains=("BARBER",), subtype_is=_BARBER_SUBTYPES),

@@ -56,6 +56,14 @@ def test_refresh_from_wide_files_with_quoted_line_breaks(spark, landed, out):
     assert national(spark, out) == [("7 PEA DR APT 2", "FL", 26.5), ("9 Elm", "TX", 31.5)]
 
 
+def test_a_new_texas_column_reaches_the_snapshot_and_the_database(spark, database, landed, out):
+    file = Path(landed[1], landed[3], "practitioners", "extract.csv")
+    file.write_text("\n" + DOWNLOADS["practitioners"].replace("\n", ",COUNTY\n", 1)[:-1] + ",BELL")
+    assert cli.main(["gold", "TX", *landed, "--to-database", "--out", out]) == 0
+    assert spark.read.parquet(f"{out}/raw/TX/*").first().other_columns == {"COUNTY": "BELL"}
+    assert rows_of(database.read_raw("TX"), "other_columns") == [('{"COUNTY":"BELL"}',)]
+
+
 def test_the_stages_one_by_one_through_a_database(spark, database, landed, out):
     cached = {"address_clean": "7 PEA DR APT 2", "zip_clean": "33101.0", "lat": 25.5}
     table(spark, "geo_cache", cached).write.jdbc(database.options["url"], "geo_cache")

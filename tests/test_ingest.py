@@ -70,6 +70,7 @@ def test_each_file_is_read_by_its_own_header(spark, out):
         ("2", None, "WACO"),
     ]
     assert result.report["unreadable_files"] == 1
+    assert rows_of(result.rows, "other_columns") == [([],), ([("EXTRA", "x"), ("NAME.1", "ED")],)]
 
 
 def test_the_registry_needs_all_four_columns_and_valid_utf8(spark, out):
@@ -93,7 +94,7 @@ def test_landed_files_keep_their_bytes_and_line_order_across_blocks(spark, tmp_p
         expected += [(file_id, feed, at(day, 0), n, line) for n, line in enumerate(lines, 1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         read = read_landed_lines(spark, str(tmp_path))
-        assert rows_of(read.drop("line_id", "file_name")) == expected
+        assert rows_of(read.drop("line_id", "file_name", "line_end")) == expected
     with pytest.raises(NoInputError):
         read_landed_lines(spark, str(tmp_path), datetime.date(2025, 3, 4))
 
