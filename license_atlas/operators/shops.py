@@ -91,7 +91,7 @@ def unlicensed_outlets(outlets: DataFrame, licenses: DataFrame) -> DataFrame:
         "zip5", first_five_digits("outlet_zip")
     )
     taxed = aggregate(
-        located.where("scrubbed RLIKE '^ *[0-9]' AND zip5 IS NOT NULL"),
+        located.where("address_clean RLIKE '^[0-9]' AND zip5 IS NOT NULL"),
         place,
         "min(struct(row_ord AS outlet_ord, taxpayer_name, outlet_city)) AS first",
         "count(DISTINCT taxpayer_number) AS taxpayers",

@@ -199,9 +199,10 @@ def test_a_listing_takes_the_commonest_name_and_its_first_holder(run):
 
 def test_an_outlet_is_unlicensed_unless_a_shop_is_at_its_place(run):
     beauty = {"industry_code": "9101", "outlet_zip": "76701-1234", "taxpayer_number": "7"}
+    addresses = ["1 Oak St", "2 elm st", "The Mall", "* 123"]
     found = run(
         market.registry_only_shops,
-        tax_outlets=[{**beauty, "outlet_address": a} for a in ("1 Oak St", "2 elm st", "The Mall")],
+        tax_outlets=[{**beauty, "outlet_address": a} for a in addresses],
         tx_licenses=[shop("CURLS", "1 N Oak St"), texan("CURLS", "2 Elm St", "TX 76701")],
     )
     assert found == [("2 ELM ST", "76701", 2, None, "DALLAS", 1, 1)]
