@@ -53,3 +53,9 @@ def total_licenses(profile: StateProfile) -> Column:
     """The sum of the counts that the state includes in a location's total, nulls being 0."""
     counted = [category.count_column for category in profile.categories if category.in_total]
     return F.expr(" + ".join(f"coalesce({name}, 0)" for name in counted))
+
+
+def weight_in_total(profile: StateProfile) -> Column:
+    """What one record adds to its location's total: 1 for each counted category that it is in."""
+    counted = [category for category in profile.categories if category.in_total]
+    return sum(F.when(in_category(c, profile), 1).otherwise(0) for c in counted).cast("long")

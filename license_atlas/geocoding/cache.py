@@ -1,18 +1,46 @@
 """The append-only geocode cache that all states share, so that no address is paid for twice."""
 
+import re
+import threading
+import uuid
+from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
 from license_atlas.operators.groups import aggregate, first_per_key
-from license_atlas.operators.joins import lookup
-from license_atlas.operators.locations import REPAIRED_KEY, repair_keys
+from license_atlas.operators.joins import lookup_in_place, narrowed
+from license_atlas.operators.locations import repair_keys
 from license_atlas.profiles import STATES
 from license_atlas.schemas import KEY, POINT, schema_of
+from license_atlas.sources.buckets import bucket_of, new_bucket_count
+from license_atlas.sources.commits import Output
 from license_atlas.sources.database import Database
-from license_atlas.sources.scratch import release, stage
-from license_atlas.sources.tables import ClusteredTable
+from license_atlas.sources.files import Folder
+from license_atlas.sources.scratch import release, scratch_scope, stage
+from license_atlas.sources.tables import Table
+
+_OTHER = "other"
+_PARTITIONS = ["map_state", "bucket"]
+_STORED = (
+    schema_of(*KEY, *POINT, "origin")
+    .add("copies", LongType())
+    .add("map_state", StringType())
+    .add("bucket", IntegerType())
+)
+_FILE_VERSION = schema_of("path").add("length", LongType()).add("modificationTime", TimestampType())
+
+# With the default committer, the finished tasks of a job that was killed would be committed by the
+# next job, on top of its own copy of their rows.
+_TABLE = f"""
+    CREATE TABLE IF NOT EXISTS {{name}}
+        ({", ".join(f"{field.name} {field.dataType.simpleString()}" for field in _STORED)})
+    USING parquet OPTIONS ('mapreduce.fileoutputcommitter.algorithm.version' = 2)
+    PARTITIONED BY ({", ".join(_PARTITIONS)})
+    CLUSTERED BY ({", ".join(KEY)}) INTO {{buckets}} BUCKETS
+    LOCATION '{{location}}'"""
 
 
 def lowest_points(located: DataFrame) -> DataFrame:
@@ -33,11 +61,19 @@ def of_state(rows: DataFrame, state: str) -> DataFrame:
 class Cache(Protocol):
     """What a mapping job needs. An absent cache is empty; an unreadable one is an error."""
 
-    def rows(self, state: str) -> DataFrame:
-        """A state's cached rows as they are now, with repaired keys. Keys may repeat."""
+    def rows(self, state: str, near: DataFrame | None = None) -> DataFrame:
+        """A state's cached rows, or at least those with a key in `near`.
+
+        Keys are repaired, and may repeat.
+        """
 
     def append(self, hits: DataFrame) -> DataFrame:
-        """Add hits, whose keys are repaired, all or not at all. Returns the added rows."""
+        """Add hits, whose keys are repaired. Returns the added rows."""
+
+
+def with_cached_points(locations: DataFrame, cache: Cache, state: str) -> DataFrame:
+    """Add `lat` and `lon` to a state's locations, whose keys are repaired. A miss gets nulls."""
+    return lookup_in_place(locations, lowest_points(cache.rows(state, near=locations)), KEY)
 
 
 class DatabaseCache:
@@ -50,8 +86,9 @@ class DatabaseCache:
         """The table's rows as they are written: all, or at least those of a state."""
         return self.database.read_cache(self.table, state)
 
-    def rows(self, state: str) -> DataFrame:
-        return of_state(self.stored(state), state)
+    def rows(self, state: str, near: DataFrame | None = None) -> DataFrame:
+        cached = of_state(self.stored(state), state)
+        return cached if near is None else narrowed(cached, near, KEY)
 
     def append(self, hits: DataFrame) -> DataFrame:
         added = stage(hits.select(*KEY, *POINT))
@@ -60,57 +97,130 @@ class DatabaseCache:
 
 
 class GeoCache:
-    """The cache as a stored table, with a partition for each state and one for all others."""
+    """The cache as a bucketed Spark table, which no join or aggregate on the key has to shuffle.
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = schema_of(*KEY, *POINT, "map_state")
-        self.table = ClusteredTable(spark, path, schema, list(REPAIRED_KEY.values()), ["map_state"])
+    Each state and bucket is also a partition, so that looking for some keys reads only theirs. Keys
+    are stored repaired. A row stands for a number of equal `copies`, and has an `origin`.
 
-    def seed(self, rows: DataFrame) -> "GeoCache":
-        """Import, as they are, the rows of another cache whose keys this one lacks."""
-        if not self.table.exists():
-            self.table.append(_partitioned(rows))
+    The table is external: it lives under `path`, and is entered in the session's catalog when it is
+    first used. Rows are independent of each other, so an append that is stopped may leave some.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.imports = Table(spark, f"{path}/_imports", _FILE_VERSION)
+        self._output = Output(spark, path)
+        self._entered: set[str] = set()
+        self._entering = threading.Lock()
+
+    def import_files(self, files: Sequence[str]) -> "GeoCache":
+        """Add the rows of another cache's Parquet files whose keys this one lacks.
+
+        Each file's path, size and time are recorded, and it is read again only if they change.
+        """
+        if not files:
             return self
-        known = self.rows().select(*KEY).distinct()
-        missing = stage(lookup(repair_keys(rows), known, KEY, spread_by="*", how="left_anti"))
-        if not missing.isEmpty():
-            self.append(missing)
-        release(missing)
+        with scratch_scope():
+            listed = self.spark.read.load(_literal(files), "binaryFile").drop("content")
+            versions = stage(listed.join(self.imports.read(), listed.columns, "left_anti"))
+            if new := [row.path for row in versions.collect()]:
+                source = self.spark.read.schema(schema_of(*KEY, *POINT)).parquet(*_literal(new))
+                self._import(repair_keys(source))
+                self.imports.append(versions)
         return self
 
-    def rows(self, state: str | None = None) -> DataFrame:
-        """The cached rows as they are now, with repaired keys. Keys may repeat."""
-        stored = self.table.read()
-        return _repaired(stored if state is None else stored.where(F.col("map_state") == state))
-
-    def may_hold(self, keys: DataFrame) -> Column:
-        """A filter on the stored table that every row with one of the repaired `keys` passes."""
-        return self.table.may_hold(_guard_keys(keys))
-
-    def append(self, hits: DataFrame, tag: str | None = None) -> DataFrame:
+    def rows(self, state: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or at least those of a state with a key in `near`. Keys may repeat."""
+        if not self._output.exists():
+            return self.spark.range(0).select().to(_STORED).drop(*_PARTITIONS).limit(0)
+        name, buckets = self._current()
+        self.spark.catalog.refreshTable(name)
+        stored = self.spark.table(name)
+        if state:
+            stored = stored.where(F.col("map_state") == (state if state in STATES else _OTHER))
+        if near is None:
+            return stored.drop(*_PARTITIONS)
+        # Spark prunes partitions at run time by a broadcast side, if that side has a filter. This
+        # one has a row per bucket at most.
+        wanted = near.select(bucket_of(KEY, buckets)).where("bucket >= 0").distinct()
+        pruned = stored.join(F.broadcast(wanted), "bucket", "left_semi").drop(*_PARTITIONS)
+        return narrowed(pruned, near, KEY)
+
+    def append(self, hits: DataFrame, origin: str = "geocoder") -> DataFrame:
         """Add hits, whose keys are repaired, as they are. Returns the added rows."""
-        return _repaired(self.table.append(_partitioned(_guard_keys(hits)), tag))
+        added = stage(hits.select(*KEY, *POINT))
+        self._add(added.withColumn("copies", F.lit(1)), origin)
+        return added
 
     def extend(self, hits: DataFrame) -> DataFrame:
         """Add the lowest hit of each key that is not cached yet. Returns the added rows."""
-        return self.append(not_in(lowest_points(hits), self.rows()))
+        lowest = stage(lowest_points(hits))
+        added = self.append(not_in(lowest, self.rows(near=lowest)))
+        release(lowest)
+        return added
 
     def compact(self) -> DataFrame:
-        """Rewrite the cache with one row per key. Returns those with the rows and points merged."""
-        points = aggregate(self.rows(), [*KEY, *POINT], "count(*) AS copies")
+        """Rewrite the cache with one row per key, in as many buckets as the session now asks for.
+
+        Returns those rows, with the numbers of `cache_rows` and different `points` that they merge.
+        """
+        points = aggregate(self.rows(), [*KEY, *POINT], "sum(copies) AS copies")
         totals = ["sum(copies) AS cache_rows", "count(*) AS points"]
         compacted = stage(first_per_key(points, KEY, POINT, *totals))
-        self.table.replace(_partitioned(_guard_keys(compacted)))
+        self._replace(compacted.withColumn("copies", F.lit(1)), "compaction")
         return compacted.selectExpr(*KEY, *POINT, "cache_rows", "points")
 
-
-def _partitioned(rows: DataFrame) -> DataFrame:
-    state = F.expr(REPAIRED_KEY["state"])
-    return rows.withColumn("map_state", F.when(state.isin(*STATES), state).otherwise("other"))
-
-
-def _repaired(stored: DataFrame) -> DataFrame:
-    return repair_keys(stored.select(*KEY, *POINT))
+    def _import(self, source: DataFrame) -> None:
+        counted = aggregate(source, [*KEY, *POINT], "count(*) AS copies")
+        if self._output.exists():
+            counted = stage(counted)
+            known = self.rows(near=counted).select(*KEY).distinct()
+            counted = lookup_in_place(counted, known, KEY, "left_anti")
+        self._add(counted, "import")
+
+    def _add(self, rows: DataFrame, origin: str) -> None:
+        if self._output.exists():
+            self._insert(rows, origin, *self._current())
+        else:
+            self._replace(rows, origin)
+
+    def _replace(self, rows: DataFrame, origin: str) -> None:
+        buckets = new_bucket_count(self.spark)
+
+        def write(path: str) -> None:
+            Folder(self.spark, path).create()
+            self._insert(rows, origin, self._enter(path, buckets), buckets)
+
+        self._output.commit(write, full=True, tag=f"{buckets}.{uuid.uuid4().hex}")
+
+    def _current(self) -> tuple[str, int]:
+        """The table's name and its number of buckets."""
+        current = self._output.commits()[0]
+        buckets = int(current.tag.partition(".")[0])
+        return self._enter(current.path, buckets), buckets
+
+    def _enter(self, path: str, buckets: int) -> str:
+        location = Folder(self.spark, path).uri
+        name = f"geo_cache_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
+        with self._entering:
+            if name not in self._entered:
+                quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+                self.spark.sql(_TABLE.format(name=name, buckets=buckets, location=quoted))
+                self.spark.catalog.recoverPartitions(name)
+                self._entered.add(name)
+        return name
+
+    @staticmethod
+    def _insert(rows: DataFrame, origin: str, name: str, buckets: int) -> None:
+        state = F.when(F.col("state").isin(*STATES), F.col("state")).otherwise(_OTHER)
+        added = {"origin": F.lit(origin), "map_state": state, "bucket": bucket_of(KEY, buckets)}
+        placed = rows.withColumns(added).select(*_STORED.names)
+        placed.hint("rebalance", *_PARTITIONS).write.insertInto(name)
+
+
+def _literal(files: Sequence[str]) -> list[str]:
+    """Paths that Spark's readers will not take for patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
 
 
 def _guard_keys(rows: DataFrame) -> DataFrame:

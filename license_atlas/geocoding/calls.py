@@ -4,6 +4,10 @@ Spark may run a plan again at any time, so nothing downstream depends on the cal
 task that makes a call stores the reply in the run's folder as soon as it returns, together with the
 keys that it answers, and points are parsed from what is stored. Neither a retried task nor a
 restarted job sends a stored call again. Keep speculation off.
+
+A run asks for each key once, whatever comes of it, and is closed when it has. A job that finds the
+last run open is a restart and finishes that run. Otherwise it begins a new one, which knows nothing
+of earlier replies and so asks again for every key that has no hit.
 """
 
 import contextlib
@@ -59,8 +63,12 @@ class GeocodeRun:
     def resume_or_begin(cls, spark: SparkSession, parent: str) -> "GeocodeRun":
         """The last run under `parent` if it was never closed, and otherwise a new one."""
         last = max(map(int, Folder(spark, parent).names()), default=0)
-        is_open = last and not Folder(spark, f"{parent}/{last:06d}").holds_match(_CLOSED)
-        return cls(spark, f"{parent}/{last if is_open else last + 1:06d}")
+        is_open = last and not cls.numbered(spark, parent, last).is_closed()
+        return cls.numbered(spark, parent, last if is_open else last + 1)
+
+    @classmethod
+    def numbered(cls, spark: SparkSession, parent: str, number: int) -> "GeocodeRun":
+        return cls(spark, f"{parent}/{number:06d}")
 
     def start(self, planned: DataFrame) -> DataFrame:
         """Make `planned` the run's requests, and return them. Earlier replies stay valid."""
@@ -69,6 +77,14 @@ class GeocodeRun:
     def close(self) -> None:
         self._folder.touch(_CLOSED)
 
+    def is_closed(self) -> bool:
+        return self._folder.holds_match(_CLOSED)
+
+    def provider(self) -> str | None:
+        """The provider of a state's run, once it has requests."""
+        routed = self.requests.exists() and self.requests.read().select("provider").first()
+        return routed.provider if routed else None
+
     def has_replies(self) -> bool:
         return self._folder.holds_match("replies")
 
@@ -80,13 +96,13 @@ class GeocodeRun:
         return reader.parquet(f"{self._folder.uri}/replies/{wave}", recursiveFileLookup=True)
 
     def send(self, provider: Provider, client: Client) -> Iterator[DataFrame]:
-        """Send the provider's keys that have no answer yet, and yield each wave's replies."""
+        """Send the provider's keys that are not asked for yet, and yield each wave's replies."""
         requests = self.requests.read().where(F.col("provider") == provider.name)
-        answered = self.replies().where("http_status = 200").selectExpr("inline(items)")
+        asked = self.replies().selectExpr("inline(items)")
         wave_name = f"concat('{uuid.uuid4().hex}-', call_id div {provider.calls_per_wave})"
         file_name = f"concat(wave, '/', hex(state), '-', call_id div {provider.calls_per_file})"
         pending = stage(
-            _messages(not_in(requests, answered), provider)
+            _messages(not_in(requests, asked), provider)
             .withColumn("wave", F.expr(wave_name))
             .withColumn("file", F.expr(file_name))
             .sortWithinPartitions("wave")
@@ -107,6 +123,12 @@ class GeocodeRun:
             pass
         return hits_of(self.replies()).join(self.requests.read(), KEY, "left_semi")
 
+    def outcomes(self) -> DataFrame:
+        """Each key that the run asked for, with its `provider` and, if it was found, its point."""
+        replies = self.replies()
+        asked = replies.selectExpr("inline(items)", "provider").drop("item_no")
+        return asked.hint("merge").join(hits_of(replies), KEY, "left")
+
 
 def hits_of(replies: DataFrame) -> DataFrame:
     """The keys that stored replies found, each with its point."""

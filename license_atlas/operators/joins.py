@@ -10,6 +10,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from license_atlas.operators.groups import aggregate
 from license_atlas.sources.scratch import stage
@@ -76,6 +77,22 @@ def lookup_all(
     return rows
 
 
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` in a table that is bucketed by `on`, and that salting would cost its partitioning.
+
+    The rows with a hot key get theirs by broadcast instead. The table has one row per key, and
+    there are about a thousand hot keys at most.
+    """
+    hot = {} if fits_broadcast(table) else _hot_keys(rows, [on])[0]
+    if not hot:
+        return rows.join(table, list(on), how)
+    is_hot = F.expr(_key_hash(on)).isin(*hot)
+    crowded = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(on), how)
+    return rows.where(~is_hot).join(table, list(on), how).union(crowded)
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

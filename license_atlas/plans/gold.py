@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from license_atlas.actions import side_by_side
 from license_atlas.errors import NoInputError
@@ -33,10 +32,15 @@ def build_texas(
     warehouse: Warehouse,
     standardize: Standardizer = by_grammar,
 ) -> JobResult:
-    """Replace the raw snapshot and gold table of Texas. The registry may be empty."""
-    tallied = _snapshot_and_tally(
-        licenses, lambda raw: texas.tally(raw, outlets, standardize), TEXAS, warehouse
-    )
+    """Replace the raw snapshot and gold table of Texas. The registry may be empty.
+
+    The snapshot keeps every column, also the `other_columns` of downloads that gold has no use for.
+    """
+
+    def tally(raw: DataFrame) -> DataFrame:
+        return texas.tally(raw.drop("other_columns"), outlets, standardize)
+
+    tallied = _snapshot_and_tally(licenses, tally, TEXAS, warehouse)
     return _publish_gold(tallied, texas.funnel(tallied, outlets), TEXAS, warehouse)
 
 
@@ -94,8 +98,8 @@ def merge_locations(today: DataFrame, first_content: DataFrame, warehouse: Wareh
 def _apply_last_list(change_lists: Table, table: KeyedTable) -> DataFrame:
     """Apply the newest change list unless that is done, and return the changes applied."""
     newest = change_lists.commits()[-1:]
-    if not newest or table.log.tagged(tag := f"list{newest[0].number}"):
+    if not newest or table.tagged(tag := f"list{newest[0].number}"):
         return change_lists.read([])
     changes = change_lists.read(newest)
-    table.upsert(changes, tag, delete_where=F.col("change_kind") == "closed")
+    table.merge(changes.where("change_kind != 'closed'"), tag, replaced=changes)
     return changes

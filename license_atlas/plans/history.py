@@ -15,7 +15,7 @@ from license_atlas.plans.results import JobResult, finish
 from license_atlas.profiles import LAYOUTS, FeedLayout
 from license_atlas.schemas import COUNTS, schema_of
 from license_atlas.sources.scratch import stage
-from license_atlas.sources.tables import DailyTable
+from license_atlas.sources.tables import PartitionedTable
 
 _DAY = ["fetch_day"]
 _GOLD = schema_of(*_DAY, *STATE_KEY, *COUNTS, "total_licenses", "address_type")
@@ -29,17 +29,18 @@ def rebuild_days(
     Other days stay as they are. Returns the whole table; the report has each built day's absent
     feeds and bad lines.
     """
-    table = DailyTable(lines.sparkSession, path, _GOLD, [*_DAY, "source_state"])
+    table = PartitionedTable(lines.sparkSession, path, _GOLD, [*_DAY, "source_state"])
     dated = feeds.with_fetch_day(lines)
     if days is None:
-        days = {day for (day,) in dated.select(*_DAY).distinct().collect()} - table.days().keys()
+        done = set(map(datetime.date.fromisoformat, table.partitions()))
+        days = {day for (day,) in dated.select(*_DAY).distinct().collect()} - done
     report = {str(day): {"absent_feeds": [], "bad_lines": 0} for day in sorted(days)}
     if report:
         chosen = _on_days(dated, sorted(days))
         parsed = side_by_side(table.spark, *[partial(_parse, chosen, layout) for layout in LAYOUTS])
         _, loads = side_by_side(
             table.spark,
-            lambda: table.replace_days(_gold_by_day(parsed), days),
+            lambda: table.replace_partitions(_gold_by_day(parsed), days),
             lambda: feeds.load_report(chosen, parsed).collect(),
         )
         for load in sorted(loads):

@@ -15,49 +15,53 @@ from license_atlas.operators.joins import lookup
 from license_atlas.operators.records import clear_markers
 from license_atlas.profiles import FLORIDA
 from license_atlas.schemas import INPUT_TABLES, KEY, UPDATE_FIELDS, schema_of
-from license_atlas.sources.commits import Commit
-from license_atlas.sources.scratch import release, stage
-from license_atlas.sources.tables import ClusteredTable, KeyedTable
+from license_atlas.sources.scratch import scratch_scope, stage
+from license_atlas.sources.tables import KeyedTable, Table
 
 _SUMMED = [*FLORIDA.counts, "total_licenses", "records"]
+_UPDATE = INPUT_TABLES["fl_updates"]
 
 
 class LicenseStore:
-    """A stored extract and the updates that have won since. A merge writes only what it changes.
+    """A stored extract and the updates that have won since. The extract is never written again.
 
     Deletes are kept like any other winning update, so that a late older one cannot undo them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        records, update = schema_of("row_ord", *UPDATE_FIELDS), INPUT_TABLES["fl_updates"]
-        self.extract = ClusteredTable(spark, f"{path}/extract", records, updates.NUMBER)
-        self.changes = KeyedTable(spark, f"{path}/changes", update, updates.NUMBER)
-        self.set_aside = KeyedTable(spark, f"{path}/without_number", update, ["update_id"])
+        records = schema_of("row_ord", *UPDATE_FIELDS)
+        self.extract = KeyedTable(spark, f"{path}/extract", records, updates.NUMBER)
+        self.changes = KeyedTable(spark, f"{path}/changes", _UPDATE, updates.NUMBER)
+        self.set_aside = Table(spark, f"{path}/without_number", _UPDATE)
 
     def start(self, licenses: DataFrame) -> DataFrame:
         """Store the extract that the updates apply to, unless there is one, and return it."""
-        return self.extract.start(clear_markers(licenses.select("row_ord", *UPDATE_FIELDS)))
+        self.extract.start(clear_markers(licenses.select("row_ord", *UPDATE_FIELDS)))
+        return self.extract.read()
 
-    def merge(self, delivery: DataFrame, tag: str | None = None) -> None:
+    @scratch_scope()
+    def merge(self, delivery: DataFrame) -> None:
         """Take in a delivery of updates. Those that are known or outdated change nothing."""
-        unnumbered = clear_markers(delivery).where("license_number IS NULL")
-        self.set_aside.upsert(unnumbered.distinct(), tag)
+        self.changes.merge(stage(self.sort_out(delivery)), tag=None)
+
+    def sort_out(self, delivery: DataFrame) -> DataFrame:
+        """Set aside the updates without a number, and return those that beat all stored ones."""
+        unnumbered = clear_markers(delivery).where("license_number IS NULL").distinct()
+        self.set_aside.append(unnumbered.join(self.set_aside.read(), "update_id", "left_anti"))
         winners = stage(updates.winning_updates(updates.numbered(delivery)))
-        self.changes.upsert(updates.newer_than(winners, self.changes.read(only=winners)), tag)
-        release(winners)
+        return updates.newer_than(winners, self.changes.read(near=winners))
 
     def records(self) -> DataFrame:
         """The current records of all licenses."""
         return updates.apply_updates(self.extract.read(), self.changes.read())
 
-    def signed_changes(self, merge: Commit) -> DataFrame:
-        """The records that the last merge removed, with `sign` -1, and added, with `sign` 1."""
-        winners = self.changes.log.read([merge])
+    def signed_changes(self, winners: DataFrame) -> DataFrame:
+        """The records that `winners` will remove, with `sign` -1, and add, with `sign` 1."""
         touched = winners.select(*updates.NUMBER)
-        nearby = self.extract.read().where(self.extract.may_hold(touched))
+        extracted = self.extract.read(near=touched)
         replaced = updates.apply_updates(
-            lookup(nearby, touched, updates.NUMBER, "row_ord", how="left_semi"),
-            self.changes.read(only=touched, before=merge),
+            lookup(extracted, touched, updates.NUMBER, "row_ord", how="left_semi"),
+            self.changes.read(near=touched).join(touched, updates.NUMBER, "left_semi"),
         )
         added = updates.upserted_records(winners)
         return stack([replaced.withColumn("sign", F.lit(-1)), added.withColumn("sign", F.lit(1))])
@@ -88,13 +92,14 @@ class Delivery(NamedTuple):
 class IncrementalGold:
     """Florida's gold table, adjusted by what each delivery takes from and adds to its locations.
 
-    A delivery is first merged into the license store and then carried over to the locations, both
-    under its tag. A run that was stopped between the two carries it over before anything else.
+    A delivery's winning updates are stored, then merged into the locations and last into the
+    license store, all under its tag. A run that was stopped on the way first finishes that.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.licenses = LicenseStore(spark, f"{path}/licenses")
         self.counts = KeyedTable(spark, f"{path}/locations", schema_of(*KEY, *_SUMMED), KEY)
+        self.deliveries = Table(spark, f"{path}/deliveries", _UPDATE)
 
     def start(self, licenses: DataFrame) -> None:
         """Store the extract and its locations, unless that is done."""
@@ -102,11 +107,12 @@ class IncrementalGold:
 
     def catch_up(self, log: DataFrame, max_deliveries: int) -> list[Delivery]:
         """Take in the part of the update log that is not done, in order of arrival."""
-        self._carry_over()
+        self._apply_last()
         deliveries = self._open_deliveries(log, max_deliveries)
         for delivery in deliveries:
-            self.licenses.merge(delivery.select(log), delivery.tag)
-            self._carry_over()
+            with scratch_scope():
+                self.deliveries.append(self.licenses.sort_out(delivery.select(log)), delivery.tag)
+            self._apply_last()
         return deliveries
 
     def gold(self) -> DataFrame:
@@ -115,7 +121,7 @@ class IncrementalGold:
     def _open_deliveries(self, log: DataFrame, at_most: int) -> list[Delivery]:
         rows_by_day = dict(log.groupBy(utc_date("received_at")).count().collect())
         open_days = set(rows_by_day)
-        for done in map(Delivery.from_tag, self.licenses.changes.log.tags()):
+        for done in map(Delivery.from_tag, self.deliveries.tags()):
             span = {day for day in rows_by_day if done.first_day <= day <= done.last_day}
             if sum(rows_by_day[day] for day in span) == done.rows:
                 open_days -= span
@@ -127,15 +133,19 @@ class IncrementalGold:
         days_each = max(1, math.ceil(len(open_days) / at_most))
         return [delivery(d[0], d[-1]) for d in itertools.batched(sorted(open_days), days_each)]
 
-    def _carry_over(self) -> None:
-        merges = [commit for commit in self.licenses.changes.log.commits() if commit.tag]
-        if not merges or self.counts.log.tagged(merges[-1].tag):
+    @scratch_scope()
+    def _apply_last(self) -> None:
+        last = self.deliveries.commits()[-1:]
+        if not last or self.licenses.changes.tagged(tag := last[0].tag):
             return
-        by_sign = self._count(self.licenses.signed_changes(merges[-1]), per=["sign"])
-        delta = stage(aggregate(by_sign, KEY, *[f"sum(sign * {n}) AS {n}" for n in _SUMMED]))
-        totals = aggregate(stack([self.counts.read(only=delta), delta]), KEY, *sums(_SUMMED))
-        self.counts.upsert(totals, merges[-1].tag, delete_where=F.col("records") == 0)
-        release(delta)
+        winners = self.deliveries.read(last)
+        if not self.counts.tagged(tag):
+            by_sign = self._count(self.licenses.signed_changes(winners), per=["sign"])
+            delta = stage(aggregate(by_sign, KEY, *[f"sum(sign * {n}) AS {n}" for n in _SUMMED]))
+            before = self.counts.read(near=delta).join(delta, KEY, "left_semi")
+            totals = aggregate(stack([before, delta]), KEY, *sums(_SUMMED))
+            self.counts.merge(totals.where("records > 0"), tag, replaced=delta)
+        self.licenses.changes.merge(winners, tag)
 
     @staticmethod
     def _count(records: DataFrame, per: list[str] | None = None) -> DataFrame:

@@ -1,30 +1,33 @@
 """Geocoding, the cache, and the map exports."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from license_atlas.actions import per_state
 from license_atlas.geocoding import audits, replies, requests
-from license_atlas.geocoding.cache import DatabaseCache, lowest_points
+from license_atlas.geocoding.cache import DatabaseCache, lowest_points, not_in
 from license_atlas.geocoding.calls import GeocodeRun
-from license_atlas.geocoding.geocoders import RecordedGeocoder
+from license_atlas.geocoding.geocoders import LiveGeocoder, RecordedGeocoder
 from license_atlas.geocoding.providers import BATCH, BATCH_SIZE, SINGLE, Client, Provider
-from license_atlas.operators.groups import first_per_key
+from license_atlas.operators.groups import first_per_key, stack
 from license_atlas.operators.locations import repair_keys
 from license_atlas.operators.spellings import points_from_same_building
-from license_atlas.plans.mapping import locate_state, merge_exports
+from license_atlas.operators.traces import trace_licenses
+from license_atlas.plans.mapping import locate_run_after_run, locate_state, merge_exports
 from license_atlas.plans.refresh import map_state, refresh
 from license_atlas.plans.results import finish
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import STATES
 from license_atlas.queries import output_folder
-from license_atlas.schemas import COUNTS, KEY, POINT, STATE_EXPORT
+from license_atlas.schemas import COUNTS, KEY, POINT, STATE_EXPORT, schema_of
 from license_atlas.sources.database import Database
 from license_atlas.sources.exports import publish_geojson
 from license_atlas.sources.inputs import Inputs
-from license_atlas.sources.tables import publish
+from license_atlas.sources.scratch import stage
+from license_atlas.sources.tables import Table, publish
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +42,7 @@ def _call_logs(inputs: Inputs) -> tuple[DataFrame, DataFrame]:
 
 def _warehouse_with_cache(inputs: Inputs, out_dir: str | None) -> Warehouse:
     warehouse = Warehouse(inputs.spark, output_folder(inputs.spark, out_dir))
-    warehouse.cache().seed(inputs.optional("geo_cache"))
+    warehouse.cache().import_files(inputs.files("geo_cache"))
     return warehouse
 
 
@@ -55,11 +58,20 @@ def _planned(inputs: Inputs) -> DataFrame:
     return requests.plan_requests(locations, _cached(inputs), has_token=True)
 
 
-def _run_for(inputs: Inputs, provider: Provider, out_dir: str | None) -> GeocodeRun:
-    folder = output_folder(inputs.spark, out_dir)
-    run = GeocodeRun(inputs.spark, f"{folder}/{provider.name}_run")
-    run.start(_planned(inputs).withColumn("provider", F.lit(provider.name)))
-    return run
+def _ask_for_all(
+    inputs: Inputs, provider: Provider, client: Client, out_dir: str | None
+) -> DataFrame:
+    """Make or finish a run for all uncached keys that no earlier run found. A miss has no point."""
+    folder = f"{output_folder(inputs.spark, out_dir)}/{provider.name}_geocoder"
+    found = Table(inputs.spark, f"{folder}/hits", schema_of(*KEY, *POINT))
+    run = GeocodeRun.resume_or_begin(inputs.spark, f"{folder}/runs")
+    needed = requests.mappable(inputs["stored_locations"]).select(*KEY).distinct()
+    uncached = stage(not_in(needed, _cached(inputs)))
+    numbered = requests.number_requests(not_in(uncached, found.read()), has_token=False)
+    run.start(numbered.withColumn("provider", F.lit(provider.name)))
+    found.append(run.finish(provider, client))
+    run.close()
+    return uncached.join(found.read(), KEY, "left")
 
 
 def map_export_fl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -113,6 +125,17 @@ def daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ).rows
 
 
+def license_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every license its point on the national map, or the step that lost it."""
+    inputs = Inputs(spark, data_dir)
+    hits = repair_keys(replies.logged_hits(*_call_logs(inputs)))
+    sources = enumerate([_cached(inputs), hits])
+    ranked = stack(rows.selectExpr(*KEY, f"{rank} AS rank", *POINT) for rank, rows in sources)
+    points = first_per_key(ranked, KEY, ["rank", *POINT]).drop("rank")
+    extracts = inputs["fl_licenses"], inputs["tx_licenses"], inputs.optional("tax_outlets")
+    return trace_licenses(*extracts, points)
+
+
 def plan_geocode_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -125,16 +148,27 @@ def geocode_in_batches(
     spark: SparkSession, data_dir: str, batch_client: Client, out_dir: str | None = None
 ) -> DataFrame:
     """Send all uncached keys to a batch geocoder, and return the matched ones with their points."""
-    return _run_for(Inputs(spark, data_dir), BATCH, out_dir).finish(BATCH, batch_client)
+    return _ask_for_all(Inputs(spark, data_dir), BATCH, batch_client, out_dir).dropna(subset=POINT)
 
 
 def geocode_per_address(
     spark: SparkSession, data_dir: str, single_client: Client, out_dir: str | None = None
 ) -> DataFrame:
     """Send all uncached keys to a geocoder one by one; misses and failures get a null point."""
-    run = _run_for(Inputs(spark, data_dir), SINGLE, out_dir)
-    hits = run.finish(SINGLE, single_client)
-    return run.requests.read().select(*KEY).join(hits, KEY, "left")
+    return _ask_for_all(Inputs(spark, data_dir), SINGLE, single_client, out_dir)
+
+
+def geocode_across_runs(
+    spark: SparkSession,
+    data_dir: str,
+    geocoders: Sequence[LiveGeocoder],
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Geocode into one cache in a run for each geocoder, and return what each asked and got."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = _warehouse_with_cache(inputs, out_dir)
+    stored, folder = inputs["stored_locations"], f"{warehouse.root}/geocode_series"
+    return locate_run_after_run(stored, geocoders, warehouse.cache(), folder).rows
 
 
 def encode_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,13 @@ from license_atlas.queries.common_sql import (
     repaired,
     with_postal_address,
 )
-from license_atlas.queries.gold_sql import GOLD_LOCATIONS_FL, GOLD_LOCATIONS_TX
+from license_atlas.queries.gold_sql import (
+    GOLD_LOCATIONS_FL,
+    GOLD_LOCATIONS_TX,
+    JUDGED_FLORIDA,
+    RESOLVED_TEXAS,
+    TX_CATEGORIES,
+)
 
 
 def _lowest(rows: str) -> str:
@@ -116,6 +122,31 @@ _TODAY = f"""(
 
 DAILY_REFRESH = _national(_on_map(repaired(_TODAY)))
 
+LICENSE_MAP_POINTS = f"""
+    WITH licenses AS (
+        SELECT 'FL' AS source_state, row_ord, {KEY}, outcome = 'Inactive' AS inactive,
+            coalesce(category NOT IN ('owner', 'school'), false)::BIGINT AS weight
+        FROM {JUDGED_FLORIDA}
+        UNION ALL
+        SELECT 'TX', row_ord, address_clean, city_clean, 'TX', zip_clean, false,
+            list_sum([{each("is_{0}", TX_CATEGORIES)}])::BIGINT
+        FROM {RESOLVED_TEXAS}),
+    judged AS (
+        SELECT *,
+            CASE WHEN inactive THEN 'inactive' WHEN address_clean IS NULL THEN 'no_address'
+                WHEN city_clean || state || zip_clean IS NULL THEN 'no_locality' END AS unplaced,
+            CASE WHEN state != source_state THEN 'other_state'
+                WHEN source_state = 'TX' AND sum(weight) OVER (PARTITION BY source_state, {KEY}) = 0
+                THEN 'zero_total' END AS unmapped
+        FROM licenses)
+    SELECT source_state, row_ord,
+        coalesce(unplaced, unmapped, CASE WHEN lat IS NULL THEN 'not_found'
+            WHEN {in_state_box("source_state")} THEN 'mapped' ELSE 'outside_box' END) AS outcome,
+        {each("if(unplaced IS NULL, nullif({0}, ''), NULL) AS {0}", KEY)},
+        {each("if(coalesce(unplaced, unmapped) IS NULL, {0}, NULL) AS {0}", "lat, lon")}, weight
+    FROM {repaired("judged")}
+    LEFT JOIN (FROM {CACHED_POINTS} UNION ALL {EXTEND_GEO_CACHE}) USING ({KEY})"""
+
 COMPACT_GEO_CACHE = f"""
     FROM {CACHED_POINTS} JOIN (
         SELECT {KEY}, count(*) AS cache_rows, count(DISTINCT [lat, lon]) AS points

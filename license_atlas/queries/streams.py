@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from license_atlas.geocoding.cache import of_state
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import output_folder
 from license_atlas.sources.inputs import Inputs
@@ -39,9 +38,12 @@ def stream_new_geocode_keys(
 ) -> DataFrame:
     """Queue each new, uncached Florida address for geocoding exactly once."""
     inputs = Inputs(spark, data_dir)
-    cached = of_state(inputs.optional("geo_cache"), "FL")
-    path = f"{output_folder(spark, out_dir)}/streams/new_geocode_keys"
-    return licenses.queue_new_keys(inputs.stream("fl_updates"), cached, path)
+    warehouse = Warehouse(spark, output_folder(spark, out_dir))
+    return licenses.queue_new_keys(
+        inputs.stream("fl_updates"),
+        warehouse.cache().import_files(inputs.files("geo_cache")),
+        f"{warehouse.root}/streams/new_geocode_keys",
+    )
 
 
 def stream_cache_hits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def stream_cache_hits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return geocoder_logs.cache_hits(
         inputs.stream("geocode_replies"),
         inputs["geocode_requests"],
-        warehouse.cache().seed(inputs.optional("geo_cache")),
+        warehouse.cache().import_files(inputs.files("geo_cache")),
         f"{warehouse.root}/streams/cache_hits",
     )
 

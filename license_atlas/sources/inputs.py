@@ -1,6 +1,7 @@
 """The input tables, kept side by side in one folder as `<name>.parquet`."""
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,10 @@ class Inputs:
             log.warning("%s is absent and counts as empty", table.path)
         return table.read_paths(paths)
 
+    def files(self, name: str) -> list[str]:
+        """The paths of the table's files, which are not opened. An absent table has none."""
+        return [unquote(uri) for uri in self.optional(name).inputFiles()]
+
     def licenses_by_state(self) -> dict[str, DataFrame]:
         return {state: self[f"{state.lower()}_licenses"] for state in STATES}
 

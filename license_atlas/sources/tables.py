@@ -1,13 +1,14 @@
-"""Stored tables: replaced whole, appended to, replaced by day, or upserted by key."""
+"""Stored tables: replaced whole, appended to, or replaced partition by partition."""
 
-import datetime
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from license_atlas.errors import NoInputError
+from license_atlas.sources.buckets import bucket_of, new_bucket_count
 from license_atlas.sources.commits import Commit, Output
 from license_atlas.sources.files import Folder
 
@@ -44,10 +45,6 @@ class Table(Output):
             raise NoInputError(f"there is no table at {self.path}")
         return self.read_paths(paths)
 
-    def start(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the first content of a table that does not exist yet; return the table."""
-        return self.read() if self.exists() else self.replace(rows)
-
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self.read([self.commit(lambda path: self._save(rows, path), full=True)])
@@ -57,137 +54,91 @@ class Table(Output):
         return self.read([self.commit(lambda path: self._save(rows, path), full=False, tag=tag)])
 
     def _save(self, rows: DataFrame, path: str) -> None:
-        writer = self._arranged(rows).write.options(**self.options)
+        writer = rows.selectExpr(*self.schema.names).to(self.schema).write.options(**self.options)
         writer.save(path, self.file_format, partitionBy=self.partition_by)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).to(self.schema)
-
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and return them as stored."""
     return Table(rows.sparkSession, path, rows.schema, partition_by).replace(rows)
 
 
-class DailyTable(Table):
-    """A table whose first partition column is a date, and whose days are replaced one by one."""
+class PartitionedTable(Table):
+    """A table that is replaced one value of its first partition column at a time.
 
-    def days(self) -> dict[datetime.date, Commit]:
-        """The days that are done, each with the last write that covered it."""
+    This is Spark's dynamic partition overwrite, except that nothing is deleted.
+    """
+
+    def partitions(self) -> dict[str, Commit]:
+        """The values that are done, as text, each with the last write that covered it."""
         return {
-            datetime.date.fromisoformat(name.partition("=")[2]): commit
+            name.partition("=")[2]: commit
             for commit in self.commits()
             for name in Folder(self.spark, commit.path).names()
         }
 
-    def replace_days(self, rows: DataFrame, days: Iterable[datetime.date]) -> None:
-        """Make `rows` the content of these days. A day without rows is done, and empty."""
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable, tag: str | None = None, full: bool = False
+    ) -> None:
+        """Make `rows` the content of these partitions. One without rows is done, and empty."""
 
         def write(path: str) -> None:
             self._save(rows, path)
-            for day in days:
-                Folder(self.spark, f"{path}/{self.partition_by[0]}={day}").create()
+            for value in values:
+                Folder(self.spark, f"{path}/{self.partition_by[0]}={value}").create()
 
-        self.commit(write, full=False)
+        self.commit(write, full, tag)
 
-    def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
-        """The current rows of all days, or those of them that the given writes hold."""
-        days = self.days()
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """The current rows of all partitions, or of the given ones."""
+        partitions, by_write = self.partitions(), defaultdict(list)
+        for value in partitions if values is None else map(str, values):
+            by_write[partitions[value].path].append(value)
         rows = self.read_paths([])
-        for commit in set(days.values()) if commits is None else commits:
-            current = F.col(self.partition_by[0]).isin([day for day in days if days[day] == commit])
-            rows = rows.union(self.read_paths([commit.path]).where(current))
+        for path, current in by_write.items():
+            is_current = F.col(self.partition_by[0]).cast("string").isin(current)
+            rows = rows.union(self.read_paths([path]).where(is_current))
         return rows
 
 
-class ClusteredTable(Table):
-    """A table sorted by a hash of `cluster_by`, so that looking for a few keys reads few pages.
-
-    A replacement is sorted across its files, and an addition within each of its own.
-    """
-
-    _FEW_KEYS = 512
-
-    # Every write has partition folders of its own.
-    options = {"ignoreInvalidPartitionPaths": "true"}
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        cluster_by: Sequence[str],
-        partition_by: Sequence[str] = (),
-    ):
-        hashed = StructType([*schema, StructField("_hash", IntegerType())])
-        super().__init__(spark, path, hashed, partition_by)
-        self._hash = F.expr(f"hash({', '.join(cluster_by)})")
-
-    def may_hold(self, keys: DataFrame) -> Column:
-        """A filter that Parquet can skip by, and that every row with one of `keys` passes."""
-        hashes = keys.select(self._hash).distinct().take(self._FEW_KEYS + 1)
-        if len(hashes) > self._FEW_KEYS:
-            return F.lit(True)
-        # A long IN list would be pushed down only as the range from its least to its greatest.
-        return F.expr(" OR ".join(f"_hash = {value}" for (value,) in hashes) or "false")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        return super().replace(rows.repartitionByRange(*self.partition_by, self._hash))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        hashed = super()._arranged(rows.withColumn("_hash", self._hash))
-        return hashed.sortWithinPartitions(*self.partition_by, "_hash")
+class KeyedTable:
+    """A table partitioned by a hash of its keys. A merge rewrites only its keys' buckets."""
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
+        bucketed = StructType([*schema, StructField("bucket", IntegerType())])
+        self.stored = PartitionedTable(spark, path, bucketed, ["bucket"])
+        self.columns, self.keys = schema.names, list(keys)
 
-class KeyedTable:
-    """A table with one row per key, where an upsert writes only the rows that change.
+    def tagged(self, tag: str | None) -> bool:
+        return tag in self.stored.tags()
 
-    Readers take each key's newest row. After `compact_after` upserts the table is rewritten, so
-    that they never have many versions to merge.
-    """
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those in the buckets of the keys in `near`."""
+        return self.stored.read(None if near is None else self._buckets(near)).select(*self.columns)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        compact_after: int = 32,
-    ):
-        bookkeeping = [StructField("_version", LongType()), StructField("_deleted", BooleanType())]
-        self.log = ClusteredTable(spark, path, StructType(schema.fields + bookkeeping), keys)
-        self.columns = schema.names
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def read(self, only: DataFrame | None = None, before: Commit | None = None) -> DataFrame:
-        """The rows as they are, or were `before` an upsert; all, or those with a key in `only`.
-
-        `only` has each key once, and is read twice.
-        """
-        commits = [c for c in self.log.commits() if not before or c.number < before.number]
-        rows = self.log.read(commits)
-        if only is not None and commits:
-            rows = rows.where(self.log.may_hold(only))
-            rows = rows.join(only.select(*self.keys), self.keys, "left_semi")
-        if len(commits) > 1:
-            values = F.struct(*[name for name in rows.columns if name not in self.keys])
-            newest = rows.groupBy(*self.keys).agg(F.max_by(values, "_version").alias("newest"))
-            rows = newest.select(*self.keys, "newest.*")
-        return rows.where("NOT _deleted").selectExpr(*self.columns)
-
-    def start(self, rows: DataFrame) -> None:
+    def start(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the first content of a table that does not exist yet."""
-        self.log.start(self._versioned(rows))
-
-    def upsert(
-        self, rows: DataFrame, tag: str | None, delete_where: Column | None = None
-    ) -> DataFrame:
-        """Insert or update `rows`, but delete those that meet `delete_where`. Returns them all."""
-        if len(self.log.commits()) > self.compact_after and tag not in self.log.tags():
-            self.log.replace(self._versioned(self.read()))
-        return self.log.append(self._versioned(rows, delete_where), tag).selectExpr(*self.columns)
-
-    def _versioned(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
-        deleted = F.lit(False) if delete_where is None else delete_where
-        return rows.withColumns({"_version": F.lit(self.log.next_number()), "_deleted": deleted})
+        if not self.stored.exists():
+            self._rewrite(rows, None, tag)
+
+    def merge(self, rows: DataFrame, tag: str | None, replaced: DataFrame | None = None) -> None:
+        """Put `rows` in place of all rows with their keys, or with the keys in `replaced`."""
+        if self.tagged(tag) or not self.stored.exists():
+            return self.start(rows, tag)
+        keys = (rows if replaced is None else replaced).select(*self.keys)
+        touched = self._buckets(keys)
+        others = self.stored.read(touched).join(keys, self.keys, "left_anti")
+        self._rewrite(others.select(*self.columns).union(rows.select(*self.columns)), touched, tag)
+
+    def _buckets(self, keys: DataFrame) -> list[int] | None:
+        """The buckets of these keys, or None for all."""
+        buckets = len(self.stored.partitions())
+        found = keys.select(bucket_of(self.keys, buckets)).distinct().collect() if buckets else []
+        return [bucket for (bucket,) in found] if len(found) < buckets else None
+
+    def _rewrite(self, rows: DataFrame, touched: list[int] | None, tag: str | None) -> None:
+        whole = touched is None
+        buckets = new_bucket_count(self.stored.spark) if whole else len(self.stored.partitions())
+        placed = rows.select(*self.columns, bucket_of(self.keys, buckets))
+        covered = range(buckets) if whole else touched
+        self.stored.replace_partitions(placed.hint("rebalance", "bucket"), covered, tag, whole)

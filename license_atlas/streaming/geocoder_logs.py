@@ -7,7 +7,6 @@ from license_atlas.geocoding.cache import GeoCache, lowest_points
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.replies import logged_hits
 from license_atlas.operators.groups import aggregate, first_per_key, stack
-from license_atlas.operators.joins import narrowed
 from license_atlas.operators.locations import repair_keys
 from license_atlas.schemas import KEY, POINT
 from license_atlas.sources.scratch import stage
@@ -20,31 +19,25 @@ def cache_hits(
     """Add the hits of arriving replies to the cache, and return each key's point and `is_new`.
 
     A key that was cached by anything else keeps its point. A key that this stream added may get a
-    further, lower point, so the order of the replies does not matter. `name` marks the stream's
-    writes; each stream into one cache needs its own.
+    further, lower point, so the order of the replies does not matter, and a batch that is replayed
+    adds nothing. `name` is the `origin` of the stream's rows; each stream needs its own.
     """
 
-    def cached() -> DataFrame:
-        commits = cache.table.commits()
-        own = [commit for commit in commits if (commit.tag or "").startswith(f"{name}.")]
-        added = cache.table.read(own).selectExpr("*", "true AS is_new")
-        others = cache.table.read(commit for commit in commits if commit not in own)
-        return repair_keys(added.union(others.selectExpr("*", "false AS is_new")))
+    def points(near: DataFrame | None) -> DataFrame:
+        is_new = (F.col("origin") == name).alias("is_new")
+        cached = cache.rows(near=near).select(*KEY, is_new, *POINT)
+        return first_per_key(cached, KEY, ["is_new", *POINT])
 
-    def points(rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, KEY, ["is_new", *POINT])
-
-    def append(batch: DataFrame, tag: str) -> None:
+    def append(batch: DataFrame, _: str) -> None:
         hits = stage(lowest_points(repair_keys(logged_hits(requests, batch))))
-        nearby = narrowed(cached().where(cache.may_hold(hits)), hits, KEY)
-        known = points(nearby).selectExpr(*KEY, "is_new", "struct(lat, lon) AS known")
+        known = points(hits).selectExpr(*KEY, "is_new", "struct(lat, lon) AS known")
         news = hits.join(known, KEY, "left").where(
             "known IS NULL OR (is_new AND struct(lat, lon) < known)"
         )
-        cache.append(news, f"{name}.{tag}")
+        cache.append(news, origin=name)
 
     drain(replies, path, append)
-    return points(cached()).select(*KEY, *POINT, "is_new")
+    return points(None).select(*KEY, *POINT, "is_new")
 
 
 def geocoder_health(replies: DataFrame, path: str, window: str = "10 minutes") -> DataFrame:

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from license_atlas.functions.licenses import update_status
-from license_atlas.geocoding.cache import not_in
+from license_atlas.geocoding.cache import Cache, not_in
 from license_atlas.operators import florida, texas, updates
 from license_atlas.operators.groups import stack
-from license_atlas.operators.joins import narrowed
 from license_atlas.operators.locations import repair_keys
 from license_atlas.profiles import FLORIDA
 from license_atlas.schemas import KEY, schema_of
 from license_atlas.sources.scratch import release, stage
 from license_atlas.sources.tables import KeyedTable, Table
-from license_atlas.streaming.runner import drain, keep_current
+from license_atlas.streaming.runner import drain, drain_first_arrivals, keep_current
 
 _LICENSE_STATE = [
     "license_number",
@@ -48,36 +47,28 @@ def resolve_texas_addresses(
 
 
 def license_states(arriving: DataFrame, path: str) -> DataFrame:
-    """Keep each license's winning update and its number of distinct `updates` current.
-
-    Repeats are removed against a stored log instead of by streaming deduplication, which would
-    send all copies of an update to one task.
-    """
-    spark = arriving.sparkSession
-    seen = KeyedTable(spark, f"{path}/seen", schema_of(*_LICENSE_STATE), ["update_id"])
+    """Keep each license's winning update and its number of distinct `updates` current."""
     schema = schema_of(*_LICENSE_STATE, "updates")
-    states = KeyedTable(spark, f"{path}/table", schema, updates.NUMBER)
+    states = KeyedTable(arriving.sparkSession, f"{path}/table", schema, updates.NUMBER)
 
-    def upsert(batch: DataFrame, tag: str) -> None:
-        arrived = stage(batch.distinct())
-        fresh = seen.upsert(arrived.join(seen.read(only=arrived), "update_id", "left_anti"), tag)
-        stored = states.read(only=fresh.select(*updates.NUMBER).distinct())
+    def upsert(fresh: DataFrame, tag: str) -> None:
+        numbers = fresh.select(*updates.NUMBER).distinct()
+        stored = states.read(near=fresh).join(numbers, updates.NUMBER, "left_semi")
         both = stack([stored.withColumnRenamed("updates", "n"), fresh.withColumn("n", F.lit(1))])
-        states.upsert(updates.winning_updates(both, "sum(n) AS updates"), tag)
+        states.merge(stage(updates.winning_updates(both, "sum(n) AS updates")), tag)
 
     with_status = updates.numbered(arriving).withColumn("status", update_status())
-    drain(with_status.select(*_LICENSE_STATE), path, upsert)
+    drain_first_arrivals(with_status.select(*_LICENSE_STATE), path, upsert)
     return states.read()
 
 
-def queue_new_keys(arriving: DataFrame, cached: DataFrame, path: str) -> DataFrame:
+def queue_new_keys(arriving: DataFrame, cache: Cache, path: str) -> DataFrame:
     """Queue each uncached Florida address of an active license for geocoding, once."""
-    queue = KeyedTable(arriving.sparkSession, f"{path}/table", schema_of(*KEY), KEY)
+    queue = Table(arriving.sparkSession, f"{path}/table", schema_of(*KEY))
 
-    def append(batch: DataFrame, tag: str) -> None:
-        keys = stage(batch.distinct())
-        queue.upsert(not_in(keys, stack([narrowed(cached, keys, KEY), queue.read(only=keys)])), tag)
+    def append(keys: DataFrame, tag: str) -> None:
+        queue.append(not_in(keys, cache.rows(FLORIDA.code, near=keys)), tag)
 
     upserts = arriving.where(f"change_kind != 'delete' AND state = '{FLORIDA.code}'")
-    drain(repair_keys(florida.kept_licenses(upserts)).select(*KEY), path, append)
+    drain_first_arrivals(repair_keys(florida.kept_licenses(upserts)).select(*KEY), path, append)
     return queue.read()

@@ -9,9 +9,11 @@ No job sets a watermark: a license update may be days late and must still count.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from license_atlas.operators.groups import aggregate
 from license_atlas.session import apply_defaults
-from license_atlas.sources.scratch import scratch_scope
+from license_atlas.sources.scratch import scratch_scope, stage
 from license_atlas.sources.tables import KeyedTable
 
 # State has a row for every key ever seen, so it is kept on disk rather than on the heap.
@@ -31,7 +33,8 @@ def drain(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            write(batch, f"batch{number}")
+            # An aggregate must run once for its state to be saved, whatever `write` does with it.
+            write(stage(batch) if mode == "update" else batch, f"batch{number}")
 
     query = (
         stream.writeStream.outputMode(mode)
@@ -46,13 +49,19 @@ def drain(
 def keep_current(aggregated: DataFrame, keys: Sequence[str], path: str) -> DataFrame:
     """Upsert the changed groups of a streaming aggregate into a table, and return the table."""
     table = KeyedTable(aggregated.sparkSession, f"{path}/table", aggregated.schema, keys)
+    drain(aggregated, path, table.merge, mode="update")
+    return table.read()
 
-    def upsert(changed: DataFrame, tag: str) -> None:
-        if table.log.tagged(tag):
-            # The rows are stored, but the batch must still run for its state to be saved.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, tag)
 
-    drain(aggregated, path, upsert, mode="update")
-    return table.read()
+def drain_first_arrivals(
+    stream: DataFrame, path: str, write: Callable[[DataFrame, str], None]
+) -> None:
+    """Like `drain`, but pass on each different row only once, however late it is repeated.
+
+    Spark's state store remembers the rows. They get there as groups of an aggregate rather than
+    through `dropDuplicates`, which would send every copy of a row to the same task. The current
+    time is that of the micro-batch, and stays the same if the batch is replayed.
+    """
+    stamped = stream.withColumn("_seen_at", F.current_timestamp())
+    seen = aggregate(stamped, stream.columns, "min(_seen_at) = max(_seen_at) AS _is_new")
+    drain(seen, path, lambda rows, tag: write(rows.where("_is_new").drop("_is_new"), tag), "update")

@@ -6,14 +6,14 @@ import itertools
 import math
 import os
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -184,18 +184,37 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def metrics_of(collected: DataFrame, node_name: str, metric: str) -> list[int]:
+    """A metric of each node, by the start of its name, in the plan that `collect` has run."""
+    values, nodes = [], [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().startswith(node_name) and node.metrics().contains(metric):
+            values.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return values
+
+
 @contextlib.contextmanager
 def stopped_at_write(number: int, committed: bool = False) -> Iterator[None]:
-    """Stop a job once the files of its `number`th write exist, before or after they count."""
-    commit, writes = Folder.touch, itertools.count(1)
+    """Stop a job at its `number`th write, just before or just after that counts."""
+    writes = itertools.count(1)
+
+    def or_stop(commit: Callable) -> Callable:
+        def commit_or_stop(*arguments: object) -> None:
+            stopping = next(writes) >= number
+            if committed or not stopping:
+                commit(*arguments)
+            if stopping:
+                raise RuntimeError("stopped by the test")
 
-    def commit_or_stop(folder: Folder, name: str) -> None:
-        stopping = next(writes) >= number
-        if committed or not stopping:
-            commit(folder, name)
-        if stopping:
-            raise RuntimeError("stopped by the test")
+        return commit_or_stop
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
-        patch.setattr(Folder, "touch", commit_or_stop)
+        patch.setattr(Folder, "touch", or_stop(Folder.touch))
+        patch.setattr(DataFrameWriter, "insertInto", or_stop(DataFrameWriter.insertInto))
         yield

@@ -118,7 +118,7 @@ def test_states_that_run_side_by_side_take_turns_at_the_geocoder(spark, out, tmp
     assert rows_of(Warehouse(spark, out).cache().rows(), "state") == [("FL",), ("TX",)]
 
 
-def test_failed_and_slow_calls_stop_nothing_and_alone_are_sent_again(spark, out, tmp_path, caplog):
+def test_failed_and_slow_calls_stop_nothing_and_wait_for_a_new_run(spark, out, tmp_path, caplog):
     working = logging_client(tmp_path / "first")
 
     def unreliable(message, time_limit_s):
@@ -134,9 +134,57 @@ def test_failed_and_slow_calls_stop_nothing_and_alone_are_sent_again(spark, out,
     assert "1 calls failed with TimeoutError" in caplog.text
     assert TOKEN not in caplog.text + str(run.replies().collect())
 
-    restarted = small_batches(spark, out, 5)
-    assert restarted.finish(BATCH, logging_client(tmp_path / "second")).count() == 10
-    assert len(logged(tmp_path / "second")) == 2
+    assert small_batches(spark, out, 5).finish(BATCH, working).count() == 6
+    assert len(logged(tmp_path / "first")) == 3
+    assert rows_of(run.outcomes(), "lat") == [(None,)] * 4 + [(26.5,)] * 6
+
+
+def maintenance_client():
+    return lambda message, time_limit_s: (200, "<html>Down for maintenance</html>")
+
+
+@pytest.mark.parametrize("query", [maps.geocode_in_batches, maps.geocode_per_address])
+def test_a_new_run_asks_again_for_misses_and_failures_but_not_for_hits(spark, out, tmp_path, query):
+    locations = [{"address_clean": f"{n} OAK ST"} for n in (4, 6)]
+    folder = write_tables(tmp_path / "tables", stored_locations=locations)
+    working = logging_client(tmp_path / "calls")
+    for client in (maintenance_client(), lambda message, time_limit_s: (429, "Slow down")):
+        assert query(spark, folder, client, out).dropna().count() == 0
+    for _ in range(2):
+        assert query(spark, folder, working, out).dropna().count() == 2
+    assert "".join(message for *_, message in logged(tmp_path / "calls")).count("OAK") == 2
+
+
+def test_each_run_chooses_its_provider_afresh_and_a_restart_keeps_it(spark, out, tmp_path):
+    def nearly_all(payload, time_limit_s):
+        items = [fields[0] for fields in csv.reader(payload.splitlines()) if fields[1][1] != " "]
+        return 200, "\n".join(f'{item},,Match,,,"-80.5,27.5"' for item in items)
+
+    numbers = [("FL", n) for n in range(5100)] + [("TX", 4)]
+    rows = [{"address_clean": f"{n} OAK ST", "state": s, "source_state": s} for s, n in numbers]
+    cached = [{"address_clean": "0 OAK ST", "zip_clean": "33101.0"}]
+    folder = write_tables(tmp_path / "tables", stored_locations=rows * 2, geo_cache=cached)
+    single = logging_client(tmp_path / "calls")
+    outage, working = LiveGeocoder(*[maintenance_client()] * 2), LiveGeocoder(nearly_all, single)
+
+    # The second run loses a worker at its second batch, when few enough keys are left to go singly.
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost worker"):
+        one_lane = dataclasses.replace(BATCH, calls_at_once=1)
+        patch.setattr("license_atlas.geocoding.geocoders.BATCH", one_lane)
+        stopping = LiveGeocoder(stopping_at("5000,", nearly_all), single)
+        maps.geocode_across_runs(spark, folder, [outage, stopping], out)
+
+    history = maps.geocode_across_runs(spark, folder, [outage, working, working], out)
+    runs = history.groupBy("run_no", "state", "provider").agg(F.count("*"), F.count("lat"))
+    assert rows_of(runs) == [
+        (1, "FL", "batch", 5099, 0),
+        (1, "TX", "single", 1, 0),
+        (2, "FL", "batch", 5099, 5090),
+        (2, "TX", "single", 1, 1),
+        (3, "FL", "single", 9, 4),
+    ]
+    assert len(logged(tmp_path / "calls")) == 10
+    assert Warehouse(spark, out).cache().rows().count() == 1 + 5090 + 1 + 4
 
 
 def stopping_at(last_call: str, client):
@@ -215,7 +263,7 @@ def test_a_stopped_mapping_job_pays_for_no_answer_twice(spark, out, tmp_path):
         return map_state(gold, "FL", LiveGeocoder(client, client), warehouse)
 
     # The second wave is answered, but its hits do not reach the cache.
-    with stopped_at_write(3):
+    with stopped_at_write(4):
         run("stopped")
     asked = [int(message.partition("%")[0]) for *_, message in logged(tmp_path / "stopped")]
     found = sum(house % 2 == 0 for house in asked)
@@ -257,15 +305,22 @@ def test_the_cache_takes_each_key_once_and_loses_none_when_stopped(spark, out):
 
 def test_the_daily_run_can_be_restarted_after_any_stage(spark, out):
     folder = data_dir("sf0.001")
-    for write in (3, 6, 7, 10, 11):
+    for write in (2, 5, 6, 7, 10, 11):
         with stopped_at_write(write):
             maps.daily_refresh(spark, folder, out)
     assert_matches_sql(maps.daily_refresh(spark, folder, out), maps_sql.DAILY_REFRESH, folder)
-    cache = Warehouse(spark, out).cache().table
-    appended = rows_of(cache.read(cache.commits()[1:]), *KEY)
+    appended = rows_of(Warehouse(spark, out).cache().rows().where("origin != 'import'"), *KEY)
     assert appended and len(appended) == len(set(appended))
 
 
+def test_mapped_licenses_add_up_to_the_national_totals(spark, awkward_dir):
+    for folder in (data_dir("sf0.01"), awkward_dir):
+        mapped = maps.license_map_points(spark, folder).where("outcome = 'mapped'")
+        totals = mapped.groupBy(*KEY).agg(F.sum("weight").alias("total"))
+        summed = f"SELECT {', '.join(KEY)}, sum(total_licenses)::BIGINT AS total"
+        assert_matches_sql(totals, f"{summed} FROM ({maps_sql.DAILY_REFRESH}) GROUP BY ALL", folder)
+
+
 @pytest.fixture
 def sent(monkeypatch):
     """Requests that would have gone to the network. Each is refused with a page quoting its URL."""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from license_atlas.plans.incremental import IncrementalGold, LicenseStore
 from license_atlas.queries import changes, changes_sql
+from license_atlas.sources.buckets import BUCKETS_SETTING
 from license_atlas.sources.inputs import Inputs
-from tests.support import assert_matches_sql, at, rows_of, stopped_at_write, table
+from tests.support import assert_matches_sql, at, rows_of, settings, stopped_at_write, table
 
 
 def test_a_late_older_update_undoes_neither_an_update_nor_a_delete(spark, out):
@@ -29,17 +30,18 @@ def test_a_late_older_update_undoes_neither_an_update_nor_a_delete(spark, out):
     assert rows_of(store.set_aside.read(), "update_id") == [(3,)]
 
 
-def test_a_delivery_writes_only_the_locations_that_it_touches(spark, out):
+def test_a_delivery_writes_only_the_buckets_that_it_touches(spark, out):
     gold = IncrementalGold(spark, out)
     licenses = [{"license_number": str(n), "address_line1": f"{n} Oak St"} for n in range(50)]
-    gold.start(table(spark, "fl_licenses", *licenses))
+    with settings(spark, {BUCKETS_SETTING: "16"}):
+        gold.start(table(spark, "fl_licenses", *licenses))
     gold.catch_up(table(spark, "fl_updates", {"address_line1": "2 Oak St"}), max_deliveries=1)
-    written = gold.counts.log.read(gold.counts.log.commits()[-1:])
-    assert rows_of(written, "address_clean", "total_licenses") == [("1 OAK ST", 0), ("2 OAK ST", 2)]
-    assert gold.gold().count() == 49
+    assert sum(commit.tag is not None for commit in gold.counts.stored.partitions().values()) <= 2
+    totals = dict(rows_of(gold.gold(), "address_clean", "total_licenses"))
+    assert (len(totals), totals.get("1 OAK ST"), totals["2 OAK ST"]) == (49, None, 2)
 
 
-@pytest.mark.parametrize("stop", [2, 4, 5, 7])
+@pytest.mark.parametrize("stop", [2, 4, 5, 6, 9])
 def test_a_restart_applies_no_delivery_twice(spark, awkward_dir, out, stop):
     with stopped_at_write(stop):
         changes.incremental_gold_fl(spark, awkward_dir, out, max_deliveries=3)
@@ -59,11 +61,11 @@ def test_a_growing_log_is_taken_in_only_where_it_grew(spark, awkward_dir, out):
     assert_matches_sql(gold.gold(), changes_sql.INCREMENTAL_GOLD_FL, awkward_dir)
 
 
-def test_the_logs_are_compacted_without_forgetting_a_delivery(spark, awkward_dir, out):
+def test_rewriting_the_tables_forgets_no_delivery(spark, awkward_dir, out):
     inputs, gold = Inputs(spark, awkward_dir), IncrementalGold(spark, out)
-    gold.counts.compact_after = gold.licenses.changes.compact_after = 1
-    gold.start(inputs["fl_licenses"])
-    assert len(gold.catch_up(inputs["fl_updates"], 3)) == 3
-    assert len(gold.licenses.changes.log.commits()) == 2
+    with settings(spark, {BUCKETS_SETTING: "1"}):
+        gold.start(inputs["fl_licenses"])
+        assert len(gold.catch_up(inputs["fl_updates"], 3)) == 3
+    assert gold.licenses.changes.stored.superseded_folders()
     assert gold.catch_up(inputs["fl_updates"], 3) == []
     assert_matches_sql(gold.gold(), changes_sql.INCREMENTAL_GOLD_FL, awkward_dir)

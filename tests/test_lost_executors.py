@@ -44,7 +44,7 @@ def losing_shuffle_output(spark):
 def test_the_daily_run_and_its_report(spark, out):
     folder = data_dir("sf0.001")
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, out)
-    cache = warehouse.cache().seed(inputs["geo_cache"])
+    cache = warehouse.cache().import_files(inputs.files("geo_cache"))
     extracts = [inputs[name] for name in ("fl_licenses", "tx_licenses", "tax_outlets")]
     geocoder = RecordedGeocoder(inputs["geocode_requests"], inputs["geocode_replies"])
     with losing_shuffle_output(spark):

@@ -6,6 +6,7 @@ import pytest
 
 from license_atlas.geocoding.cache import GeoCache, of_state
 from license_atlas.operators import florida, texas
+from license_atlas.operators.locations import repair_keys
 from license_atlas.queries import feeds, gold, maps, market, matching, quality
 from license_atlas.sources.inputs import Inputs
 from tests.support import data_dir, settings
@@ -43,10 +44,11 @@ def test_a_state_reads_only_its_part_of_the_cache(inputs):
 
 
 def test_the_stored_cache_is_pruned_by_state(inputs, out):
-    cache = GeoCache(inputs.spark, out).seed(inputs["geo_cache"])
-    cache.append(inputs["geo_cache"])
+    cache = GeoCache(inputs.spark, out).import_files(inputs.files("geo_cache"))
+    cache.append(repair_keys(inputs["geo_cache"]))
     assert re.search(r"PartitionFilters: .*map_state#\d+ = FL", plan(cache.rows("FL")))
-    assert cache.rows("FL").count() == 2 * of_state(inputs["geo_cache"], "FL").count()
+    (copies,) = cache.rows("FL").groupBy().sum("copies").first()
+    assert copies == 2 * of_state(inputs["geo_cache"], "FL").count()
 
 
 def test_samples_are_cut_down_before_the_shuffle(inputs):
@@ -61,6 +63,7 @@ def test_samples_are_cut_down_before_the_shuffle(inputs):
         feeds.feed_load_report,
         feeds.diff_daily_extracts,
         maps.geocode_request_outcomes,
+        maps.license_map_points,
         quality.unclassified_license_codes,
         matching.fuzzy_shop_backfill,
         matching.similar_business_names,

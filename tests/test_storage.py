@@ -21,11 +21,21 @@ from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries.gold import gold_database_round_trip, raw_snapshots_to_database
 from license_atlas.queries.maps import geocode_into_database_cache
 from license_atlas.schemas import GOLD, STATE_EXPORT, schema_of
+from license_atlas.sources.buckets import BUCKETS_SETTING
 from license_atlas.sources.database import SETTINGS_PREFIX, Database
 from license_atlas.sources.exports import CsvExport, publish_geojson
 from license_atlas.sources.scratch import release, shared_folder, stage, stage_result
 from license_atlas.sources.tables import KeyedTable, Table, publish
-from tests.support import data_dir, frame, new_database, rows_of, settings, stopped_at_write, table
+from tests.support import (
+    data_dir,
+    frame,
+    metrics_of,
+    new_database,
+    rows_of,
+    settings,
+    stopped_at_write,
+    table,
+)
 
 PAIRS = schema_of("name", "records")
 
@@ -62,16 +72,17 @@ def test_a_folder_with_other_files_is_refused(spark, tmp_path):
         Table(spark, str(tmp_path), PAIRS).replace(pairs(spark, a=1))
 
 
-def test_upserts_and_deletes_survive_compaction(spark, out):
-    stored = KeyedTable(spark, out, PAIRS, ["name"], compact_after=2)
+def test_upserts_and_deletes_happen_once_and_whole(spark, out):
+    stored = KeyedTable(spark, out, PAIRS, ["name"])
     stored.start(pairs(spark, a=1, b=1, c=1))
-    for number, change in enumerate([{"a": 0}, {"b": 2}, {"a": 3, "c": 0}, {"d": 4}]):
-        stored.upsert(pairs(spark, **change), f"step{number}", delete_where=F.col("records") == 0)
-    stored.upsert(pairs(spark, a=0), "step0")
+    for number, change in enumerate([{"a": 0}, {"b": 2}, {}, {"a": 3, "c": 0}, {"d": 4}]):
+        changed = pairs(spark, **change)
+        stored.merge(changed.where("records > 0"), f"step{number}", replaced=changed)
+    stored.merge(pairs(spark, a=0), "step0")
     stored.start(pairs(spark, late=1))
+    with stopped_at_write(1):
+        stored.merge(pairs(spark, a=9, lost=1), "stopped")
     assert rows_of(stored.read()) == [("a", 3), ("b", 2), ("d", 4)]
-    assert rows_of(stored.read(only=pairs(spark, a=0, c=0))) == [("a", 3)]
-    assert len(stored.log.commits()) == 3
 
 
 def test_staged_rows_go_to_the_sessions_checkpoint_folder(spark):
@@ -96,15 +107,24 @@ def test_a_step_leaves_only_its_result_and_removes_nothing_that_it_did_not_make(
     assert set(shared.iterdir()) == before and published.count() == 1
 
 
-def test_looking_for_a_few_keys_skips_most_stored_rows(spark, out):
+def test_a_few_keys_read_and_rewrite_only_their_buckets(spark, out):
     stored = KeyedTable(spark, out, PAIRS, ["name"])
-    stored.start(spark.range(1_000_000).selectExpr("string(id) AS name", "id AS records"))
-    wanted = pairs(spark, **{str(n): 0 for n in range(12)})
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = stored.read(only=wanted)
-        assert len(found.collect()) == 12
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 300_000
+    numbers = spark.range(100_000).selectExpr("string(id) AS name", "id AS records")
+    with settings(spark, {BUCKETS_SETTING: "48"}):
+        stored.start(numbers)
+    wanted = pairs(spark, **{str(n): -1 for n in range(12)})
+    stored.merge(wanted, "few")
+    assert len(list(Path(out).glob("*-few/bucket=*"))) <= 12
+    found = stored.read(near=wanted)
+    assert sum(row.records == -1 for row in found.collect()) == 12
+    assert 0 < sum(metrics_of(found, "Scan", "numOutputRows")) < 30_000
+    assert stored.read().count() == 100_000
+
+    # A merge that touches every bucket writes the table anew, as the session now asks.
+    with settings(spark, {BUCKETS_SETTING: "2"}):
+        stored.merge(numbers.where("records >= 12"), "many")
+    assert len(stored.stored.partitions()) == len(stored.stored.superseded_folders()) == 2
+    assert stored.read(near=wanted).where("records = -1").count() == 12
 
 
 def test_an_export_keeps_control_characters(spark, out):
