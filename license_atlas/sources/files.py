@@ -65,7 +65,7 @@ class TemporaryFolder(Folder):
 
 
 class TaskFile:
-    """A file that a task writes by itself, in a folder given by its `Folder.uri`.
+    """A file that a task writes or reads by itself, in a folder given by its `Folder.uri`.
 
     Python workers have no Hadoop client, so PyArrow must know the file system: a mounted folder,
     HDFS, S3, GCS or Azure.
@@ -78,6 +78,9 @@ class TaskFile:
     def exists(self) -> bool:
         return self._system.get_file_info(self._path).is_file
 
+    def open(self) -> pa.NativeFile:
+        return self._system.open_input_file(self._path)
+
     @contextlib.contextmanager
     def create(self) -> Iterator[pa.NativeFile]:
         """Write under a hidden name, so that readers see the whole file or none of it."""
