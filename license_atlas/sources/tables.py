@@ -117,28 +117,34 @@ class KeyedTable:
         return self.stored.read(None if near is None else self._buckets(near)).select(*self.columns)
 
     def start(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make `rows` the first content of a table that does not exist yet."""
+        """Make `rows` the first content of a table that does not exist yet. Keys may repeat."""
         if not self.stored.exists():
-            self._rewrite(rows, None, tag)
+            buckets = new_bucket_count(self.stored.spark)
+            placed = rows.select(*self.columns, bucket_of(self.keys, buckets))
+            self.stored.replace_partitions(placed.hint("rebalance", "bucket"), range(buckets), tag)
 
     def merge(self, rows: DataFrame, tag: str | None, replaced: DataFrame | None = None) -> None:
-        """Put `rows` in place of all rows with their keys, or with the keys in `replaced`."""
+        """Put `rows` in place of all rows with their keys, or with the keys in `replaced`.
+
+        If that touches every bucket, the table gets as many as the session now asks for.
+        """
         if self.tagged(tag) or not self.stored.exists():
             return self.start(rows, tag)
         keys = (rows if replaced is None else replaced).select(*self.keys)
         touched = self._buckets(keys)
-        others = self.stored.read(touched).join(keys, self.keys, "left_anti")
-        self._rewrite(others.select(*self.columns).union(rows.select(*self.columns)), touched, tag)
+        whole = touched is None
+        buckets = new_bucket_count(self.stored.spark) if whole else len(self.stored.partitions())
+        # Spark's hash partitions are the buckets, so one shuffle serves the join and the write.
+        old, new = (
+            side.select(*self.columns).repartition(buckets, *self.keys)
+            for side in (self.stored.read(touched), rows)
+        )
+        merged = old.join(keys, self.keys, "left_anti").unionByName(new)
+        placed = merged.select("*", bucket_of(self.keys, buckets))
+        self.stored.replace_partitions(placed, range(buckets) if whole else touched, tag, whole)
 
     def _buckets(self, keys: DataFrame) -> list[int] | None:
         """The buckets of these keys, or None for all."""
         buckets = len(self.stored.partitions())
         found = keys.select(bucket_of(self.keys, buckets)).distinct().collect() if buckets else []
         return [bucket for (bucket,) in found] if len(found) < buckets else None
-
-    def _rewrite(self, rows: DataFrame, touched: list[int] | None, tag: str | None) -> None:
-        whole = touched is None
-        buckets = new_bucket_count(self.stored.spark) if whole else len(self.stored.partitions())
-        placed = rows.select(*self.columns, bucket_of(self.keys, buckets))
-        covered = range(buckets) if whole else touched
-        self.stored.replace_partitions(placed.hint("rebalance", "bucket"), covered, tag, whole)
