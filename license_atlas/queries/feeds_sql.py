@@ -12,7 +12,7 @@ _DECODED = {
 }
 
 
-def _split(layout: FeedLayout) -> str:
+def split_lines(layout: FeedLayout) -> str:
     return f"""(
         SELECT *, {csv_fields("text")} AS fields FROM (
             SELECT *, {_DAY}, feed AS source_file, {_DECODED[layout.encoding]} AS text
@@ -20,7 +20,7 @@ def _split(layout: FeedLayout) -> str:
 
 
 def _headers(layout: FeedLayout) -> str:
-    first_lines = first(f"{_split(layout)} WHERE line_no = 1", "file_id", "line_id")
+    first_lines = first(f"{split_lines(layout)} WHERE line_no = 1", "file_id", "line_id")
     return f"""(
         SELECT file_id, feed, if(text != '', coalesce(fields, []), []) AS names
         FROM {first_lines})"""
@@ -28,9 +28,10 @@ def _headers(layout: FeedLayout) -> str:
 
 def _parsed(layout: FeedLayout) -> str:
     wanted = list(layout.header_names or layout.columns)
-    lines = f"(SELECT *, {wanted} AS names FROM {_split(layout)})"
+    lines = f"(SELECT *, {wanted} AS names FROM {split_lines(layout)})"
     if layout.header_names:
-        lines = f"{_split(layout)} LEFT JOIN {_headers(layout)} USING (file_id) WHERE line_no != 1"
+        lines = f"""{split_lines(layout)} LEFT JOIN {_headers(layout)} USING (file_id)
+            WHERE line_no != 1"""
     readable = "list_has_all" if layout.needs_every_column else "list_has_any"
     columns = ", ".join(
         f"{unless_marker(f'fields[list_position(names, {name!r})]')} AS {column}"
