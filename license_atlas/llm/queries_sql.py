@@ -64,3 +64,31 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
 FROM uses LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+# Two words are near if they are equal without the same position, or one is the other less a letter.
+SPELLING_GROUPS = f"""
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n
+    FROM (SELECT unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents)
+    WHERE length(word) >= 6 GROUP BY word HAVING n >= 5),
+shortened AS (
+    SELECT word, place, left(word, place - 1) || substr(word, place + 1) AS rest
+    FROM (SELECT word, unnest(range(1, length(word) + 1)) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other FROM shortened a JOIN shortened b USING (place, rest)
+    WHERE a.word != b.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened),
+neighbors AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+           max(n) AS best_n
+    FROM near JOIN words ON other = words.word GROUP BY ALL),
+formed AS (
+    SELECT word, if(best_n >= 5 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 5 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN neighbors USING (word)),
+rooted AS (
+    SELECT word, word AS root FROM formed WHERE form IS NULL
+    UNION ALL SELECT formed.word, root FROM formed JOIN rooted ON form = rooted.word)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN rooted USING (word)
+"""

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from license_atlas.llm import queries
+from license_atlas.llm import queries, queries_sql
 from license_atlas.llm.spelling_variants import count_words, group_variants, letter_runs
 from license_atlas.llm.variable_grams import GramDictionary, by_length
 from tests.llm.corpora import (
@@ -22,7 +22,7 @@ from tests.llm.corpora import (
     sample_rows,
     with_clashing_columns,
 )
-from tests.support import data_dir, frame, rows_of
+from tests.support import assert_matches_sql, data_dir, frame, rows_of
 
 
 def runs(text):
@@ -75,6 +75,11 @@ def test_the_sample(spark):
     assert sum(form is not None for _, form, *_ in expected) > 20
 
 
+def test_a_larger_sample_equals_its_sql(spark):
+    folder = data_dir("sf0.1")
+    assert_matches_sql(queries.spelling_groups(spark, folder), queries_sql.SPELLING_GROUPS, folder)
+
+
 @pytest.mark.parametrize(
     "index",
     [
