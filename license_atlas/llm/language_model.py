@@ -4,18 +4,22 @@ A text's tokens are its words with A to Z lower-cased, and then one end token. A
 are counted exactly, in a table that stays on the cluster. The commonest of them are predicted from
 their history one by one. The rest form one class, which is predicted from the history too and then
 divided by count, through a join with that table. Tokens that training never saw are one more member
-of that class, with a count of 1.
+of that class, with a count of 1. As history, every token is known by a hash of its own bytes.
 
-Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). In each epoch every task
-takes gradient steps on its part of a fresh share of the documents, and the changes are averaged in
-a shuffle, row by row, in proportion to how often each task used the row.
+Training is iterative parameter mixing (McDonald, Hall and Mann, 2010). In each epoch, tasks of
+bounded size take gradient steps on a fresh share of the documents, and their changes are pooled in
+a shuffle. An epoch sees three times as much text as all before it, so its tasks start close to
+where they should end, and the number of epochs follows the logarithm of the corpus.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +27,22 @@ from pyspark.sql import functions as F
 from license_atlas.llm.batches import Batches, from_bytes, offsets_of, slices, to_bytes
 from license_atlas.llm.corpus import texts
 from license_atlas.llm.counting import combined, most_frequent
-from license_atlas.llm.maxent import CLASSES, Maxent, build_classes
+from license_atlas.llm.maxent import CLASSES, Maxent, Texts, build_classes
 from license_atlas.llm.words import Vocabulary, split_words
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup
-from license_atlas.sources.scratch import stage
+from license_atlas.sources.scratch import scratch_scope, stage
 
 # Words carry a trailing space, so none of them is empty.
 _END = pa.array([b""], pa.large_binary())
 
 _BLOCK_ROWS = 2**10
-_LEARNERS_PER_CORE = 8
+_FIRST_TASKS = 4
+_GROWTH = 4
+_POOLED_AT_ONCE = 1024
+
+# How much one use stiffens a row when the changes of several tasks are pooled.
+_CURVATURE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -41,15 +50,15 @@ class Settings:
     """The model's shape. What is broadcast depends only on these, not on the corpus.
 
     The weights take 64 bytes for each of `2**table_bits` rows, and up to `head_words` words of at
-    most `head_word_bytes` are predicted individually. Every training document is seen once, in one
-    of the `epochs`.
+    most `head_word_bytes` are predicted individually. Every training document is seen once. In an
+    epoch a task learns from about `task_tokens`, or from one split of the input if that is more.
     """
 
     features: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,))
     table_bits: int = 18
     head_words: int = 2**18
     head_word_bytes: int = 64
-    epochs: int = 2
+    task_tokens: int = 2**22
     learning_rate: float = 0.1
 
 
@@ -91,13 +100,12 @@ def train_language_model(docs: DataFrame, settings: Settings = Settings()) -> La
     weights = np.zeros((2**settings.table_bits, CLASSES), np.float32)
     # Single precision would stop counting a common row's uses at 2**24.
     uses = np.zeros(len(weights), np.float64)
-    for epoch in range(settings.epochs):
-        share = rows.where(f"pmod(xxhash64(doc_id), {settings.epochs}) = {epoch}").select("text")
-        learners = share.coalesce(_LEARNERS_PER_CORE * context.defaultParallelism)
-        start = context.broadcast((head, classes, weights, uses))
-        change, new_uses = _mixed_changes(learners, start, settings)
-        start.destroy()
-        weights, uses = weights + change, uses + new_uses
+    with scratch_scope():
+        for share, tasks in _epochs(rows, total / settings.task_tokens):
+            start = context.broadcast((head, classes, weights, uses))
+            change, new_uses = _pooled_changes(share, tasks, start, settings)
+            start.destroy()
+            weights, uses = weights + change, uses + new_uses
     return LanguageModel(settings, counts, total, distinct, head, head_counts, classes, weights)
 
 
@@ -119,15 +127,15 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         base = np.append(np.log10(head_counts + 0.5), 0)
         for batch in slices(batches):
             distinct, token, bounds = _tokens(batch["text"])
-            words = vocabulary.numbers(distinct)[token]
-            is_rare = words == len(head)
+            numbered = _numbered(vocabulary, distinct, token, bounds)
+            is_rare = numbered.words == len(head)
             rare_offsets = offsets_of(is_rare)[bounds].astype(np.int32)
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
                 "n_rare": np.diff(rare_offsets),
-                "base_score": np.add.reduceat(base[words], bounds[:-1]),
-                "score": np.add.reduceat(maxent.log10_probabilities(words, bounds), bounds[:-1]),
+                "base_score": np.add.reduceat(base[numbered.words], bounds[:-1]),
+                "score": np.add.reduceat(maxent.log10_probabilities(numbered), bounds[:-1]),
                 "rare": pa.ListArray.from_arrays(rare_offsets, distinct.take(token[is_rare])),
             }
             yield pa.record_batch(columns)
@@ -180,10 +188,35 @@ def _tally_tokens(batches: Batches) -> Batches:
     return combined(map(tally, slices(batches)), ["token"])
 
 
-def _mixed_changes(
-    share: DataFrame, start: Broadcast, settings: Settings
+def _numbered(
+    vocabulary: Vocabulary, distinct: pa.Array, token: np.ndarray, bounds: np.ndarray
+) -> Texts:
+    spelled = distinct.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    return Texts(vocabulary.numbers(spelled)[token], hashes[token], bounds)
+
+
+def _epochs(rows: DataFrame, tasks: float, depth: int = 0) -> Iterator[tuple[DataFrame, int]]:
+    """Cut rows that would fill so many `tasks` into growing shares, each with its number of tasks.
+
+    The rows of all earlier epochs are stored apart, so the corpus is not scanned once for each.
+    """
+    if tasks > _FIRST_TASKS:
+        is_earlier = F.expr(f"pmod(xxhash64({depth}, doc_id), {_GROWTH}) = 0")
+        yield from _epochs(stage(rows.where(is_earlier)), tasks / _GROWTH, depth + 1)
+        rows, tasks = rows.where(~is_earlier), tasks - tasks / _GROWTH
+    yield rows.select("text"), max(math.ceil(tasks), 1)
+
+
+def _pooled_changes(
+    share: DataFrame, tasks: int, start: Broadcast, settings: Settings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """One epoch: the tasks' average change to each row of weights, and their average use of it."""
+    """One epoch: the tasks' pooled change to each row of weights, and their uses of it.
+
+    A change is a sum of gradients divided by a stiffness that grows with the row's uses. Pooling
+    adds up the sums and divides by the stiffness of all uses together. So the changes to a rare row
+    add up, as they would in one task, and those to a common row are averaged.
+    """
     table_rows = 2**settings.table_bits
     block_rows = min(_BLOCK_ROWS, table_rows)
     update = np.dtype([("uses", "<f4", block_rows), ("change", "<f2", (block_rows, CLASSES))])
@@ -202,25 +235,34 @@ def _mixed_changes(
         maxent, uses = Maxent(settings.features, *classes, weights.copy()), earlier_uses.copy()
         vocabulary = Vocabulary(head)
         for batch in slices(batches):
-            distinct, token, bounds = _tokens(batch["text"])
-            maxent.learn(vocabulary.numbers(distinct)[token], bounds, uses, settings.learning_rate)
+            numbered = _numbered(vocabulary, *_tokens(batch["text"]))
+            maxent.learn(numbered, uses, settings.learning_rate)
         uses = (uses - earlier_uses).reshape(-1, block_rows)
         blocks = as_batch(np.arange(len(uses)), uses, maxent.weights - weights)
         yield blocks.filter(uses.any(axis=1))
 
-    def average(batches: Batches) -> Batches:
+    def pool(batches: Batches) -> Batches:
+        earlier_uses = start.value[-1].reshape(-1, block_rows)
+
+        def stiffness(block: int, uses: np.ndarray) -> np.ndarray:
+            before = 1 / settings.learning_rate + earlier_uses[block] / CLASSES
+            return (before + _CURVATURE * uses)[:, None]
+
         sums: dict[int, tuple] = {}
         for block, (uses, change) in (row for batch in batches for row in unpacked(batch)):
-            tasks, all_uses, weighted = sums.get(block, (0, 0, 0))
-            uses = uses.astype(np.float64)
-            sums[block] = tasks + 1, all_uses + uses, weighted + uses[:, None] * change
-        for block, (tasks, uses, weighted) in sums.items():
-            yield as_batch(np.array([block]), uses / tasks, weighted / np.maximum(uses, 1)[:, None])
+            all_uses, gradient = sums.get(block, (np.zeros(block_rows), 0))
+            sums[block] = all_uses + uses, gradient + stiffness(block, uses) * change
+        for block, (uses, gradient) in sums.items():
+            yield as_batch(np.array([block]), uses, gradient / stiffness(block, uses))
 
     schema = "block long, update binary"
-    averaged = share.mapInArrow(learn, schema).repartition("block").mapInArrow(average, schema)
+    changes = share.coalesce(tasks).mapInArrow(learn, schema)
+    if tasks > _POOLED_AT_ONCE:
+        group = F.spark_partition_id() % math.isqrt(tasks)
+        changes = changes.repartition("block", group).mapInArrow(pool, schema)
+    pooled = changes.repartition("block").mapInArrow(pool, schema)
     table = np.zeros(table_rows // block_rows, update)
-    for batch in averaged.toArrow().to_batches():
+    for batch in pooled.toArrow().to_batches():
         for block, found in unpacked(batch):
             table[block] = found
     return table["change"].reshape(-1, CLASSES), table["uses"].reshape(-1)

@@ -9,6 +9,7 @@ row is found by hashing the feature with the class that is being divided (Mikolo
 
 import heapq
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,18 @@ _TOKENS_PER_STEP = 2**10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Texts(NamedTuple):
+    """Text `t` has the tokens from `bounds[t]` up to `bounds[t + 1]`.
+
+    A token is predicted by its number in `words`. As history it is known by its entry in `hashes`,
+    so that tokens which are predicted together still differ in what they foretell.
+    """
+
+    words: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
 def build_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nest words into classes by Huffman's rule, so that common words take the fewest choices.
 
@@ -42,7 +55,7 @@ def build_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Maxent:
-    """Weights over a vocabulary of numbered words. Texts are `words[bounds[t] : bounds[t + 1]]`.
+    """Weights over a vocabulary of numbered words.
 
     Each of `features` lists distances back from the word to predict: (1, 2) is the trigram feature,
     and (2,) skips a word.
@@ -58,23 +71,21 @@ class Maxent:
         self._features, self._place, self._log_frequency = features, place, log_frequency
         self.weights = weights
 
-    def log10_probabilities(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_probabilities(self, texts: Texts) -> np.ndarray:
         """Of each word, given the words before it in its text."""
-        result = np.empty(len(words))
-        for step, token, divided, chosen, rows in self._choices(words, bounds):
+        result = np.empty(len(texts.words))
+        for step, token, divided, chosen, rows in self._choices(texts):
             odds, totals = self._odds(divided, self.weights.take(rows, axis=0))
             result[step] = np.bincount(token, np.log10(odds.take(chosen) / totals))
         return result
 
-    def learn(
-        self, words: np.ndarray, bounds: np.ndarray, uses: np.ndarray, learning_rate: float
-    ) -> None:
+    def learn(self, texts: Texts, uses: np.ndarray, learning_rate: float) -> None:
         """One pass of stochastic gradient ascent. A row's steps shrink as its `uses` add up.
 
         All gradients of a row within a step are added up. They see the same weights, so they are
         damped by their number, which keeps them from overshooting together.
         """
-        for _, _, divided, chosen, rows in self._choices(words, bounds):
+        for _, _, divided, chosen, rows in self._choices(texts):
             active, earlier = self.weights.take(rows, axis=0), uses.take(rows)
             odds, totals = self._odds(divided, active)
             gradient = np.einsum("ij,i->ij", odds, -1 / totals)
@@ -113,9 +124,9 @@ class Maxent:
         odds = np.exp(logits, out=logits)
         return odds, odds @ np.ones(CLASSES, np.float32)
 
-    def _choices(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    def _choices(self, texts: Texts) -> Iterator[tuple]:
         """Per step of tokens, every choice's token, class divided, cell taken and weight rows."""
-        histories = self._history_hashes(words, bounds)
+        words, histories = texts.words, self._history_hashes(texts.hashes, texts.bounds)
         first_class = len(self._place) - len(self._log_frequency)
         for start in range(0, len(words), _TOKENS_PER_STEP):
             step = slice(start, start + _TOKENS_PER_STEP)
@@ -134,13 +145,13 @@ class Maxent:
             rows = (histories[:, step].take(token, axis=1) + divided) & (len(self.weights) - 1)
             yield step, token, divided, chosen, rows
 
-    def _history_hashes(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _history_hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         position = ranges(np.zeros_like(bounds[1:]), np.diff(bounds))
-        hashes = np.empty((len(self._features), len(words)), np.int64)
+        hashes = np.empty((len(self._features), len(tokens)), np.int64)
         for number, distances in enumerate(self._features):
-            mixed = np.full(len(words), number + 1, np.uint64) * _ODD
+            mixed = np.full(len(tokens), number + 1, np.uint64) * _ODD
             for distance in distances:
-                earlier = np.where(position >= distance, np.roll(words, distance) + 1, 0)
+                earlier = np.where(position >= distance, np.roll(tokens, distance), 0)
                 mixed = (mixed ^ mixed >> 32 ^ earlier.astype(np.uint64)) * _ODD
             hashes[number] = mixed >> 32
         return hashes

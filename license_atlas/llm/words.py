@@ -46,9 +46,9 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self._numbers)
 
-    def numbers(self, words: pa.Array) -> np.ndarray:
+    def numbers(self, words: pa.Array | np.ndarray) -> np.ndarray:
         """Each word's position in the list, or the length of the list if it is not in it."""
-        found = map(self._numbers.get, words.to_numpy(zero_copy_only=False), repeat(len(self)))
+        found = map(self._numbers.get, np.asarray(words), repeat(len(self)))
         return np.fromiter(found, np.int64, len(words))
 
 

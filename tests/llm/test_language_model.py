@@ -6,11 +6,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from license_atlas.llm import queries, queries_sql
+from license_atlas.llm.corpus import in_fold, read_table
 from license_atlas.llm.language_model import Settings, score_documents, train_language_model
-from license_atlas.llm.maxent import CLASSES, Maxent, build_classes
-from tests.llm.corpora import documents, identified, lower, odd_rows, words
+from license_atlas.llm.maxent import CLASSES, Maxent, Texts, build_classes
+from tests.llm.corpora import documents, identified, lower, odd_rows, prose, words
 from tests.support import assert_matches_sql, data_dir, rows_of
 
 SMALL = Settings(table_bits=12, head_words=300)
@@ -59,13 +61,78 @@ def test_a_word_two_places_back_is_learned_across_tasks(spark):
     assert matched - mismatched > 30 * 1.0
 
 
+def plain_score(model, counts, text):
+    """The log10 probability of a text, one token and one choice at a time."""
+    head = {token: number for number, token in enumerate(model.head.to_pylist())}
+    rare = 1 + sum(count for token, count in counts.items() if token not in head)
+    features, (place, log_frequency) = model.settings.features, model.classes
+    tokens = [f"{word} ".encode() for word in words(lower(text))] + [b""]
+
+    def history(feature, at):
+        mixed = (features.index(feature) + 1) * 0x9E3779B97F4A7C15 % 2**64
+        for distance in feature:
+            earlier = xxhash.xxh3_64_intdigest(tokens[at - distance]) if at >= distance else 0
+            mixed = (mixed ^ mixed >> 32 ^ earlier) * 0x9E3779B97F4A7C15 % 2**64
+        return mixed >> 32
+
+    total = sum(math.log10(counts.get(token, 1) / rare) for token in tokens if token not in head)
+    for at, token in enumerate(tokens):
+        item = head.get(token, len(head))
+        while place[item] >= 0:
+            divided, slot = divmod(int(place[item]), CLASSES)
+            rows = [(history(f, at) + divided) % len(model.weights) for f in features]
+            odds = np.exp(log_frequency[divided] + model.weights[rows].sum(axis=0, dtype=float))
+            total += math.log10(odds[slot] / odds.sum())
+            item = len(head) + 1 + divided
+    return total
+
+
+def test_the_score_is_the_product_of_every_choice(spark):
+    rows = [row for row in identified(odd_rows()) if row[0] != 11]
+    rows += [(20 + n, prose(n, 300, vocabulary=600)) for n in range(12)]
+    docs = documents(spark, rows)
+    model = train_language_model(docs.where("doc_id NOT IN (6, 20)"), SMALL)
+    counts = dict(rows_of(model.counts))
+    expected = sorted((doc_id, plain_score(model, counts, text)) for doc_id, text, *_ in rows)
+    found = rows_of(score_documents(docs, model), "doc_id", "score")
+    assert found == [pytest.approx(row, rel=1e-5) for row in expected]
+
+
+def test_words_that_are_too_rare_to_predict_still_foretell_the_next(spark):
+    dice = random.Random(0)
+
+    def text(shift):
+        return " ".join(f"r{n} b{(n + shift) % 10}" for n in dice.choices(range(300), k=30))
+
+    training = documents(spark, [(n, text(0)) for n in range(600)])
+    model = train_language_model(training, Settings(table_bits=16, head_words=11))
+    assert not any(token.startswith(b"r") for token in model.head.to_pylist())
+    tests = documents(spark, [(0, text(0)), (1, text(1))])
+    (_, matched), (_, mismatched) = rows_of(score_documents(tests, model), "doc_id", "score")
+    assert matched - mismatched > 30 * 1.0
+
+
+def test_many_tasks_learn_nearly_as_well_as_one(spark, monkeypatch):
+    monkeypatch.setattr("license_atlas.llm.language_model._POOLED_AT_ONCE", 8)
+    docs = read_table(spark, data_dir("sf0.01"), "documents")
+
+    def gain(task_tokens):
+        training = docs.where(~in_fold(1)).repartition(32)
+        model = train_language_model(training, Settings(task_tokens=task_tokens))
+        scores = score_documents(docs.where(in_fold(1)), model)
+        return scores.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+
+    assert gain(task_tokens=10_000) > 0.9 * gain(task_tokens=10**7) > 0
+
+
 @pytest.mark.parametrize("vocabulary", [1, 2, 16, 17, 300])
 def test_the_probabilities_of_all_next_words_add_up_to_one(vocabulary):
     dice = np.random.default_rng(0)
     weights = dice.normal(size=(2**8, CLASSES)).astype(np.float32)
     model = Maxent(SMALL.features, *build_classes(dice.zipf(1.5, vocabulary)), weights)
     texts = np.array([[0, vocabulary - 1, word] for word in range(vocabulary)])
-    scores = model.log10_probabilities(texts.ravel(), 3 * np.arange(vocabulary + 1))
+    tokens = texts.ravel()
+    scores = model.log10_probabilities(Texts(tokens, tokens + 1, 3 * np.arange(vocabulary + 1)))
     assert (10 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -73,7 +140,8 @@ def after_one_step(first_words, counts, table_rows):
     """The model and its `uses` after one step over texts of a single word each."""
     weights, uses = np.zeros((table_rows, CLASSES), np.float32), np.zeros(table_rows)
     model = Maxent(SMALL.features, *build_classes(counts), weights)
-    model.learn(first_words, np.arange(len(first_words) + 1), uses, SMALL.learning_rate)
+    texts = Texts(first_words, first_words + 1, np.arange(len(first_words) + 1))
+    model.learn(texts, uses, SMALL.learning_rate)
     return model, uses
 
 
