@@ -29,12 +29,13 @@ class Capacity:
     """What one sequence can hold, and how much each residual counts when choosing a sequence.
 
     Without `documents` or `attention`, those capacities are the most that `tokens` can ever need.
+    Their residuals still count: each is taken as a share of its capacity, squared and weighted.
     """
 
     tokens: int = 1024
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-6, 1e-6)
+    weights: tuple[float, float, float] = (1.0, 1.0, 1.0)
 
     def __post_init__(self):
         if min(self.limits) < 1:
@@ -91,6 +92,9 @@ def pack_pieces(
 
     A piece that fills a sequence stays where it is. The others are dealt at random into shards of
     about `shard_pieces`, so that each shard has the corpus's mix of lengths and is packed alone.
+
+    Pieces of equal length go in the order of the input. Of sequences that would be left with the
+    same norm, a piece takes the one that was opened first.
     """
     # Every piece starts in a sequence of its own, and a sequence keeps the id of its first piece.
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
@@ -114,7 +118,7 @@ def pack_pieces(
 def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """Place pieces in order. Returns the first piece of each one's sequence, and its offset."""
     limits = np.array(capacity.limits, np.int64)
-    weights = np.array(capacity.weights) / limits.astype(float) ** 2
+    weights = (np.array(capacity.weights) / limits.astype(float) ** 2)[:, None]
     demands = np.column_stack([lengths, np.ones_like(lengths), lengths.astype(np.int64) ** 2])
     least = demands.min(axis=0)
 
@@ -127,7 +131,9 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
         fitting = np.flatnonzero((residuals[:, :active] >= demand[:, None]).all(axis=0))
         if len(fitting):
             left_over = (residuals[:, fitting] - demand[:, None]).astype(float)
-            chosen = fitting[np.argmin(weights @ left_over**2)]
+            norms = (weights * left_over**2).sum(axis=0)
+            tied = fitting[norms == norms.min()]
+            chosen = tied[opened_by[tied].argmin()]
         else:
             chosen, active = active, active + 1
             residuals[:, chosen], opened_by[chosen] = limits, piece

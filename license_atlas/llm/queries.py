@@ -31,6 +31,7 @@ TOXICITY_TEST_FOLD = 0
 QUALITY_TEST_FOLD = 0
 MIN_QUALITY = 0.3
 END_ID = 2
+SEQUENCE = packing.Capacity(tokens=1024, documents=1024, attention=1024**2, weights=(1, 1, 1))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,8 +153,8 @@ def mixing_plan(docs: DataFrame) -> DataFrame:
     return mixing.mix_sources(docs, weights, budget=1.5, max_repeats=2)
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece goes. Its ids are reduced to their CRC-32 before they would be stored."""
-    capacity = packing.Capacity(tokens=1024)
-    pieces = packing.cut_pieces(docs, tokenizer_file(), END_ID, capacity.longest_piece)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece goes, with the CRC-32 of its token ids and, if wanted, the `ids` too."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(), END_ID, SEQUENCE.longest_piece)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_pieces(checked if with_ids else checked.drop("ids"), SEQUENCE)

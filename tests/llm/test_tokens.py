@@ -3,6 +3,7 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from fractions import Fraction
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -150,6 +151,44 @@ def test_the_weights_decide_between_sequences_that_fit():
     assert offsets[1:].tolist() == [0, *accumulate(lengths[1:3])]
 
 
+def plain_best_fit(lengths, capacity):
+    """The lengths in each sequence, after trying every piece in every sequence."""
+    sequences = []
+    for length in lengths:
+        choices = []
+        for number, held in enumerate([*sequence, length] for sequence in sequences):
+            used = sum(held), len(held), sum(n * n for n in held)
+            left = [1 - Fraction(*pair) for pair in zip(used, capacity.limits, strict=True)]
+            if min(left) >= 0:
+                choices.append((math.sumprod(capacity.weights, [n * n for n in left]), number))
+        if choices:
+            sequences[min(choices)[1]].append(length)
+        else:
+            sequences.append([length])
+    return sequences
+
+
+def test_the_query_places_every_piece_as_plain_vector_best_fit_does(spark):
+    packed = queries.packed_pieces(spark, data_dir("sf0.001")).toArrow()
+    lengths = sorted(packed["length"].to_pylist(), reverse=True)
+    found = sorted(sequence_lengths(packed))
+    assert found == sorted(plain_best_fit(lengths, queries.SEQUENCE))
+    assert found != sorted(plain_best_fit(lengths, Capacity(weights=(1, 0, 0))))
+
+
+@given(
+    st.lists(st.integers(1, 16), min_size=1, max_size=40),
+    st.sampled_from([2, 4, 32]),
+    st.tuples(*[st.integers(0, 3)] * 3),
+)
+def test_any_capacities_and_ties(lengths, slots, weights):
+    capacity = Capacity(tokens=32, documents=slots, attention=256, weights=weights)
+    sequences = defaultdict(list)
+    for length, first in zip(lengths, best_fit(np.array(lengths), capacity)[0], strict=True):
+        sequences[first].append(length)
+    assert list(sequences.values()) == plain_best_fit(lengths, capacity)
+
+
 def test_a_capacity_must_hold_something():
     assert Capacity(1024, attention=10_000).longest_piece == 100
     with pytest.raises(ValueError):
