@@ -1,18 +1,21 @@
 """The license of every file in a tree: by its own wording, or else by the nearest license file.
 
-Everything here is DataFrame operations, and only license wording and paths are ever shuffled.
+Everything here is DataFrame operations. A bound on the cosine sets nearly all text aside while it
+is scanned, so only license wording and paths are ever shuffled, and each different passage is
+scored once, however many files have it.
 """
 
+import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from license_atlas.llm.corpus import texts
-from license_atlas.llm.license_templates import RESERVED, TEMPLATES
+from license_atlas.llm.license_templates import RESERVED, Template, common_templates
 from license_atlas.operators.groups import aggregate, last_per_key
-from license_atlas.operators.joins import lookup
+from license_atlas.operators.joins import lookup, shuffle_partitions
 from license_atlas.sources.scratch import stage
 
 UNRECOGNIZED = "NOASSERTION"
@@ -23,35 +26,52 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt
 
 _SENTENCE_END = r"\R|(?<=[.!?])\s+(?=\p{Lu})"
 
-# A version such as 2.0 is one word, and the two spellings of "license" are the same word.
-_WORDS = r"""regexp_extract_all(
-    replace(lower(passage), 'licenc', 'licens'), r'\d+(?:\.\d+)?|\p{L}+', 0)"""
+# A version such as 2.1 is one word, 2.0 is the word 2, and "licence" is "license".
+_WORDS = r"""regexp_extract_all(replace(lower(passage), 'licenc', 'licens'),
+    r'(\p{L}+|\d+(?:\.0*[1-9]\d*)?)(?:\.0+)?', 1)"""
 _TERMS = """concat(words, array_compact(
     zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))))"""
 
+# Words that a notice may leave out of a license's name.
+_OPTIONAL = r"\b(license|version|international|universal)\b"
+
+_STANDING = f"CASE license WHEN '{UNRECOGNIZED}' THEN 0 WHEN '{RESERVED}' THEN 1 ELSE 2 END"
+
 
 def scan_licenses(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = 0.6
+    files: DataFrame, templates: Sequence[Template] | None = None, min_similarity: float = 0.6
 ) -> DataFrame:
     """Give each row of `doc_id`, `path` and `text` a `license`, and say where that comes from.
 
-    - `origin` is "text" if the file's own wording has a TF-IDF cosine of `min_similarity` or more
-      with one of the `templates`, which are pairs of a license and its wording. A license comes
-      before a mere "all rights reserved", then the higher `similarity`, then the later name.
+    - `origin` is "text" if a passage of the file has a TF-IDF cosine of `min_similarity` or more
+      with one of the `templates`, by default those of the common licenses, and spells out its name.
       A single term in common with a longer template is a match only for a whole license file.
     - It is "directory" if the license is that of the license file `license_path`, in the nearest
-      directory at or above the file that has one. Of several there, the same order picks one.
-    - Otherwise it is "none", and the other columns are null.
+      directory at or above the file that has one.
+    - Otherwise it is "none", and the other columns are null. So it is for a null or empty text
+      without a license file above it. A file without a path inherits nothing.
 
-    A license file that matches nothing is `UNRECOGNIZED`, and passes that on rather than letting a
-    license from higher up through. A file without a path inherits nothing.
+    Of several matches, a license comes before a mere "all rights reserved", then a whole text
+    before its parts, then the higher `similarity`, then the later name. The same order, but for
+    wholeness, picks one of several license files in a directory.
+
+    The license is `UNRECOGNIZED` where a passage has a template's name but not its version, where
+    two versions of one license tie, and for a license file that matches nothing. Such a file passes
+    that on, rather than letting a license from higher up through.
     """
-    index = _template_index(files.sparkSession, templates)
-    vocabulary = [term for (term,) in index.select("term").collect()]
-    scanned = stage(_with_passages(files, vocabulary, min_similarity))
-    matched = scanned.drop("passages").join(
-        _best_matches(scanned, templates, min_similarity), "row", "left"
+    templates = [Template(*t) for t in (common_templates() if templates is None else templates)]
+    licenses = len({template.license for template in templates})
+    index = _template_terms(files.sparkSession, templates, licenses)
+    index = stage(index.withColumn("is_lead", _is_lead(min_similarity)))
+    scanned = stage(_with_passages(files, index, min_similarity))
+
+    uses = scanned.selectExpr("row", "inline(passages)").withColumn(
+        "passage_id", F.unhex(F.md5(F.concat_ws(":", "kind", "passage")))
     )
+    passages = uses.drop("row").distinct().repartition(shuffle_partitions(uses), "passage_id")
+    matches = stage(_matches(passages, index, licenses, min_similarity))
+    found = lookup(uses.drop("passage"), matches, ["passage_id"], spread_by="row", how="inner")
+    matched = scanned.drop("passages").join(_best_per_file(found), "row", "left")
     unrecognized = F.when(F.col("is_license_file"), UNRECOGNIZED)
     own = stage(matched.withColumn("license", F.coalesce("license", unrecognized)))
 
@@ -66,55 +86,72 @@ def scan_licenses(
     ).select("doc_id", "path", "found.*", "origin")
 
 
-def _may_match(vocabulary: Sequence[str], min_similarity: float) -> str:
-    """For each of the `sentences`, whether it has enough of the templates' terms to match one.
+def _listed(index: DataFrame) -> str:
+    """The templates' terms as a list in SQL. They hold only letters, digits, points and spaces."""
+    terms = sorted({term for (term,) in index.select("term").collect()})
+    return f"({', '.join(map(repr, terms)) or 'NULL'})"
+
 
-    A squared cosine is at most the share of the sentence's squared length that lies on known terms.
-    That share is never underestimated: no term has a higher idf than an unknown one, and a term
-    that occurs n times has a squared `tf` of at least 1 and at most 2n - 1.
+def _may_match(passages: str, index: DataFrame, min_similarity: float) -> str:
+    """For each of an array of passages, whether it has enough of the index's terms for a match.
+
+    A squared cosine is at most the share of the passage's squared length that lies on known terms.
+    That share is never underestimated: no term has a higher idf than an unknown one, and the
+    squared `tf` is concave, so the known terms weigh most if they all occur equally often.
     """
-    # Terms hold only letters, digits, points and spaces, so they need no escaping.
-    listed = ", ".join(f"'{term}'" for term in vocabulary) or "NULL"
+    known_words, known = _listed(index.where("NOT contains(term, ' ')")), _listed(index)
     share = max(min_similarity - 10**-_DIGITS, 0) ** 2
     steps = [
         f"passage -> {_WORDS}",
-        f"words -> if(exists(words, word -> word IN ({listed})), {_TERMS}, array())",
-        f"""terms -> named_struct('known', filter(terms, term -> term IN ({listed})),
-                                  'different', size(array_distinct(terms)))""",
-        """s -> named_struct('known', size(s.known), 'different', s.different,
-                             'repeats', size(s.known) - size(array_distinct(s.known)))""",
-        f"n -> n.known > 0 AND n.known + n.repeats >= {share}D * (n.different + 2 * n.repeats)",
+        f"words -> if(exists(words, word -> word IN {known_words}), {_TERMS}, array())",
+        f"terms -> struct(terms AS terms, filter(terms, term -> term IN {known}) AS known)",
+        """s -> struct(s.terms AS terms, size(s.known) AS uses,
+                       size(array_distinct(s.known)) AS known)""",
+        f"""s -> s.known > 0 AND {1 - share}D * s.known * pow(1 + ln(s.uses / s.known), 2)
+                 >= {share}D * (size(array_distinct(s.terms)) - s.known)""",
     ]
-    return reduce("transform({}, {})".format, steps, "sentences")
+    return reduce("transform({}, {})".format, steps, passages)
 
 
-def _with_passages(files: DataFrame, vocabulary: Sequence[str], min_similarity: float) -> DataFrame:
-    """Reduce each file to its `directory` and the `passages` to compare with the templates.
+def _with_passages(files: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
+    """Reduce each file to its `directory` and those `passages` that may match a template.
 
-    These are first the whole text of a license file; then each sentence that may match; and the
-    blocks that those sentences form with what lies closely between them, singly and together.
+    The `kind` "part" is a sentence, or a block that such sentences form with what lies closely
+    between them, or all those blocks together. The whole text counts for a "license_file", and for
+    any other "file" that has such a part.
     """
+    cued = _may_match("sentences", index.where("NOT is_full_text"), min_similarity)
     between = " AND ".join(f"(get(cued, i {by} 1) OR get(cued, i {by} 2))" for by in "-+")
     # No sentence holds a line break, so one can stand for each sentence outside the blocks.
     marked = f"transform(sentences, (sentence, i) -> if(cued[i] OR {between}, sentence, chr(10)))"
     blocks = rf"transform(split(array_join({marked}, ' '), r'\n\s*'), block -> trim(block))"
-    passages = """array_distinct(array_compact(concat(
-        array(if(is_license_file, text, NULL)),
-        filter(sentences, (sentence, i) -> cued[i]),
-        blocks,
-        array(array_join(blocks, ' ')))))"""
+    has_lead = f"exists({_TERMS}, term -> term IN {_listed(index.where('is_lead'))})"
+    parts = f"""filter(
+        array_distinct(concat(
+            filter(sentences, (sentence, i) -> cued[i]), blocks, array(array_join(blocks, ' ')))),
+        passage -> exists(array({_WORDS}), words -> {has_lead}))"""
+    whole_may_match = f"{_may_match('array(text)', index, min_similarity)}[0]"
+    passages = f"""concat(
+        transform(parts, part -> struct('part' AS kind, part AS passage)),
+        if((is_license_file OR size(parts) > 0) AND {whole_may_match},
+           array(struct(if(is_license_file, 'license_file', 'file') AS kind, text AS passage)),
+           array()))"""
+    # The coalesce merges nothing. It keeps the planner from working out rows that were given in
+    # memory by itself, which it would do before it has turned the lists of terms into hash sets.
     return (
         texts(files, "path")
+        .coalesce(2**31 - 1)
         .withColumn("is_license_file", F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)))
-        .withColumn("parts", F.filter(F.split("path", "/"), lambda part: ~part.isin("", ".")))
+        .withColumn("steps", F.filter(F.split("path", "/"), lambda step: ~step.isin("", ".")))
         .withColumn("sentences", F.split("text", _SENTENCE_END))
-        .withColumn("cued", F.expr(_may_match(vocabulary, min_similarity)))
+        .withColumn("cued", F.expr(cued))
         .withColumn("blocks", F.array_remove(F.expr(blocks), ""))
+        .withColumn("parts", F.expr(parts))
         .selectExpr(
             "monotonically_increasing_id() AS row",
             "doc_id",
             "path",
-            "slice(parts, 1, greatest(size(parts) - 1, 0)) AS directory",
+            "slice(steps, 1, greatest(size(steps) - 1, 0)) AS directory",
             "is_license_file",
             f"{passages} AS passages",
         )
@@ -132,58 +169,106 @@ def _inverse_frequency(licenses_with_term: str, licenses: int) -> str:
     return f"(1 + ln({licenses + 1} / (1 + {licenses_with_term})))"
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per `term`, its `idf` among the licenses and its weight in each template's unit vector."""
-    listed = F.posexplode(F.lit([list(template) for template in templates]))
-    rows = spark.range(1, numPartitions=1).select(listed)
-    keys = ["template", "license"]
-    named = rows.selectExpr("pos AS template", "col[0] AS license", "col[1] AS passage")
-    frequencies = _term_frequencies(named.coalesce(1), keys)
+def _template_terms(spark: SparkSession, templates: list[Template], licenses: int) -> DataFrame:
+    """Per `template` and `term`, its `idf` among the licenses and its `weight` in the unit vector.
 
+    `marks` are the terms of the template's name that a match must have.
+    """
+    listed = F.from_json(
+        F.lit(json.dumps([template._asdict() for template in templates])),
+        "array<struct<license string, wording string, name string, is_full_text boolean>>",
+    )
+    rows = (
+        spark.range(1, numPartitions=1)
+        .select(F.posexplode(listed).alias("template", "given"))
+        .selectExpr("template", "given.*", "given.name AS passage")
+        .withColumn("words", F.expr(_WORDS))
+        .withColumn("marks", F.filter(F.expr(_TERMS), lambda term: ~term.rlike(_OPTIONAL)))
+        .withColumn("passage", F.col("wording"))
+    )
+    keys = ["template", "license", "is_full_text", "marks"]
     holders = "size(collect_set(license) OVER (PARTITION BY term))"
-    idf = _inverse_frequency(holders, len(dict(templates)))
     weight = "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS weight"
-    weighted = frequencies.selectExpr("*", f"{idf} AS idf").selectExpr("*", weight)
-    postings = "collect_list(struct(template, license, weight)) AS postings"
-    return aggregate(weighted, ["term", "idf"], postings)
+    return (
+        _term_frequencies(rows.coalesce(1), keys)
+        .selectExpr("*", f"{_inverse_frequency(holders, licenses)} AS idf")
+        .selectExpr("*", weight)
+    )
 
 
-def _best_matches(
-    scanned: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
-) -> DataFrame:
-    """Per `row` with a match, the `license` and `similarity` of the best."""
-    passage = ["row", "number", "is_license_file"]
-    passages = scanned.selectExpr(
-        "row", "is_license_file", "posexplode(passages) AS (number, passage)"
-    )
-    # The index is no larger than the list of templates that was passed in.
-    index = F.broadcast(_template_index(scanned.sparkSession, templates))
+def _is_lead(min_similarity: float) -> Column:
+    """Marks some terms of each template, of which every match has at least one.
+
+    That is the first word of its name or, without a name, all but its commonest terms, as long as
+    those alone are too little of the template for a match.
+    """
+    commoner = "sum(weight * weight) OVER (PARTITION BY template ORDER BY idf, term)"
+    is_needed = f"round(sqrt({commoner}), {_DIGITS}) >= {min_similarity}D"
+    return F.expr(f"coalesce(term = get(marks, 0), {is_needed})")
+
+
+def _matches(passages: DataFrame, index: DataFrame, licenses: int, least: float) -> DataFrame:
+    """Per `passage_id` that has any, its `matches`, each a `license` and a `similarity`.
+
+    A passage becomes one row with a sparse vector. It meets the templates of which it has a lead
+    term, and each cosine is worked out inside the row.
+    """
+    leads = "collect_list(template) FILTER (WHERE is_lead) AS leads"
+    about = ["template", "license", "is_full_text", "marks"]
+    weights = "map_from_entries(collect_list(struct(term, weight))) AS weights"
+    # Both are no larger than the list of templates that was passed in.
+    by_term = F.broadcast(aggregate(index, ["term", "idf"], leads))
+    by_template = F.broadcast(aggregate(index, about, weights))
+
     # A term that no template has still lengthens the passage's vector.
-    idf = f"coalesce(idf, {_inverse_frequency('1', len(dict(templates)))})"
-    weighted = (
-        _term_frequencies(passages.repartition("row"), passage)
-        .join(index, "term", "left")
-        .selectExpr(*passage, "postings", f"tf * {idf} AS value")
+    value = F.expr(f"tf * coalesce(idf, {_inverse_frequency('1', licenses)})")
+    passage = ["passage_id", "kind"]
+    terms = _term_frequencies(passages, passage).join(by_term, "term", "left")
+    vectors = aggregate(
+        terms.withColumn("value", value),
+        passage,
+        "sqrt(sum(value * value)) AS length",
+        "map_from_entries(collect_list(struct(term, value)) FILTER (WHERE idf > 0)) AS vector",
+        "array_distinct(flatten(collect_list(leads))) AS leads",
     )
-    length = "sqrt(sum(value * value) OVER (PARTITION BY row, number))"
-    products = weighted.selectExpr("*", f"value / {length} AS unit").selectExpr(
-        *passage, "unit", "inline(postings)"
-    )
-    cosine = f"round(sum(unit * weight), {_DIGITS}) AS similarity"
+    shared = """filter(
+        map_values(map_zip_with(vector, weights, (term, x, w) -> struct(x AS x, w AS w))),
+        both -> both.x * both.w IS NOT NULL)"""
     # In running text one shared word is no notice, unless it is all that the template has: the
     # German sentence "Mit." is close to "MIT License".
-    whole_file = "is_license_file AND number = 0"
-    notice = f"{whole_file} OR count(*) > 1 OR round(max(weight), {_DIGITS}) = 1 AS is_notice"
-    close = aggregate(products, [*passage, "template", "license"], cosine, notice).where(
-        F.col("is_notice") & (F.col("similarity") >= min_similarity)
+    cosine = f"""transform(array({shared}), shared ->
+        if(kind = 'license_file' OR size(shared) > 1 OR round(get(shared, 0).w, {_DIGITS}) = 1,
+           aggregate(shared, 0D, (total, both) -> total + both.x * both.w) / length, NULL))[0]"""
+    scored = (
+        vectors.withColumn("template", F.explode("leads"))
+        .join(by_template, "template")
+        .where("kind = 'license_file' OR is_full_text = (kind = 'file')")
+        .withColumn("missing", F.array_except("marks", F.map_keys("vector")))
+        .where("forall(missing, mark -> mark RLIKE '[0-9]')")
+        .selectExpr(
+            "passage_id",
+            f"if(size(missing) = 0, license, '{UNRECOGNIZED}') AS license",
+            f"round({cosine}, {_DIGITS}) AS similarity",
+        )
     )
-    return _best(close.select("row", "license", "similarity"), "row")
-
-
-def _best(matches: DataFrame, key: str) -> DataFrame:
-    standing = f"CASE license WHEN '{UNRECOGNIZED}' THEN 0 WHEN '{RESERVED}' THEN 1 ELSE 2 END"
-    ranked = matches.withColumn("standing", F.expr(standing))
-    return last_per_key(ranked, [key], ["standing", "similarity", "license"]).drop("standing")
+    close = f"filter(collect_list(struct(license, similarity)), m -> m.similarity >= {least}D)"
+    return aggregate(scored, ["passage_id"], f"{close} AS matches").where("size(matches) > 0")
+
+
+def _best_per_file(found: DataFrame) -> DataFrame:
+    """Per `row` with matches, the `license` and `similarity` of the best."""
+    ranked = found.selectExpr("row", "int(kind != 'part') AS wholeness", "inline(matches)")
+    rank = [_STANDING, "wholeness", "similarity"]
+    ends = aggregate(
+        ranked,
+        ["row"],
+        f"max(struct({', '.join(rank)}, license)) AS last",
+        f"min(struct(-{', -'.join(rank)}, license)) AS first",
+    )
+    family = "regexp_replace({}.license, '-[0-9.]+$', '')".format
+    versions_tie = f"first.license != last.license AND {family('first')} = {family('last')}"
+    chosen = f"if({versions_tie}, '{UNRECOGNIZED}', last.license) AS license"
+    return ends.selectExpr("row", chosen, "last.similarity")
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
@@ -191,6 +276,8 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
     declared = files.where("is_license_file").selectExpr(
         "directory AS ancestor", "license", "similarity", "path AS license_path"
     )
+    ranked = declared.withColumn("standing", F.expr(_STANDING))
+    best = last_per_key(ranked, ["ancestor"], ["standing", "similarity", "license"])
     # Ancestors are looked up once per directory, not once per file.
     ancestors = (
         files.where("directory IS NOT NULL")
@@ -199,6 +286,6 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
         .selectExpr("directory", "explode(sequence(0, size(directory))) AS depth")
         .selectExpr("*", "slice(directory, 1, depth) AS ancestor")
     )
-    found = lookup(ancestors, _best(declared, "ancestor"), ["ancestor"], "directory", how="inner")
+    found = lookup(ancestors, best, ["ancestor"], "directory", how="inner")
     nearest = "max_by(struct(license, similarity, license_path), depth) AS nearest"
     return aggregate(found, ["directory"], nearest)

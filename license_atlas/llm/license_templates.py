@@ -1,7 +1,24 @@
 """The wording of common licenses, by SPDX identifier: short notices, file headers and texts."""
 
+from functools import cache
+from importlib.resources import files
+from typing import NamedTuple
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+
+class Template(NamedTuple):
+    """One `wording` of a `license`. A text that matches it must also spell out the `name`, if any.
+
+    A full text is compared with whole files only.
+    """
+
+    license: str
+    wording: str
+    name: str = ""
+    is_full_text: bool = False
+
+
 # The names by which a one-line notice refers to each license.
 _NAMES = {
     "MIT": ["MIT License"],
@@ -9,9 +26,11 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "ISC": ["ISC License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2", "GNU GPL v2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GNU GPL v3"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
     "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
@@ -25,6 +44,18 @@ _NAMES = {
         "CC BY-NC 4.0",
         "Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
     "Unlicense": ["Unlicense"],
 }
 
@@ -46,6 +77,7 @@ FOR A PARTICULAR PURPOSE. See the GNU {0} for more details."""
 _GNU_LICENSES = {
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
@@ -98,9 +130,40 @@ means.""",
     **{spdx: _GNU_HEADER.format(*filled) for spdx, filled in _GNU_LICENSES.items()},
 }
 
-TEMPLATES: list[tuple[str, str]] = [
-    *((spdx, form.format(name)) for spdx in _NAMES for name in _NAMES[spdx] for form in _NOTICES),
-    *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES),
-    *_TEXTS.items(),
-    (RESERVED, "All rights reserved."),
-]
+# These texts are the license itself, and do not say what it is called.
+_NAMELESS = {"MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Unlicense"}
+
+# The titles of the long licenses whose published texts are in the folder `license_texts`.
+_TITLES = {
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1",
+    "MPL-2.0": "Mozilla Public License, Version 2.0",
+}
+
+
+def full_text(spdx: str) -> str:
+    return files(__package__).joinpath("license_texts", f"{spdx}.txt").read_text("utf-8")
+
+
+@cache
+def common_templates() -> tuple[Template, ...]:
+    named = [(spdx, name) for spdx in _NAMES for name in _NAMES[spdx]]
+    return (
+        *(Template(spdx, form.format(name), name) for spdx, name in named for form in _NOTICES),
+        *(Template(spdx, f"SPDX-License-Identifier: {spdx}", spdx) for spdx in _NAMES | _TITLES),
+        *(
+            Template(spdx, text, "" if spdx in _NAMELESS else _NAMES[spdx][0])
+            for spdx, text in _TEXTS.items()
+        ),
+        *(Template(spdx, full_text(spdx), title, True) for spdx, title in _TITLES.items()),
+        Template(RESERVED, "All rights reserved."),
+    )

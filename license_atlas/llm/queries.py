@@ -4,13 +4,14 @@ These return one compact row per document or piece. Texts and token ids are repo
 operators themselves return them whole.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from license_atlas.llm import (
     embedding_dedup,
     exact_dedup,
     language_model,
+    license_scan,
     mixing,
     packing,
     quality,
@@ -94,6 +95,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def file_licenses(spark: SparkSession, data_dir: str, path: Column | None = None) -> DataFrame:
+    """The license of every document: by its own wording, or from the nearest license file.
+
+    `path` says where each document lies. By default that is its own `path` column or, in a table
+    without one, a file in the directory of its source.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    if path is None:
+        path = F.col("path") if "path" in docs.columns else F.concat_ws("/", "source", "doc_id")
+    return license_scan.scan_licenses(docs.select("doc_id", path.alias("path"), "text"))
+
+
 def exact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are equal but for the case of A to Z, and keep the largest id."""
     groups = exact_copies(read_table(spark, data_dir, "documents"))

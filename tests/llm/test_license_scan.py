@@ -8,11 +8,14 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from license_atlas.llm import queries
 from license_atlas.llm.license_scan import UNRECOGNIZED, scan_licenses
-from license_atlas.llm.license_templates import _TEXTS, RESERVED
-from tests.llm.corpora import odd_rows, prose, with_clashing_columns
-from tests.support import frame, rows_of
+from license_atlas.llm.license_templates import _TEXTS, _TITLES, RESERVED, full_text
+from tests.llm.corpora import odd_rows, prose, sample_rows, with_clashing_columns
+from tests.llm.plain_license_scan import scan_one_by_one
+from tests.support import data_dir, frame, rows_of
 
 
 def files(spark, rows):
@@ -123,6 +126,46 @@ def test_one_word_of_a_longer_name_is_a_notice_only_as_a_whole_license_file(spar
     assert found == list(zip(tree, ["MIT", None, "Unlicense", UNRECOGNIZED], strict=True))
 
 
+def test_names_and_versions_are_told_apart(spark):
+    # The project and its copyright line are made up.
+    rewrapped = {
+        spdx: "Widgets\nCopyright 2020 Example Ltd.\n" + textwrap.fill(full_text(spdx)[:-400], 200)
+        for spdx in _TITLES
+    }
+    tree = {f"{spdx}/LICENSE": text for spdx, text in rewrapped.items()}
+    tree |= {f"{spdx}/terms.html": full_text(spdx) for spdx in _TITLES}
+    notices = [
+        ("None", "Version 2.0"),
+        ("None", "Licensed under the Example License, Version 2.0"),
+        ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
+        ("GPL-2.0", "Released under the GNU GPL v2.0"),
+        ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3.0"),
+        (UNRECOGNIZED, "Licensed under the Apache License, Version 1.1"),
+        (UNRECOGNIZED, "Licensed under the GNU General Public License"),
+        (UNRECOGNIZED, "This work is licensed under the CC BY-SA 3.0"),
+        (UNRECOGNIZED, f"GNU GPL v2\n{prose(1, 9)}\nGNU GPL v3"),
+    ]
+    tree |= {f"{spdx}/{n}/NOTES": text for n, (spdx, text) in enumerate(notices)}
+    found = scan(spark, tree)
+    assert rows_of(found) == scan_one_by_one((n, *file) for n, file in enumerate(tree.items()))
+    for path, spdx, origin in rows_of(found, "path", "license", "origin"):
+        assert (str(spdx), origin) == (path.split("/")[0], "text" if spdx else "none")
+
+
+def test_the_sample_corpus_as_a_tree(spark):
+    def path_of(n, source):
+        return f"{source}/{n % 3}/{n % 2}"[: len(source) + n % 5] + ("/a" if n % 9 else "/LICENSE")
+
+    rows = sample_rows("documents", "doc_id", "source", "text")
+    path = """concat(
+        left(concat_ws('/', source, doc_id % 3, doc_id % 2), length(source) + doc_id % 5),
+        if(doc_id % 9 = 0, '/LICENSE', '/a'))"""
+    found = rows_of(queries.file_licenses(spark, data_dir("sf0.01"), F.expr(path)))
+    assert found == scan_one_by_one((n, path_of(n, source), text) for n, source, text in rows)
+    assert {"text", "directory", "none"} == {row[-1] for row in found}
+    assert len({row[2] for row in found}) > 5
+
+
 def test_odd_rows(spark):
     notice = (20, "other/LICENSE", "ISC License")
     rows = [(doc_id, source, text) for doc_id, text, source in odd_rows()]
