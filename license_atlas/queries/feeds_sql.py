@@ -39,6 +39,7 @@ def _parsed(layout: FeedLayout) -> str:
     )
     return f"""(
         SELECT line_id, file_id, line_no, source_file, fetched_at, fetch_day, {columns},
+            names, fields,
             [list_position({list(layout.feeds)}, source_file), file_id, line_no, line_id]
                 AS row_ord,
             CASE WHEN NOT coalesce({readable}(names, {wanted}), false) THEN 'unreadable_file'
@@ -122,3 +123,43 @@ DIFF_DAILY_EXTRACTS = f"""
             ELSE 'changed' END AS change_kind
     FROM n FULL JOIN o USING (source_file, fetch_day, previous_day, license_number)
     WHERE n.content IS DISTINCT FROM o.content"""
+
+_KNOWN_HEADERS = list(TEXAS.layout.header_names)
+_CLAIMED = "file_id, renamed_from"
+
+# The name at a `position` of a header's `names`, with a suffix if it is a repeat.
+UNIQUE_NAME = """(
+    [names[position]] || [names[position] || '.' || n FOR n IN range(1, len(names) + 1)
+                          IF NOT list_contains(names, names[position] || '.' || n)]
+    )[len(list_filter(names[:position], lambda name: name = names[position]))]"""
+
+UNKNOWN_TEXAS_COLUMNS = f"""
+    WITH placed AS (
+        SELECT file_id, names, unnest(fields) AS value, generate_subscripts(fields, 1) AS position
+        FROM {_records(TEXAS.layout)}),
+    cells AS (
+        SELECT file_id, {UNIQUE_NAME} AS column_name, value FROM placed
+        WHERE {unless_marker("value")} IS NOT NULL),
+    columns AS (
+        SELECT file_id, column_name, count(*) AS cells, count(DISTINCT value) AS different_values
+        FROM cells WHERE column_name NOT IN {_KNOWN_HEADERS} GROUP BY ALL),
+    pairs AS (
+        SELECT *, (
+            SELECT count(DISTINCT value) FROM cells c
+            WHERE c.file_id = u.file_id AND c.column_name = u.column_name
+                AND value IN (SELECT value FROM cells WHERE column_name = renamed_from)
+        ) AS familiar_values
+        FROM (SELECT *, unnest({_KNOWN_HEADERS}) AS renamed_from FROM columns) u
+        ANTI JOIN (SELECT file_id, column_name AS renamed_from FROM cells)
+            USING (file_id, renamed_from)),
+    claims AS (
+        SELECT *,
+            CASE WHEN regexp_extract_all(upper(column_name), '[A-Z0-9]')
+                    = regexp_extract_all(renamed_from, '[A-Z0-9]') THEN 'name'
+                WHEN 2 * familiar_values >= different_values THEN 'values' END AS evidence,
+            (evidence, -familiar_values, renamed_from, column_name) AS rank
+        FROM pairs WHERE evidence IS NOT NULL)
+    SELECT columns.*, renamed_from, evidence, familiar_values
+    FROM columns
+    LEFT JOIN {first(first("claims", "file_id, column_name", "rank"), _CLAIMED, "rank")}
+        USING (file_id, column_name)"""
