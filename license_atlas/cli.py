@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from license_atlas.errors import ConfigurationError, JobError
 from license_atlas.geocoding.cache import DatabaseCache, GeoCache
+from license_atlas.geocoding.calls import run_history, run_totals
 from license_atlas.geocoding.clients import AddressSearchClient, BatchUploadClient
 from license_atlas.geocoding.geocoders import LiveGeocoder
 from license_atlas.learning.classifier import Classifier
@@ -21,6 +22,7 @@ from license_atlas.operators.feeds import with_input_order
 from license_atlas.operators.locations import repair_keys
 from license_atlas.operators.quote_scan import rejoin_quoted_lines
 from license_atlas.operators.records import Standardizer, by_grammar, clear_markers
+from license_atlas.operators.renames import undo_renames
 from license_atlas.plans.gold import build_florida, build_texas
 from license_atlas.plans.history import rebuild_days
 from license_atlas.plans.ingest import ingest, load_downloads
@@ -29,11 +31,12 @@ from license_atlas.plans.refresh import refresh
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.profiles import FLORIDA, REGISTRY, STATES, TEXAS
 from license_atlas.queries.catalog import QUERIES
-from license_atlas.schemas import GOLD, NATIONAL_EXPORT, STATE_EXPORT
+from license_atlas.schemas import GOLD, INPUT_TABLES, NATIONAL_EXPORT, STATE_EXPORT
 from license_atlas.session import start_session
 from license_atlas.sources.commits import Output
 from license_atlas.sources.database import Database
 from license_atlas.sources.exports import CsvExport, publish_geojson
+from license_atlas.sources.files import files_of
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.landed import read_landed_lines
 from license_atlas.sources.tables import Table, publish
@@ -55,13 +58,15 @@ def _extracts(spark: SparkSession, args: Namespace, *names: str) -> list[DataFra
     if args.quoted_line_breaks:
         broken = lines.feed.isin(args.quoted_line_breaks)
         lines = lines.where(~broken).union(rejoin_quoted_lines(lines.where(broken)))
-    layouts = {name: _LAYOUTS[name].for_whole_files() for name in names}
-    if args.wide:
-        layouts = {name: layout.widened() for name, layout in layouts.items()}
-    return [
-        with_input_order(ingest(lines, layout, f"{args.out}/ingested/{name}").rows, layout)
-        for name, layout in layouts.items()
-    ]
+
+    def load(name: str) -> DataFrame:
+        layout = (_LAYOUTS[name].widened() if args.wide else _LAYOUTS[name]).for_whole_files()
+        records = ingest(lines, layout, f"{args.out}/ingested/{name}").rows
+        if args.undo_renames and layout.keeps_other_columns:
+            records = undo_renames(records, layout)
+        return with_input_order(records, layout)
+
+    return list(map(load, names))
 
 
 def _standardizer(spark: SparkSession, args: Namespace) -> Standardizer:
@@ -157,10 +162,25 @@ def _rebuild_days(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import_cache(spark: SparkSession, args: Namespace) -> None:
-    """Add the keys of a geocode cache in the SQL database to the stored cache."""
-    rows = Database.from_settings(spark).read_cache(args.table)
-    added = Warehouse(spark, args.out).cache().extend(repair_keys(rows))
-    log.info("imported %d keys", added.count())
+    """Add the keys of another geocode cache, in Parquet files or in the SQL database."""
+    cache = Warehouse(spark, args.out).cache()
+    if args.parquet:
+        reader = spark.read.schema(INPUT_TABLES["geo_cache"])
+        cache.import_files(files_of(reader.parquet(args.parquet, recursiveFileLookup=True)))
+    else:
+        rows = Database.from_settings(spark).read_cache(args.table)
+        log.info("imported %d keys", cache.extend(repair_keys(rows)).count())
+
+
+def _compact_cache(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the cache with one point per key, in as many buckets as are now set."""
+    log.info("the cache has %d keys", Warehouse(spark, args.out).cache().compact().count())
+
+
+def _runs(spark: SparkSession, args: Namespace) -> None:
+    """Print each geocoder run's number, state, provider, keys asked for and keys found."""
+    for run in run_totals(run_history(spark, Warehouse(spark, args.out).runs_path)).collect():
+        print(*run, sep="\t")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -208,6 +228,7 @@ def _parser() -> ArgumentParser:
         metavar="FEED",
         help="keep line breaks inside the quoted fields of this feed; may be repeated",
     )
+    extracts.add_argument("--undo-renames", action="store_true", help="find renamed Texas columns")
     parsers = extracts.add_mutually_exclusive_group()
     parsers.add_argument("--tagger", help="standardize addresses with this saved tagger")
     parsers.add_argument("--usaddress", action="store_true", help="or with the usaddress package")
@@ -256,7 +277,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("--landed", required=True, help=landed_help)
     load.add_argument("--state", action="append", choices=STATES, help="load only this state")
     command("rebuild-days", _rebuild_days, data, out).add_argument("--day", **day, action="append")
-    command("import-cache", _import_cache, out).add_argument("--table", default="geo_cache")
+    other_cache = command("import-cache", _import_cache, out).add_mutually_exclusive_group()
+    other_cache.add_argument("--table", default="geo_cache", help="table of the SQL database")
+    other_cache.add_argument("--parquet", help="file or folder; only changed files are read again")
+    command("compact-cache", _compact_cache, out)
+    command("runs", _runs, out)
 
     query = command("query", _query, data, out)
     query.add_argument("name", choices=QUERIES, metavar="NAME")

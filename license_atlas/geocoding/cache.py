@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, TimestampType
 
+from license_atlas.errors import NotATableError
 from license_atlas.operators.groups import aggregate, first_per_key
 from license_atlas.operators.joins import lookup_in_place, narrowed
 from license_atlas.operators.locations import repair_keys
@@ -191,11 +192,14 @@ class GeoCache:
             Folder(self.spark, path).create()
             self._insert(rows, origin, self._enter(path, buckets), buckets)
 
+        # The folder's name tells the buckets. Being unique, it matches no stale entry in a catalog.
         self._output.commit(write, full=True, tag=f"{buckets}.{uuid.uuid4().hex}")
 
     def _current(self) -> tuple[str, int]:
         """The table's name and its number of buckets."""
         current = self._output.commits()[0]
+        if not (current.is_full and current.tag):
+            raise NotATableError(f"{self._output.path} has no buckets; import it into a new cache")
         buckets = int(current.tag.partition(".")[0])
         return self._enter(current.path, buckets), buckets
 

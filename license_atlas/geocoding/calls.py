@@ -16,7 +16,7 @@ import logging
 import signal
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,10 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from license_atlas.geocoding.cache import lowest_points, not_in
+from license_atlas.geocoding.cache import not_in
 from license_atlas.geocoding.providers import BATCH, Client, Provider
 from license_atlas.geocoding.replies import batch_hits, single_hits
 from license_atlas.geocoding.requests import address_query, batch_payloads
+from license_atlas.operators.groups import aggregate, first_per_key
 from license_atlas.schemas import KEY, POINT, schema_of
 from license_atlas.sources.files import Folder, TaskFile
 from license_atlas.sources.scratch import release, stage
@@ -91,7 +92,7 @@ class GeocodeRun:
     def replies(self, wave: str = "") -> DataFrame:
         """The stored replies, or those of one wave."""
         if not self.has_replies():
-            return self._spark.range(0).select().to(_REPLIES).limit(0)
+            return _no_replies(self._spark)
         reader = self._spark.read.schema(_REPLIES)
         return reader.parquet(f"{self._folder.uri}/replies/{wave}", recursiveFileLookup=True)
 
@@ -123,24 +124,44 @@ class GeocodeRun:
             pass
         return hits_of(self.replies()).join(self.requests.read(), KEY, "left_semi")
 
-    def outcomes(self) -> DataFrame:
-        """Each key that the run asked for, with its `provider` and, if it was found, its point."""
-        replies = self.replies()
-        asked = replies.selectExpr("inline(items)", "provider").drop("item_no")
-        return asked.hint("merge").join(hits_of(replies), KEY, "left")
 
-
-def hits_of(replies: DataFrame) -> DataFrame:
-    """The keys that stored replies found, each with its point."""
-    call = ["file", "call_id"]
+def hits_of(replies: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The keys that stored replies found, each with its point, or with one for each `per`."""
+    call = [*per, "file", "call_id"]
     asked = replies.where(F.col("provider") == BATCH.name).selectExpr(*call, "inline(items)")
     answers = batch_hits(replies.select(*call, "provider", "body"))
     # Size estimates do not see one reply turning into thousands of rows, so no side is broadcast.
-    from_batches = lowest_points(asked.hint("merge").join(answers, [*call, "item_no"]))
-    from_singles = single_hits(replies).selectExpr("inline(items)", *POINT)
+    paired = asked.hint("merge").join(answers, [*call, "item_no"])
+    from_batches = first_per_key(paired.select(*per, *KEY, *POINT), [*per, *KEY], POINT)
+    from_singles = single_hits(replies).selectExpr(*per, "inline(items)", *POINT)
     return from_batches.unionByName(from_singles.drop("item_no"))
 
 
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key that a run at `<folder>/<state>/<run_no>` asked for, with its `provider` and point.
+
+    The point is null after a miss or a failed call. All runs' replies are read in one scan.
+    """
+    if Folder(spark, folder).holds_match("*/*/replies"):
+        reader = spark.read.schema(_REPLIES).option("recursiveFileLookup", True)
+        run_no = "bigint(regexp_extract(_metadata.file_path, '.*/([0-9]+)/replies/')) AS run_no"
+        replies = reader.parquet(f"{folder}/*/*/replies").selectExpr("*", run_no)
+    else:
+        replies = _no_replies(spark).selectExpr("*", "0L AS run_no")
+    asked = replies.selectExpr("run_no", "inline(items)", "provider").drop("item_no")
+    return asked.hint("merge").join(hits_of(replies, ["run_no"]), ["run_no", *KEY], "left")
+
+
+def run_totals(history: DataFrame) -> DataFrame:
+    """Per run and state of a `run_history`, its provider, its `keys` and how many were `found`."""
+    runs = ["run_no", "state", "provider"]
+    return aggregate(history, runs, "count(*) AS keys", "count(lat) AS found").orderBy(*runs)
+
+
+def _no_replies(spark: SparkSession) -> DataFrame:
+    return spark.range(0).select().to(_REPLIES).limit(0)
+
+
 def _warn_of_failures(replies: DataFrame, provider: Provider) -> None:
     failed = replies.where("http_status IS DISTINCT FROM 200")
     causes = failed.selectExpr("coalesce(error, concat('status ', http_status)) AS cause")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from license_atlas.functions.csv_text import quote
 from license_atlas.geocoding.cache import not_in
 from license_atlas.geocoding.providers import BATCH, BATCH_SIZE, MAX_SINGLE_KEYS, SINGLE
+from license_atlas.operators.joins import narrowed
 from license_atlas.operators.locations import repair_keys
 from license_atlas.schemas import KEY
 
@@ -22,9 +23,17 @@ def mappable(locations: DataFrame) -> DataFrame:
     return repair_keys(locations.where("address_clean IS NOT NULL AND state = source_state"))
 
 
+def uncached_keys(locations: DataFrame, cached: DataFrame) -> DataFrame:
+    """The locations' different keys that `cached` lacks.
+
+    If the locations can be broadcast, they filter the cache before any of it is shuffled.
+    """
+    return not_in(locations.selectExpr(*KEY).distinct(), narrowed(cached, locations, KEY))
+
+
 def plan_requests(locations: DataFrame, cached: DataFrame, has_token: bool) -> DataFrame:
     """Number each state's uncached keys from 0, cut them into batches and choose the provider."""
-    return number_requests(not_in(locations.selectExpr(*KEY).distinct(), cached), has_token)
+    return number_requests(uncached_keys(locations, cached), has_token)
 
 
 def number_requests(keys: DataFrame, has_token: bool) -> DataFrame:

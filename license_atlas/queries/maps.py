@@ -65,8 +65,8 @@ def _ask_for_all(
     folder = f"{output_folder(inputs.spark, out_dir)}/{provider.name}_geocoder"
     found = Table(inputs.spark, f"{folder}/hits", schema_of(*KEY, *POINT))
     run = GeocodeRun.resume_or_begin(inputs.spark, f"{folder}/runs")
-    needed = requests.mappable(inputs["stored_locations"]).select(*KEY).distinct()
-    uncached = stage(not_in(needed, _cached(inputs)))
+    locations = requests.mappable(inputs["stored_locations"])
+    uncached = stage(requests.uncached_keys(locations, _cached(inputs)))
     numbered = requests.number_requests(not_in(uncached, found.read()), has_token=False)
     run.start(numbered.withColumn("provider", F.lit(provider.name)))
     found.append(run.finish(provider, client))

@@ -5,11 +5,16 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The paths of the files that a DataFrame reads."""
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
 class Folder:

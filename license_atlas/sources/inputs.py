@@ -1,7 +1,6 @@
 """The input tables, kept side by side in one folder as `<name>.parquet`."""
 
 import logging
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +8,7 @@ from license_atlas.errors import NoInputError, NotATableError
 from license_atlas.profiles import STATES
 from license_atlas.schemas import INPUT_TABLES
 from license_atlas.session import RUNTIME_DEFAULTS, apply_defaults
+from license_atlas.sources.files import files_of
 from license_atlas.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ class Inputs:
 
     def files(self, name: str) -> list[str]:
         """The paths of the table's files, which are not opened. An absent table has none."""
-        return [unquote(uri) for uri in self.optional(name).inputFiles()]
+        return files_of(self.optional(name))
 
     def licenses_by_state(self) -> dict[str, DataFrame]:
         return {state: self[f"{state.lower()}_licenses"] for state in STATES}

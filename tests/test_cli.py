@@ -1,5 +1,6 @@
 """The commands, from files on disk to the national export. All records are made up."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -36,10 +37,16 @@ def national(spark, out):
     return rows_of(Warehouse(spark, out).national_export().read(), "address_clean", "state", "lat")
 
 
-def test_refresh_from_downloads(spark, landed, out):
+def test_refresh_from_downloads(spark, landed, out, capsys):
     assert cli.main(["refresh", *landed, *SERVICE, "--out", out]) == 0
     assert national(spark, out) == [("7 PEA DR APT 2", "FL", 26.5), ("9 Elm", "TX", 31.5)]
 
+    assert cli.main(["runs", "--out", out]) == cli.main(["runs", "--out", f"{out}-copy"]) == 0
+    assert capsys.readouterr().out == "1\tFL\tbatch\t1\t1\n1\tTX\tbatch\t1\t1\n"
+    assert cli.main(["import-cache", "--parquet", f"{out}/geo_cache", "--out", f"{out}-copy"]) == 0
+    assert cli.main(["compact-cache", "--out", f"{out}-copy"]) == 0
+    assert rows_of(Warehouse(spark, f"{out}-copy").cache().rows(), "lat") == [(26.5,), (31.5,)]
+
     layer = ["--national", f"{out}/exports/national", "--layer", f"{out}/exports/layer"]
     assert cli.main(["geojson", *layer]) == 0
     features = spark.read.json(f"{out}/exports/layer/*").select("geometry.coordinates")
@@ -56,12 +63,14 @@ def test_refresh_from_wide_files_with_quoted_line_breaks(spark, landed, out):
     assert national(spark, out) == [("7 PEA DR APT 2", "FL", 26.5), ("9 Elm", "TX", 31.5)]
 
 
-def test_a_new_texas_column_reaches_the_snapshot_and_the_database(spark, database, landed, out):
+def test_new_and_renamed_texas_columns_are_not_lost(spark, database, landed, out):
     file = Path(landed[1], landed[3], "practitioners", "extract.csv")
-    file.write_text("\n" + DOWNLOADS["practitioners"].replace("\n", ",COUNTY\n", 1)[:-1] + ",BELL")
-    assert cli.main(["gold", "TX", *landed, "--to-database", "--out", out]) == 0
-    assert spark.read.parquet(f"{out}/raw/TX/*").first().other_columns == {"COUNTY": "BELL"}
-    assert rows_of(database.read_raw("TX"), "other_columns") == [('{"COUNTY":"BELL"}',)]
+    file.write_text('\nName,LICENSE SUBTYPE,LICENSE TYPE,COUNTY\n"DOE, JANE",OP,Cosmo,BELL')
+    assert cli.main(["gold", "TX", *landed, "--undo-renames", "--to-database", "--out", out]) == 0
+    others = {"Name": "DOE, JANE", "COUNTY": "BELL"}
+    assert spark.read.parquet(f"{out}/raw/TX/*").first().other_columns == others
+    assert json.loads(database.read_raw("TX").first().other_columns) == others
+    assert rows_of(Warehouse(spark, out).gold("TX").read(), "address_clean") == [("9 Elm",)]
 
 
 def test_the_stages_one_by_one_through_a_database(spark, database, landed, out):

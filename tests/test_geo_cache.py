@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from license_atlas.geocoding.cache import GeoCache, not_in, with_cached_points
+from license_atlas.geocoding.requests import uncached_keys
 from license_atlas.schemas import KEY
 from license_atlas.sources.buckets import BUCKETS_SETTING
 from license_atlas.sources.inputs import Inputs
@@ -63,6 +64,13 @@ def test_joins_of_any_size_do_not_shuffle_the_cache(spark, cache, as_if_large, h
     assert sum(metrics_of(misses, "Exchange", "shuffleRecordsWritten")) < 2500
 
 
+def test_a_cache_of_plain_files_is_filtered_before_it_is_shuffled(spark):
+    locations = stage(houses(spark.range(-5, 5)))
+    misses = uncached_keys(locations, stage(houses(spark.range(CACHED_PER_STATE))))
+    assert len(misses.collect()) == 5
+    assert sum(metrics_of(misses, "Exchange", "shuffleRecordsWritten")) <= 15
+
+
 def test_another_application_finds_the_cache_by_its_folder_alone(spark, out):
     known = {entry.name for entry in spark.catalog.listTables()}
     with settings(spark, {BUCKETS_SETTING: "3"}):

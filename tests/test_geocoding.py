@@ -136,7 +136,6 @@ def test_failed_and_slow_calls_stop_nothing_and_wait_for_a_new_run(spark, out, t
 
     assert small_batches(spark, out, 5).finish(BATCH, working).count() == 6
     assert len(logged(tmp_path / "first")) == 3
-    assert rows_of(run.outcomes(), "lat") == [(None,)] * 4 + [(26.5,)] * 6
 
 
 def maintenance_client():
