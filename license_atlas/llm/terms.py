@@ -6,21 +6,30 @@ small set of examples does not show.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from license_atlas.llm.batches import Batches, offsets_of, owners, ranges, slices
-from license_atlas.llm.counting import combined
+from license_atlas.llm.batches import Batches, owners, ranges, slices
+from license_atlas.llm.counting import combined, most_frequent
 from license_atlas.llm.words import split_words
 from license_atlas.operators.groups import aggregate
+from license_atlas.sources.scratch import scratch_scope, stage
 
 STEM_LENGTHS = (4, 5, 6, 7)
+MAX_EXAMPLES = 100_000
+MAX_TERMS = 2048
+
+# The terms that are common among positive examples go to every task: at most this many, of at most
+# this length. A longer word is known by its stems.
+_PROPOSED_TERMS = 2**20
+_PROPOSED_TERM_LENGTH = 64
 
 # Evidence is a log likelihood ratio. A term needs the log of the number of examples plus the first
 # of these, and must keep the second once its commonest companion has explained what it can.
@@ -32,6 +41,7 @@ _SHINGLE_WORDS = 5
 _MIN_HASHES = 16
 _PROPOSING_HASHES = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_CELL_ORDER = [("example", "ascending"), ("term", "ascending")]
 
 
 class Terms:
@@ -91,6 +101,12 @@ class Terms:
         return lowest.T
 
 
+def matches(batch: pa.Array, patterns: Sequence[str]) -> np.ndarray:
+    """How often each of the RE2 patterns matches, as a row for each text."""
+    counts = [pc.count_substring_regex(batch, pattern).to_numpy() for pattern in patterns]
+    return np.array(counts, np.int64).reshape(len(patterns), len(batch)).T
+
+
 def families(signatures: np.ndarray) -> np.ndarray:
     """A number for each text, which its exact copies share and its near copies mostly do.
 
@@ -119,6 +135,7 @@ class Examples:
     label: np.ndarray
     weight: np.ndarray
     words: np.ndarray
+    pattern_matches: np.ndarray
     example: np.ndarray
     term: np.ndarray
     count: np.ndarray
@@ -129,22 +146,44 @@ class Examples:
         positives = np.bincount(self.term, weight * self.label[self.example], minlength=size)
         return positives, np.bincount(self.term, weight, minlength=size)
 
-    def only(self, chosen: np.ndarray) -> "Examples":
-        """The same examples, with the terms for which `chosen` is true."""
-        kept, renumbered = chosen[self.term], offsets_of(chosen)[self.term]
-        cells = self.example[kept], renumbered[kept], self.count[kept]
-        return Examples(self.terms.filter(chosen), self.label, self.weight, self.words, *cells)
 
+def telling_terms(
+    sample: DataFrame,
+    given: pa.Array,
+    patterns: Sequence[str] = (),
+    max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_TERMS,
+) -> Examples:
+    """Describe a sample of `text` and `label` by its telling terms, `given` ones and `patterns`.
 
-def telling_terms(sample: DataFrame, given: pa.Array) -> Examples:
-    """Describe a bounded sample of `text` and `label` by its telling terms and the `given` ones.
-
-    Terms that may be mostly positive beyond chance are fetched with every example of the sample. No
-    word matches more than one of the terms that are returned.
+    The terms are chosen on the cluster, the `max_terms` strongest at most, and only then are up to
+    `max_examples` rows fetched with their counts. So what is fetched does not grow with the length
+    of the texts. No word matches more than one of the terms.
     """
-    examples = _fetch_examples(sample, pa.concat_arrays([_propose(sample), given]).unique().sort())
-    chosen = examples.only(_stand_alone(examples) | np.asarray(pc.is_in(examples.terms, given)))
-    return chosen.only(_not_covered_by_stem(chosen.terms.to_pylist()))
+    candidates = pa.concat_arrays([_propose(sample), given]).unique().sort()
+    with scratch_scope():
+        described = stage(_described(sample, candidates, patterns))
+        rows = described.drop("cells")
+        bounded = rows if rows.count() <= max_examples else rows.limit(max_examples)
+        outline = _weighted(bounded.toArrow())
+        places = outline.select(["row", "example", "weight"])
+        weights = F.broadcast(sample.sparkSession.createDataFrame(places))
+        cells = described.join(weights, "row").selectExpr(
+            "example", "weight", "weight * label AS positive", "inline(cells)"
+        )
+
+        label, weight, words = (outline[name].to_numpy() for name in ("label", "weight", "words"))
+        base = float((weight @ label + 1) / (weight.sum() + 2))
+        chosen = _stand_alone(cells, candidates, base, _bar(weight.sum()), max_terms)
+        numbers = np.flatnonzero(chosen | np.asarray(pc.is_in(candidates, given)))
+        numbers = numbers[_not_covered_by_stem(candidates.take(numbers).to_pylist())]
+        wanted = f"term IN ({', '.join(map(str, numbers)) or 'NULL'})"
+        found = cells.where(wanted).select("example", "term", "count").toArrow()
+
+    example, term, count = (c.to_numpy() for c in found.sort_by(_CELL_ORDER).columns)
+    matched = pc.list_flatten(outline["matches"]).to_numpy().reshape(len(outline), len(patterns))
+    terms, term = candidates.take(numbers), np.searchsorted(numbers, term)
+    return Examples(terms, label, weight, words, matched, example, term, count)
 
 
 def _bar(examples: float) -> float:
@@ -166,8 +205,10 @@ def _propose(sample: DataFrame) -> pa.Array:
     # With fewer positives than this, a term falls short even if it has no negative at all.
     fewest = _bar(size) / 2 / -math.log((positives + 1) / (size + 2))
     tallies = sample.where("label >= 0.5").mapInArrow(tally_all, "term string, count long")
-    common = aggregate(tallies, ["term"], "sum(count) AS count").where(F.col("count") >= fewest)
-    common = common.toArrow()
+    short = tallies.where(F.length("term") <= _PROPOSED_TERM_LENGTH)
+    counted = aggregate(short, ["term"], "sum(count) AS count").where(F.col("count") >= fewest)
+    with scratch_scope():
+        common = most_frequent(stage(counted), _PROPOSED_TERMS)
     terms = common["term"].cast(pa.large_string()).combine_chunks()
     shared = sample.sparkSession.sparkContext.broadcast(terms)
 
@@ -184,67 +225,70 @@ def _propose(sample: DataFrame) -> pa.Array:
     return terms.filter(common["count"].to_numpy() >= _MIN_PRECISION * totals)
 
 
-def _fetch_examples(sample: DataFrame, terms: pa.Array) -> Examples:
+def _described(sample: DataFrame, terms: pa.Array, patterns: Sequence[str]) -> DataFrame:
+    """Each `row` with its signature, label, words, pattern matches and the `cells` of its terms."""
     shared = sample.sparkSession.sparkContext.broadcast(terms)
 
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches):
             found = Terms(batch["text"])
-            text, term, count = found.count(shared.value)
+            text, *cells = (column.astype(np.int32) for column in found.count(shared.value))
             offsets = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+            counted = pa.StructArray.from_arrays(cells, ["term", "count"])
             columns = {
                 "signature": pa.array(list(found.signatures()), pa.list_(pa.int64())),
                 "label": batch["label"],
                 "words": found.words_per_text,
-                "term": pa.ListArray.from_arrays(offsets, term),
-                "count": pa.ListArray.from_arrays(offsets, count),
+                "matches": pa.array(list(matches(batch["text"], patterns)), pa.list_(pa.int64())),
+                "cells": pa.ListArray.from_arrays(offsets, counted),
             }
             yield pa.record_batch(columns)
 
-    schema = "signature array<long>, label double, words long, term array<long>, count array<long>"
-    table = sample.mapInArrow(describe, schema).toArrow()
-    family = families(pc.list_flatten(table["signature"]).to_numpy().reshape(-1, _MIN_HASHES))
-    order = np.lexsort([table["words"].to_numpy(), table["label"].to_numpy(), family])
-    table = table.take(order)
-    label = table["label"].to_numpy()
-    group = 2 * family[order] + (label >= 0.5)
-    weight = 1 / np.bincount(group)[group]
-    example = owners(pc.list_value_length(table["term"]).to_numpy())
-    cells = (pc.list_flatten(table[name]).to_numpy() for name in ("term", "count"))
-    return Examples(terms, label, weight, table["words"].to_numpy(), example, *cells)
+    schema = """signature array<long>, label double, words long, matches array<long>,
+        cells array<struct<term: int, count: int>>"""
+    return sample.mapInArrow(describe, schema).withColumn("row", F.monotonically_increasing_id())
+
+
+def _weighted(outline: pa.Table) -> pa.Table:
+    """Number each `example` in an order that the texts alone decide, and give it its `weight`."""
+    family = families(pc.list_flatten(outline["signature"]).to_numpy().reshape(-1, _MIN_HASHES))
+    label = outline["label"].to_numpy()
+    group = 2 * family + (label >= 0.5)
+    weighted = outline.append_column("weight", [1 / np.bincount(group)[group]])
+    ordered = weighted.take(np.lexsort([outline["words"].to_numpy(), label, family]))
+    return ordered.append_column("example", [np.arange(len(ordered), dtype=np.int32)])
 
 
-def _stand_alone(examples: Examples) -> np.ndarray:
-    """Choose terms, strongest and then longest first, that no earlier choice explains.
+def _stand_alone(
+    cells: DataFrame, terms: pa.Array, base: float, bar: float, max_terms: int
+) -> np.ndarray:
+    """Choose the terms with enough evidence that no stronger term explains.
 
-    The harmless words of a positive text that is copied with many small edits fail that test. A
-    relative of a chosen term needs only half the evidence, because far fewer of those are tried.
+    Each example is put down to its strongest term. A term must keep some evidence without the
+    examples of whichever other term takes most of them. The harmless words of a positive text that
+    is copied with many small edits fail that test. A relative of a chosen term needs only half the
+    evidence, because far fewer of those are tried.
     """
-    positive_weight, size = examples.weight * examples.label, examples.weight.sum()
-    base = (positive_weight.sum() + 1) / (size + 2)
-    positives, totals = examples.support()
-    evidence = _evidence(positives, totals, base)
-    cells_until = np.cumsum(np.bincount(examples.term, minlength=len(totals)))
-    by_term = np.split(examples.example[np.argsort(examples.term)], cells_until)
-    cells_from = np.searchsorted(examples.example, np.arange(len(examples.label) + 1))
-
-    chosen = np.zeros(len(totals), bool)
-    bar, chosen_stems = _bar(size), set()
-    strong = np.flatnonzero(evidence >= bar / 2)
-    lengths = pc.utf8_length(examples.terms).to_numpy()
-    for term in strong[np.lexsort([-lengths[strong], -evidence[strong]])]:
-        stem = examples.terms[term].as_py()[: STEM_LENGTHS[0]]
-        if evidence[term] < bar and stem not in chosen_stems:
-            continue
-        holders = by_term[term]
-        cells = ranges(cells_from[holders], cells_from[holders + 1] - cells_from[holders])
-        cells = cells[chosen[examples.term[cells]]]
-        shared = np.bincount(examples.term[cells], positive_weight[examples.example[cells]])
-        explained = shared.max(initial=0)
-        own = _evidence(positives[term] - explained, totals[term] - explained, base)
-        if own >= _MIN_OWN_EVIDENCE:
+    support = aggregate(cells, ["term"], "sum(positive) AS positives", "sum(weight) AS total")
+    judged = support.withColumn("evidence", _evidence(F.col("positives"), F.col("total"), base))
+    # These are among the terms that every task was sent already.
+    strong = F.broadcast(stage(judged.where(F.col("evidence") >= bar / 2)))
+    led = (
+        cells.where("positive > 0")
+        .join(strong, "term")
+        .withColumn("leader", F.expr("max(struct(evidence, term)) OVER (PARTITION BY example)"))
+    )
+    shared = aggregate(led, ["term", "leader"], "sum(if(leader.term = term, 0, positive)) AS taken")
+    explained = aggregate(shared, ["term"], "max(taken) AS taken").join(strong, "term")
+    own = _evidence(F.col("positives") - F.col("taken"), F.col("total") - F.col("taken"), base)
+    fetched = explained.where(own >= _MIN_OWN_EVIDENCE).orderBy(F.desc("evidence"), "term")
+
+    chosen, stems = np.zeros(len(terms), bool), set()
+    for term, evidence in fetched.select("term", "evidence").take(max_terms):
+        stem = terms[term].as_py()[: STEM_LENGTHS[0]]
+        if evidence >= bar or stem in stems:
             chosen[term] = True
-            chosen_stems.add(stem)
+            stems.add(stem)
     return chosen
 
 
@@ -254,8 +298,9 @@ def _not_covered_by_stem(terms: list[str]) -> np.ndarray:
     return np.fromiter(map(listed.isdisjoint, stems), bool)
 
 
-def _evidence(positives: np.ndarray, totals: np.ndarray, base: float) -> np.ndarray:
+def _evidence(positives: Column, total: Column, base: float) -> Column:
     """How much better a term's own share of positives explains it than the share `base` does."""
-    share = np.clip(positives / np.maximum(totals, 1), 1e-9, 1 - 1e-9)
-    divergence = share * np.log(share / base) + (1 - share) * np.log((1 - share) / (1 - base))
-    return np.where(share >= max(base, _MIN_PRECISION), totals * divergence, 0)
+    share = F.least(positives / F.greatest(total, F.lit(1)), F.lit(1 - 1e-9))
+    divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
+    evidence = F.when(share >= max(base, _MIN_PRECISION), total * divergence).otherwise(0)
+    return F.round(evidence, 6)

@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from license_atlas.llm.batches import Batches, from_bytes, slices, to_bytes
 from license_atlas.llm.corpus import texts, whole_text
 from license_atlas.llm.label_model import LabelModel, fit_label_model
-from license_atlas.llm.terms import Examples, Terms, telling_terms
-from license_atlas.llm.voters import LEXICONS, PATTERNS, Panel, as_terms, mined_lexicons
+from license_atlas.llm.terms import MAX_EXAMPLES, MAX_TERMS, Examples, Terms, matches, telling_terms
+from license_atlas.llm.voters import LEXICONS, PATTERNS, VOTES, Panel, as_terms, mined_lexicons
 from license_atlas.operators.groups import aggregate
 from license_atlas.sources.scratch import scratch_scope, stage
 
-MAX_EXAMPLES = 100_000
-
 _PENALTY = 0.5
 _SHARED_PENALTY = 0.01
 _STEPS = 600
@@ -32,18 +30,19 @@ _STEP_SIZE = 0.3
 
 @dataclass(frozen=True)
 class Classifier:
-    """A logistic regression on the log counts of `terms`.
+    """A logistic regression on the log counts of `terms`, and then the log votes of `patterns`.
 
     The last three `weights` are for the log count of all terms together, which lends strength to
     terms with few examples, for the log length of the text, and for the intercept.
     """
 
     terms: pa.Array
+    patterns: list[str]
     weights: np.ndarray
 
     def score(self, batch: pa.Array) -> np.ndarray:
-        found = Terms(batch)
-        cells = _features(len(self.terms), found.words_per_text, *found.count(self.terms))
+        found, matched = Terms(batch), matches(batch, self.patterns)
+        cells = _features(len(self.terms), found.words_per_text, matched, *found.count(self.terms))
         return _predict(self.weights, *cells)
 
 
@@ -62,28 +61,31 @@ def train_toxicity(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = MAX_EXAMPLES,
+    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from `docs` and from `labels` (`doc_id`, `toxic` 0 or 1), which may be empty.
 
     Null labels and labels of absent documents are ignored, and conflicting ones are averaged. The
     lexicons are mined from at most `max_examples` hand-labeled documents, and the classifier is
     fitted on at most as many documents with posterior labels. The label model sees all documents.
+    Beside the lexicons' own terms, the classifier has at most `max_terms` new ones.
     """
-    rows = texts(docs)
+    rows, bounds = texts(docs), {"max_examples": max_examples, "max_terms": max_terms}
     with scratch_scope():
         usable = labels.where("toxic IN (0, 1)").selectExpr("bigint(doc_id) AS doc_id", "toxic")
         by_hand = aggregate(usable, ["doc_id"], "avg(toxic) AS label")
         by_hand = stage(by_hand.join(rows, "doc_id", "left_semi"))
         labeled = _sample(rows, by_hand, by_hand.count(), max_examples)
-        mined = telling_terms(labeled, given=pa.array([], pa.large_string()))
+        mined = telling_terms(labeled, pa.array([], pa.large_string()), **bounds)
         panel = Panel({**mined_lexicons(mined), **as_terms(lexicons)}, patterns)
 
         ballots = stage(_ballots(rows, panel).join(by_hand, "doc_id", "left"))
         label_model, posteriors = _weigh_votes(ballots, len(panel.names))
         label = "avg(coalesce(label, posterior)) AS label"
         weak = aggregate(ballots.join(posteriors, "votes"), ["doc_id"], label)
-        examples = telling_terms(_sample(rows, weak, ballots.count(), max_examples), panel.terms)
-    return ToxicityModel(panel.names, label_model, _fit_classifier(examples))
+        sample = _sample(rows, weak, ballots.count(), max_examples)
+        examples = telling_terms(sample, panel.terms, panel.patterns, **bounds)
+    return ToxicityModel(panel.names, label_model, _fit_classifier(examples, panel.patterns))
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -97,13 +99,12 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
 
 def _scorer(docs: DataFrame, model: ToxicityModel) -> Callable[[Column | str], Column]:
-    classifier = model.classifier
-    shared = docs.sparkSession.sparkContext.broadcast((classifier.terms, classifier.weights))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model.classifier))
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": text})])
-        scores = [Classifier(*shared.value).score(part["text"]) for part in parts]
+        scores = [Classifier(**shared.value).score(part["text"]) for part in parts]
         return pa.array(np.concatenate([np.empty(0), *scores]))
 
     return score
@@ -149,11 +150,17 @@ def _weigh_votes(ballots: DataFrame, voters: int) -> tuple[LabelModel, DataFrame
 
 
 def _features(
-    terms: int, words: np.ndarray, text: np.ndarray, term: np.ndarray, count: np.ndarray
+    terms: int,
+    words: np.ndarray,
+    pattern_matches: np.ndarray,
+    text: np.ndarray,
+    term: np.ndarray,
+    count: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse feature matrix, as rows, columns and values."""
     size = len(words)
-    shared = [np.log1p(np.bincount(text, count, size)), np.log1p(words) / 10, np.ones(size)]
+    shared = list(np.log1p(np.minimum(pattern_matches.T, VOTES - 1)))
+    shared += [np.log1p(np.bincount(text, count, size)), np.log1p(words) / 10, np.ones(size)]
     rows = np.concatenate([text, np.tile(np.arange(size), len(shared))])
     columns = np.concatenate([term, np.repeat(terms + np.arange(len(shared)), size)])
     return rows, columns, np.concatenate([np.log1p(count), *shared])
@@ -165,15 +172,14 @@ def _predict(
     return 0.5 + 0.5 * np.tanh(np.bincount(rows, weights[columns] * values) / 2)
 
 
-def _fit_classifier(examples: Examples) -> Classifier:
+def _fit_classifier(examples: Examples, patterns: list[str]) -> Classifier:
     """Minimize the cross entropy with the posterior labels, by Adam with a decaying step."""
     terms = len(examples.terms)
-    rows, columns, values = _features(
-        terms, examples.words, examples.example, examples.term, examples.count
-    )
-    # The penalty pulls toward a model that flags a text with two or more terms, and no other.
-    assumed = np.append(np.zeros(terms), [4.0, 0.0, -4.0])
-    penalty = np.append(np.full(terms, _PENALTY), np.full(3, _SHARED_PENALTY))
+    cells = examples.example, examples.term, examples.count
+    rows, columns, values = _features(terms, examples.words, examples.pattern_matches, *cells)
+    # The penalty pulls toward a model that flags a text with any two terms or kinds of pattern.
+    assumed = np.append(np.zeros(terms), [3.5] * len(patterns) + [4.0, 0.0, -4.0])
+    penalty = np.append(np.full(terms + len(patterns), _PENALTY), np.full(3, _SHARED_PENALTY))
     weights, momentum, scale = assumed.copy(), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         errors = examples.weight * (_predict(weights, rows, columns, values) - examples.label)
@@ -183,4 +189,4 @@ def _fit_classifier(examples: Examples) -> Classifier:
         scale = 0.99 * scale + 0.01 * gradient**2
         direction = momentum / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
         weights -= _STEP_SIZE * (1 - step / _STEPS) * direction
-    return Classifier(examples.terms, weights)
+    return Classifier(examples.terms, patterns, weights)

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from license_atlas.llm.terms import Examples, Terms
+from license_atlas.llm.terms import Examples, Terms, matches
 
 VOTES = 3
 
@@ -52,7 +52,7 @@ class Panel:
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str]):
         self.names = [*lexicons, *patterns]
-        self._patterns = list(patterns.values())
+        self.patterns = list(patterns.values())
         self.terms = pa.array(sorted(set().union(*lexicons.values())), pa.large_string())
         listed = (pa.array(terms, pa.large_string()) for terms in lexicons.values())
         self._members = [np.asarray(pc.is_in(self.terms, terms)) for terms in listed]
@@ -65,5 +65,5 @@ class Panel:
             # A word that matches as a whole and by its stem is one finding.
             _, once = np.unique(position[member[term]], return_index=True)
             findings.append(np.bincount(text[member[term]][once], minlength=len(batch)))
-        findings += [pc.count_substring_regex(batch, pattern) for pattern in self._patterns]
+        findings.append(matches(batch, self.patterns))
         return np.minimum(np.column_stack(findings), VOTES - 1).astype(np.uint8)

@@ -3,7 +3,9 @@
 The abusive texts and words here are made up for the tests.
 """
 
+import math
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -14,7 +16,8 @@ from license_atlas.llm import queries
 from license_atlas.llm.label_model import fit_label_model
 from license_atlas.llm.terms import Terms, families, telling_terms
 from license_atlas.llm.toxicity import toxicity_score, train_toxicity, without_toxic
-from tests.llm.corpora import documents, identified, odd_rows, prose
+from license_atlas.llm.voters import LEXICONS, PATTERNS, Panel, as_terms
+from tests.llm.corpora import documents, identified, odd_rows, prose, sample_rows
 from tests.support import data_dir, frame, rows_of
 
 
@@ -33,7 +36,7 @@ def test_held_out_labels_of_the_sample_corpus(spark):
     tested = scores[scores.held_out].merge(pd.read_parquet(f"{folder}/labels.parquet"))
     assert tested[tested.predicted == 1].toxic.mean() >= 0.97
     # About one toxic label in twenty is on a junk text that has no abusive word left in it.
-    assert tested[tested.toxic == 1].predicted.mean() >= 0.9
+    assert tested[tested.toxic == 1].predicted.mean() >= 0.93
 
 
 def test_unknown_insults_are_learned_and_the_words_of_a_much_copied_text_are_not(spark):
@@ -55,6 +58,65 @@ def test_unknown_insults_are_learned_and_the_words_of_a_much_copied_text_are_not
     assert flagged(docs, train_toxicity(docs, by_hand, max_examples=2000)) == set(range(1800, 3000))
 
 
+THREATS = ["I will kill you.", "Go to hell.", "Shut up, nobody likes you", "f**k", "What?!? NO!!!"]
+
+
+def test_abuse_that_only_patterns_find_is_flagged(spark):
+    def abusive(n):
+        return " ".join([prose(n, 40), *random.Random(n).sample(THREATS, 3)])
+
+    rows = [(n, abusive(n) if n < 60 else prose(n, 50)) for n in range(1000)]
+    harmless = "Nobody will kill time with you. Go up to k, what? No, f. I shut hell. He likes it."
+    rows += [(n, f"{prose(n, 30)} {harmless}") for n in range(1000, 1300)]
+    docs = documents(spark, rows)
+    assert flagged(docs, train_toxicity(docs, labels(spark, []))) == set(range(60))
+
+
+def test_votes_posteriors_and_scores_one_text_at_a_time(spark):
+    rows = sample_rows("documents", "doc_id", "text") + [(-1, " ".join(THREATS)), (-2, "")]
+    docs = documents(spark, rows)
+    model = train_toxicity(docs, labels(spark, sample_rows("labels", "doc_id", "toxic")))
+    terms, label_model = model.classifier.terms.to_pylist(), model.label_model
+    lexicons = {"some": terms[::2], "all": terms, **as_terms(LEXICONS)}
+
+    def judge(text):
+        words = [f"{word} " for word in re.findall(r"[^\W_]+", text.lower())]
+        forms = [{word, *(word[:n] for n in range(4, min(len(word), 8)))} for word in words]
+        hits = [sum(not own.isdisjoint(listed) for own in forms) for listed in lexicons.values()]
+        hits += [len(re.findall(pattern, text, re.ASCII)) for pattern in PATTERNS.values()]
+        votes = [min(found, 2) for found in hits]
+
+        tables = list(zip(label_model.tables, label_model.parents, votes, strict=True))
+        joint = [
+            share * math.prod(table[y, votes[parent], vote] for table, parent, vote in tables)
+            for y, share in enumerate(label_model.classes)
+        ]
+        counts = [sum(term in own for own in forms) for term in terms]
+        amounts = [*counts, *votes[len(lexicons) :], sum(counts)]
+        features = [*map(math.log1p, amounts), math.log1p(len(words)) / 10, 1]
+        logit = math.sumprod(features, model.classifier.weights)
+        return votes, joint[1] / sum(joint), 1 / (1 + math.exp(-logit))
+
+    votes, posteriors, scores = zip(*(judge(text) for _, text in sorted(rows)), strict=True)
+    cast = Panel(lexicons, PATTERNS).vote(pa.array(text for _, text in sorted(rows)))
+    assert cast.tolist() == list(votes)
+    assert label_model.posterior(cast) == pytest.approx(posteriors)
+    assert [score for _, score in rows_of(toxicity_score(docs, model))] == pytest.approx(scores)
+    assert scores[0] < 0.5 < scores[1]
+
+
+def test_what_is_fetched_does_not_grow_with_the_texts(spark, monkeypatch):
+    fetched, to_arrow = [], type(spark.range(0)).toArrow
+    monkeypatch.setattr(
+        type(spark.range(0)), "toArrow", lambda rows: fetched.append(to_arrow(rows)) or fetched[-1]
+    )
+    rows = [(f"{prose(0, 5000)} grobnik", 1.0)] * 100 + [(prose(n, 9), 0.0) for n in range(900)]
+    sample = frame(spark, "text string, label double", rows)
+    examples = telling_terms(sample, pa.array(["grobnik "], pa.large_string()))
+    assert len(examples.count) == 100
+    assert sum(table.nbytes for table in fetched) < 500_000
+
+
 def test_texts_that_share_only_a_passage_are_not_a_family():
     footer = prose("footer", 15)
     texts = [f"{prose(n, 100)} {footer}" for n in range(300)] + ["", "so", "so long", "so far"]
