@@ -58,6 +58,8 @@ def _extracts(spark: SparkSession, args: Namespace, *names: str) -> list[DataFra
     if args.quoted_line_breaks:
         broken = lines.feed.isin(args.quoted_line_breaks)
         lines = lines.where(~broken).union(rejoin_quoted_lines(lines.where(broken)))
+    else:
+        lines = rejoin_quoted_lines(lines)
 
     def load(name: str) -> DataFrame:
         layout = (_LAYOUTS[name].widened() if args.wide else _LAYOUTS[name]).for_whole_files()
@@ -146,8 +148,9 @@ def _geojson(spark: SparkSession, args: Namespace) -> None:
 
 
 def _land(spark: SparkSession, args: Namespace) -> None:
-    """Store the lines of all downloaded files as the input table `feed_lines`."""
-    publish(read_landed_lines(spark, args.landed), f"{args.data}/feed_lines.parquet")
+    """Store all downloaded files as the input table `feed_lines`, with each record on one line."""
+    lines = rejoin_quoted_lines(read_landed_lines(spark, args.landed))
+    publish(lines, f"{args.data}/feed_lines.parquet")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -226,7 +229,7 @@ def _parser() -> ArgumentParser:
         action="append",
         choices=[feed for layout in _LAYOUTS.values() for feed in layout.feeds],
         metavar="FEED",
-        help="keep line breaks inside the quoted fields of this feed; may be repeated",
+        help="look for line breaks inside quotes only in this feed, not in all; may be repeated",
     )
     extracts.add_argument("--undo-renames", action="store_true", help="find renamed Texas columns")
     parsers = extracts.add_mutually_exclusive_group()

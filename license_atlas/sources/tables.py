@@ -121,7 +121,8 @@ class KeyedTable:
         if not self.stored.exists():
             buckets = new_bucket_count(self.stored.spark)
             placed = rows.select(*self.columns, bucket_of(self.keys, buckets))
-            self.stored.replace_partitions(placed.hint("rebalance", "bucket"), range(buckets), tag)
+            gathered = placed.hint("rebalance", "bucket")
+            self.stored.replace_partitions(gathered, range(buckets), tag, full=True)
 
     def merge(self, rows: DataFrame, tag: str | None, replaced: DataFrame | None = None) -> None:
         """Put `rows` in place of all rows with their keys, or with the keys in `replaced`.

@@ -65,9 +65,9 @@ def test_refresh_from_wide_files_with_quoted_line_breaks(spark, landed, out):
 
 def test_new_and_renamed_texas_columns_are_not_lost(spark, database, landed, out):
     file = Path(landed[1], landed[3], "practitioners", "extract.csv")
-    file.write_text('\nName,LICENSE SUBTYPE,LICENSE TYPE,COUNTY\n"DOE, JANE",OP,Cosmo,BELL')
+    file.write_text('\nName,LICENSE SUBTYPE,LICENSE TYPE,COUNTY\n"DOE, JANE",OP,Cosmo,"EL\nPASO"')
     assert cli.main(["gold", "TX", *landed, "--undo-renames", "--to-database", "--out", out]) == 0
-    others = {"Name": "DOE, JANE", "COUNTY": "BELL"}
+    others = {"Name": "DOE, JANE", "COUNTY": "EL\nPASO"}
     assert spark.read.parquet(f"{out}/raw/TX/*").first().other_columns == others
     assert json.loads(database.read_raw("TX").first().other_columns) == others
     assert rows_of(Warehouse(spark, out).gold("TX").read(), "address_clean") == [("9 Elm",)]
