@@ -64,6 +64,7 @@ class CoverTree:
 
     def __init__(self, vectors: np.ndarray, copies: np.ndarray, levels: np.ndarray, depth: int):
         self.vectors, self.norms = vectors, np.linalg.norm(vectors, axis=1)
+        self.centroid = (1 / self.norms) @ vectors / len(vectors)
         self.centers = [np.flatnonzero(levels <= level) for level in range(depth + 1)]
         self.sizes = [np.diff(centers, append=len(vectors)) for centers in self.centers]
         self.copies = [np.add.reduceat(copies, centers) for centers in self.centers]
@@ -118,7 +119,19 @@ def close_nodes(
             yield from visit(level + 1, below_a[step], below_b, inherited[:, columns[parent_b]])
 
     root = np.zeros(1, np.int64)
-    return visit(0, root, root, np.ones((1, 1), bool))
+    return visit(0, root, root, np.full((1, 1), gap_between(left, right) <= reach + SLACK))
+
+
+def gap_between(left: CoverTree, right: CoverTree) -> float:
+    """A distance that no two vectors of the trees fall below: the gap along the line of centroids.
+
+    In many dimensions, balls around two clusters overlap long before a plane fails to part them.
+    """
+    axis = right.centroid - left.centroid
+    if (length := np.linalg.norm(axis)) < SLACK:
+        return 0
+    along_left, along_right = (tree.vectors @ axis / tree.norms for tree in (left, right))
+    return (along_right.min() - along_left.max()) / length
 
 
 def join_trees(

@@ -3,29 +3,35 @@
 The top of the tree is built and walked with DataFrames. A node with more vectors than a task should
 hold is split around some of its members, and pairs of nodes are dropped when their centers are
 farther apart than their covering radii and the threshold allow. Each remaining node gets a cover
-tree, and a task walks two such trees together.
+tree, which is stored once in the shared folder, so a vector is shuffled equally often however many
+nodes its own is paired with. A task loads a few trees and walks each pair of them together. The
+tasks use PyArrow for that, which must be able to reach the shared folder.
 
 How much is pruned depends on the data. Vectors that are spread evenly over many dimensions leave
 nothing to prune, and then every pair of nodes of a label is compared, as blocks of matrix products.
 """
 
-from itertools import pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import feather
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from license_atlas.llm.batches import run_bounds
 from license_atlas.llm.cover_tree import SLACK, CoverTree, arrange, chord, join_trees, last_level
 from license_atlas.operators.components import with_component_totals
 from license_atlas.operators.groups import aggregate, top_per_key
-from license_atlas.operators.joins import lookup
-from license_atlas.sources.scratch import release, stage, stage_result
+from license_atlas.operators.joins import lookup, shuffle_partitions
+from license_atlas.operators.ordering import in_order
+from license_atlas.sources.files import TaskFile, TemporaryFolder
+from license_atlas.sources.scratch import release, shared_folder, stage, stage_result
 
 TASK_VECTORS = 2**12
 
 _MAX_CHILDREN = 16
+_TILE_NODES = 6
+_FOUND = "point long, near long, linked_to long"
 
 # Dividing by a power of two changes no cosine, and keeps squares from overflowing or vanishing.
 _VECTOR = """
@@ -70,7 +76,7 @@ def _link_rows(rows: DataFrame, threshold: float, task_vectors: int) -> DataFram
     points = stage(distinct.withColumn("point", F.monotonically_increasing_id()))
 
     members, pairs = _top_of_tree(points, float(chord(threshold)), task_vectors)
-    found = stage(_join_nodes(members, pairs, threshold))
+    found = _join_nodes(members, pairs, threshold)
     counted = points.join(aggregate(found, ["point"], "sum(near) - 1 AS n_links"), "point")
     links = found.selectExpr("point AS a", "linked_to AS b")
     grouped = with_component_totals(counted, "point", links, "min(first_id) AS component_id")
@@ -139,30 +145,59 @@ def _pairs_below(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
 
 
 def _join_nodes(members: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Per pair of nodes and `point` in it, the copies `near` it and a point it is `linked_to`."""
-    depth = last_level(threshold)
+    """Per pair of nodes and `point` in it, the copies `near` it and a point it is `linked_to`.
 
-    def build_tree(node: pa.Table) -> pa.Table:
+    The task that builds a node's tree joins it with itself, and stores it if it has partners. The
+    pairs of different nodes are then dealt out in square tiles, as numbers alone.
+    """
+    depth, spark = last_level(threshold), members.sparkSession
+    folder = TemporaryFolder(spark, shared_folder(spark), "license-atlas-trees")
+    trees_uri = folder.uri
+
+    def build_and_join(node: pa.Table) -> pa.Table:
+        node = node.sort_by("point")
         order, levels = arrange(_matrix(node), depth)
-        arranged = node.take(order).append_column("level", [levels])
-        return arranged.append_column("position", [np.arange(len(node), dtype=np.int32)])
-
-    def join_pair(both: pa.Table) -> pa.Table:
-        both = both.sort_by([("side", "ascending"), ("position", "ascending")])
-        sides = [both[start:stop] for start, stop in pairwise(run_bounds(both["side"].to_numpy()))]
-        trees = [
-            CoverTree(_matrix(side), side["copies"].to_numpy(), side["level"].to_numpy(), depth)
-            for side in sides
-        ]
-        near, root = join_trees(trees[0], trees[-1], threshold)
-        point = both["point"].to_numpy()
-        return pa.table({"point": point, "near": near, "linked_to": point[root]}).filter(near > 0)
-
-    columns = "node string, point long, copies long, vector array<double>, level int, position int"
-    trees = members.groupBy("node").applyInArrow(build_tree, columns)
-    visits = pairs.selectExpr("a", "b", "posexplode(array_distinct(array(a, b))) AS (side, node)")
-    tasks = trees.join(visits, "node").drop("node").groupBy("a", "b")
-    return tasks.applyInArrow(join_pair, "point long, near long, linked_to long")
+        arranged = node.select(["point", "copies", "vector"]).take(order)
+        arranged = arranged.append_column("level", [levels])
+        if node["number"][0].is_valid:
+            with TaskFile(trees_uri, str(node["number"][0])).create() as file:
+                feather.write_feather(arranged, file)
+        return _found([(arranged, _tree(arranged, depth))], threshold)
+
+    def join_tile(tile: pa.Table) -> pa.Table:
+        ends, loaded = list(zip(tile["a"].to_pylist(), tile["b"].to_pylist(), strict=True)), {}
+        for number in set(chain(*ends)):
+            with TaskFile(trees_uri, str(number)).open() as file:
+                arranged = feather.read_table(file, use_threads=False)
+            loaded[number] = arranged, _tree(arranged, depth)
+        return pa.concat_tables(_found([loaded[a], loaded[b]], threshold) for a, b in ends)
+
+    across = pairs.where("a != b")
+    partnered = across.selectExpr("explode(array(a, b)) AS node").distinct()
+    numbers = stage(in_order(partnered, [], ["node"]).selectExpr("node", "position AS number"))
+    # Both steps cost far more than their bytes suggest, so their tasks must not be merged.
+    nodes = members.repartition(shuffle_partitions(members), "node").join(numbers, "node", "left")
+    within = stage(nodes.groupBy("node").applyInArrow(build_and_join, _FOUND))
+
+    for end in "ab":
+        named = across.join(numbers.withColumnRenamed("node", end), end)
+        across = named.drop(end).withColumnRenamed("number", end)
+    tiled = across.withColumn("tile", F.expr(f"array(a div {_TILE_NODES}, b div {_TILE_NODES})"))
+    tiles = tiled.repartition(shuffle_partitions(tiled), "tile").groupBy("tile")
+    between = stage(tiles.applyInArrow(join_tile, _FOUND))
+    folder.remove()
+    return within.union(between)
+
+
+def _tree(arranged: pa.Table, depth: int) -> CoverTree:
+    copies, levels = (arranged[name].to_numpy() for name in ("copies", "level"))
+    return CoverTree(_matrix(arranged), copies, levels, depth)
+
+
+def _found(sides: list[tuple[pa.Table, CoverTree]], threshold: float) -> pa.Table:
+    near, root = join_trees(sides[0][1], sides[-1][1], threshold)
+    point = np.concatenate([arranged["point"].to_numpy() for arranged, _ in sides])
+    return pa.table({"point": point, "near": near, "linked_to": point[root]}).filter(near > 0)
 
 
 def _matrix(points: pa.Table) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from license_atlas.llm import queries
-from license_atlas.llm.cover_tree import CoverTree, arrange, close_nodes, last_level
+from license_atlas.llm.cover_tree import CoverTree, arrange, close_nodes, gap_between, last_level
 from license_atlas.llm.embedding_dedup import _top_of_tree, similar_vectors
 from tests.llm.corpora import sample_rows, smallest_reachable, with_clashing_columns
 from tests.support import data_dir, frame, rows_of
@@ -52,6 +52,27 @@ def test_clusters_of_all_widths(spark, dimensions, threshold, task_vectors):
     assert rows_of(found) == by_brute_force(rows, threshold)
 
 
+@pytest.mark.parametrize("threshold", [24 / 25, math.nextafter(24 / 25, 1)])
+def test_a_cosine_equal_to_the_threshold_links(spark, threshold):
+    corners = [[3.0, 4.0], [4.0, 3.0], [-3.0, 4.0], [-4.0, 3.0], [0.0, -5.0]]
+    rows = [(n, vector, 0) for n, vector in enumerate(corners)]
+    rows += [(10 + n, vector, 1) for n, vector in enumerate(corners[:2])]
+    found = rows_of(similar_vectors(embeddings(spark, rows), threshold, task_vectors=2))
+    assert found == by_brute_force(rows, threshold)
+    assert sum(n_links for _, n_links, *_ in found) == (6 if threshold == 24 / 25 else 0)
+
+
+def test_a_plane_parts_clusters_whose_balls_overlap():
+    dice, depth, trees = np.random.default_rng(0), last_level(0.98), []
+    for center in dice.normal(size=(2, 64)):
+        vectors = center + dice.normal(size=(500, 64)) / 2
+        order, levels = arrange(vectors, depth)
+        trees.append(CoverTree(vectors[order], np.ones(500, np.int64), levels, depth))
+    left, right = (tree.vectors / tree.norms[:, None] for tree in trees)
+    assert np.linalg.norm(left[0] - right[0]) < sum(tree.radii[0][0] for tree in trees)
+    assert 0.2 < gap_between(*trees) <= math.sqrt(2 - 2 * (left @ right.T).max())
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
