@@ -54,7 +54,7 @@ def test_the_daily_run_and_its_report(spark, out):
     states = result.report["maps"].values()
     assert sum(state["exported_rows"] for state in states) == result.rows.count()
     assert result.report["national"]["rows"] == result.rows.count()
-    appended = cache.rows().count() - inputs["geo_cache"].count()
+    appended = cache.rows().groupBy().sum("copies").first()[0] - inputs["geo_cache"].count()
     assert sum(state["found_keys"] for state in states) == appended
 
 
