@@ -176,7 +176,7 @@ def _import_cache(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact_cache(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the cache with one point per key, in as many buckets as are now set."""
+    """Rewrite the cache with one point per key, choosing its number of buckets anew."""
     log.info("the cache has %d keys", Warehouse(spark, args.out).cache().compact().count())
 
 

@@ -1,6 +1,5 @@
 """The append-only geocode cache that all states share, so that no address is paid for twice."""
 
-import re
 import threading
 import uuid
 from collections.abc import Sequence
@@ -19,7 +18,7 @@ from license_atlas.schemas import KEY, POINT, schema_of
 from license_atlas.sources.buckets import bucket_of, new_bucket_count
 from license_atlas.sources.commits import Output
 from license_atlas.sources.database import Database
-from license_atlas.sources.files import Folder
+from license_atlas.sources.files import Folder, file_versions, literal_paths
 from license_atlas.sources.scratch import release, scratch_scope, stage
 from license_atlas.sources.tables import Table
 
@@ -121,13 +120,15 @@ class GeoCache:
         """
         if not files:
             return self
-        with scratch_scope():
-            listed = self.spark.read.load(_literal(files), "binaryFile").drop("content")
-            versions = stage(listed.join(self.imports.read(), listed.columns, "left_anti"))
-            if new := [row.path for row in versions.collect()]:
-                source = self.spark.read.schema(schema_of(*KEY, *POINT)).parquet(*_literal(new))
-                self._import(repair_keys(source))
-                self.imports.append(versions)
+        versions = file_versions(self.spark, files)
+        if self.imports.exists():
+            versions = versions.join(self.imports.read(), versions.columns, "left_anti")
+        # The versions are fixed first, so a file that changes meanwhile is read again next time.
+        versions = stage(versions)
+        if new := literal_paths([row.path for row in versions.collect()]):
+            self._import(repair_keys(self.spark.read.schema(schema_of(*KEY, *POINT)).parquet(*new)))
+            self.imports.append(versions.coalesce(1))
+        release(versions)
         return self
 
     def rows(self, state: str | None = None, near: DataFrame | None = None) -> DataFrame:
@@ -161,7 +162,7 @@ class GeoCache:
         return added
 
     def compact(self) -> DataFrame:
-        """Rewrite the cache with one row per key, in as many buckets as the session now asks for.
+        """Rewrite the cache with one row per key, choosing its number of buckets anew.
 
         Returns those rows, with the numbers of `cache_rows` and different `points` that they merge.
         """
@@ -171,6 +172,7 @@ class GeoCache:
         self._replace(compacted.withColumn("copies", F.lit(1)), "compaction")
         return compacted.selectExpr(*KEY, *POINT, "cache_rows", "points")
 
+    @scratch_scope()
     def _import(self, source: DataFrame) -> None:
         counted = aggregate(source, [*KEY, *POINT], "count(*) AS copies")
         if self._output.exists():
@@ -186,7 +188,7 @@ class GeoCache:
             self._replace(rows, origin)
 
     def _replace(self, rows: DataFrame, origin: str) -> None:
-        buckets = new_bucket_count(self.spark)
+        buckets = new_bucket_count(rows)
 
         def write(path: str) -> None:
             Folder(self.spark, path).create()
@@ -222,11 +224,6 @@ class GeoCache:
         placed.hint("rebalance", *_PARTITIONS).write.insertInto(name)
 
 
-def _literal(files: Sequence[str]) -> list[str]:
-    """Paths that Spark's readers will not take for patterns."""
-    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
-
-
 def _guard_keys(rows: DataFrame) -> DataFrame:
     """Give a repaired value that still ends in `.0` a second one, for the next reader to remove."""
     guarded = {n: F.expr(f"if(endswith({n}, '.0'), concat({n}, '.0'), {n})") for n in KEY}

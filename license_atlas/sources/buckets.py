@@ -2,15 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from license_atlas.sources.files import file_versions, files_of
+
 BUCKETS_SETTING = "spark.license_atlas.buckets"
 
+_BUCKET_BYTES = 2**28
+_MAX_BUCKETS = 2**16
+
+
+def new_bucket_count(source: DataFrame) -> int:
+    """The buckets of a table that is written whole from `source`.
 
-def new_bucket_count(spark: SparkSession) -> int:
-    """The buckets of a table that is written whole: as many as are set, or one for each core."""
-    return int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
+    Unless the session sets them, there is one for each core, or for each 256 MB of the source's
+    files if that gives more.
+    """
+    spark = source.sparkSession
+    if chosen := spark.conf.get(BUCKETS_SETTING, None):
+        return int(chosen)
+    files = files_of(source)
+    size = sum(file.length for file in file_versions(spark, files).collect()) if files else 0
+    return min(max(spark.sparkContext.defaultParallelism, size // _BUCKET_BYTES), _MAX_BUCKETS)
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:

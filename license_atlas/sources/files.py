@@ -4,7 +4,7 @@ import contextlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -17,6 +17,16 @@ def files_of(rows: DataFrame) -> list[str]:
     return [unquote(uri) for uri in rows.inputFiles()]
 
 
+def literal_paths(files: Sequence[str]) -> list[str]:
+    """Paths that Spark's readers will not take for patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files]
+
+
+def file_versions(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The `path`, `modificationTime` and `length` of one or more files, which are not opened."""
+    return spark.read.load(literal_paths(files), "binaryFile").drop("content")
+
+
 class Folder:
     """A path, seen through the session's Hadoop configuration."""
 

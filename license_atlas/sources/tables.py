@@ -119,7 +119,7 @@ class KeyedTable:
     def start(self, rows: DataFrame, tag: str | None = None) -> None:
         """Make `rows` the first content of a table that does not exist yet. Keys may repeat."""
         if not self.stored.exists():
-            buckets = new_bucket_count(self.stored.spark)
+            buckets = new_bucket_count(rows)
             placed = rows.select(*self.columns, bucket_of(self.keys, buckets))
             gathered = placed.hint("rebalance", "bucket")
             self.stored.replace_partitions(gathered, range(buckets), tag, full=True)
@@ -127,18 +127,18 @@ class KeyedTable:
     def merge(self, rows: DataFrame, tag: str | None, replaced: DataFrame | None = None) -> None:
         """Put `rows` in place of all rows with their keys, or with the keys in `replaced`.
 
-        If that touches every bucket, the table gets as many as the session now asks for.
+        If that touches every bucket, their number is chosen anew.
         """
         if self.tagged(tag) or not self.stored.exists():
             return self.start(rows, tag)
         keys = (rows if replaced is None else replaced).select(*self.keys)
         touched = self._buckets(keys)
-        whole = touched is None
-        buckets = new_bucket_count(self.stored.spark) if whole else len(self.stored.partitions())
+        whole, stored = touched is None, self.stored.read(touched)
+        buckets = new_bucket_count(stored) if whole else len(self.stored.partitions())
         # Spark's hash partitions are the buckets, so one shuffle serves the join and the write.
         old, new = (
             side.select(*self.columns).repartition(buckets, *self.keys)
-            for side in (self.stored.read(touched), rows)
+            for side in (stored, rows)
         )
         merged = old.join(keys, self.keys, "left_anti").unionByName(new)
         placed = merged.select("*", bucket_of(self.keys, buckets))

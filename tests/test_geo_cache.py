@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from license_atlas.geocoding.cache import GeoCache, not_in, with_cached_points
 from license_atlas.geocoding.requests import uncached_keys
 from license_atlas.schemas import KEY
-from license_atlas.sources.buckets import BUCKETS_SETTING
+from license_atlas.sources.buckets import BUCKETS_SETTING, new_bucket_count
 from license_atlas.sources.inputs import Inputs
 from license_atlas.sources.scratch import stage
 from tests.support import arrow_table, metrics_of, rows_of, settings, stopped_at_write, table
@@ -86,6 +86,14 @@ def test_another_application_finds_the_cache_by_its_folder_alone(spark, out):
     assert reopened.extend(houses(spark.range(61))).count() == 1
 
 
+def test_the_buckets_follow_the_size_of_the_source(spark, monkeypatch):
+    source = stage(houses(spark.range(CACHED_PER_STATE)))
+    cores = spark.sparkContext.defaultParallelism
+    assert new_bucket_count(source) == new_bucket_count(spark.range(1)) == cores
+    monkeypatch.setattr("license_atlas.sources.buckets._BUCKET_BYTES", 100)
+    assert new_bucket_count(source.distinct()) > 1000
+
+
 def test_a_file_is_imported_once_and_again_when_it_changes(spark, tmp_path, out):
     folder = tmp_path / "my tables" / "geo_cache.parquet"
     folder.mkdir(parents=True)
