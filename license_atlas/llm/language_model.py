@@ -28,7 +28,7 @@ from license_atlas.llm.batches import Batches, from_bytes, offsets_of, slices, t
 from license_atlas.llm.corpus import texts
 from license_atlas.llm.counting import combined, most_frequent
 from license_atlas.llm.maxent import CLASSES, Maxent, Texts, build_classes
-from license_atlas.llm.words import Vocabulary, split_words
+from license_atlas.llm.words import split_words
 from license_atlas.operators.groups import aggregate
 from license_atlas.operators.joins import lookup
 from license_atlas.sources.scratch import scratch_scope, stage
@@ -123,11 +123,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score_head(batches: Batches) -> Batches:
         head, head_counts, classes, weights = shared.value
-        maxent, vocabulary = Maxent(features, *classes, weights), Vocabulary(head)
+        maxent, vocabulary = Maxent(features, *classes, weights), _Head(head)
         base = np.append(np.log10(head_counts + 0.5), 0)
         for batch in slices(batches):
             distinct, token, bounds = _tokens(batch["text"])
-            numbered = _numbered(vocabulary, distinct, token, bounds)
+            numbered = vocabulary.number(distinct, token, bounds)
             is_rare = numbered.words == len(head)
             rare_offsets = offsets_of(is_rare)[bounds].astype(np.int32)
             columns = {
@@ -188,12 +188,29 @@ def _tally_tokens(batches: Batches) -> Batches:
     return combined(map(tally, slices(batches)), ["token"])
 
 
-def _numbered(
-    vocabulary: Vocabulary, distinct: pa.Array, token: np.ndarray, bounds: np.ndarray
-) -> Texts:
-    spelled = distinct.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-    return Texts(vocabulary.numbers(spelled)[token], hashes[token], bounds)
+class _Head:
+    """Numbers tokens by their place in `head`, all others being one word after those.
+
+    Every token is hashed anyway, so it is looked for by its hash and then compared.
+    """
+
+    def __init__(self, head: pa.Array):
+        hashes = _hashes(head)
+        self._head, self._order = head, np.argsort(hashes)
+        self._sorted = hashes[self._order]
+
+    def number(self, distinct: pa.Array, token: np.ndarray, bounds: np.ndarray) -> Texts:
+        hashes, numbers = _hashes(distinct), np.full(len(distinct), len(self._head))
+        if len(self._head):
+            by_hash = np.argsort(hashes)
+            nearest = self._order[np.searchsorted(self._sorted[:-1], hashes[by_hash])]
+            is_same = np.asarray(pc.equal(self._head.take(nearest), distinct.take(by_hash)))
+            numbers[by_hash[is_same]] = nearest[is_same]
+        return Texts(numbers.take(token), hashes.take(token), bounds)
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, np.asarray(tokens)), np.uint64, len(tokens))
 
 
 def _epochs(rows: DataFrame, tasks: float, depth: int = 0) -> Iterator[tuple[DataFrame, int]]:
@@ -232,10 +249,10 @@ def _pooled_changes(
 
     def learn(batches: Batches) -> Batches:
         head, classes, weights, earlier_uses = start.value
-        maxent, uses = Maxent(settings.features, *classes, weights.copy()), earlier_uses.copy()
-        vocabulary = Vocabulary(head)
+        maxent, uses = Maxent(settings.features, *classes, weights), earlier_uses.copy()
+        vocabulary = _Head(head)
         for batch in slices(batches):
-            numbered = _numbered(vocabulary, *_tokens(batch["text"]))
+            numbered = vocabulary.number(*_tokens(batch["text"]))
             maxent.learn(numbered, uses, settings.learning_rate)
         uses = (uses - earlier_uses).reshape(-1, block_rows)
         blocks = as_batch(np.arange(len(uses)), uses, maxent.weights - weights)

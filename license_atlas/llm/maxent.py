@@ -8,15 +8,18 @@ row is found by hashing the feature with the class that is being divided (Mikolo
 """
 
 import heapq
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from license_atlas.llm.batches import ranges
+from license_atlas.llm.batches import offsets_of, ranges
 
-CLASSES = 16
+_SLOT_BITS = 4
+CLASSES = 2**_SLOT_BITS
 
+_ROW = np.dtype((np.void, 4 * CLASSES))
 _TOKENS_PER_STEP = 2**10
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +61,7 @@ class Maxent:
     """Weights over a vocabulary of numbered words.
 
     Each of `features` lists distances back from the word to predict: (1, 2) is the trigram feature,
-    and (2,) skips a word.
+    and (2,) skips a word. The model works on its own copy of the weights.
     """
 
     def __init__(
@@ -68,16 +71,17 @@ class Maxent:
         log_frequency: np.ndarray,
         weights: np.ndarray,
     ):
-        self._features, self._place, self._log_frequency = features, place, log_frequency
-        self.weights = weights
+        self._features, self._log_frequency = features, _on_cache_lines(log_frequency)
+        self._paths, self._path_starts = _paths(place, len(place) - len(log_frequency))
+        self.weights = _on_cache_lines(weights)
 
     def log10_probabilities(self, texts: Texts) -> np.ndarray:
         """Of each word, given the words before it in its text."""
-        result = np.empty(len(texts.words))
-        for step, token, divided, chosen, rows in self._choices(texts):
+        logs = [np.empty(0)]
+        for starts, divided, chosen, rows in self._choices(texts):
             odds, totals = self._odds(divided, self.weights.take(rows, axis=0))
-            result[step] = np.bincount(token, np.log10(odds.take(chosen) / totals))
-        return result
+            logs.append(np.add.reduceat(np.log(odds.take(chosen) / totals), starts, dtype=float))
+        return np.concatenate(logs) / math.log(10)
 
     def learn(self, texts: Texts, uses: np.ndarray, learning_rate: float) -> None:
         """One pass of stochastic gradient ascent. A row's steps shrink as its `uses` add up.
@@ -85,16 +89,18 @@ class Maxent:
         All gradients of a row within a step are added up. They see the same weights, so they are
         damped by their number, which keeps them from overshooting together.
         """
-        for _, _, divided, chosen, rows in self._choices(texts):
-            active, earlier = self.weights.take(rows, axis=0), uses.take(rows)
-            odds, totals = self._odds(divided, active)
-            gradient = np.einsum("ij,i->ij", odds, -1 / totals)
-            gradient.reshape(-1)[chosen] += 1
-
+        for _, divided, chosen, rows in self._choices(texts):
+            earlier = uses.take(rows)
             np.add.at(uses, rows.ravel(), 1.0)
-            in_step = uses.take(rows) - earlier
-            rates = (1 / (1 / learning_rate + earlier / CLASSES + in_step / 2)).astype(np.float32)
-            changes = np.einsum("ij,fi->fij", gradient, rates)
+            in_step = (uses.take(rows) - earlier).astype(np.float32)
+            stiffness = earlier.astype(np.float32) * (1 / CLASSES) + in_step * 0.5
+            stiffness += 1 / learning_rate
+
+            # The gradient is these numerators, less their sum at the choice, over minus their sum.
+            active = self.weights.take(rows, axis=0)
+            odds, totals = self._odds(divided, active)
+            odds.reshape(-1)[chosen] -= totals
+            changes = np.einsum("ij,fi->fij", odds, -1 / (stiffness * totals))
             self._add(rows, active, changes, repeated=np.flatnonzero(in_step > 1))
 
     def _add(
@@ -104,17 +110,16 @@ class Maxent:
 
         Writing a row back whole is fastest, but would keep only one change of a `repeated` row.
         """
-        changes, active = changes.reshape(-1, CLASSES), active.reshape(-1, CLASSES)
-        to_sum = changes.take(repeated, axis=0)
-        changes[repeated] = 0
+        to_sum = _as_rows(changes).take(repeated)
+        _as_rows(changes)[repeated] = np.zeros(1, _ROW)
         active += changes
-        whole_row = np.dtype((np.void, self.weights[0].nbytes))
-        self.weights.view(whole_row).put(rows, active.view(whole_row))
+        _as_rows(self.weights)[rows.ravel()] = _as_rows(active)
 
         # Seen as complex numbers, two weights are updated for the price of one.
         cells = self.weights.view(np.complex64)
-        targets = rows.take(repeated)[:, None] * cells.shape[1] + np.arange(cells.shape[1])
-        np.add.at(cells.reshape(-1), targets.ravel(), to_sum.view(np.complex64).ravel())
+        targets = np.arange(cells.shape[1])[:, None] + rows.take(repeated) * cells.shape[1]
+        amounts = to_sum.view(np.complex64).reshape(-1, cells.shape[1]).T
+        np.add.at(cells.reshape(-1), targets.ravel(), amounts.ravel())
 
     def _odds(self, divided: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each choice's softmax, as its numerators and their sum."""
@@ -122,28 +127,23 @@ class Maxent:
         for weights in active:
             logits += weights
         odds = np.exp(logits, out=logits)
-        return odds, odds @ np.ones(CLASSES, np.float32)
+        return odds, np.einsum("ij->i", odds)
 
     def _choices(self, texts: Texts) -> Iterator[tuple]:
-        """Per step of tokens, every choice's token, class divided, cell taken and weight rows."""
-        words, histories = texts.words, self._history_hashes(texts.hashes, texts.bounds)
-        first_class = len(self._place) - len(self._log_frequency)
-        for start in range(0, len(words), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            place = self._place[words[step]]
-            token = np.arange(len(place))
-            tokens, places = [], []
-            while len(place):
-                tokens.append(token)
-                places.append(place)
-                place = self._place[first_class + place // CLASSES]
-                token, place = token[place >= 0], place[place >= 0]
-
-            token, place = np.concatenate(tokens), np.concatenate(places)
-            divided = place // CLASSES
-            chosen = place + CLASSES * (np.arange(len(place)) - divided)
-            rows = (histories[:, step].take(token, axis=1) + divided) & (len(self.weights) - 1)
-            yield step, token, divided, chosen, rows
+        """Per step: each token's first choice, and every choice's class, cell and weight rows."""
+        histories = self._history_hashes(texts.hashes, texts.bounds)
+        path_starts = self._path_starts.take(texts.words)
+        depths = self._path_starts[1:].take(texts.words) - path_starts
+        places, firsts = self._paths.take(ranges(path_starts, depths)), offsets_of(depths)
+        for start in range(0, len(depths), _TOKENS_PER_STEP):
+            stop = min(start + _TOKENS_PER_STEP, len(depths))
+            place = places[firsts[start] : firsts[stop]].astype(np.intp)
+            divided = place >> _SLOT_BITS
+            chosen = (place & (CLASSES - 1)) + np.arange(0, CLASSES * len(place), CLASSES)
+            rows = np.repeat(histories[:, start:stop], depths[start:stop], axis=1)
+            rows += divided
+            rows &= len(self.weights) - 1
+            yield firsts[start:stop] - firsts[start], divided, chosen, rows
 
     def _history_hashes(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         position = ranges(np.zeros_like(bounds[1:]), np.diff(bounds))
@@ -155,3 +155,24 @@ class Maxent:
                 mixed = (mixed ^ mixed >> 32 ^ earlier.astype(np.uint64)) * _ODD
             hashes[number] = mixed >> 32
         return hashes
+
+
+def _paths(place: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places on the way from each word to the outermost class, and where each word's start."""
+    levels = [place[:words]]
+    while (levels[-1] >= 0).any():
+        levels.append(np.where(levels[-1] >= 0, place[words + (levels[-1] >> _SLOT_BITS)], -1))
+    padded = np.array(levels, np.int32).T
+    return padded[padded >= 0], offsets_of((padded >= 0).sum(axis=1)).astype(np.int32)
+
+
+def _on_cache_lines(table: np.ndarray) -> np.ndarray:
+    """A copy in which no row straddles two cache lines, which halves the cost of random access."""
+    space = np.empty(table.nbytes + _ROW.itemsize, np.uint8)
+    aligned = space[-space.ctypes.data % _ROW.itemsize :][: table.nbytes].view(np.float32)
+    aligned[:] = table.ravel()
+    return aligned.reshape(table.shape)
+
+
+def _as_rows(weights: np.ndarray) -> np.ndarray:
+    return weights.reshape(-1).view(_ROW)
