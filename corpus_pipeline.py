@@ -1,10 +1,13 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. Null texts count as empty, rows without an
-id are left out, and an empty table passes through every stage.
+id are left out, and an empty table passes through every stage. Texts of any length are read whole,
+and are cut only into the pieces of the last stage. Other columns pass through untouched, even those
+that are named like a stage's own, and the last stage drops them.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from license_atlas.llm import queries
 from license_atlas.llm.corpus import read_table
 from license_atlas.llm.mixing import repeat_documents
+from license_atlas.llm.packing import assemble_sequences
 from license_atlas.llm.selection import one_per_group
 from license_atlas.llm.toxicity import without_toxic
 from license_atlas.sources.scratch import release, stage_result
@@ -42,6 +46,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return queries.packing_plan(docs)
 
 
+def build_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same packing as one row per sequence, with its token `ids` instead of checksums."""
+    return assemble_sequences(queries.packing_plan(docs, with_ids=True))
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact_dedup", drop_exact_copies),
@@ -51,10 +60,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]] = STAGES
+) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
+    for _, apply_stage in stages:
         spent, docs = docs, stage_result(partial(apply_stage, spark, docs, sf_dir))
         release(spent)
     return docs
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like `run`, but end with the sequences themselves, ready to be trained on."""
+    return run(spark, sf_dir, [*STAGES[:-1], ("sequences", build_sequences)])
