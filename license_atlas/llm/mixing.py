@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from license_atlas.llm.corpus import WORD, texts, unused_name
+from license_atlas.llm.corpus import WORD, texts, unused_name, whole_text
+from license_atlas.llm.id_filter import may_be_among
 from license_atlas.operators.groups import aggregate, stack
 from license_atlas.operators.joins import lookup
 from license_atlas.operators.ordering import in_order
@@ -97,13 +98,24 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Each row of `docs` as often as the `mix` says, with all its columns and its own id.
 
-    Rows that share an id and a source are one document: one of them gets the copies of all.
+    Rows that share an id and a source are one document: the one whose text sorts first gets the
+    copies of all. Only those are compared, and no other text is ever sorted.
     """
-    key, copies = unused_name(docs, "key"), unused_name(docs, "copies")
+    key, plan = unused_name(docs, "key"), unused_name(docs, "plan")
     identity = F.expr("struct(bigint(doc_id) AS doc_id, string(source) AS source)")
-    wanted = mix.where("copies > 0").groupBy(identity.alias(key)).agg(F.sum("copies").alias(copies))
-    chosen = docs.withColumn(key, identity).join(wanted, key).dropDuplicates([key])
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    totals = F.struct(F.sum("copies").alias("copies"), F.count("*").alias("rows")).alias(plan)
+    wanted = stage(mix.groupBy(identity.alias(key)).agg(totals).where(f"{plan}.copies > 0"))
+    single, shared = wanted.where(f"{plan}.rows = 1"), wanted.where(f"{plan}.rows > 1")
+
+    keyed = docs.withColumn(key, identity)
+    # The plan has a row for each document, so it is never broadcast.
+    chosen = keyed.join(single.hint("shuffle_hash"), key)
+    if not shared.isEmpty():
+        rivals = keyed.where(may_be_among(shared.select(f"{key}.doc_id"))).join(shared, key)
+        first = F.min_by(F.struct("*"), whole_text()).alias(plan)
+        chosen = chosen.union(rivals.groupBy(key).agg(first).select(f"{plan}.*"))
+    copies = F.explode(F.sequence(F.lit(1), F.col(f"{plan}.copies")))
+    return chosen.withColumn(plan, copies).drop(key, plan)
 
 
 def _source_totals(sized: DataFrame, weights: DataFrame) -> DataFrame:

@@ -168,9 +168,8 @@ def telling_terms(
         outline = _weighted(bounded.toArrow())
         places = outline.select(["row", "example", "weight"])
         weights = F.broadcast(sample.sparkSession.createDataFrame(places))
-        cells = described.join(weights, "row").selectExpr(
-            "example", "weight", "weight * label AS positive", "inline(cells)"
-        )
+        columns = ["example", "weight", "weight * label AS positive", "inline(cells)"]
+        cells = stage(described.join(weights, "row").selectExpr(*columns))
 
         label, weight, words = (outline[name].to_numpy() for name in ("label", "weight", "words"))
         base = float((weight @ label + 1) / (weight.sum() + 2))
@@ -254,7 +253,8 @@ def _weighted(outline: pa.Table) -> pa.Table:
     family = families(pc.list_flatten(outline["signature"]).to_numpy().reshape(-1, _MIN_HASHES))
     label = outline["label"].to_numpy()
     group = 2 * family + (label >= 0.5)
-    weighted = outline.append_column("weight", [1 / np.bincount(group)[group]])
+    weight = 1 / np.bincount(group)[group]
+    weighted = outline.drop_columns("signature").append_column("weight", [weight])
     ordered = weighted.take(np.lexsort([outline["words"].to_numpy(), label, family]))
     return ordered.append_column("example", [np.arange(len(ordered), dtype=np.int32)])
 

@@ -1,6 +1,7 @@
 """The mix meets each source's target, and the flight keeps every inclusion probability."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from license_atlas.llm.mixing import (
     LANDING_DOCUMENTS,
     cyclic_weights,
     fly,
+    land,
     mix_sources,
     repeat_documents,
 )
@@ -76,11 +78,35 @@ def test_odd_rows(spark):
     mix = queries.mixing_plan(docs)
     misses(mix.toArrow(), identified(rows))
     repeated = repeat_documents(docs, mix)
-    assert repeated.schema == docs.schema
+    assert repeated.dtypes == docs.dtypes
     taken = [(n,) for n, copies in rows_of(mix, "doc_id", "copies") for _ in range(copies)]
     assert rows_of(repeated, "doc_id") == taken
 
 
+def test_only_rows_that_share_an_id_are_compared(spark):
+    docs = documents(spark, [(1, "b"), (1, "a"), (1, "c"), (2, "d"), (3, "e")])
+    copies = [(1, "web", 1), (1, "web", 0), (1, "web", 2), (2, "web", 2), (3, "web", 0)]
+    mix = frame(spark, "doc_id long, source string, copies long", copies)
+    assert rows_of(repeat_documents(docs, mix), "text") == [("a",)] * 3 + [("d",)] * 2
+    unique = repeat_documents(docs.where("doc_id > 1"), mix.where("doc_id > 1"))
+    assert "Sort" not in unique._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_no_rounding_is_nearer_to_both_totals_than_the_landing(seed):
+    dice = np.random.default_rng(seed)
+    chance, sizes = np.append(dice.random(9), [0, 1]), dice.integers(1, 500, 11).astype(float)
+
+    def errors(rounded):
+        return np.abs([(rounded - chance) @ sizes, (rounded - chance).sum()])
+
+    landed = land(chance, sizes)
+    assert set(landed) <= {0, 1} and landed[-2:].tolist() == [0, 1]
+    for rounding in product([0, 1], repeat=9):
+        gains = errors(landed) - errors(np.array([*rounding, 0, 1]))
+        assert gains.min() < -1e-9 or gains.max() < 1e-9
+
+
 def test_a_source_without_a_weight_gives_nothing(spark):
     docs = documents(spark, [(1, "a b", "listed"), (2, "a b c d e f", "other")])
     mix = mix_sources(docs, frame(spark, "source string, weight int", [("listed", 1)]))

@@ -1,12 +1,16 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
 from collections import Counter
+from statistics import mean
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from license_atlas.llm.encoding import tokenizer_file
 from license_atlas.sources.scratch import stage
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support import data_dir
@@ -43,14 +47,26 @@ def test_what_each_stage_does_to_odd_rows(spark, unlabeled_dir):
 
 
 def test_the_sample_corpus(spark):
-    packed = ids_of(corpus_pipeline.run(spark, data_dir("sf0.01")).where("piece = 0"))
-    texts = dict(sample_rows("documents", "doc_id", "text"))
-    # This small corpus has too few labels to learn the insults of its other languages from.
-    abusive = {n for n, text in texts.items() if text.count("idiot") + text.count("moron") > 1}
+    packed = ids_of(corpus_pipeline.run(spark, data_dir("sf0.1")).where("piece = 0"))
+    texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.1"))
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.7 * len(texts)
-    assert abusive and abusive.isdisjoint(packed)
     assert set(packed.values()) == {1, 2}
 
+    kept = {texts[doc_id] for doc_id in packed}
+    labels = sample_rows("labels", "doc_id", "toxic", scale="sf0.1")
+    assert mean(texts[doc_id] in kept for doc_id, toxic in labels if toxic) < 0.1
+    assert mean(texts[doc_id] in kept for doc_id, toxic in labels if not toxic) > 0.85
+
+
+def test_the_training_sequences_hold_the_token_ids(spark, unlabeled_dir):
+    rows = [(1, " the cat"), (2, " THE cat"), (3, " a dog")]
+    documents(spark, rows).write.parquet(f"{unlabeled_dir}/documents.parquet")
+    (sequence,) = corpus_pipeline.training_sequences(spark, unlabeled_dir).collect()
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    expected = [n for doc_id in sequence.doc_ids for n in [*encode(dict(rows)[doc_id]).ids, 2]]
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+    assert len(sequence.doc_ids) == 3 and set(sequence.doc_ids) == {2, 3}
+
 
 def test_no_rows(spark, unlabeled_dir):
     documents(spark, []).write.parquet(f"{unlabeled_dir}/documents.parquet")
