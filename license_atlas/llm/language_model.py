@@ -249,8 +249,9 @@ def _pooled_changes(
 
     def learn(batches: Batches) -> Batches:
         head, classes, weights, earlier_uses = start.value
-        maxent, uses = Maxent(settings.features, *classes, weights), earlier_uses.copy()
-        vocabulary = _Head(head)
+        maxent, vocabulary = Maxent(settings.features, *classes, weights), _Head(head)
+        # An unpickled array has a dtype object of its own, with which `add.at` takes its slow path.
+        uses = earlier_uses.astype(np.float64)
         for batch in slices(batches):
             numbered = vocabulary.number(*_tokens(batch["text"]))
             maxent.learn(numbered, uses, settings.learning_rate)
