@@ -77,11 +77,14 @@ def _link_rows(rows: DataFrame, threshold: float, task_vectors: int) -> DataFram
 
     members, pairs = _top_of_tree(points, float(chord(threshold)), task_vectors)
     found = _join_nodes(members, pairs, threshold)
-    counted = points.join(aggregate(found, ["point"], "sum(near) - 1 AS n_links"), "point")
+    # From here on, a hash of 128 bits stands for the vector.
+    digest = "struct(xxhash64(0, node, vector), xxhash64(1, node, vector)) AS digest"
+    near = aggregate(found, ["point"], "sum(near) - 1 AS n_links")
+    counted = points.selectExpr("point", "first_id", digest).join(near, "point")
     links = found.selectExpr("point AS a", "linked_to AS b")
     grouped = with_component_totals(counted, "point", links, "min(first_id) AS component_id")
 
-    linked = lookup(usable, grouped, same_point, spread_by="vec_id")
+    linked = lookup(usable.selectExpr("vec_id", digest), grouped, ["digest"], spread_by="vec_id")
     unusable = rows.where("vector IS NULL").selectExpr("vec_id", "0L", "vec_id")
     everything = linked.select("vec_id", "n_links", "component_id").union(unusable)
     return everything.withColumn("kept", F.expr("vec_id = component_id"))
