@@ -183,7 +183,8 @@ def _tokens(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def _tally_tokens(batches: Batches) -> Batches:
     def tally(batch: pa.RecordBatch) -> pa.RecordBatch:
         distinct, token, _ = _tokens(batch["text"])
-        return pa.record_batch({"token": distinct, "count": np.bincount(token)})
+        # Arrow groups binaries with 32-bit offsets much faster than large ones.
+        return pa.record_batch({"token": distinct.cast(pa.binary()), "count": np.bincount(token)})
 
     return combined(map(tally, slices(batches)), ["token"])
 

@@ -100,7 +100,8 @@ class Maxent:
             active = self.weights.take(rows, axis=0)
             odds, totals = self._odds(divided, active)
             odds.reshape(-1)[chosen] -= totals
-            changes = np.einsum("ij,fi->fij", odds, -1 / (stiffness * totals))
+            changes = np.repeat(-1 / (stiffness * totals), CLASSES).reshape(active.shape)
+            changes *= odds
             self._add(rows, active, changes, repeated=np.flatnonzero(in_step > 1))
 
     def _add(
