@@ -21,6 +21,7 @@ from license_atlas.geocoding.geocoders import LiveGeocoder
 from license_atlas.geocoding.providers import BATCH, SINGLE
 from license_atlas.geocoding.requests import address_query, plan_requests
 from license_atlas.operators.groups import stack
+from license_atlas.plans.mapping import locate_run_after_run
 from license_atlas.plans.refresh import map_state, refresh
 from license_atlas.plans.warehouse import Warehouse
 from license_atlas.queries import maps, maps_sql
@@ -186,6 +187,38 @@ def test_each_run_chooses_its_provider_afresh_and_a_restart_keeps_it(spark, out,
     assert Warehouse(spark, out).cache().rows().count() == 1 + 5090 + 1 + 4
 
 
+def test_a_series_reads_its_locations_once_and_keeps_odd_keys(spark, out, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(address):
+        reads.add(1)
+        return address
+
+    rows = [
+        {"address_clean": "1 OAK ST", "zip_clean": "33101.0.0"},
+        {"address_clean": "4 OAK ST", "zip_clean": "33101.0.0"},
+        {"address_clean": "6 OAK ST", "city_clean": None},
+        {"address_clean": None},
+    ] * 2
+    folder = write_tables(tmp_path / "tables", stored_locations=rows)
+    stored = spark.read.parquet(f"{folder}/stored_locations.parquet")
+    locations = stored.withColumn("address_clean", counted("address_clean"))
+    geocoder = LiveGeocoder(*[logging_client(tmp_path / "calls")] * 2)
+    cache = GeoCache(spark, f"{out}/cache")
+
+    history = locate_run_after_run(locations, [geocoder] * 2, cache, f"{out}/runs").rows
+    asked = history.selectExpr("run_no", "address_clean", "zip_clean", "lat IS NOT NULL AS found")
+    assert rows_of(asked) == [
+        (1, "1 OAK ST", "33101.0", False),
+        (1, "4 OAK ST", "33101.0", True),
+        (1, "6 OAK ST", "33101", False),
+        (2, "1 OAK ST", "33101.0", False),
+        (2, "6 OAK ST", "33101", False),
+    ]
+    assert reads.value == len(rows)
+
+
 def stopping_at(last_call: str, client):
     """A client whose worker is lost when it comes to the call that starts with `last_call`."""
 
