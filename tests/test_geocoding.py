@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from license_atlas.geocoding.cache import GeoCache
 from license_atlas.geocoding.calls import GeocodeRun
 from license_atlas.geocoding.clients import AddressSearchClient, BatchUploadClient
-from license_atlas.geocoding.geocoders import LiveGeocoder
+from license_atlas.geocoding.geocoders import LiveGeocoder, RecordedGeocoder
 from license_atlas.geocoding.providers import BATCH, SINGLE
-from license_atlas.geocoding.requests import address_query, plan_requests
+from license_atlas.geocoding.requests import address_query, number_requests, plan_requests
 from license_atlas.operators.groups import stack
 from license_atlas.plans.mapping import locate_run_after_run
 from license_atlas.plans.refresh import map_state, refresh
@@ -29,6 +29,7 @@ from license_atlas.schemas import KEY
 from tests.support import (
     assert_matches_sql,
     data_dir,
+    metrics_of,
     rows_of,
     stopped_at_write,
     table,
@@ -219,6 +220,26 @@ def test_a_series_reads_its_locations_once_and_keeps_odd_keys(spark, out, tmp_pa
     assert reads.value == len(rows)
 
 
+def test_numbering_reads_its_keys_once(spark, tmp_path):
+    rows = [{"address_clean": "2 OAK ST"}, {"city_clean": None}, {}, {}]
+    folder = write_tables(tmp_path, stored_locations=rows)
+    keys = spark.read.parquet(f"{folder}/stored_locations.parquet").select(*KEY).distinct()
+    numbered = number_requests(keys, has_token=True)
+    assert sorted(row.item_no for row in numbered.collect()) == [0, 1, 2]
+    assert metrics_of(numbered, "Scan", "numOutputRows") == [len(rows)]
+
+
+def test_a_report_counts_exported_rows_whatever_their_text(spark, out):
+    broken = {"address_clean": '2 "OAK"\nST'}
+    gold = table(spark, "stored_locations", broken, broken, {}, {"city_clean": None})
+    requests = table(spark, "geocode_requests", broken, broken, {"city_clean": None})
+    replies = table(spark, "geocode_replies", {"body": '0,,Match,,,"-80.5,26.5"'})
+    geocoder, warehouse = RecordedGeocoder(requests, replies), Warehouse(spark, out)
+    report = map_state(gold, "FL", geocoder, warehouse).report
+    assert report == {"stored_rows": 4, "new_keys": 3, "found_keys": 1, "exported_rows": 2}
+    assert map_state(gold.limit(0), "FL", geocoder, warehouse).report["exported_rows"] == 0
+
+
 def stopping_at(last_call: str, client):
     """A client whose worker is lost when it comes to the call that starts with `last_call`."""
 
