location_history_fl: summarize only the groups at slice borders

Symptom: The history shuffled about ten times the size of its input.
Evidence: At sf0.1 size its three orderings shuffled a summary of every group twice, 6.9 of 20.0 MB, just to find the few groups that cross a slice border.
Fix: in_order summarizes only the first and last group of each slice, found through a broadcast of one row per slice.
Effect: at 1 GB of input CPU 938 -> 648 s, shuffle 2.23 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.71 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 2497 -> 2118 s, shuffle 14.55 -> 10.11 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 4.43 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 1 GB of input CPU 780 -> 857 s, shuffle 2.33 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.74 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -31,6 +31,7 @@ def in_order(
     # Range borders are drawn from a sample, so they are fixed by storing the slices.
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = stage(ranged.selectExpr("*", "spark_partition_id() AS _slice", "0 AS _all"))
+    at_borders = _outer_groups(sliced, keys) if keys else sliced
     keys = keys or ["_all"]
     carried = F.struct(*carry) if carry else F.lit(0)
     part = [*keys, "_slice"]
@@ -39,7 +40,7 @@ def in_order(
     across = group.orderBy("_slice")
     sums_before = {f"_before_{name}": F.sum(name).over(across) - F.col(name) for name in running}
     crossings = (
-        sliced.groupBy(*part)
+        at_borders.groupBy(*part)
         .agg(
             F.count("*").alias("_rows"),
             F.max_by(carried, F.struct(*order)).alias("_last"),
@@ -73,6 +74,13 @@ def in_order(
     return joined.withColumns(added).select(*rows.columns, *added)
 
 
+def _outer_groups(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each slice's first and last group. What is broadcast has one row per slice."""
+    key = f"struct({', '.join(keys)})"
+    ends = aggregate(sliced, ["_slice"], f"min({key}) AS _lowest", f"max({key}) AS _highest")
+    return sliced.join(F.broadcast(ends), "_slice").where(f"{key} <= _lowest OR {key} >= _highest")
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key, the exact median of each of `columns`, and the `group_size`.
 

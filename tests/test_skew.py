@@ -11,7 +11,7 @@ from license_atlas.operators.components import connected_components
 from license_atlas.operators.groups import top_per_key
 from license_atlas.operators.joins import _hot_keys, frequent_items, lookup
 from license_atlas.operators.ordering import exact_medians, in_order
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, metrics_of, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -105,3 +105,25 @@ def test_components_of_chains_stars_and_tangles(spark, finishing_links):
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, set(groups.values())))
     assert all(component in nodes for component, nodes in found)
+
+
+def test_groups_inside_a_slice_are_not_shuffled_to_join_up_the_slices(spark):
+    rows = spark.range(3000).selectExpr("id div 3 AS key", "id")
+    ordered = in_order(rows, ["key"], ["id"], carry=["id"], running=["id"])
+    assert all((row.position, row.group_size) == (row.id % 3, 3) for row in ordered.collect())
+    assert sum(metrics_of(ordered, "Exchange", "shuffleRecordsWritten")) < 3100
+
+
+def test_ordering_keeps_null_keys_null_order_values_and_repeated_rows(spark):
+    odd = [(None, 1, 5), ("", None, 1), ("", 2, 2), ("a", 1, 3), ("a", 1, 3), ("a", 2, 4)]
+    rows = frame(spark, "key string, step long, amount long", odd)
+    ordered = in_order(rows, ["key"], ["step"], running=["amount"])
+    assert rows_of(ordered, "key", "position", "group_size", "running_amount") == [
+        (None, 0, 1, 5),
+        ("", 0, 2, 1),
+        ("", 1, 2, 3),
+        ("a", 0, 3, 6),
+        ("a", 1, 3, 6),
+        ("a", 2, 3, 10),
+    ]
+    assert in_order(rows.limit(0), ["key"], ["step"]).isEmpty()
